@@ -1,4 +1,4 @@
-"""A linear model of fares, which exposes tariff and unit changes that trip lengths do not explain."""
+"""A linear model of fares, which exposes price changes that trip lengths do not explain."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -106,6 +106,46 @@ def cast_audit(baseline: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def proposed_mapping(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Where in ``current`` to find each baseline column, as input for ``conform``.
+
+    ``action`` is "keep", "cast", "rename" or "absent"; a new column that two missing ones claim
+    goes to neither. ``lost_values`` counts the texts that a cast back to numbers would turn null.
+    """
+    renames = (
+        rename_matches(baseline, current)
+        .where("accepted")
+        .groupBy("new_column")
+        .agg(F.min("old_column").alias("column_name"), F.count("*").alias("claims"))
+        .where(F.col("claims") == 1)
+    )
+    losses = cast_audit(baseline, current).withColumnRenamed("column_name", "namesake")
+    arrived = {fold_case(name): (name, data_type) for name, data_type in current.dtypes}
+    columns = []
+    for name, data_type in baseline.dtypes:
+        namesake, new_type = arrived.get(fold_case(name), (None, None))
+        columns.append({"column_name": name, "namesake": namesake, "same": new_type == data_type})
+
+    action = (
+        F.when(F.col("same"), "keep")
+        .when(F.isnotnull("namesake"), "cast")
+        .when(F.isnotnull("new_column"), "rename")
+        .otherwise("absent")
+    )
+    schema = "column_name string, namesake string, same boolean"
+    return (
+        literal_frame(baseline.sparkSession, columns, schema)
+        .join(renames, "column_name", "left")
+        .join(losses, "namesake", "left")
+        .select(
+            "column_name",
+            F.coalesce("namesake", "new_column").alias("source_column"),
+            action.alias("action"),
+            F.coalesce("n_failed", F.lit(0)).alias("lost_values"),
+        )
+    )
+
+
 def _overlaps(
     baseline: DataFrame,
     current: DataFrame,

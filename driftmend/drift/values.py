@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from driftmend.functions.columns import is_true
 from driftmend.functions.numbers import denoised, share
 from driftmend.operators.diff import count_sides, stack_sides
-from driftmend.operators.joins import enrich, join_null_safe
+from driftmend.operators.joins import enrich, join_null_safe, join_summary
 from driftmend.operators.profile import count_nulls, melt
 from driftmend.operators.quantiles import exact_medians, running_totals
 from driftmend.operators.schema import columns_by_type, union_all
-from driftmend.runtime import broadcast_if_small
 
 HOURS = 24
 SHIFTS = range(-11, 13)
@@ -94,7 +93,7 @@ def restore_units(
     exponent = F.round(F.log10(F.col("new_median") / F.col("old_median")))
     factors = medians.select(*by, F.pow(10.0, exponent).alias("unit_factor"))
     return (
-        join_null_safe(current, broadcast_if_small(factors), by, "left")
+        join_summary(current, factors, by, "left")
         .fillna(1.0, ["unit_factor"])
         .withColumns({name: F.col(name) / F.col("unit_factor") for name in columns})
     )
@@ -198,6 +197,75 @@ def clock_shifts(
     )
 
 
+def restore_clocks(
+    baseline: DataFrame,
+    current: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    min_gain: float = 0.1,
+    min_rows: int = 100,
+) -> DataFrame:
+    """Set the times in ``columns`` back by each group's ``shift_hours``, judged on the first.
+
+    A few rows fit some other hour by chance. So a group is shifted only if both sides have
+    ``min_rows`` and the shift raises the overlap by ``min_gain``; all rows are kept.
+    """
+    gain = F.col("overlap_after") - F.col("overlap_before")
+    shifts = (
+        clock_shifts(baseline, current, by, columns[0])
+        .where((denoised(gain) >= min_gain) & (F.least("n_old", "n_new") >= min_rows))
+        .select(*by, "shift_hours")
+    )
+    offset = F.make_dt_interval(hours=F.col("shift_hours"))
+    return (
+        join_summary(current, shifts, by, "left")
+        .fillna(0, ["shift_hours"])
+        .withColumns({name: F.col(name) - offset for name in columns})
+    )
+
+
+def code_remaps(
+    baseline: DataFrame,
+    current: DataFrame,
+    by: Sequence[str],
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    code: str,
+    min_share: float = 0.8,
+    min_records: int = 5,
+) -> DataFrame:
+    """What each ``new_code`` used to be, going by the records that both tables have a code for.
+
+    ``old_code`` is the commonest earlier code of its ``n_records``, the least among equals, and
+    ``share`` the part of them that had it. The code is ``remapped`` if that is another code, with
+    at least ``min_share`` of at least ``min_records``; fewer may be ordinary corrections.
+    """
+    columns = list(dict.fromkeys([*keys, *by, *order_by, code]))
+    version = F.struct(*dict.fromkeys([*order_by, code]))
+    records = (
+        stack_sides(baseline, current, columns)
+        .where(F.isnotnull(code))
+        .groupBy(*dict.fromkeys([*keys, *by]))
+        .agg(
+            F.max(F.when(~F.col("is_new"), version))[code].alias("old_code"),
+            F.max(F.when(F.col("is_new"), version))[code].alias("new_code"),
+        )
+        .dropna(subset=["old_code", "new_code"])
+    )
+    is_certain = (denoised(F.col("share")) >= min_share) & (F.col("n_records") >= min_records)
+    return (
+        records.groupBy(*by, "new_code", "old_code")
+        .count()
+        .groupBy(*by, "new_code")
+        .agg(
+            F.min_by("old_code", F.struct(-F.col("count"), "old_code")).alias("old_code"),
+            F.sum("count").alias("n_records"),
+            (F.max("count") / F.sum("count")).alias("share"),
+        )
+        .withColumn("remapped", (F.col("old_code") != F.col("new_code")) & is_certain)
+    )
+
+
 def _side_by_side(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.max(F.when(~F.col("is_new"), value)).alias(f"old_{name}"),

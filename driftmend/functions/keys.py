@@ -21,6 +21,6 @@ def surrogate_key(columns: Sequence[str], separator: str = "", rehex: bool = Tru
     return F.hex(digest) if rehex else digest
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(columns: Sequence[str | Column]) -> Column:
     """A 64-bit hash that, unlike bare ``xxhash64``, tells (null, 5) from (5, null)."""
     return F.xxhash64(*columns, *[F.isnull(name) for name in columns])

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmend.functions.columns import any_of, is_true, named
+from driftmend.functions.keys import fingerprint
+from driftmend.operators.joins import join_summary
 
 
 def keep_latest(
@@ -47,6 +49,19 @@ def flag_latest(
     )
 
 
+def possibly_repeated(
+    rows: DataFrame, keys: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """All rows of the keys that occur twice in some group of ``within``, and rarely a few more.
+
+    Only hashes are counted, which makes this a cheap way to spare exact but costly steps the great
+    majority of rows.
+    """
+    hashed = rows.withColumn("_key", fingerprint(keys))
+    repeats = hashed.groupBy("_key", *within).count().where(F.col("count") > 1).select("_key")
+    return join_summary(hashed, repeats, ["_key"], "semi").drop("_key")
+
+
 def conflicting_ties(
     rows: DataFrame, keys: Sequence[str], load_time: str, values: Sequence[str], valid: Column
 ) -> DataFrame:
@@ -55,7 +70,8 @@ def conflicting_ties(
     Gives the key and ``load_time``, ``n_rows``, ``n_versions``, the ``least`` and ``greatest`` of
     the first value, and ``survival_at_stake``: whether only some versions are ``valid``.
     """
-    versions = rows.groupBy(*keys, load_time, *values).agg(F.count("*").alias("n_rows"))
+    repeated = possibly_repeated(rows, keys, within=[load_time])
+    versions = repeated.groupBy(*keys, load_time, *values).agg(F.count("*").alias("n_rows"))
     loads = versions.groupBy(*keys, load_time).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_versions"),

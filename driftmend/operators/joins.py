@@ -1,11 +1,23 @@
-"""Joins on keys that may be null, and joins to lookup tables."""
+"""Joins on keys that may be null or very frequent, and joins to lookup tables."""
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.functions.columns import all_of
+from driftmend.functions.keys import fingerprint
+from driftmend.runtime import checkpoint, shuffle_partitions
+
+OneSided = Literal["inner", "left", "semi", "anti"]
+"""The joins in which a row of the right side may be copied without changing the result."""
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# A key with more rows than this is hot, and the hottest few are spread over several tasks.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 100
 
 
 def join_null_safe(
@@ -22,6 +34,57 @@ def join_null_safe(
     return joined.drop(*twins.values())
 
 
+def join_salted(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: OneSided = "inner",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """:func:`join_null_safe` for a left side in which a few keys may hold most of the rows.
+
+    A count over the left keys alone finds the hot ones. Their rows are dealt out by input
+    partition, and their right rows are copied to meet each share. All other keys join as usual.
+    """
+    # Equal values hash alike only within one type, so both sides hash in the type they share.
+    shared_types = left.select(*keys).union(right.select(*keys)).dtypes
+    key = fingerprint([F.col(name).cast(data_type) for name, data_type in shared_types])
+    counts = left.groupBy(key).count().where(F.col("count") > hot_key_rows)
+    hot = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    if not hot:
+        return join_null_safe(left, right, keys, how)
+
+    tasks_per_row = shuffle_partitions(left.sparkSession) / sum(hot.values())
+    shares = [math.ceil(n_rows * tasks_per_row) for n_rows in hot.values()]
+    shares_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(shares))
+    n_shares = F.when(key.isin(*hot), shares_by_key[key]).otherwise(1)
+    return join_null_safe(
+        left.withColumn("_share", F.spark_partition_id() % n_shares),
+        right.withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1))),
+        [*keys, "_share"],
+        how,
+    ).drop("_share")
+
+
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: OneSided = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join a large table to an aggregate: by broadcast if that measures small, or else salted.
+
+    Spark cannot estimate the size of an aggregate, and would shuffle all of ``rows`` before it
+    finds out that ``summary`` is tiny. So the summary is computed and measured first.
+    """
+    summary = checkpoint(summary)
+    n_bytes = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes <= max_broadcast_bytes:
+        return join_null_safe(rows, F.broadcast(summary), keys, how)
+    return join_salted(rows, summary, keys, how)
+
+
 def enrich(
     rows: DataFrame, lookup: DataFrame, code: str, lookup_key: str, defaults: Mapping[str, object]
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftmend.operators.joins import join_null_safe
-from driftmend.runtime import broadcast_if_small, checkpoint
+from driftmend.operators.joins import join_null_safe, join_summary
+from driftmend.runtime import checkpoint, shuffle_partitions
 
 RANGES_PER_SHUFFLE_PARTITION = 2
 
@@ -50,14 +50,13 @@ def exact_medians(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
 
 def far_above_median(rows: DataFrame, by: Sequence[str], column: str, factor: float) -> DataFrame:
     """The rows whose ``column`` exceeds ``factor`` times their group's ``median``."""
-    medians = broadcast_if_small(exact_medians(rows, by, column))
-    return join_null_safe(rows, medians, by).where(F.col(column) > factor * F.col("median"))
+    with_median = join_summary(rows, exact_medians(rows, by, column), by)
+    return with_median.where(F.col(column) > factor * F.col("median"))
 
 
 def _in_ranges(counts: DataFrame) -> DataFrame:
     counts = checkpoint(counts)
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = RANGES_PER_SHUFFLE_PARTITION * partitions
+    n_ranges = RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(counts.sparkSession)
     fractions = [n / n_ranges for n in range(1, n_ranges)]
     cuts = counts.approxQuantile("value", fractions, 0.25 / n_ranges)
     splits = sorted({-math.inf, 0.0, math.inf, *cuts})

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from driftmend.functions.columns import is_true
 from driftmend.functions.keys import concat_fields, surrogate_key
 from driftmend.functions.times import month_of
-from driftmend.operators.dedup import conflicting_ties, deliveries, flag_latest
+from driftmend.operators.dedup import conflicting_ties, deliveries, flag_latest, possibly_repeated
+from driftmend.operators.diff import diff_rows
 from driftmend.operators.schema import require_columns
 from driftmend.plans.model import (
+    STAGING,
     STAGING_INPUTS,
     TRIP_ID_FIELDS,
     TRIP_KEY,
@@ -21,6 +23,7 @@ from driftmend.plans.staging import (
     has_valid_amounts,
     is_eligible,
     name_payments,
+    surviving_trips,
 )
 from driftmend.run_window import RunWindow
 from driftmend.sinks.table import Table
@@ -73,24 +76,41 @@ def undecided_trips(raw: DataFrame, window: RunWindow) -> DataFrame:
     return ties.withColumnsRenamed({"least": "min_total", "greatest": "max_total"})
 
 
-def shared_trip_ids(trips: DataFrame) -> DataFrame:
+def shared_trip_ids(raw: DataFrame, window: RunWindow) -> DataFrame:
     """The ids that several clean trips share, with what tells those trips apart.
 
-    Trips are grouped by the text behind their id, so only the few shared ones are hashed.
+    Raw rows whose id text occurs only once are set aside first, before staging and hashing.
     """
+    versions = eligible_versions(raw, window).withColumn("id_text", concat_fields(TRIP_ID_FIELDS))
+    locations = F.struct("pu_location_id", "do_location_id")
     return (
-        trips.groupBy(concat_fields(TRIP_ID_FIELDS).alias("id_text"))
+        surviving_trips(possibly_repeated(versions, ["id_text"]).drop("id_text"))
+        .groupBy(surrogate_key(TRIP_ID_FIELDS).alias("trip_id"))
         .agg(
             F.count("*").alias("n_trips"),
-            F.count_distinct(F.struct("pu_location_id", "do_location_id")).alias("n_location_pairs"),
+            F.count_distinct(locations).alias("n_location_pairs"),
             F.count_distinct(F.struct("passenger_count")).alias("n_passenger_counts"),
         )
         .where(F.col("n_trips") > 1)
-        .select(surrogate_key(["id_text"]).alias("trip_id"), "*")
-        .drop("id_text")
     )
 
 
+def staged_differences(old_trips: DataFrame, new_trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The staged rows that two sets of clean trips give a different number of times.
+
+    Ids and payment names follow from the other columns, so they are added only to the rows that
+    differ. The id sees the two locations only as joined text, and so must the comparison.
+    """
+    locations = ["pu_location_id", "do_location_id"]
+
+    def comparable(trips: DataFrame) -> DataFrame:
+        return trips.withColumn("route", concat_fields(locations)).drop(*locations, "extracted_at")
+
+    trip_id = surrogate_key([*[name for name in TRIP_ID_FIELDS if name not in locations], "route"])
+    differences = name_payments(diff_rows(comparable(old_trips), comparable(new_trips)), lookup)
+    return differences.withColumn("trip_id", trip_id).select(*STAGING.schema, "n_old", "n_new")
+
+
 def months_touched_by_loads(raw: DataFrame) -> DataFrame:
     """Per load and pickup month: its rows, its trips, and the trips that no earlier load had."""
     return (

@@ -55,7 +55,7 @@ def clean_trips(raw: DataFrame, window: RunWindow) -> DataFrame:
 
 
 def name_payments(rows: DataFrame, lookup: DataFrame, code: str = "payment_type") -> DataFrame:
-    """Add ``payment_type_name``, and ``payment_type_id``, which is null unless the code is listed."""
+    """Add ``payment_type_name``, and ``payment_type_id``, which is null for unlisted codes."""
     defaults = {"payment_type_name": UNKNOWN_PAYMENT}
     return enrich(rows, lookup.select(*LOOKUP.schema), code, "payment_type_id", defaults)
 

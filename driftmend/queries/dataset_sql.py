@@ -3,7 +3,9 @@
 It spells the rules out again instead of importing them, so that a slip in one place shows.
 """
 
-KEY = "taxi_type, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, passenger_count"
+KEY = (
+    "taxi_type, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, passenger_count"
+)
 PRIMARY_KEY = "pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, fare_amount"
 BEST_VALUES_FIRST = "total_amount DESC, fare_amount DESC, trip_distance DESC, payment_type DESC"
 LATEST_FIRST = f"extracted_at DESC, {BEST_VALUES_FIRST}"

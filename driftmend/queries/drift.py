@@ -6,19 +6,29 @@ from pyspark.sql import functions as F
 from driftmend.drift.classifier import rank_drifting_columns
 from driftmend.drift.code_model import PAYMENT_SIGNALS, fit_decision_table
 from driftmend.drift.fare_model import fare_departures, fit_fares
-from driftmend.drift.schema import cast_audit, rename_matches, schema_drift
+from driftmend.drift.schema import cast_audit, proposed_mapping, rename_matches, schema_drift
 from driftmend.drift.values import (
     clock_shifts,
+    code_remaps,
     code_share_drift,
     ks_distances,
     label_shift,
     null_and_scale_drift,
+    restore_clocks,
     restore_units,
 )
-from driftmend.operators.diff import diff_by_key, diff_rows
-from driftmend.plans.model import AMOUNTS, LOOKUP, MONEY_COLUMNS, REPORT, TRIP_KEY, UNKNOWN_PAYMENT
+from driftmend.plans.audits import staged_differences
+from driftmend.plans.model import (
+    AMOUNTS,
+    LOOKUP,
+    MONEY_COLUMNS,
+    TRIP_KEY,
+    UNKNOWN_PAYMENT,
+    VERSION_ORDER,
+)
 from driftmend.plans.reporting import report_from_raw
-from driftmend.plans.staging import stage
+from driftmend.plans.snapshots import capture_snapshot, compare_with_snapshot
+from driftmend.plans.staging import clean_trips
 from driftmend.queries.dataset import (
     KEY_COLUMNS,
     RENAMED,
@@ -28,12 +38,9 @@ from driftmend.queries.dataset import (
     read_tables,
 )
 from driftmend.runtime import scratch_path
-from driftmend.sinks.exports import write_sorted_csv
-from driftmend.sources.text_files import read_csv
 
 MEASURES = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount")
 CODES = ("payment_type", "ratecode_id", "store_and_fwd_flag", "pu_location_id", "do_location_id")
-HALF_A_CENT = 0.005
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +58,25 @@ def retype_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_audit(*read_tables(spark, data_dir, "raw_trips", "drifted_trips"))
 
 
+def derive_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to get each raw column out of the drifted load, worked out from the data alone."""
+    return proposed_mapping(*read_tables(spark, data_dir, "raw_trips", "drifted_trips"))
+
+
 def golden_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows that the new loads add, remove or change, against a CSV snapshot from before."""
     raw, lookup = read_tables(spark, data_dir, "raw_trips", "payment_lookup")
     path = scratch_path(spark, "snapshot")
-    write_sorted_csv(report_from_raw(raw, lookup, YEAR_2022), path, REPORT.primary_key)
-    snapshot = read_csv(spark, path, REPORT.schema)
+    capture_snapshot(report_from_raw(raw, lookup, YEAR_2022), path)
     rebuilt = report_from_raw(all_loads(spark, data_dir), lookup, YEAR_2022)
-    shown = ["old_trip_count", "new_trip_count", "old_total_amount", "new_total_amount"]
-    differences = diff_by_key(snapshot, rebuilt, REPORT.primary_key, HALF_A_CENT)
-    return differences.select(*REPORT.primary_key, "diff_kind", *shown)
+    return compare_with_snapshot(rebuilt, path)
 
 
 def staged_rows_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows whose number of copies changes when the new loads are included."""
     raw, lookup = read_tables(spark, data_dir, "raw_trips", "payment_lookup")
-    rebuilt = stage(all_loads(spark, data_dir), lookup, YEAR_2022)
-    return diff_rows(stage(raw, lookup, YEAR_2022), rebuilt)
+    rebuilt = clean_trips(all_loads(spark, data_dir), YEAR_2022)
+    return staged_differences(clean_trips(raw, YEAR_2022), rebuilt, lookup)
 
 
 def lookup_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +105,18 @@ def clock_shift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_shifts(*_old_and_new(spark, data_dir), ["vendor_id"], "pickup_datetime")
 
 
+def clock_shift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new loads, with the times of vendors that changed their time zone set back."""
+    times = ["pickup_datetime", "dropoff_datetime"]
+    return restore_clocks(*_old_and_new(spark, data_dir), ["vendor_id"], times)
+
+
+def payment_code_remaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payment codes each vendor swapped, going by the known trips that it sent again."""
+    raw, incoming = _old_and_new(spark, data_dir)
+    return code_remaps(raw, incoming, ["vendor_id"], TRIP_KEY, VERSION_ORDER, "payment_type")
+
+
 def unit_change_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new loads, with the money of vendors that changed their unit converted back."""
     raw, incoming = _old_and_new(spark, data_dir)
@@ -109,7 +130,7 @@ def fare_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_payment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drifted row with the payment code that its other fields suggest, and whether it agrees."""
+    """Each drifted row with the payment code that its other fields suggest, and if it agrees."""
     raw, drifted = read_tables(spark, data_dir, "raw_trips", "drifted_trips")
     code, tip = RENAMED["payment_type"], RENAMED["tip_amount"]
     predicted = fit_decision_table(raw, "payment_type", PAYMENT_SIGNALS).predict()

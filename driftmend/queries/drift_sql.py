@@ -2,6 +2,8 @@
 
 from driftmend.queries.dataset_sql import (
     ALL_LOADS,
+    KEY,
+    LATEST_FIRST,
     STAGED_COLUMNS,
     cells,
     columns_of,
@@ -41,7 +43,8 @@ SELECT column_name,
             WHEN a.data_type <> b.data_type THEN 'retyped'
             WHEN a.n_null = 0 AND b.n_null > 0 THEN 'newly_nullable'
             ELSE 'unchanged' END AS drift_kind,
-       a.data_type AS old_type, b.data_type AS new_type, a.n_null AS old_nulls, b.n_null AS new_nulls
+       a.data_type AS old_type, b.data_type AS new_type,
+       a.n_null AS old_nulls, b.n_null AS new_nulls
 FROM {_types_and_nulls("raw_trips")} AS a
 FULL JOIN {_types_and_nulls("drifted_trips")} AS b USING (column_name)
 """
@@ -84,6 +87,19 @@ WHERE a.data_type IN ('bigint', 'double') AND b.data_type = 'string'
 GROUP BY column_name
 """
 
+PROPOSED_MAPPING = f"""
+SELECT column_name, if(drift_kind = 'missing', new_column, column_name) AS source_column,
+       CASE drift_kind WHEN 'missing' THEN if(new_column IS NULL, 'absent', 'rename')
+            WHEN 'retyped' THEN 'cast' ELSE 'keep' END AS action,
+       coalesce(n_failed, 0) AS lost_values
+FROM ({SCHEMA_DRIFT})
+LEFT JOIN ({CAST_AUDIT}) USING (column_name)
+LEFT JOIN (
+    FROM ({RENAME_MATCHES}) WHERE accepted QUALIFY count(*) OVER (PARTITION BY new_column) = 1
+) ON old_column = column_name
+WHERE drift_kind <> 'added'
+"""
+
 REPORT_DIFFERENCES = f"""
 SELECT pickup_date, taxi_type, payment_type_name,
        CASE WHEN a.trip_count IS NULL THEN 'added' WHEN b.trip_count IS NULL THEN 'removed'
@@ -188,6 +204,32 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+LOADS_ON_BASELINE_CLOCK = f"""
+SELECT * REPLACE (pickup_datetime - to_hours(shift_hours) AS pickup_datetime,
+                  dropoff_datetime - to_hours(shift_hours) AS dropoff_datetime)
+FROM (
+    SELECT trips.*, coalesce(shift_hours, 0) AS shift_hours
+    FROM incoming_trips AS trips LEFT JOIN ({CLOCK_SHIFTS}) AS shifts
+        ON trips.vendor_id IS NOT DISTINCT FROM shifts.vendor_id
+       AND n_old >= 100 AND n_new >= 100 AND overlap_after - overlap_before >= 0.1
+)
+"""
+
+PAYMENT_CODE_REMAPS = f"""
+WITH latest AS (
+    SELECT vendor_id, ({KEY}, vendor_id) AS trip, is_new, payment_type FROM {_SIDES}
+    WHERE payment_type IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trip, is_new ORDER BY {LATEST_FIRST}) = 1
+)
+SELECT b.vendor_id, b.payment_type AS new_code, a.payment_type AS old_code,
+       (sum(count(*)) OVER code)::BIGINT AS n_records, count(*) / n_records AS share,
+       old_code <> new_code AND share >= 0.8 AND n_records >= 5 AS remapped
+FROM latest AS a JOIN latest AS b ON a.trip IS NOT DISTINCT FROM b.trip AND a.is_new < b.is_new
+GROUP BY 1, 2, 3
+WINDOW code AS (PARTITION BY b.vendor_id, b.payment_type)
+QUALIFY row_number() OVER (code ORDER BY count(*) DESC, a.payment_type) = 1
+"""
+
 LOADS_IN_BASELINE_UNITS = f"""
 WITH factors AS (
     SELECT vendor_id AS vendor, coalesce(pow(10, round(log10(

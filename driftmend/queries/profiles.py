@@ -18,7 +18,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every numeric column's profile per load and taxi type, which shows when its content changed."""
+    """Every numeric column's profile per load and taxi type, to see when it changed."""
     loads = all_loads(spark, data_dir)
     numbers = [name for name, data_type in loads.dtypes if is_numeric(data_type)]
     by = ["extracted_at", "taxi_type"]

@@ -65,7 +65,9 @@ def check_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders and distances that are not positive, and charges that are negative, per taxi type."""
     tallies = tally_checks(read_table(spark, data_dir, "raw_trips"), SIGN_CHECKS, ["taxi_type"])
     n_values = (F.col("n_rows") - F.col("undecided")).alias("n_values")
-    return tallies.select("taxi_type", "column_name", "check_name", n_values, "violations", "passed")
+    return tallies.select(
+        "taxi_type", "column_name", "check_name", n_values, "violations", "passed"
+    )
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +85,11 @@ def check_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows with a fare above ten times their pickup zone's median; one can decide the top day."""
+    """Fares above ten times their pickup zone's median; a single one can decide the top day."""
     paid = read_table(spark, data_dir, "raw_trips").where(F.col("fare_amount") > 0)
     outliers = far_above_median(paid, ["pu_location_id"], "fare_amount", OUTLIER_FACTOR)
-    zone_median = F.col("median").alias("zone_median")
-    return outliers.select(*KEY_COLUMNS, "extracted_at", "trip_distance", "fare_amount", zone_median)
+    median = F.col("median").alias("zone_median")
+    return outliers.select(*KEY_COLUMNS, "extracted_at", "trip_distance", "fare_amount", median)
 
 
 def check_business_answer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def repair_attempt_loop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and judge three variants: the baseline, and the drifted load unpatched and patched."""
+    """Rebuild and judge the baseline, and the drifted load both unpatched and patched."""
     raw, drifted = read_tables(spark, data_dir, "raw_trips", "drifted_trips")
     lookup = read_table(spark, data_dir, "payment_lookup")
     patched = drifted.withColumnRenamed(RENAMED["payment_type"], "payment_type")

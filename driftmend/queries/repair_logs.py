@@ -9,6 +9,7 @@ from driftmend.repair.patches import (
     proposed_patches,
     replay_outcomes,
     review_by_rule,
+    verify_deployments,
 )
 from driftmend.repair.replies import diagnoses, fixes, list_items, scorecards, verdicts
 
@@ -56,6 +57,11 @@ def replay_repair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_outcomes(*read_tables(spark, data_dir, "repair_incidents", "agent_replies"))
 
 
+def deployed_patch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each patch that the logged runs deployed really completes its rename."""
+    return verify_deployments(*read_tables(spark, data_dir, "repair_incidents", "agent_replies"))
+
+
 def stale_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which SQL assets still name the old payment column, and which are fixed."""
     return stale_assets(read_table(spark, data_dir, "sql_assets"), OLD_NAME, NEW_NAME)

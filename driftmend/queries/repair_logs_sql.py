@@ -7,7 +7,8 @@ _STALE = "'payment_type([^a-z_]|$)'"
 
 def _replies(agent: str) -> str:
     return f"""(
-        SELECT DISTINCT reply_id, incident_id, attempt_n, replied_at, coalesce(reply_text, '') AS body
+        SELECT DISTINCT reply_id, incident_id, attempt_n, replied_at,
+               coalesce(reply_text, '') AS body
         FROM agent_replies WHERE agent = '{agent}'
     )"""
 
@@ -57,6 +58,12 @@ def _latest(agent: str, reading: str) -> str:
 
 _FENCED = _trim("regexp_extract(body, '(?is)```sql(.*?)```', 1)")
 _PATCH = f"coalesce(nullif({_FENCED}, ''), current_sql)"
+_FINDING = """CASE
+    WHEN regexp_matches(patch, regexp_escape(lower(renamed_from)) || '([^a-z_]|$)')
+        THEN 'stale_reference'
+    WHEN contains(replace(patch, ' ', ''), 'coalesce(' || lower(renamed_to)) THEN 'dead_code'
+    ELSE 'none'
+END"""
 _APPROVES = f"starts_with(lower({_field('DECISION')}), 'approve')"
 _OVERALL = _integer(f"regexp_extract({_field('OVERALL')}, '[0-9]+')")
 
@@ -114,12 +121,7 @@ SELECT reply_id, incident_id, attempt_n, if(finding = 'none', 'approve', 'reject
        CASE finding WHEN 'none' THEN 0.92 WHEN 'dead_code' THEN 0.8 ELSE 0.9 END::DOUBLE
            AS confidence
 FROM (
-    SELECT *, lower({_PATCH}) AS patch, CASE
-        WHEN regexp_matches(patch, regexp_escape(lower(renamed_from)) || '([^a-z_]|$)')
-            THEN 'stale_reference'
-        WHEN contains(replace(patch, ' ', ''), 'coalesce(' || lower(renamed_to)) THEN 'dead_code'
-        ELSE 'none'
-    END AS finding
+    SELECT *, lower({_PATCH}) AS patch, {_FINDING} AS finding
     FROM {_replies("fixer")} JOIN repair_incidents USING (incident_id)
 )
 """
@@ -168,6 +170,18 @@ LEFT JOIN attempts USING (incident_id)
 GROUP BY incident_id, incidents.max_attempts, shipped_n, quality
 """
 
+DEPLOYED_PATCHES = f"""
+SELECT incident_id, asset_name, attempt_n, {_FINDING} AS finding,
+       finding <> 'stale_reference' AND contains(patch, lower(renamed_to)) AS healed
+FROM (
+    SELECT *, lower({_PATCH}) AS patch
+    FROM (SELECT incident_id, attempts AS attempt_n, outcome FROM ({REPAIR_OUTCOMES}))
+    LEFT JOIN {_latest("fixer", "body")} USING (incident_id, attempt_n)
+    JOIN repair_incidents USING (incident_id)
+    WHERE outcome = 'deployed'
+)
+"""
+
 STALE_ASSETS = f"""
 SELECT asset_name, len(pieces)::INT - 1 AS n_stale,
        if(n_stale > 0, len(string_split(pieces[1], chr(10))), NULL)::INT AS first_stale_line,

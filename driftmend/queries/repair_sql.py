@@ -36,7 +36,8 @@ def _verification(variant: str, source: str) -> str:
         WITH trips AS {staged(source)}
         SELECT '{variant}' AS variant, if(null_dropoffs = 0, 'green', 'red') AS run_status,
                if(gross_revenue > 0, 'green', 'red') AS answer_status,
-               run_status = 'green' AND answer_status = 'green' AS healed, pickup_date, gross_revenue
+               run_status = 'green' AND answer_status = 'green' AS healed,
+               pickup_date, gross_revenue
         FROM (SELECT count(*) - count(dropoff_datetime) AS null_dropoffs FROM trips)
         LEFT JOIN {top_day("trips")} ON true
     )"""
@@ -54,7 +55,8 @@ FROM drifted_trips
 CANDIDATE_REVIEWS = f"""
 WITH winners AS (
     FROM (
-        SELECT *, {_value_of("code_column")} AS payment_type, {_value_of("join_column")} AS name_code
+        SELECT *, {_value_of("code_column")} AS payment_type,
+               {_value_of("join_column")} AS name_code
         FROM drifted_trips, repair_candidates
         WHERE vendor_id IS NOT NULL AND {IN_2022}
     )

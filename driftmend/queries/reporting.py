@@ -6,12 +6,13 @@ from driftmend.operators.checks import count_rows
 from driftmend.plans.builds import rebuild
 from driftmend.plans.model import LOOKUP, RAW, REPORT, STAGING
 from driftmend.plans.reporting import busiest_payment_types, daily_report, report_from_raw, top_day
+from driftmend.plans.snapshots import capture_snapshot
 from driftmend.plans.staging import stage
 from driftmend.plans.views import DAILY_REVENUE_VIEW, publish_daily_revenue
 from driftmend.plans.warehouse import Warehouse
 from driftmend.queries.dataset import YEAR_2022, read_tables, warehouse_holding
 from driftmend.runtime import scratch_path
-from driftmend.sinks.exports import write_json_lines, write_sorted_csv
+from driftmend.sinks.exports import write_json_lines
 from driftmend.sources.sql import run_query
 from driftmend.sources.text_files import read_json, read_numbered_csv
 
@@ -94,5 +95,5 @@ def capture_golden_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the 2022 report as a sorted CSV to compare later builds with, and read it back."""
     raw, lookup = read_tables(spark, data_dir, "raw_trips", "payment_lookup")
     path = scratch_path(spark, "snapshot")
-    write_sorted_csv(report_from_raw(raw, lookup, YEAR_2022), path, REPORT.primary_key)
+    capture_snapshot(report_from_raw(raw, lookup, YEAR_2022), path)
     return read_numbered_csv(spark, path, REPORT.schema)

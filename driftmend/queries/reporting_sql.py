@@ -1,6 +1,13 @@
 """DuckDB SQL for the results of :mod:`driftmend.queries.reporting`."""
 
-from driftmend.queries.dataset_sql import ALL_LOADS, IN_2022, STAGED_COLUMNS, report, staged, top_day
+from driftmend.queries.dataset_sql import (
+    ALL_LOADS,
+    IN_2022,
+    STAGED_COLUMNS,
+    report,
+    staged,
+    top_day,
+)
 
 STAGED_TRIPS = f"SELECT {STAGED_COLUMNS} FROM {staged()}"
 

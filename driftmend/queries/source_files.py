@@ -31,7 +31,7 @@ PRODUCED_TRIP = {
 
 
 def file_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source file, how many pickups lie outside its month, which a monthly reload would miss."""
+    """Per source file, how many pickups lie outside its month, where a reload misses them."""
     tables = [harmonize(read_table(spark, data_dir, f"{kind}_tripdata")) for kind in TAXI_TYPES]
     return audit_file_months(union_all(tables), "source_file", "pickup_datetime")
 

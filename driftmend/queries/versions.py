@@ -23,14 +23,14 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest row per declared primary key. It includes the fare, so corrected fares both stay."""
+    """The latest row per declared primary key. That includes the fare, so each fare stays."""
     values = ["taxi_type", "passenger_count", "trip_distance", "payment_type", "total_amount"]
     raw = read_table(spark, data_dir, "raw_trips").select(*RAW.primary_key, *values, "extracted_at")
     return keep_latest(raw, RAW.primary_key, [*VERSION_ORDER, "passenger_count", "taxi_type"])
 
 
 def dedup_tie_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips of 2022 whose latest load contradicts itself, and whether their survival is at stake."""
+    """Trips of 2022 whose latest load contradicts itself, and if their survival is at stake."""
     return _key_first(undecided_trips(read_table(spark, data_dir, "raw_trips"), YEAR_2022))
 
 
@@ -42,7 +42,7 @@ def trip_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip ids that several clean trips of 2022 share."""
-    return shared_trip_ids(clean_trips(read_table(spark, data_dir, "raw_trips"), YEAR_2022))
+    return shared_trip_ids(read_table(spark, data_dir, "raw_trips"), YEAR_2022)
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ class AgentRun:
     replies: DataFrame
 
 
-def repair_with_agents(incidents: DataFrame, chat: Chat, parallelism: int | None = None) -> AgentRun:
+def repair_with_agents(
+    incidents: DataFrame, chat: Chat, parallelism: int | None = None
+) -> AgentRun:
     """Diagnose each incident, then fix, review and assess until a patch ships or attempts run out.
 
     Each new attempt is told why the last one fell short. A patch that ships is "healed" only if it
@@ -83,7 +85,9 @@ def repair_with_agents(incidents: DataFrame, chat: Chat, parallelism: int | None
     return AgentRun(_outcomes(history.where(_is_finished())), _reply_log(history))
 
 
-def _ask(chat: Chat, agent: str, sections: Mapping[str, str], only_if: Column | None = None) -> Column:
+def _ask(
+    chat: Chat, agent: str, sections: Mapping[str, str], only_if: Column | None = None
+) -> Column:
     """The agent's reply to a request made of one titled section per column."""
     instructions = INSTRUCTIONS[agent]
 
@@ -91,7 +95,10 @@ def _ask(chat: Chat, agent: str, sections: Mapping[str, str], only_if: Column |
     def reply(requests: pd.Series) -> pd.Series:
         return requests.map(lambda request: chat(agent, instructions, request), na_action="ignore")
 
-    parts = [F.concat(F.lit(f"## {title}\n"), or_empty(F.col(sections[title]))) for title in sections]
+    parts = [
+        F.concat(F.lit(f"## {title}\n"), or_empty(F.col(column)))
+        for title, column in sections.items()
+    ]
     request = F.concat_ws("\n\n", *parts)
     return reply.asNondeterministic()(request if only_if is None else F.when(only_if, request))
 

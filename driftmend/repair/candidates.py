@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Row
 from driftmend.operators.schema import fold_case, schema_of
 from driftmend.plans.model import RAW
 from driftmend.plans.warehouse import APPROVE, REJECT, Decision, Warehouse
+from driftmend.repair.mapping import deploy_mapping
 from driftmend.repair.trials import Candidate, RepairCase, Trial, run_trials
 from driftmend.runtime import collect_bounded, literal_frame
 
 CODE_COLUMN = "payment_type"
-MAPPING_TABLE = "repairs.column_mapping"
 # Proposals are written by people or agents, and each one becomes part of a query plan.
 MAX_PROPOSALS = 10_000
 
@@ -44,7 +44,7 @@ def review_proposals(case: RepairCase, proposals: DataFrame) -> list[Review]:
     The finding is the first that applies of "unresolved", "failed_check", "changes_known_trips",
     "needless_default" and "none". Only the last is approved.
     """
-    rows = sorted(collect_bounded(proposals, MAX_PROPOSALS, "proposals"), key=_by_id)
+    rows = collect_bounded(proposals.orderBy("candidate_id"), MAX_PROPOSALS, "proposals")
     candidates = [_resolved(row, case.load) for row in rows]
     trials = run_trials(case, CODE_COLUMN, list(filter(None, candidates)))
     reviews = []
@@ -79,15 +79,14 @@ def attempt_in_order(
 ) -> DataFrame:
     """Go through ``reviews`` until one approves or the attempts run out; one row per attempt.
 
-    An approved mapping is stored for :func:`deployed_mapping`. Giving up stores none. Either
-    ending goes to the audit log.
+    An approved mapping is deployed, and giving up deploys nothing. Either ending is audited.
     """
     allowed = reviews[:max_attempts]
     attempts = []
     for attempt_n, review in enumerate(allowed, start=1):
         if review.decision == "approve":
             next_step = "deploy"
-            _store_mapping(warehouse, review.candidate)
+            deploy_mapping(warehouse, CODE_COLUMN, review.candidate.source)
         else:
             next_step = "needs_human" if attempt_n == len(allowed) else "fix"
         progress = {"max_attempts": max_attempts, "attempt_n": attempt_n, "next_step": next_step}
@@ -95,23 +94,11 @@ def attempt_in_order(
         if next_step != "fix":
             evidence = [f"attempt {attempt_n}", f"candidate {review.candidate_id}", review.finding]
             decision = APPROVE if next_step == "deploy" else REJECT
-            warehouse.record_decisions([Decision(MAPPING_TABLE, decision, evidence)])
+            warehouse.record_decisions([Decision(CODE_COLUMN, decision, evidence)])
             break
     return literal_frame(warehouse.spark, attempts, ATTEMPT)
 
 
-def deployed_mapping(warehouse: Warehouse) -> dict[str, str]:
-    """The stored source of each repaired column, in the form that ``conform`` takes."""
-    table = warehouse.table(MAPPING_TABLE)
-    if not table.exists():
-        return {}
-    return dict(collect_bounded(table.read(), len(RAW.schema), "mapped columns"))
-
-
-def _by_id(proposal: Row) -> int:
-    return proposal.candidate_id
-
-
 def _resolved(proposal: Row, load: DataFrame) -> Candidate | None:
     types = schema_of(load)
     names = fold_case(proposal.code_column), fold_case(proposal.join_column)
@@ -128,9 +115,3 @@ def _finding(candidate: Candidate | None, trial: Trial | None) -> str:
     if trial.changed_trips:
         return "changes_known_trips"
     return "none" if candidate.default is None else "needless_default"
-
-
-def _store_mapping(warehouse: Warehouse, candidate: Candidate) -> None:
-    entry = {"column_name": CODE_COLUMN, "source_column": candidate.source}
-    mapping = literal_frame(warehouse.spark, [entry], "column_name string, source_column string")
-    warehouse.table(MAPPING_TABLE).replace(mapping)

@@ -1,5 +1,6 @@
 """Repairing a drifted load from end to end: diagnose, try candidates, verify, then publish."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.drift.schema import schema_drift
-from driftmend.operators.schema import MissingColumnsError, missing_columns, schema_of
+from driftmend.drift.values import label_shift
+from driftmend.operators.schema import (
+    MissingColumnsError,
+    as_ddl,
+    missing_columns,
+    schema_of,
+    union_all,
+)
 from driftmend.plans.builds import rebuild
-from driftmend.plans.model import STAGING_INPUTS
+from driftmend.plans.model import LOOKUP, RAW, STAGING_INPUTS, UNKNOWN_PAYMENT
 from driftmend.plans.reporting import top_day
 from driftmend.plans.warehouse import APPROVE, REJECT, Decision, Warehouse
+from driftmend.repair.mapping import deploy_mapping, with_deployed_mappings
 from driftmend.repair.trials import Candidate, RepairCase, Trial, run_trials
 from driftmend.run_window import RunWindow
 from driftmend.runtime import literal_frame
 
 HEALED, NEEDS_HUMAN, NOOP = "healed", "needs_human", "noop"
 GREEN, RED = "green", "red"
-MAX_CANDIDATES = 5
 
 VERIFICATION = (
     "variant string, run_status string, answer_status string, healed boolean, pickup_date date, "
@@ -34,6 +42,20 @@ VERDICT = (
 )
 
 
+@dataclass(frozen=True)
+class RepairPolicy:
+    """When a repair is left to a person, and what it publishes.
+
+    With more than ``max_candidates`` a load needs a person, as an untried one might pass as well.
+    So it does if a payment name's share moves by ``max_name_shift`` of itself, where that is set.
+    ``publish_with_baseline`` builds the published tables from the baseline's rows too.
+    """
+
+    max_candidates: int = 5
+    max_name_shift: float | None = None
+    publish_with_baseline: bool = False
+
+
 @dataclass(frozen=True)
 class Verification:
     """Whether a rebuild and its checks went through, and whether it names a valid top day."""
@@ -88,62 +110,97 @@ def verify(
 
 
 def repair_load(
-    target: Warehouse, load_name: str, case: RepairCase, max_candidates: int = MAX_CANDIDATES
+    target: Warehouse, load_name: str, case: RepairCase, policy: RepairPolicy = RepairPolicy()
 ) -> Outcome:
     """Find the new name of the column that a load lost, and publish the load's tables if proven.
 
     Candidates are the load's unknown columns of the lost column's type. The load is "healed" only
-    if exactly one reproduces the known trips and a trial build with it verifies; that build then
-    replaces the staging and report tables of ``target``. A load that lacks nothing is a "noop".
-    Anything else "needs_human", including more candidates than may be tried, since an untried one
-    might pass as well. In those cases ``target`` gets only log entries.
+    if exactly one reproduces the known trips and a trial build with it verifies. That build then
+    replaces staging and the report in ``target``, and the mapping is deployed. A load that lacks
+    nothing is a "noop", and anything else "needs_human"; then ``target`` gets only log entries.
     """
     drift = schema_drift(case.baseline, case.load)
     target.record("diagnoses", drift.select(F.lit(load_name).alias("load_name"), "*"))
-    outcome = _repair(target, load_name, case, max_candidates)
+    if not (lost := missing_columns(case.load, STAGING_INPUTS)):
+        outcome = Outcome(load_name, NOOP, "the load has every column that staging reads")
+    else:
+        try:
+            outcome = _heal(target, load_name, case, lost, policy)
+        except _Unproven as doubt:
+            outcome = Outcome(load_name, NEEDS_HUMAN, str(doubt), old_column=lost[0])
     decision = {HEALED: APPROVE, NEEDS_HUMAN: REJECT, NOOP: "NOOP"}[outcome.final_status]
     target.record_decisions([Decision(load_name, decision, [outcome.final_status, outcome.reason])])
     return outcome
 
 
-def _repair(target: Warehouse, load_name: str, case: RepairCase, max_candidates: int) -> Outcome:
-    lost = missing_columns(case.load, STAGING_INPUTS)
-    if not lost:
-        return Outcome(load_name, NOOP, "the load has every column that staging reads")
-    column = lost[0]
+def repair_stored(
+    warehouse: Warehouse, window: RunWindow, max_name_shift: float | None = None
+) -> Outcome:
+    """Repair the stored loads that lack a column against the others, and rebuild ``window``."""
+    warehouse = with_deployed_mappings(warehouse)
+    loads = warehouse.raw.read_versions(window)
+    broken = [rows for rows in loads if missing_columns(rows, STAGING_INPUTS)]
+    sound = [rows for rows in loads if not missing_columns(rows, STAGING_INPUTS)]
+    baseline = union_all([literal_frame(warehouse.spark, [], as_ddl(RAW.schema)), *sound])
+    load = union_all(broken) if broken else baseline
+    case = RepairCase(load, baseline, warehouse.lookup.read(), window)
+    policy = RepairPolicy(max_name_shift=max_name_shift, publish_with_baseline=True)
+    return repair_load(warehouse, RAW.name, case, policy)
+
+
+class _Unproven(Exception):
+    """Why a repair cannot be trusted without a person."""
+
+
+def _heal(
+    target: Warehouse, load_name: str, case: RepairCase, lost: Sequence[str], policy: RepairPolicy
+) -> Outcome:
     if len(lost) > 1:
-        return Outcome(load_name, NEEDS_HUMAN, f"the load lacks {', '.join(lost)}", column)
+        raise _Unproven(f"the load lacks several columns: {', '.join(lost)}")
+    column = lost[0]
 
     candidates = _candidates(case, column)
-    trials = run_trials(case, column, candidates[:max_candidates])
+    trials = run_trials(case, column, candidates[: policy.max_candidates])
     _record_verdicts(target, load_name, column, trials)
     passing = [candidate for candidate, trial in trials.items() if _proves_itself(trial)]
     if len(passing) != 1 or len(trials) < len(candidates):
-        reason = f"of {len(candidates)} candidates, {len(trials)} were tried, {len(passing)} passed"
-        return Outcome(load_name, NEEDS_HUMAN, reason, column)
-
-    chosen, trial = passing[0], trials[passing[0]]
+        raise _Unproven(f"{len(candidates)} candidates, {len(trials)} tried, {len(passing)} passed")
+    source = passing[0].source
+
+    patched = case.load.withColumnRenamed(source, column)
+    if policy.max_name_shift is not None:
+        _require_steady_names(case, patched, policy.max_name_shift)
+    if policy.publish_with_baseline:
+        patched = union_all([case.baseline, patched])
     build = Warehouse.in_scratch(target.spark)
-    patched = case.load.withColumnRenamed(chosen.source, column)
     proof = verify(build, load_name, patched, case.lookup, case.window)
     if not proof.healed:
-        reason = f"the trial build is {proof.run_status} and its answer {proof.answer_status}"
-        return Outcome(load_name, NEEDS_HUMAN, reason, column)
+        raise _Unproven(f"the trial build is {proof.run_status}, its answer {proof.answer_status}")
 
-    target.staging.replace(build.staging.read())
+    deploy_mapping(target, column, source)
+    staged = build.staging.read()
+    target.staging.replace(staged)
     target.report.replace(build.report.read())
     return Outcome(
         load_name,
         HEALED,
-        f"{chosen.source} reproduces {column} on {trial.known_trips} known trips",
+        f"{source} reproduces {column} on {trials[passing[0]].known_trips} known trips",
         old_column=column,
-        new_column=chosen.source,
-        staged_rows=trial.staged_rows,
+        new_column=source,
+        staged_rows=staged.count(),
         pickup_date=proof.pickup_date,
         gross_revenue=proof.gross_revenue,
     )
 
 
+def _require_steady_names(case: RepairCase, patched: DataFrame, max_shift: float) -> None:
+    lookup = case.lookup.select(*LOOKUP.schema)
+    shifts = label_shift(case.baseline, patched, "payment_type", lookup, UNKNOWN_PAYMENT, max_shift)
+    if moved := shifts.where("needs_human").orderBy("payment_type_name").first():
+        shares = f"{moved.old_share:.1%} to {moved.new_share:.1%}"
+        raise _Unproven(f"the share of {moved.payment_type_name} went from {shares}")
+
+
 def _candidates(case: RepairCase, column: str) -> list[Candidate]:
     unknown = missing_columns(case.baseline, case.load.columns)
     wanted, types = schema_of(case.baseline)[column], dict(case.load.dtypes)

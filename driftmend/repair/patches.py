@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmend.functions.columns import is_true
-from driftmend.functions.sql_text import code_lines, count_common, has_stale, mentions
-from driftmend.functions.text import or_default
+from driftmend.functions.sql_text import code_lines, count_common, has_stale, is_fixed, mentions
+from driftmend.functions.text import fenced, or_default
+from driftmend.operators.joins import join_salted
 from driftmend.repair.replies import (
     ASSESSOR,
+    FIXER,
+    REPLY_KEYS,
     REVIEWER,
     approves,
     as_decision,
@@ -22,8 +25,11 @@ MAX_MINIMAL_LINES = 2
 
 
 def proposed_patches(replies: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Each fix of a known incident, with that incident's columns and the resulting ``patch_sql``."""
-    joined = proposals(replies).join(incidents, "incident_id")
+    """Each delivery of a known incident's fix, with the incident's columns and ``patch_sql``.
+
+    Copies are left in, so that callers can drop them once the SQL text is no longer needed.
+    """
+    joined = join_salted(proposals(replies), incidents, ["incident_id"])
     return joined.withColumn("patch_sql", or_default(F.col("fenced_sql"), F.col("current_sql")))
 
 
@@ -45,10 +51,9 @@ def review_by_rule(patches: DataFrame) -> DataFrame:
     """``decision``, ``finding`` and ``confidence`` for each of :func:`proposed_patches`."""
     finding = patch_finding(F.col("patch_sql"), F.col("renamed_from"), F.col("renamed_to"))
     confidence = F.map_from_arrays(F.lit(list(CONFIDENCE)), F.lit(list(CONFIDENCE.values())))
-    return patches.withColumn("finding", finding).select(
-        "reply_id",
-        "incident_id",
-        "attempt_n",
+    findings = patches.select(*REPLY_KEYS, finding.alias("finding")).distinct()
+    return findings.select(
+        *REPLY_KEYS,
         as_decision(F.col("finding") == "none"),
         "finding",
         confidence[F.col("finding")].alias("confidence"),
@@ -63,13 +68,12 @@ def changed_lines(patches: DataFrame) -> DataFrame:
         .withColumn("old_lines", code_lines(F.col("current_sql")))
         .withColumn("kept", count_common(F.col("old_lines"), F.col("new_lines")).cast("bigint"))
         .select(
-            "reply_id",
-            "incident_id",
-            "attempt_n",
+            *REPLY_KEYS,
             added.alias("lines_added"),
             removed.alias("lines_removed"),
             F.greatest(added, removed).between(1, MAX_MINIMAL_LINES).alias("minimal"),
         )
+        .distinct()
     )
 
 
@@ -117,6 +121,38 @@ def replay_outcomes(incidents: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def verify_deployments(incidents: DataFrame, replies: DataFrame) -> DataFrame:
+    """Check the patch of every deployed incident, to catch approvals that should not have been.
+
+    The patch is the latest fix of the attempt that shipped, or the unchanged SQL if the log has
+    none. Gives its rule ``finding``, and ``healed`` if it uses the new name and not the old.
+    """
+    shipped = (
+        replay_outcomes(incidents, replies)
+        .where(F.col("outcome") == "deployed")
+        .select("incident_id", F.col("attempts").alias("attempt_n"))
+    )
+    latest_sql = F.max_by(fenced(F.col("reply_text"), "sql"), F.struct("replied_at", "reply_id"))
+    fixes = (
+        replies.where(F.col("agent") == FIXER)
+        .groupBy("incident_id", "attempt_n")
+        .agg(latest_sql.alias("fenced_sql"))
+    )
+    patch = or_default(F.col("fenced_sql"), F.col("current_sql"))
+    names = F.col("renamed_from"), F.col("renamed_to")
+    return (
+        shipped.join(fixes, ["incident_id", "attempt_n"], "left")
+        .join(incidents, "incident_id")
+        .select(
+            "incident_id",
+            "asset_name",
+            "attempt_n",
+            patch_finding(patch, *names).alias("finding"),
+            is_fixed(patch, *names).alias("healed"),
+        )
+    )
+
+
 def _judged_attempts(replies: DataFrame) -> DataFrame:
     def latest(agent: str, reading: str) -> Column:
         when_sent = F.when(F.col("agent") == agent, F.struct("replied_at", "reply_id"))

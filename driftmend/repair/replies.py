@@ -19,8 +19,10 @@ from driftmend.functions.text import (
     scored_note,
     trimmed,
 )
+from driftmend.operators.joins import join_salted
 
 DIAGNOSER, FIXER, REVIEWER, ASSESSOR = "diagnoser", "fixer", "reviewer", "assessor"
+REPLY_KEYS = ("reply_id", "incident_id", "attempt_n")
 EXCERPT_LENGTH = 200
 # The fields that each agent may write as a list.
 LIST_FIELDS = {DIAGNOSER: ("ACCEPTANCE_CRITERIA",), REVIEWER: ("CORRECTNESS", "QUALITY")}
@@ -80,18 +82,17 @@ def diagnoses(replies: DataFrame, incidents: DataFrame) -> DataFrame:
         acceptance_criteria(text).alias("acceptance_criteria"),
     )
     errors = incidents.select("incident_id", _excerpt(trimmed(F.col("error_text"))).alias("error"))
-    return parsed.join(errors, "incident_id", "left").select(
-        "reply_id",
-        "incident_id",
-        "root_cause",
-        "explanation",
-        or_empty(F.col("error")).alias("evidence"),
-        "acceptance_criteria",
+    return (
+        join_salted(parsed, errors, ["incident_id"], "left")
+        .withColumn("evidence", or_empty(F.col("error")))
+        .select(*REPLY_KEYS, "root_cause", "explanation", "evidence", "acceptance_criteria")
+        .drop("attempt_n")
+        .distinct()
     )
 
 
 def proposals(replies: DataFrame) -> DataFrame:
-    """Each fix as written: its ``fenced_sql``, which may be empty, and its description."""
+    """Each delivery of a fix, copies included: its ``fenced_sql``, if any, and its description."""
     text = F.col("reply_text")
     return _parsed(
         replies,
@@ -106,17 +107,15 @@ def fixes(replies: DataFrame, incidents: DataFrame) -> DataFrame:
     """Each fix with its ``patch_sql``. A reply without SQL proposes the current SQL unchanged."""
     fenced_sql = F.col("fenced_sql")
     return (
-        proposals(replies)
-        .join(incidents, "incident_id", "left")
+        join_salted(proposals(replies), incidents, ["incident_id"], "left")
         .select(
-            "reply_id",
-            "incident_id",
-            "attempt_n",
+            *REPLY_KEYS,
             or_default(fenced_sql, F.col("current_sql")).alias("patch_sql"),
             (fenced_sql != "").alias("from_fence"),
             "summary",
             "blast_radius",
         )
+        .distinct()
     )
 
 
@@ -131,7 +130,7 @@ def verdicts(replies: DataFrame) -> DataFrame:
         explanation(text, "RATIONALE").alias("rationale"),
     )
     confidence = parse_number(F.col("confidence"), DECIMAL_NUMBER)
-    return parsed.withColumn("confidence", F.coalesce(confidence, F.lit(0.0)))
+    return parsed.withColumn("confidence", F.coalesce(confidence, F.lit(0.0))).distinct()
 
 
 def scorecards(replies: DataFrame) -> DataFrame:
@@ -144,7 +143,7 @@ def scorecards(replies: DataFrame) -> DataFrame:
         overall_score(text).alias("score"),
         explanation(text, "REASON").alias("note"),
     )
-    entries = fields.select(
+    entries = fields.distinct().select(
         "reply_id",
         *[scored_note(F.col(criterion)).alias(criterion) for criterion in CRITERIA],
         F.struct("score", "note").alias("overall"),
@@ -178,5 +177,4 @@ def _excerpt(text: Column) -> Column:
 
 
 def _parsed(replies: DataFrame, agent: str, *fields: Column) -> DataFrame:
-    own = replies.where(F.col("agent") == agent)
-    return own.select("reply_id", "incident_id", "attempt_n", *fields).distinct()
+    return replies.where(F.col("agent") == agent).select(*REPLY_KEYS, *fields)

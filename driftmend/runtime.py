@@ -1,4 +1,4 @@
-"""Session set-up, shared scratch space, and size guards for broadcasts and collected rows."""
+"""Session set-up, shared scratch space, and moving a few control rows in and out of Spark."""
 
 import atexit
 import re
@@ -12,7 +12,6 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,7 +19,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -75,15 +73,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure ``rows``, and mark them for broadcast only if they fit.
-
-    Spark cannot estimate the size of an aggregate, so it would shuffle the large side of a join
-    before finding out that the other is tiny. Above the limit the join stays a shuffle join.
-    """
-    rows = checkpoint(rows)
-    n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if n_bytes <= max_bytes else rows
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -64,11 +64,16 @@ class EvolvingTable:
 
         If selected rows come from a load that lacks a ``required`` column, that is an error.
         """
-        return self._read(lambda version: version.read(window), required)
+        return self._united(self.read_versions(window), required)
 
     def read_days(self, days: Collection[date], required: Collection[str] = ()) -> DataFrame:
         """Like :meth:`read`, for the rows of some calendar days."""
-        return self._read(lambda version: version.read_days(days), required)
+        parts = [version.read_days(days) for version in self.versions()]
+        return self._united([merge_aliases(part, self.aliases) for part in parts], required)
+
+    def read_versions(self, window: RunWindow | None = None) -> list[DataFrame]:
+        """The rows of each version, with only the columns that it has."""
+        return [merge_aliases(version.read(window), self.aliases) for version in self.versions()]
 
     def rename_column(self, old: str, new: str) -> bool:
         """Rename a stored column wherever ``old`` is present and ``new`` absent.
@@ -101,8 +106,7 @@ class EvolvingTable:
         numbers = sorted(int(name.removeprefix(VERSION_PREFIX)) for name in names)
         return {number: self._version(number) for number in numbers}
 
-    def _read(self, select: Callable[[Table], DataFrame], required: Collection[str]) -> DataFrame:
-        parts = [merge_aliases(select(version), self.aliases) for version in self.versions()]
+    def _united(self, parts: list[DataFrame], required: Collection[str]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
         for part in parts:

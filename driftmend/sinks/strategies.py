@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from driftmend.functions.columns import is_true, named
 from driftmend.functions.times import on_days
 from driftmend.operators.checks import CheckFailedError
-from driftmend.operators.joins import join_null_safe
+from driftmend.operators.joins import join_null_safe, join_summary
 from driftmend.run_window import RunWindow
 from driftmend.runtime import checkpoint
 from driftmend.sinks.table import Table
@@ -41,7 +41,7 @@ def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """
 
     def change(stored: DataFrame) -> DataFrame:
-        kept = join_null_safe(stored, batch.select(*keys).distinct(), keys, "anti")
+        kept = join_summary(stored, batch.select(*keys).distinct(), keys, "anti")
         return kept.unionByName(batch)
 
     _update(table, batch, change, _partitions_with_keys_of(table, batch, keys))

@@ -98,10 +98,11 @@ class Table:
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to this table, which no other writer may then use."""
-        if not self.time_column:
-            return rows.writeStream.format("parquet").option("path", self.path)
-        writer = rows.withColumn(self._partition_column, self._partition_value()).writeStream
-        return writer.format("parquet").option("path", self.path).partitionBy(self._partition_column)
+        writer = rows.writeStream
+        if self.time_column:
+            rows = rows.withColumn(self._partition_column, self._partition_value())
+            writer = rows.writeStream.partitionBy(self._partition_column)
+        return writer.format("parquet").option("path", self.path)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table.

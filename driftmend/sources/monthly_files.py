@@ -23,8 +23,7 @@ from driftmend.runtime import collect_bounded, literal_frame, run_concurrently
 logger = logging.getLogger(__name__)
 
 LOADED, MISSING, UNREADABLE = "loaded", "missing", "unreadable"
-# A file name, with its taxi type and month as groups.
-FILE_NAME = r"([^/]+)_tripdata_([0-9]{4}-[0-9]{2})\.parquet"
+MONTH_IN_NAME = r"_tripdata_([0-9]{4}-[0-9]{2})\.parquet"
 # The publisher's column names and ours. Yellow files say tpep_, and all others lpep_.
 PUBLISHER_NAMES = {
     "VendorID": "vendor_id",
@@ -77,7 +76,9 @@ def harmonize(rows: DataFrame) -> DataFrame:
 
 def file_name_in(path: Column) -> Column:
     """The name of the monthly file that a data file's path is, or is a part of."""
-    return F.regexp_extract(path, f"/({FILE_NAME})(/[^/]+)?$", 1)
+    name = F.substring_index(path, "/", -1)
+    folder_name = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(name.contains("_tripdata_"), name).otherwise(folder_name)
 
 
 def deliver_files(
@@ -114,7 +115,8 @@ def audit_file_months(rows: DataFrame, file_name: str, time_column: str) -> Data
     by_month = rows.groupBy(file_name, F.trunc(time_column, "month").alias("month")).agg(
         F.count("*").alias("n"), F.min(time_column).alias("first"), F.max(time_column).alias("last")
     )
-    month, file_month = F.col("month"), F.regexp_extract(file_name, FILE_NAME, 2).try_cast("date")
+    month = F.col("month")
+    file_month = F.regexp_extract(file_name, MONTH_IN_NAME, 1).try_cast("date")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))

@@ -31,7 +31,7 @@ REPORT_VERSIONS = "state.report_versions"
 def maintain_staging(
     raw: DataFrame, warehouse: Warehouse, window: RunWindow, progress: Progress
 ) -> StreamingQuery:
-    """After each batch, rebuild the staging partitions in which it added, changed or voided trips."""
+    """After each batch, rebuild the staging partitions that it adds to, corrects or voids."""
     versions, staging = warehouse.trip_table(STAGING_VERSIONS), warehouse.staging
 
     def refresh(days: set[date]) -> None:
