@@ -24,35 +24,44 @@ CAST_AUDIT = (
 )
 
 
-def schema_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
-    """Class each column of either table by ``drift_kind``, with its types and null counts.
+def schema_changes(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Class each column of either table as "missing", "added", "retyped" or "unchanged".
 
-    The kind is the first that applies of "missing", "added", "retyped", "newly_nullable" and
-    "unchanged".
+    Gives ``column_name``, ``drift_kind``, ``old_type`` and ``new_type``, and reads no rows.
     """
-
-    def side(rows: DataFrame, prefix: str) -> DataFrame:
-        rows = rows.toDF(*map(fold_case, rows.columns))
-        return (
-            count_nulls(rows, rows.columns)
-            .join(describe(rows), "column_name")
-            .select(
-                "column_name",
-                F.col("data_type").alias(f"{prefix}_type"),
-                F.col("n_null").alias(f"{prefix}_nulls"),
-            )
-        )
-
+    old, new = schema_of(baseline), schema_of(current)
+    types = literal_frame(
+        baseline.sparkSession,
+        [{"column_name": c, "old_type": old.get(c), "new_type": new.get(c)} for c in old | new],
+        "column_name string, old_type string, new_type string",
+    )
     drift_kind = (
         F.when(F.isnull("new_type"), "missing")
         .when(F.isnull("old_type"), "added")
         .when(F.col("old_type") != F.col("new_type"), "retyped")
-        .when((F.col("old_nulls") == 0) & (F.col("new_nulls") > 0), "newly_nullable")
         .otherwise("unchanged")
-        .alias("drift_kind")
     )
-    both = side(baseline, "old").join(side(current, "new"), "column_name", "full")
-    return both.select("column_name", drift_kind, "old_type", "new_type", "old_nulls", "new_nulls")
+    return types.select("column_name", drift_kind.alias("drift_kind"), "old_type", "new_type")
+
+
+def schema_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """:func:`schema_changes` with each side's null counts.
+
+    An otherwise unchanged column that has nulls only in ``current`` is "newly_nullable".
+    """
+
+    def nulls(rows: DataFrame, name: str) -> DataFrame:
+        counts = count_nulls(rows, list(schema_of(rows)))
+        return counts.select("column_name", F.col("n_null").alias(name))
+
+    kind = F.col("drift_kind")
+    gained_nulls = (kind == "unchanged") & (F.col("old_nulls") == 0) & (F.col("new_nulls") > 0)
+    return (
+        schema_changes(baseline, current)
+        .join(nulls(baseline, "old_nulls"), "column_name", "left")
+        .join(nulls(current, "new_nulls"), "column_name", "left")
+        .withColumn("drift_kind", F.when(gained_nulls, "newly_nullable").otherwise(kind))
+    )
 
 
 def rename_matches(

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from driftmend.functions.columns import is_true
 from driftmend.functions.numbers import denoised, share
 from driftmend.operators.diff import count_sides, stack_sides
-from driftmend.operators.joins import enrich, join_null_safe, join_summary
+from driftmend.operators.joins import enrich, join_by_size, join_null_safe
 from driftmend.operators.profile import count_nulls, melt
 from driftmend.operators.quantiles import exact_medians, running_totals
 from driftmend.operators.schema import columns_by_type, union_all
+from driftmend.runtime import checkpoint
 
 HOURS = 24
 SHIFTS = range(-11, 13)
@@ -93,7 +94,7 @@ def restore_units(
     exponent = F.round(F.log10(F.col("new_median") / F.col("old_median")))
     factors = medians.select(*by, F.pow(10.0, exponent).alias("unit_factor"))
     return (
-        join_summary(current, factors, by, "left")
+        join_by_size(current, checkpoint(factors), by, "left")
         .fillna(1.0, ["unit_factor"])
         .withColumns({name: F.col(name) / F.col("unit_factor") for name in columns})
     )
@@ -218,7 +219,7 @@ def restore_clocks(
     )
     offset = F.make_dt_interval(hours=F.col("shift_hours"))
     return (
-        join_summary(current, shifts, by, "left")
+        join_by_size(current, checkpoint(shifts), by, "left")
         .fillna(0, ["shift_hours"])
         .withColumns({name: F.col(name) - offset for name in columns})
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,7 +15,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._path_class(path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -22,7 +24,7 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
-        return self._file_system.exists(self._hadoop_path.suffix(f"/{name}"))
+        return self._file_system.exists(self._child(name))
 
     def names(self) -> Iterator[str]:
         """The names of the entries that Spark would read; none if the folder is absent."""
@@ -32,13 +34,23 @@ class Folder:
                 if not name.startswith(("_", ".")):
                     yield name
 
+    def require_only(self, pattern: str) -> None:
+        """Raise unless all visible entries match a glob. It keeps overwrites off a wrong folder."""
+        if self._file_system.exists(self._hadoop_path):
+            expected = self._file_system.globStatus(self._child(f"{{{pattern},_*,.*}}"))
+            if len(self._file_system.listStatus(self._hadoop_path)) > len(expected):
+                raise ValueError(f"{self.path} holds other entries than {pattern}")
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
-        self._file_system.create(self._hadoop_path.suffix(f"/{name}")).close()
+        self._file_system.create(self._child(name)).close()
+
+    def _child(self, name: str) -> JavaObject:
+        return self._path_class(f"{self.path}/{name}")
 
 
 class OwnFolder(Folder):
@@ -54,4 +66,4 @@ class OwnFolder(Folder):
 
     def unmark(self, name: str) -> None:
         """Delete a marker file that this run created."""
-        self._file_system.delete(self._hadoop_path.suffix(f"/{name}"), False)
+        self._file_system.delete(self._child(name), False)

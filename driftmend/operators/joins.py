@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from driftmend.functions.columns import all_of
 from driftmend.functions.keys import fingerprint
-from driftmend.runtime import checkpoint, shuffle_partitions
+from driftmend.runtime import shuffle_partitions
 
 OneSided = Literal["inner", "left", "semi", "anti"]
 """The joins in which a row of the right side may be copied without changing the result."""
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A key with more rows than this is hot, and the hottest few are spread over several tasks.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 100
@@ -66,23 +66,22 @@ def join_salted(
     ).drop("_share")
 
 
-def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
+def join_by_size(
+    left: DataFrame,
+    right: DataFrame,
     keys: Sequence[str],
     how: OneSided = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join a large table to an aggregate: by broadcast if that measures small, or else salted.
+    """Measure ``right``, and broadcast it if it is small; otherwise use :func:`join_salted`.
 
-    Spark cannot estimate the size of an aggregate, and would shuffle all of ``rows`` before it
-    finds out that ``summary`` is tiny. So the summary is computed and measured first.
+    Spark cannot estimate the size of an aggregate, and would shuffle all of ``left`` before it
+    finds out that the other side is tiny. ``right`` is read twice, so checkpoint it first.
     """
-    summary = checkpoint(summary)
-    n_bytes = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    n_bytes = right.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if n_bytes <= max_broadcast_bytes:
-        return join_null_safe(rows, F.broadcast(summary), keys, how)
-    return join_salted(rows, summary, keys, how)
+        return join_null_safe(left, F.broadcast(right), keys, how)
+    return join_salted(left, right, keys, how)
 
 
 def enrich(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftmend.operators.joins import join_by_size
 from driftmend.runtime import checkpoint
 
 # The reached nodes are a union of one table per hop. They are compacted this often, so that the
@@ -25,7 +26,7 @@ def downstream_of(origins: DataFrame, edges: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         hops += 1
         frontier = checkpoint(
-            edges.join(frontier.withColumnRenamed("node", "upstream"), "upstream")
+            join_by_size(edges, frontier.withColumnRenamed("node", "upstream"), ["upstream"])
             .groupBy("node")
             .agg(F.min("cause").alias("cause"))
             .join(reached, "node", "anti")

@@ -1,18 +1,23 @@
-"""Approximate profiles. Each is one scan that shuffles fixed-size sketches instead of rows."""
+"""Approximate profiles. Each is one scan that shuffles fixed-size sketches instead of rows.
 
-from collections.abc import Sequence
+Every input partition makes a sketch for each group. They are merged in two steps, first within
+lanes and then across them, so that no task has to read one from every partition.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from driftmend.functions.columns import named
 from driftmend.functions.keys import fingerprint
 from driftmend.runtime import checkpoint
 
+MERGE_LANES = 512
 # 2^14 slots give the HyperLogLog and theta sketches a standard error of about 0.8%.
 SKETCH_LOG_SIZE = 14
-# A percentile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a percentile by under 0.07% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 4096
 
 
 def approx_distinct_counts(
@@ -20,39 +25,29 @@ def approx_distinct_counts(
 ) -> DataFrame:
     """Exact ``n_values`` and estimated ``approx_distinct`` per group and ``column_name``."""
 
-    def estimate(name: str) -> Column:
-        hashed = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
-        sketch = F.hll_sketch_agg(hashed, SKETCH_LOG_SIZE)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(named(name)).alias("n_values"),
-            F.least(F.hll_sketch_estimate(sketch), F.count(named(name))).alias("approx_distinct"),
-        )
+    def sketch(value: Column) -> Column:
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_LOG_SIZE)
 
-    estimates = F.array(*map(estimate, columns)).alias("estimates")
-    return rows.groupBy(*by).agg(estimates).select(*by, F.inline("estimates"))
+    estimate = F.least(F.hll_sketch_estimate("sketch"), F.col("n_values"))
+    sketches = _column_sketches(rows, columns, by, sketch, F.hll_union_agg("sketch"))
+    return sketches.withColumn("approx_distinct", estimate).drop("sketch")
 
 
 def approx_percentiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``approx_value`` at each ``pct`` per group and ``column_name`` that has values."""
-    fractions = [percent / 100 for percent in percents]
+    """``approx_value``, one of the real values, at each ``pct`` per group and non-empty column."""
 
-    def summary(name: str) -> Column:
-        value = named(name).cast("double")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_values"),
-            F.percentile_approx(value, fractions, QUANTILE_ACCURACY).alias("values"),
-        )
+    def sketch(value: Column) -> Column:
+        return F.kll_sketch_agg_double(value.cast("double"), QUANTILE_SKETCH_SIZE)
 
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "values")
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), values))
     return (
-        rows.groupBy(*by)
-        .agg(F.array(*map(summary, columns)).alias("summaries"))
-        .select(*by, F.inline("summaries"))
-        .select("*", F.explode(by_percent).alias("pct", "approx_value"))
+        _column_sketches(rows, columns, by, sketch, merged)
+        .where(F.col("n_values") > 0)
+        .select(*by, "column_name", "n_values", by_percent.alias("pct", "approx_value"))
         .select(*by, "column_name", "pct", "n_values", "approx_value")
     )
 
@@ -65,9 +60,12 @@ def approx_overlaps(rows: DataFrame, keys: Sequence[str], load_time: str) -> Dat
     number of rows.
     """
     sketch = F.theta_sketch_agg(fingerprint(keys), SKETCH_LOG_SIZE)
+    merged = F.theta_union_agg("sketch", SKETCH_LOG_SIZE)
     loads = checkpoint(
-        rows.groupBy(F.col(load_time).alias("load"))
+        _in_lanes(rows, [load_time])
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(F.col(load_time).alias("load"))
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
         .withColumn("keys", F.least(F.theta_sketch_estimate("sketch"), F.col("rows")))
     )
     later = Window.orderBy("load").rowsBetween(1, Window.unboundedFollowing)
@@ -86,3 +84,31 @@ def approx_overlaps(rows: DataFrame, keys: Sequence[str], load_time: str) -> Dat
         .withColumn("shared_keys", F.least(shared, F.col("keys_a"), F.col("keys_b")))
         .select("load_a", "load_b", "rows_a", "rows_b", "keys_a", "keys_b", "shared_keys")
     )
+
+
+def _in_lanes(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    return rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy(*by, "_lane")
+
+
+def _column_sketches(
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    sketch: Callable[[Column], Column],
+    merged: Column,
+) -> DataFrame:
+    sketches = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(named(name)).alias("n_values"),
+            sketch(named(name)).alias("sketch"),
+        )
+        for name in columns
+    ]
+    return (
+        _in_lanes(rows, by)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(*by, F.inline("sketches"))
+        .groupBy(*by, "column_name")
+        .agg(F.sum("n_values").alias("n_values"), merged.alias("sketch"))
+    )

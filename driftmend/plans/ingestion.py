@@ -55,6 +55,7 @@ def ingest_files(
         source_folder,
         expected_files(taxi_types, window.months()),
         lambda rows: warehouse.raw.append(in_load_layout(as_load(rows, extracted_at))),
+        essential=STAGING_INPUTS,
     )
     warehouse.record("files", as_load(report, extracted_at))
     return report

@@ -89,7 +89,7 @@ def _load_and_build(
     lookup = warehouse.lookup.read()
     built = build_tables(warehouse, warehouse.raw.read(window, STAGING_INPUTS), lookup, window)
     checks = warehouse.record_checks([(RAW, warehouse.raw.read()), (LOOKUP, lookup), *built])
-    report = warehouse.report.read()
+    _, report = built[-1]
     pickup_date, gross_revenue = top_day(report).first() or (None, None)
     summary = RunSummary(
         window.start,

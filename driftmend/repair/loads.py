@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.drift.schema import schema_drift
+from driftmend.drift.schema import schema_changes
 from driftmend.drift.values import label_shift
 from driftmend.operators.schema import (
     MissingColumnsError,
@@ -119,7 +119,7 @@ def repair_load(
     replaces staging and the report in ``target``, and the mapping is deployed. A load that lacks
     nothing is a "noop", and anything else "needs_human"; then ``target`` gets only log entries.
     """
-    drift = schema_drift(case.baseline, case.load)
+    drift = schema_changes(case.baseline, case.load)
     target.record("diagnoses", drift.select(F.lit(load_name).alias("load_name"), "*"))
     if not (lost := missing_columns(case.load, STAGING_INPUTS)):
         outcome = Outcome(load_name, NOOP, "the load has every column that staging reads")

@@ -53,7 +53,7 @@ class EvolvingTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add a load to the version with its schema, or start a new version."""
-        self.finish_interrupted_rewrite()
+        self._prepare_for_writing()
         schema = schema_of(rows)
         matching = (version for version in reversed(self.versions()) if version.schema() == schema)
         target = next(matching, None) or self._version(max(self._all_versions(), default=0) + 1)
@@ -81,7 +81,7 @@ class EvolvingTable:
         Returns whether anything was renamed. Parquet cannot rename in place, so those versions are
         rewritten; an entry in ``aliases`` has the same effect on readers at no cost.
         """
-        self.finish_interrupted_rewrite()
+        self._prepare_for_writing()
         renamed = False
         for version in self.versions():
             schema = version.schema()
@@ -90,20 +90,18 @@ class EvolvingTable:
                 renamed = True
         return renamed
 
-    def finish_interrupted_rewrite(self) -> None:
-        """Complete a rename that was cut short."""
+    def _prepare_for_writing(self) -> None:
         for version in self._all_versions().values():
-            version.finish_interrupted_rewrite()
+            version.prepare_for_writing()
 
     def _version(self, number: int) -> Table:
         path = f"{self.path}/{VERSION_PREFIX}{number}"
         return Table(self.spark, path, self.time_column, self.grain)
 
     def _all_versions(self) -> dict[int, Table]:
-        names = list(Folder(self.spark, self.path).names())
-        if foreign := [name for name in names if not name.startswith(VERSION_PREFIX)]:
-            raise ValueError(f"{self.path} holds {foreign[0]}, which is not a schema version")
-        numbers = sorted(int(name.removeprefix(VERSION_PREFIX)) for name in names)
+        folder = Folder(self.spark, self.path)
+        folder.require_only(f"{VERSION_PREFIX}*")
+        numbers = sorted(int(name.removeprefix(VERSION_PREFIX)) for name in folder.names())
         return {number: self._version(number) for number in numbers}
 
     def _united(self, parts: list[DataFrame], required: Collection[str]) -> DataFrame:

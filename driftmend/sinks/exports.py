@@ -1,4 +1,7 @@
-"""CSV snapshots and JSON Lines for other tools, written so that they read back unchanged."""
+"""CSV snapshots and JSON Lines for other tools, written so that they read back unchanged.
+
+An export replaces an earlier one, and refuses a folder that holds anything else.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -6,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftmend.filesystem import Folder
 from driftmend.runtime import checkpoint
 from driftmend.sources.text_files import CSV_DIALECT
 
@@ -22,11 +26,12 @@ def write_sorted_csv(
     order_by: Sequence[str],
     max_rows_in_one_file: int = MAX_ROWS_IN_ONE_FILE,
 ) -> int:
-    """Replace the folder ``path`` by a sorted CSV snapshot, and return its number of rows.
+    """Write a sorted CSV snapshot into the folder ``path``, and return its number of rows.
 
     There is a header, and null is an empty field and sorts last. A report-sized table becomes one
     file. A larger one is sorted in parallel into several files, whose names are in row order.
     """
+    Folder(rows.sparkSession, path).require_only("part-*.csv")
     rows = checkpoint(rows)
     n_rows = rows.count()
     order = [F.asc_nulls_last(name) for name in order_by]
@@ -41,6 +46,7 @@ def write_sorted_csv(
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` by one JSON object per row, with null fields written out."""
+    """Write one JSON object per row into the folder ``path``, with null fields spelled out."""
+    Folder(rows.sparkSession, path).require_only("part-*.json")
     writer = rows.write.options(ignoreNullFields=False, timestampNTZFormat=TIME_FORMAT)
     writer.mode("overwrite").json(path)

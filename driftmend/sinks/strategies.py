@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from driftmend.functions.columns import is_true, named
 from driftmend.functions.times import on_days
 from driftmend.operators.checks import CheckFailedError
-from driftmend.operators.joins import join_null_safe, join_summary
+from driftmend.operators.joins import join_by_size, join_null_safe
 from driftmend.run_window import RunWindow
 from driftmend.runtime import checkpoint
 from driftmend.sinks.table import Table
@@ -39,12 +39,7 @@ def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
 
     Keys may repeat on both sides, and nulls in them are equal.
     """
-
-    def change(stored: DataFrame) -> DataFrame:
-        kept = join_summary(stored, batch.select(*keys).distinct(), keys, "anti")
-        return kept.unionByName(batch)
-
-    _update(table, batch, change, _partitions_with_keys_of(table, batch, keys))
+    _replace_keys(table, batch, checkpoint(batch.select(*keys).distinct()))
 
 
 def merge(
@@ -59,7 +54,7 @@ def merge(
     if repeated := batch.groupBy(*keys).count().where(F.col("count") > 1).first():
         raise CheckFailedError(f"The batch holds a key more than once: {repeated}")
     if update is None:
-        delete_insert(table, batch, keys)
+        _replace_keys(table, batch, batch.select(*keys))
         return
 
     def change(stored: DataFrame) -> DataFrame:
@@ -90,6 +85,15 @@ def _partitions_with_keys_of(
     return table.partitions_of(batch) if table.time_column in keys else None
 
 
+def _replace_keys(table: Table, batch: DataFrame, batch_keys: DataFrame) -> None:
+    keys = batch_keys.columns
+
+    def change(stored: DataFrame) -> DataFrame:
+        return join_by_size(stored, batch_keys, keys, "anti").unionByName(batch)
+
+    _update(table, batch, change, _partitions_with_keys_of(table, batch_keys, keys))
+
+
 def _replace_where(table: Table, rows: DataFrame, inside: Column, partitions: set[str]) -> None:
     rows = rows.where(inside)
     _update(table, rows, lambda old: old.where(~is_true(inside)).unionByName(rows), partitions)
@@ -101,7 +105,7 @@ def _update(
     change: Callable[[DataFrame], DataFrame],
     partitions: set[str] | None,
 ) -> None:
-    table.finish_interrupted_rewrite()
+    table.prepare_for_writing()
     if not table.exists():
         table.replace(first_rows)
     elif partitions is None or partitions:

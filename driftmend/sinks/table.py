@@ -7,14 +7,13 @@ write can be repeated after a stop at any point.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from driftmend.filesystem import Folder, OwnFolder
 from driftmend.functions.times import day_of, month_of, on_days
@@ -25,6 +24,7 @@ from driftmend.runtime import collect_bounded
 Grain = Literal["month", "day"]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PART_FILES = "part-*.parquet"
 MAX_PARTITIONS = 100_000
 # Markers in a rewrite's side folder: the copy is complete; a later run has applied it.
 READY, APPLIED = "_READY", "_APPLIED"
@@ -45,7 +45,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
-        return any(self._folder.names())
+        return any(self._files())
 
     def is_empty(self) -> bool:
         """Whether the table is missing or has no rows."""
@@ -53,10 +53,7 @@ class Table:
 
     def schema(self) -> dict[str, str]:
         """The stored columns and types, read from one file without listing the whole table."""
-        folder = self._folder
-        if self.time_column:
-            folder = folder / next(folder.names())
-        return schema_of(self.spark.read.parquet(f"{folder.path}/{next(folder.names())}"))
+        return schema_of(self._one_file())
 
     def read(self, window: RunWindow | None = None) -> DataFrame:
         """All rows, or only those in ``window``, for which other partitions stay unread."""
@@ -72,10 +69,13 @@ class Table:
 
     def read_partitions(self, partitions: Collection[str] | None) -> DataFrame:
         """The rows of some partitions; of all if ``partitions`` is ``None``."""
-        rows = self.spark.read.parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(_partition_name(F.col(self._partition_column)).isin(*partitions))
-        return rows.drop(self._partition_column)
+        if partitions is None:
+            return self.spark.read.parquet(self.path).drop(self._partition_column)
+        # Naming the folders, unlike a filter, spares Spark from listing the other partitions.
+        self._require_own_layout()
+        stored = {f"{self.path}/{name}" for name in self._folder.names()}
+        wanted = sorted(stored.intersection(map(self._partition_path, partitions)))
+        return self.spark.read.schema(self._one_file().schema).parquet(*wanted)
 
     def partitions_for(self, days: Iterable[date]) -> set[str]:
         """The partitions that hold ``days``."""
@@ -90,27 +90,20 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave stored files alone. Their schema must be the table's."""
-        self.finish_interrupted_rewrite()
-        if self.exists() and (stored := self.schema()) != schema_of(rows):
-            raise ValueError(f"{self.path} has the schema {stored}, not {schema_of(rows)}")
+        self.prepare_for_writing()
+        self._require_schema_of(rows)
         self._writer(rows).mode("append").parquet(self.path)
         self._keep_schema(rows)
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream to this table, which no other writer may then use."""
-        writer = rows.writeStream
-        if self.time_column:
-            rows = rows.withColumn(self._partition_column, self._partition_value())
-            writer = rows.writeStream.partitionBy(self._partition_column)
-        return writer.format("parquet").option("path", self.path)
-
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table.
 
         A listed partition that gets no rows is emptied, and a row of an unlisted one is an error.
         For rows that are computed from this table, use :meth:`rewrite`.
         """
-        self.finish_interrupted_rewrite()
+        self.prepare_for_writing()
+        if partitions is not None:
+            self._require_schema_of(rows)
         self._overwrite(rows, partitions)
 
     def rewrite(
@@ -121,8 +114,10 @@ class Table:
         Overwriting destroys the rows that the result is computed from. So the result is first
         saved beside the table, and if the overwrite is cut short, the next write completes it.
         """
-        self.finish_interrupted_rewrite()
+        self.prepare_for_writing()
         changed = change(self.read_partitions(partitions))
+        if partitions is not None:
+            self._require_schema_of(changed)
         side = OwnFolder(self._rewrites)
         try:
             self._save_aside(changed, partitions, side)
@@ -134,8 +129,9 @@ class Table:
         side.unmark(READY)
         side.remove()
 
-    def finish_interrupted_rewrite(self) -> None:
-        """Complete a :meth:`rewrite` that stopped after saving its result."""
+    def prepare_for_writing(self) -> None:
+        """Check the folder, and complete a :meth:`rewrite` that stopped after saving its result."""
+        self._require_own_layout()
         rewrites = self._rewrites
         for side in [rewrites / name for name in rewrites.names()]:
             if side.has(READY) and not side.has(APPLIED):
@@ -158,13 +154,34 @@ class Table:
     def _partition_value(self) -> Column:
         return day_of(self.time_column) if self.grain == "day" else month_of(self.time_column)
 
+    def _partition_path(self, partition: str) -> str:
+        return f"{self.path}/{self._partition_column}={partition}"
+
     def _partition_folder(self, partition: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{self._partition_column}={partition}")
+        return Folder(self.spark, self._partition_path(partition))
+
+    def _files(self) -> Iterator[str]:
+        folder = self._folder
+        for leaf in (folder / name for name in folder.names()) if self.time_column else [folder]:
+            yield from (f"{leaf.path}/{name}" for name in leaf.names())
+
+    def _one_file(self) -> DataFrame:
+        if not (path := next(self._files(), None)):
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return self.spark.read.parquet(path)
+
+    def _require_schema_of(self, rows: DataFrame) -> None:
+        """Spark reads a folder with one file's schema, so a second one would go unnoticed."""
+        if self.exists() and (stored := self.schema()) != schema_of(rows):
+            raise ValueError(f"{self.path} has the schema {stored}, not {schema_of(rows)}")
+
+    def _require_own_layout(self) -> None:
+        """Refuse a folder that is not a table, or is one of another grain."""
+        self._folder.require_only(f"{self._partition_column}=*" if self.time_column else PART_FILES)
 
     def _writer(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, rebalance: bool = True
+        self, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrameWriter:
-        """Rebalancing gives few, well-sized files, and splits a large partition over many tasks."""
         if not self.time_column:
             return rows.write
         value = self._partition_value()
@@ -172,17 +189,17 @@ class Table:
             stray = F.raise_error(f"A row lies outside the partitions of {self.path} to replace")
             value = F.when(_partition_name(value).isin(*partitions), value).otherwise(stray)
         rows = rows.withColumn(self._partition_column, value)
-        if rebalance:
+        # Each task writes a file per partition. For months that is cheaper than a shuffle; for days
+        # the files would be tiny. Rebalancing still splits a large day over many tasks.
+        if self.grain == "day":
             rows = rows.hint("rebalance", self._partition_column)
         return rows.write.partitionBy(self._partition_column)
 
-    def _overwrite(
-        self, rows: DataFrame, partitions: Collection[str] | None, rebalance: bool = True
-    ) -> None:
+    def _overwrite(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
         # A dynamic overwrite skips partitions without new rows; a surviving old file reveals them.
         folders = [self._partition_folder(partition) for partition in partitions or ()]
         old_files = [next(folder.names(), None) for folder in folders]
-        writer = self._writer(rows, partitions, rebalance).mode("overwrite")
+        writer = self._writer(rows, partitions).mode("overwrite")
         writer.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
         writer.parquet(self.path)
         for folder, old_file in zip(folders, old_files):
@@ -211,7 +228,7 @@ class Table:
         partitions = None
         if side.has("partitions"):
             partitions = [entry.removeprefix("name=") for entry in (side / "partitions").names()]
-        self._overwrite(self._copy_in(side).read(), partitions, rebalance=False)
+        self._overwrite(self._copy_in(side).read(), partitions)
 
 
 def _partition_name(first_day: Column) -> Column:

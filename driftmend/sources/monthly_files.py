@@ -6,7 +6,7 @@ import dataclasses
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftmend.filesystem import Folder
-from driftmend.operators.schema import rename_columns, snake_case, union_all
+from driftmend.operators.schema import fold_case, rename_columns, snake_case, union_all
 from driftmend.runtime import collect_bounded, literal_frame, run_concurrently
 
 logger = logging.getLogger(__name__)
@@ -68,10 +68,15 @@ def expected_files(taxi_types: Sequence[str], months: Sequence[date]) -> list[Mo
     return [MonthlyFile(kind, month) for month in months for kind in dict.fromkeys(taxi_types)]
 
 
+def our_name(column: str) -> str:
+    """Our name for a column of the publisher. One that we do not know gets snake case."""
+    known = {fold_case(theirs): ours for theirs, ours in PUBLISHER_NAMES.items()}
+    return known.get(fold_case(column), snake_case(column))
+
+
 def harmonize(rows: DataFrame) -> DataFrame:
-    """Give a file's columns our names. Columns that we do not know are kept, in snake case."""
-    renames = {name: snake_case(name) for name in rows.columns}
-    return rename_columns(rename_columns(rows, PUBLISHER_NAMES), renames)
+    """Give a file's columns our names."""
+    return rename_columns(rows, {column: our_name(column) for column in rows.columns})
 
 
 def file_name_in(path: Column) -> Column:
@@ -86,28 +91,31 @@ def deliver_files(
     folder: str,
     files: Sequence[MonthlyFile],
     write: Callable[[DataFrame], None],
+    essential: Collection[str] = (),
 ) -> DataFrame:
     """Pass the rows of all readable ``files`` to ``write`` as one table, and report on each file.
 
-    Every file is read with its own schema, harmonized and tagged with its ``taxi_type``. The
-    report says whether a file was loaded, missing or unreadable, and what it delivered.
+    Every file is read with its own schema, harmonized and tagged with its ``taxi_type``. Files
+    that lack ``essential`` columns are passed separately, or the union would hide the loss behind
+    nulls. The report says whether a file was loaded, missing or unreadable, and what it delivered.
 
     Only footers are tried beforehand, so sound data is read once. If damage inside a file fails
     the write, each file is decoded alone and ``write`` is called again without the bad ones; it
     must therefore leave nothing behind when it fails, as a single Spark write does.
     """
-    files = run_concurrently(spark, lambda file: _opened(spark, folder, file), files)
-    try:
-        write(_rows(spark, folder, files))
-    except (PySparkException, Py4JJavaError) as error:
-        if not _BAD_FILE.search(str(error)):
-            raise
-        files = run_concurrently(spark, lambda file: _decoded(spark, folder, file), files)
-        write(_rows(spark, folder, files))
-    for file in files:
+    skipped, by_lack = [], defaultdict(list)
+    for file in run_concurrently(spark, lambda file: _opened(spark, folder, file), files):
+        if file.status == LOADED:
+            by_lack[frozenset(essential) - set(map(our_name, file.schema.names))].append(file)
+        else:
+            skipped.append(file)
+    tried = [file for alike in by_lack.values() for file in _written(spark, folder, alike, write)]
+    for file in skipped + tried:
         if file.status != LOADED:
             logger.warning("Skipped %s file %s", file.status, file.name)
-    return _report(spark, folder, files)
+    if not _loaded(tried):
+        raise NoFilesError(f"None of the {len(files)} expected files in {folder} could be read")
+    return _report(spark, folder, skipped + tried)
 
 
 def audit_file_months(rows: DataFrame, file_name: str, time_column: str) -> DataFrame:
@@ -132,6 +140,24 @@ def audit_file_months(rows: DataFrame, file_name: str, time_column: str) -> Data
     )
 
 
+def _loaded(files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
+    return [file for file in files if file.status == LOADED]
+
+
+def _written(
+    spark: SparkSession, folder: str, files: list[MonthlyFile], write: Callable[[DataFrame], None]
+) -> list[MonthlyFile]:
+    try:
+        write(_rows(spark, folder, files))
+    except (PySparkException, Py4JJavaError) as error:
+        if not _BAD_FILE.search(str(error)):
+            raise
+        files = run_concurrently(spark, lambda file: _decoded(spark, folder, file), files)
+        if _loaded(files):
+            write(_rows(spark, folder, files))
+    return files
+
+
 def _tried(file: MonthlyFile, attempt: Callable[[], StructType]) -> MonthlyFile:
     try:
         return dataclasses.replace(file, status=LOADED, schema=attempt())
@@ -153,7 +179,7 @@ def _decoded(spark: SparkSession, folder: str, file: MonthlyFile) -> MonthlyFile
         rows.write.format("noop").mode("append").save()
         return file.schema
 
-    return _tried(file, decode) if file.status == LOADED else file
+    return _tried(file, decode)
 
 
 def _strict(spark: SparkSession) -> DataFrameReader:
@@ -166,11 +192,8 @@ def _scans(
 ) -> list[tuple[str, DataFrame]]:
     """One scan per taxi type and schema, so that the plan does not grow with the months."""
     paths = defaultdict(list)
-    for file in files:
-        if file.status == LOADED:
-            paths[file.taxi_type, file.schema].append(f"{folder}/{file.name}")
-    if not paths:
-        raise NoFilesError(f"None of the {len(files)} expected files in {folder} could be read")
+    for file in _loaded(files):
+        paths[file.taxi_type, file.schema].append(f"{folder}/{file.name}")
     return [
         (taxi_type, _strict(spark).schema(schema).parquet(*group))
         for (taxi_type, schema), group in paths.items()

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from driftmend.operators.schema import Schema, union_all
+from driftmend.operators.schema import Schema, as_ddl, union_all
 from driftmend.plans.ingestion import as_load, in_load_layout
-from driftmend.plans.model import MONEY_COLUMNS
+from driftmend.plans.model import LOAD_SCHEMA, MONEY_COLUMNS
 from driftmend.run_window import utc_now
-from driftmend.sinks.table import Table
 from driftmend.sources.monthly_files import file_name_in, harmonize
 from driftmend.streaming.running import Progress, arriving_files
 
@@ -61,12 +60,17 @@ def arriving_trips(
 
 
 def ingest_arrivals(
-    trips: DataFrame, target: Table, progress: Progress, extracted_at: datetime | None = None
+    trips: DataFrame, path: str, progress: Progress, extracted_at: datetime | None = None
 ) -> StreamingQuery:
-    """Append a stream of :func:`arriving_trips` to ``target``, with one load time per start.
+    """Append a stream of :func:`arriving_trips` to a raw table, with one load time per start.
 
     Spark's file sink logs the files that it has committed, and readers see only those. That makes
-    the load exactly-once, and it means that nothing else may write to ``target``.
+    the load exactly-once, and it means that nothing else may write to ``path``.
     """
     rows = in_load_layout(as_load(trips, extracted_at or utc_now()))
-    return progress.start(target.stream_writer(rows))
+    return progress.start(rows.writeStream.format("parquet").option("path", path))
+
+
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The raw rows that :func:`ingest_arrivals` has stored so far, which may be none."""
+    return spark.read.schema(as_ddl({**LOAD_SCHEMA, "source_file": "string"})).parquet(path)

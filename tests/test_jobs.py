@@ -70,6 +70,13 @@ def test_a_rebuild_keeps_only_its_window(built):
     assert revenue_by_day(built) == {"02-05": 10.0} and built.staging.read().count() == 1
 
 
+def test_codes_that_arrive_as_text_are_cast_back(spark, built):
+    load = raw_table(spark, trip("2022-04-01", load=2, payment_type=2))
+    built.raw.append(load.withColumn("payment_type", load.payment_type.cast("string")))
+    builds.rebuild_from_stored(built, YEAR)
+    assert values(built.staging.read(), "payment_type") == [1, 1, 1, 1, 2]
+
+
 def test_a_refresh_changes_only_its_window(spark, built):
     corrections = [trip(day, load=2, total_amount=1.0) for day in ("2022-01-05", "2022-01-20")]
     later = [trip("2022-01-05 18:00"), trip("2022-02-05", load=2, fare_amount=-1.0)]

@@ -12,7 +12,7 @@ from driftmend.functions.keys import surrogate_key
 from driftmend.operators import checks, lineage
 from driftmend.operators.dedup import flag_latest, keep_latest
 from driftmend.operators.diff import diff_by_key, diff_rows
-from driftmend.operators.joins import join_null_safe, join_salted, join_summary
+from driftmend.operators.joins import join_by_size, join_null_safe, join_salted
 from driftmend.operators.profile import profile_table
 from driftmend.operators.quantiles import exact_medians, running_totals
 from driftmend.operators.schema import (
@@ -98,8 +98,8 @@ def test_salted_and_measured_joins_equal_the_plain_join(spark, how):
     left, right = skewed_sides(spark)
     expected = values(join_null_safe(left, right, ["k"], how))
     assert values(join_salted(left, right, ["k"], how, hot_key_rows=50)) == expected
-    assert values(join_summary(left, right, ["k"], how)) == expected
-    assert values(join_summary(left, right, ["k"], how, max_broadcast_bytes=0)) == expected
+    assert values(join_by_size(left, right, ["k"], how)) == expected
+    assert values(join_by_size(left, right, ["k"], how, max_broadcast_bytes=0)) == expected
 
 
 def test_a_salted_join_spreads_a_hot_key_over_tasks(spark):

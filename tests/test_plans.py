@@ -8,7 +8,7 @@ import pytest
 
 from driftmend import RunWindow
 from driftmend.operators.checks import run_checks
-from driftmend.operators.joins import join_summary
+from driftmend.operators.joins import join_by_size
 from driftmend.plans.model import RAW
 from driftmend.queries import drift, profiles, quality, repair_logs, reporting, versions
 from driftmend.queries.dataset import read_table
@@ -33,8 +33,8 @@ def test_the_top_day_shuffles_trips_once_and_reads_only_what_it_needs(spark, odd
 
 def test_a_window_prunes_the_stored_partitions(spark, warehouse):
     warehouse.raw.append(raw_table(spark, trip("2022-01-10"), trip("2022-02-10")))
-    plan = plan_of(warehouse.raw.read(RunWindow.of("2022-02-05", "2022-02-20")))
-    assert re.search(r"PartitionFilters: \[[^]]*2022-02-01", plan)
+    files = warehouse.raw.read(RunWindow.of("2022-02-05", "2022-02-20")).inputFiles()
+    assert files and all("=2022-02-01/" in file for file in files)
 
 
 def test_checks_ask_the_scan_only_for_offending_rows(spark, odd_dir):
@@ -46,8 +46,8 @@ def test_checks_ask_the_scan_only_for_offending_rows(spark, odd_dir):
 def test_a_summary_is_broadcast_only_if_it_measures_small(spark):
     rows, summary = spark.range(1000), spark.range(100).groupBy("id").count()
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" in plan_of(join_summary(rows, summary, ["id"]))
-        too_large = join_summary(rows, summary, ["id"], max_broadcast_bytes=99)
+        assert "Broadcast" in plan_of(join_by_size(rows, summary, ["id"]))
+        too_large = join_by_size(rows, summary, ["id"], max_broadcast_bytes=99)
         assert "Broadcast" not in plan_of(too_large)
 
 

@@ -41,9 +41,9 @@ def stop_during_overwrite(monkeypatch, path):
     """Make the next overwrite of ``path`` die at the worst time: old rows gone, new not there."""
     overwrite = Table._overwrite
 
-    def destroy_and_stop(self, rows, partitions, rebalance=True):
+    def destroy_and_stop(self, rows, partitions):
         if self.path != path:
-            return overwrite(self, rows, partitions, rebalance)
+            return overwrite(self, rows, partitions)
         monkeypatch.undo()
         overwrite(self, rows.limit(0), partitions)
         raise Stop
@@ -56,8 +56,34 @@ def test_append_leaves_stored_files_alone_and_refuses_another_schema(spark, stor
     stored.append(events(spark, ("2022-01-10", "jan")))
     assert before < data_files(stored.path)
     assert values(stored.read(RunWindow.of("2022-01-01", "2022-02-01")), "v") == ["jan", "jan"]
+    renamed = events(spark).withColumnRenamed("v", "w")
     with pytest.raises(ValueError, match="has the schema"):
-        stored.append(events(spark).withColumnRenamed("v", "w"))
+        stored.append(renamed)
+    with pytest.raises(ValueError, match="has the schema"):
+        stored.replace(renamed, ["2022-02-01"])
+
+
+def test_a_partition_folder_left_empty_by_a_stop_does_no_harm(spark, tmp_path):
+    target = Table(spark, str(tmp_path), "t")
+    (tmp_path / "partition_month=2022-02-01").mkdir()
+    assert not target.exists()
+    target.append(events(spark, ("2022-03-01", "mar")))
+    replace_interval(target, events(spark, ("2022-02-10", "feb")), MID_FEBRUARY)
+    assert values(target.read(), "v") == ["feb", "mar"]
+
+
+def test_a_folder_with_other_content_is_never_overwritten(spark, stored, tmp_path):
+    before, rows, parent = data_files(stored.path), events(spark), str(tmp_path)
+    other_grain = "day" if stored.grain == "month" else "month"
+    for overwrite in [
+        lambda: Table(spark, parent).replace(rows),
+        lambda: Table(spark, stored.path, "t", other_grain).replace(rows),
+        lambda: write_sorted_csv(rows, parent, ["t"]),
+        lambda: write_json_lines(rows, stored.path),
+    ]:
+        with pytest.raises(ValueError, match="holds other entries"):
+            overwrite()
+    assert data_files(stored.path) == before
 
 
 def test_a_table_replaced_by_no_rows_keeps_its_schema(spark, stored):

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from driftmend import RunWindow
 from driftmend.operators.checks import CheckFailedError
+from driftmend.operators.schema import MissingColumnsError
 from driftmend.plans.ingestion import ingest_files, load_lookup
-from driftmend.plans.model import LOAD_SCHEMA
+from driftmend.plans.model import LOAD_SCHEMA, STAGING_INPUTS
 from driftmend.sources.monthly_files import NoFilesError, deliver_files, expected_files
 from driftmend.sources.python_source import python_table
 from driftmend.sources.sql import NotAQueryError, run_query
@@ -54,6 +55,15 @@ def test_broken_files_are_reported_and_deliver_nothing(spark, warehouse, tmp_pat
     ]
 
 
+def test_a_rename_in_one_file_is_not_hidden_by_the_others(warehouse, tmp_path):
+    publish(tmp_path, "yellow", "2022-01", trip())
+    publish(tmp_path, "yellow", "2022-02", trip("2022-02-01"), payment_type="payment_method")
+    ingest_files(warehouse, str(tmp_path), TWO_MONTHS)
+    assert values(warehouse.raw.read(), "payment_type", "payment_method") == [(1, None), (None, 1)]
+    with pytest.raises(MissingColumnsError, match="payment_type"):
+        warehouse.raw.read(required=STAGING_INPUTS)
+
+
 def test_reading_no_file_is_an_error(warehouse, tmp_path):
     publish(tmp_path, "green", "2022-01", trip())
     with pytest.raises(NoFilesError):

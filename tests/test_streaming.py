@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftmend.operators.checks import not_null, positive
 from driftmend.plans.model import RAW
 from driftmend.sinks.table import Table
-from driftmend.streaming.ingestion import arriving_trips, ingest_arrivals
+from driftmend.streaming.ingestion import arriving_trips, ingest_arrivals, read_arrivals
 from driftmend.streaming.quality import QualityGate, watch_columns
 from driftmend.streaming.running import Progress, arriving_files
 from driftmend.streaming.trips import (
@@ -63,25 +63,26 @@ def fail_once_after(monkeypatch, owner, method):
     monkeypatch.setattr(owner, method, failing)
 
 
-@pytest.mark.parametrize("time_column", [None, "pickup_datetime"])
-def test_each_file_is_loaded_once_however_old(spark, tmp_path, progress, time_column):
-    target, source = Table(spark, str(tmp_path / "raw"), time_column), tmp_path / "source"
+def test_each_file_is_loaded_once_however_old(spark, tmp_path, progress):
+    target, source = str(tmp_path / "raw"), tmp_path / "source"
 
     def take_arrivals():
         ingest_arrivals(arriving_trips(spark, str(source)), target, progress).awaitTermination()
 
+    take_arrivals()
+    assert read_arrivals(spark, target).isEmpty()
     publish(source, "yellow", "2022-02", trip(), trip())
     take_arrivals()
     os.utime(publish(source, "yellow", "2022-01", trip(None)), (1e9, 1e9))
     publish(source, "green", "2022-01", trip(passenger_count=2))
     take_arrivals()
     take_arrivals()
-    assert values(target.read(), "source_file", "passenger_count") == [
+    assert values(read_arrivals(spark, target), "source_file", "passenger_count") == [
         ("green_tripdata_2022-01.parquet", 2.0),
         ("yellow_tripdata_2022-01.parquet", 1.0),
         *[("yellow_tripdata_2022-02.parquet", 1.0)] * 2,
     ]
-    assert len(set(values(target.read(), "extracted_at"))) == 2
+    assert len(set(values(read_arrivals(spark, target), "extracted_at"))) == 2
 
 
 @pytest.mark.parametrize(
