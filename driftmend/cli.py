@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmend.operators.checks import count_rows
-from driftmend.plans.builds import backfill_report, rebuild_from_stored, refresh_window, undo_rename
-from driftmend.plans.model import TAXI_TYPES
+from driftmend.plans.builds import backfill, rebuild_from_stored, refresh_window, undo_rename
+from driftmend.plans.model import STAGING_INPUTS, TAXI_TYPES
+from driftmend.plans.publishing import publish_checked_months
 from driftmend.plans.reporting import top_day
 from driftmend.plans.runs import Source, run, run_if_empty, run_monthly
 from driftmend.plans.snapshots import capture_snapshot, compare_with_snapshot
-from driftmend.plans.warehouse import CheckRun, Warehouse
+from driftmend.plans.warehouse import REJECT, CheckRun, Warehouse
 from driftmend.repair.loads import NEEDS_HUMAN, repair_stored
 from driftmend.repair.mapping import with_deployed_mappings
 from driftmend.run_window import RunWindow
@@ -56,18 +57,27 @@ def _rebuild(spark: SparkSession, arguments: Namespace) -> bool:
 
 
 def _refresh(spark: SparkSession, arguments: Namespace) -> bool:
-    """Rebuild the window in staging and the report, and keep the rest."""
+    """Rebuild the window's days, and keep all others."""
     refresh_window(_warehouse(spark, arguments), _window(arguments))
     return True
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> bool:
-    """Build the report month by month; run again with the same name to resume."""
-    built = backfill_report(_warehouse(spark, arguments), _window(arguments), arguments.name)
+    """Build the window month by month; run again with the same name to resume."""
+    built = backfill(_warehouse(spark, arguments), _window(arguments), arguments.name)
     print(f"Built {len(built)} months")
     return True
 
 
+def _publish(spark: SparkSession, arguments: Namespace) -> bool:
+    """Replace in staging only those months of the window that pass their checks."""
+    warehouse, window = _warehouse(spark, arguments), _window(arguments).whole_months()
+    raw = warehouse.raw.read(window, required=STAGING_INPUTS)
+    decisions = publish_checked_months(warehouse, raw, warehouse.lookup.read(), window)
+    decisions.orderBy("run_month").show(ROWS_SHOWN)
+    return decisions.where(decisions.decision == REJECT).isEmpty()
+
+
 def _reset(spark: SparkSession, arguments: Namespace) -> bool:
     """Give a stored raw column its original name back, and rebuild."""
     names = arguments.current, arguments.original
@@ -182,6 +192,7 @@ def _parser() -> ArgumentParser:
     add("rebuild", _rebuild, stored, timed)
     add("refresh", _refresh, stored, timed)
     add("backfill", _backfill, stored, timed).add_argument("--name", required=True)
+    add("publish", _publish, stored, timed)
     reset = add("reset", _reset, stored, timed)
     reset.add_argument("--current", required=True, help="the column's name now")
     reset.add_argument("--original", required=True, help="the name to give it back")

@@ -267,6 +267,17 @@ def code_remaps(
     )
 
 
+def restore_codes(current: DataFrame, remaps: DataFrame, by: Sequence[str], code: str) -> DataFrame:
+    """Undo the certain ones of :func:`code_remaps`. ``sent_code`` keeps what the source sent."""
+    certain = remaps.where("remapped").select(*by, F.col("new_code").alias("sent_code"), "old_code")
+    sent = current.withColumn("sent_code", F.col(code))
+    return (
+        join_by_size(sent, checkpoint(certain), [*by, "sent_code"], "left")
+        .withColumn(code, F.coalesce("old_code", code))
+        .drop("old_code")
+    )
+
+
 def _side_by_side(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.max(F.when(~F.col("is_new"), value)).alias(f"old_{name}"),

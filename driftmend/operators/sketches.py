@@ -68,19 +68,19 @@ def approx_overlaps(rows: DataFrame, keys: Sequence[str], load_time: str) -> Dat
         .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
         .withColumn("keys", F.least(F.theta_sketch_estimate("sketch"), F.col("rows")))
     )
-    later = Window.orderBy("load").rowsBetween(1, Window.unboundedFollowing)
-    pairs = loads.select(
-        F.col("load").alias("load_a"), F.collect_list("load").over(later).alias("later_loads")
-    ).select("load_a", F.explode("later_loads").alias("load_b"))
+    numbers = loads.select("load", F.row_number().over(Window.orderBy("load")).alias("n"))
+    loads = loads.join(numbers, "load")
 
     def side(suffix: str) -> DataFrame:
         return loads.toDF(*[f"{name}_{suffix}" for name in loads.columns])
 
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        pairs.repartition("load_a")
-        .join(side("a"), "load_a")
-        .join(side("b"), "load_b")
+        side("b")
+        .where(F.col("n_b") > 1)
+        .repartition("n_b")
+        .withColumn("n_a", F.explode(F.sequence(F.lit(1), F.col("n_b") - 1)))
+        .join(side("a"), "n_a")
         .withColumn("shared_keys", F.least(shared, F.col("keys_a"), F.col("keys_b")))
         .select("load_a", "load_b", "rows_a", "rows_b", "keys_a", "keys_b", "shared_keys")
     )

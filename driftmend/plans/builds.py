@@ -1,4 +1,8 @@
-"""Jobs that build the staging table and the report, in full or in part."""
+"""Jobs that build the staging table and the report, in full or in part.
+
+Partial builds keep a stored staging table in step with the report. A warehouse that has none gets
+only the report, straight from the raw table.
+"""
 
 from datetime import date
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from driftmend.functions.times import day_of
 from driftmend.operators.checks import Declaration
 from driftmend.plans.model import REPORT, STAGING, STAGING_INPUTS
-from driftmend.plans.reporting import daily_report, report_from_raw
+from driftmend.plans.reporting import daily_report
 from driftmend.plans.staging import eligible_versions, stage
 from driftmend.plans.warehouse import CheckRun, Warehouse
 from driftmend.run_window import RunWindow
@@ -54,22 +58,18 @@ def undo_rename(warehouse: Warehouse, current: str, original: str, window: RunWi
 
 
 def refresh_window(warehouse: Warehouse, window: RunWindow) -> None:
-    """Rebuild only ``window`` in staging, and the report days that it overlaps."""
+    """Rebuild the days that overlap ``window``, and keep all others."""
+    window = window.whole_days()
     raw = warehouse.raw.read(window, required=STAGING_INPUTS)
-    replace_interval(warehouse.staging, stage(raw, warehouse.lookup.read(), window), window)
-    days = window.whole_days()
-    replace_interval(warehouse.report, daily_report(warehouse.staging.read(days)), days)
-
-
-def refresh_report(warehouse: Warehouse, window: RunWindow) -> None:
-    """Rebuild the report days that overlap ``window`` straight from the raw table."""
-    days = window.whole_days()
-    raw = warehouse.raw.read(days, required=STAGING_INPUTS)
-    replace_interval(warehouse.report, report_from_raw(raw, warehouse.lookup.read(), days), days)
+    staged = stage(raw, warehouse.lookup.read(), window)
+    if _keeps_staging(warehouse):
+        replace_interval(warehouse.staging, staged, window)
+        staged = warehouse.staging.read(window)
+    replace_interval(warehouse.report, daily_report(staged), window)
 
 
-def backfill_report(warehouse: Warehouse, window: RunWindow, name: str) -> list[RunWindow]:
-    """Build the report month by month, and return the months that were built.
+def backfill(warehouse: Warehouse, window: RunWindow, name: str) -> list[RunWindow]:
+    """Build ``window`` month by month, and return the months that were built.
 
     A month is logged under ``name`` only after it is written. Calling again with the same name
     skips the logged months and redoes one that was cut short.
@@ -77,7 +77,7 @@ def backfill_report(warehouse: Warehouse, window: RunWindow, name: str) -> list[
     done = _finished_months(warehouse, window, name)
     pending = [month for month in window.by_month() if str(month) not in done]
     for month in pending:
-        refresh_report(warehouse, month)
+        refresh_window(warehouse, month)
         entry = {"name": name, "month": str(month)}
         warehouse.record("backfills", literal_frame(warehouse.spark, [entry], BACKFILL_ENTRY))
     return pending
@@ -90,7 +90,7 @@ def pickup_days(versions: DataFrame, window: RunWindow) -> set[date]:
 
 
 def absorb_late_load(warehouse: Warehouse, load: DataFrame, window: RunWindow) -> set[date]:
-    """Append ``load`` to the raw table, rebuild only the report days it touches, and return them.
+    """Append ``load`` to the raw table, rebuild only the days that it touches, and return them.
 
     All versions of a trip share its pickup time, so no other day can change. A rerun appends the
     rows again, which leaves the report as it is.
@@ -98,10 +98,19 @@ def absorb_late_load(warehouse: Warehouse, load: DataFrame, window: RunWindow) -
     days = pickup_days(eligible_versions(load, window), window)
     warehouse.raw.append(load)
     raw = warehouse.raw.read_days(days, required=STAGING_INPUTS)
-    replace_days(warehouse.report, report_from_raw(raw, warehouse.lookup.read(), window), days)
+    staged = stage(raw, warehouse.lookup.read(), window)
+    if _keeps_staging(warehouse):
+        replace_days(warehouse.staging, staged, days)
+        staged = warehouse.staging.read_days(days)
+    replace_days(warehouse.report, daily_report(staged), days)
     return days
 
 
+def _keeps_staging(warehouse: Warehouse) -> bool:
+    warehouse.staging.prepare_for_writing()
+    return warehouse.staging.exists()
+
+
 def _finished_months(warehouse: Warehouse, window: RunWindow, name: str) -> set[str]:
     log = warehouse.log("backfills")
     if not log.exists():

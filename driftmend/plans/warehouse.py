@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftmend.functions.times import timestamp_literal
 from driftmend.operators.checks import Declaration, run_checks
@@ -115,8 +116,9 @@ class Warehouse:
         checks = union_all(run_checks(rows, declaration) for declaration, rows in tables)
         outcomes = [row.asDict() for row in checks.collect()]
         results = literal_frame(self.spark, outcomes, checks.schema.toNullable().toDDL())
-        self.record("checks", results)
-        return CheckRun(results, all(outcome["passed"] for outcome in outcomes))
+        passed = all(outcome["passed"] for outcome in outcomes)
+        self.record("checks", results.withColumn("all_passed", F.lit(passed)))
+        return CheckRun(results, passed)
 
     def record_decisions(self, decisions: Sequence[Decision]) -> list[str]:
         """Append ``decisions`` to the audit log and return their ids, which differ."""

@@ -15,6 +15,7 @@ from driftmend.drift.values import (
     label_shift,
     null_and_scale_drift,
     restore_clocks,
+    restore_codes,
     restore_units,
 )
 from driftmend.plans.audits import staged_differences
@@ -117,6 +118,13 @@ def payment_code_remaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_remaps(raw, incoming, ["vendor_id"], TRIP_KEY, VERSION_ORDER, "payment_type")
 
 
+def payment_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new loads, with the payment codes that a vendor swapped given their old meaning back."""
+    remaps = payment_code_remaps(spark, data_dir)
+    incoming = read_table(spark, data_dir, "incoming_trips")
+    return restore_codes(incoming, remaps, ["vendor_id"], "payment_type")
+
+
 def unit_change_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new loads, with the money of vendors that changed their unit converted back."""
     raw, incoming = _old_and_new(spark, data_dir)

@@ -169,11 +169,13 @@ KS_DISTANCES = "SELECT * FROM " + for_each(
                max(abs(old_upto / n_old - new_upto / n_new)) AS ks_distance
         FROM (
             SELECT pu_location_id,
-                   count(*) FILTER (NOT is_new) OVER whole AS n_old,
-                   count(*) FILTER (is_new) OVER whole AS n_new,
-                   count(*) FILTER (NOT is_new) OVER (whole ORDER BY $c) AS old_upto,
-                   count(*) FILTER (is_new) OVER (whole ORDER BY $c) AS new_upto
-            FROM {_SIDES} WHERE $c IS NOT NULL
+                   (sum(olds) OVER whole)::BIGINT AS n_old, (sum(news) OVER whole)::BIGINT AS n_new,
+                   sum(olds) OVER (whole ORDER BY $c) AS old_upto,
+                   sum(news) OVER (whole ORDER BY $c) AS new_upto
+            FROM (
+                SELECT pu_location_id, $c, count(*) FILTER (is_new) AS news, count(*) - news AS olds
+                FROM {_SIDES} WHERE $c IS NOT NULL GROUP BY 1, 2
+            )
             WINDOW whole AS (PARTITION BY pu_location_id)
         )
         WHERE n_old > 0 AND n_new > 0
@@ -230,6 +232,13 @@ WINDOW code AS (PARTITION BY b.vendor_id, b.payment_type)
 QUALIFY row_number() OVER (code ORDER BY count(*) DESC, a.payment_type) = 1
 """
 
+LOADS_WITH_BASELINE_CODES = f"""
+SELECT trips.* REPLACE (if(remapped, old_code, payment_type) AS payment_type),
+       trips.payment_type AS sent_code
+FROM incoming_trips AS trips LEFT JOIN ({PAYMENT_CODE_REMAPS}) AS remaps
+    ON trips.vendor_id IS NOT DISTINCT FROM remaps.vendor_id AND payment_type = new_code
+"""
+
 LOADS_IN_BASELINE_UNITS = f"""
 WITH factors AS (
     SELECT vendor_id AS vendor, coalesce(pow(10, round(log10(

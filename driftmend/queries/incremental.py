@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftmend.functions.times import on_days
 from driftmend.operators.dedup import keep_latest
-from driftmend.plans.builds import (
-    absorb_late_load,
-    backfill_report,
-    rebuild,
-    refresh_report,
-    undo_rename,
-)
+from driftmend.plans.builds import absorb_late_load, backfill, rebuild, refresh_window, undo_rename
 from driftmend.plans.ingestion import as_load
 from driftmend.plans.model import TRIP_KEY, VERSION_ORDER
 from driftmend.plans.publishing import publish_checked_months
@@ -99,16 +93,16 @@ def resume_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a January-to-July backfill that stopped with March written but not yet logged."""
     lookup = read_table(spark, data_dir, "payment_lookup")
     warehouse = warehouse_holding(all_loads(spark, data_dir), lookup)
-    backfill_report(warehouse, RunWindow.of("2022-01-01", "2022-03-01"), "first_build")
-    refresh_report(warehouse, RunWindow.month(date(2022, 3, 1)))
-    backfill_report(warehouse, RunWindow.of("2022-01-01", "2022-08-01"), "first_build")
+    backfill(warehouse, RunWindow.of("2022-01-01", "2022-03-01"), "first_build")
+    refresh_window(warehouse, RunWindow.month(date(2022, 3, 1)))
+    backfill(warehouse, RunWindow.of("2022-01-01", "2022-08-01"), "first_build")
     return warehouse.report.read()
 
 
 def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report after taking in late and corrected trips; ``refreshed`` marks the rebuilt days."""
     warehouse = warehouse_holding(*read_tables(spark, data_dir, "raw_trips", "payment_lookup"))
-    refresh_report(warehouse, YEAR_2022)
+    refresh_window(warehouse, YEAR_2022)
     days = absorb_late_load(warehouse, read_table(spark, data_dir, "incoming_trips"), YEAR_2022)
     return warehouse.report.read().withColumn("refreshed", on_days("pickup_date", days))
 

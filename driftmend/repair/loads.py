@@ -177,10 +177,11 @@ def _heal(
     if not proof.healed:
         raise _Unproven(f"the trial build is {proof.run_status}, its answer {proof.answer_status}")
 
-    deploy_mapping(target, column, source)
     staged = build.staging.read()
     target.staging.replace(staged)
     target.report.replace(build.report.read())
+    # Last, because a rerun that found the mapping would see nothing left to repair.
+    deploy_mapping(target, column, source)
     return Outcome(
         load_name,
         HEALED,

@@ -14,6 +14,7 @@ from driftmend.drift.values import (
     label_shift,
     null_and_scale_drift,
     restore_clocks,
+    restore_codes,
     restore_units,
 )
 from driftmend.queries.dataset import read_table
@@ -110,3 +111,4 @@ def test_a_swap_of_equally_common_codes_shows_only_in_repeated_records(spark):
         (1, 2, True),
         (2, 1, True),
     ]
+    assert values(restore_codes(new, remaps, ["g"], "code").drop("sent_code")) == values(old)

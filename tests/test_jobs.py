@@ -9,6 +9,7 @@ from driftmend.cli import main
 from driftmend.operators.schema import MissingColumnsError
 from driftmend.plans import builds
 from driftmend.plans.publishing import publish_checked_months
+from driftmend.plans.reporting import daily_report
 from driftmend.plans.runs import run, run_if_empty, run_monthly
 from driftmend.plans.warehouse import Warehouse
 from tests.samples import YEAR, data_files, raw_table, trip, values
@@ -77,12 +78,14 @@ def test_codes_that_arrive_as_text_are_cast_back(spark, built):
     assert values(built.staging.read(), "payment_type") == [1, 1, 1, 1, 2]
 
 
-def test_a_refresh_changes_only_its_window(spark, built):
-    corrections = [trip(day, load=2, total_amount=1.0) for day in ("2022-01-05", "2022-01-20")]
+def test_a_refresh_rebuilds_whole_days_and_only_those_of_its_window(spark, built):
+    corrected_days = ("2022-01-05", "2022-01-20", "2022-03-05")
+    corrections = [trip(day, load=2, total_amount=1.0) for day in corrected_days]
     later = [trip("2022-01-05 18:00"), trip("2022-02-05", load=2, fare_amount=-1.0)]
     built.raw.append(raw_table(spark, *corrections, *later))
     builds.refresh_window(built, RunWindow.of("2022-01-05 12:00", "2022-03-01"))
-    assert revenue_by_day(built) == {"01-05": 20.0, "01-20": 1.0, "03-05": 10.0}
+    assert revenue_by_day(built) == {"01-05": 11.0, "01-20": 1.0, "03-05": 10.0}
+    assert values(built.staging.read(), "total_amount") == [1.0, 1.0, 10.0, 10.0]
 
 
 def test_a_late_load_rebuilds_its_days_and_removes_emptied_groups(spark, built):
@@ -95,13 +98,14 @@ def test_a_late_load_rebuilds_its_days_and_removes_emptied_groups(spark, built):
     )
     assert builds.absorb_late_load(built, late, YEAR) == {date(2022, 1, 5), date(2022, 2, 6)}
     assert list(revenue_by_day(built)) == ["01-20", "02-05", "02-06", "03-05"]
+    assert values(daily_report(built.staging.read())) == values(built.report.read())
     assert march and march <= data_files(built.report.path)
 
 
 def test_a_backfill_resumes_with_the_month_that_was_cut_short(built, monkeypatch):
     expected = revenue_by_day(built)
     builds.rebuild_from_stored(built, RunWindow.of("2020-01-01", "2020-01-02"))
-    refresh = builds.refresh_report
+    refresh = builds.refresh_window
 
     def stop_after_february(warehouse, month):
         refresh(warehouse, month)
@@ -109,10 +113,10 @@ def test_a_backfill_resumes_with_the_month_that_was_cut_short(built, monkeypatch
             raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(builds, "refresh_report", stop_after_february)
-        builds.backfill_report(built, FIRST_QUARTER, "q1")
-    assert builds.backfill_report(built, FIRST_QUARTER, "q1") == FIRST_QUARTER.by_month()[1:]
-    assert builds.backfill_report(built, FIRST_QUARTER, "q1") == []
+        patch.setattr(builds, "refresh_window", stop_after_february)
+        builds.backfill(built, FIRST_QUARTER, "q1")
+    assert builds.backfill(built, FIRST_QUARTER, "q1") == FIRST_QUARTER.by_month()[1:]
+    assert builds.backfill(built, FIRST_QUARTER, "q1") == []
     assert revenue_by_day(built) == expected and built.report.read().count() == 4
 
 
@@ -156,6 +160,8 @@ def test_the_command_line_takes_a_warehouse_through_a_rename(warehouse, tmp_path
     assert main(["repair", *months(1, 2)]) == 0
     assert main(["refresh", *months(1, 1)]) == 0
     assert main(["backfill", *months(1, 2), "--name", "again"]) == 0
+    assert main(["publish", *months(1, 2)]) == 0
+    assert main(["publish", *months(1, 3)]) == 1
     assert main(["check", *stored]) == 0
     renames = ["--current", "payment_method", "--original", "payment_type"]
     assert main(["reset", *months(1, 2), *renames]) == 0

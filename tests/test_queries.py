@@ -80,6 +80,7 @@ QUERIES_WITH_SQL = [
     (drift.clock_shift_estimate, drift_sql.CLOCK_SHIFTS),
     (drift.clock_shift_repair, drift_sql.LOADS_ON_BASELINE_CLOCK),
     (drift.payment_code_remaps, drift_sql.PAYMENT_CODE_REMAPS),
+    (drift.payment_code_repair, drift_sql.LOADS_WITH_BASELINE_CODES),
     (drift.unit_change_repair, drift_sql.LOADS_IN_BASELINE_UNITS),
     (drift.fare_model_drift, drift_sql.FARE_DEPARTURES),
     (repair.apply_mapping, repair_sql.CONFORMED_LOAD),

@@ -1,11 +1,13 @@
 """Reading replies and SQL text. All texts are made up."""
 
+import itertools
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from driftmend.functions import sql_text, text
+from tests.odd_tables import odd_reply
 from tests.samples import table, values
 
 
@@ -46,6 +48,40 @@ def test_bullets(spark):
     )
 
 
+def lines_from_key(reply, key):
+    """For each line that starts with the key: the rest of it, and then all later lines."""
+    lines = (reply or "").split("\n")
+    for n, line in enumerate(lines):
+        if line.upper().startswith(f"{key}:"):
+            yield [line[len(key) + 1 :], *lines[n + 1 :]]
+
+
+def scanned_field(reply, key):
+    lines = next(lines_from_key(reply, key), [])
+    return next(filter(None, map(str.strip, lines)), "")
+
+
+def scanned_bullets(reply, key):
+    def is_bullet(line):
+        return line.lstrip()[0] in "-*" and len(line.lstrip()) > 1
+
+    for rest, *below in lines_from_key(reply, key):
+        block = list(itertools.takewhile(is_bullet, filter(str.strip, below)))
+        if block and not rest.strip():
+            return list(filter(None, (line.strip(" \t\r-*") for line in block)))
+    inline = scanned_field(reply, key)
+    return [] if inline.lower() in ("", "none") else [inline]
+
+
+def test_patterns_agree_with_scanning_line_by_line(spark):
+    dice, body = random.Random(5), F.col("body")
+    replies = table(spark, "body string", *[(odd_reply(dice),) for _ in range(3000)])
+    parsed = replies.select(body, text.field(body, "DECISION"), text.bullets(body, "DECISION"))
+    for reply, field, bullets in parsed.collect():
+        assert field == scanned_field(reply, "DECISION")
+        assert bullets == scanned_bullets(reply, "DECISION")
+
+
 def test_fences(spark):
     assert_maps(
         spark,
