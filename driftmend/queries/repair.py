@@ -7,8 +7,9 @@ from driftmend.plans.model import RAW, STAGING_INPUTS
 from driftmend.plans.warehouse import Warehouse
 from driftmend.queries.dataset import RENAMED, YEAR_2022, read_table, read_tables
 from driftmend.repair.candidates import attempt_in_order, rank_proposals, review_first
-from driftmend.repair.loads import OUTCOME, VERIFICATION, Outcome, Verification, repair_load, verify
+from driftmend.repair.loads import OUTCOME, Outcome, repair_load
 from driftmend.repair.trials import RepairCase
+from driftmend.repair.verification import VERIFICATION, Verification, verify
 from driftmend.runtime import literal_frame, run_concurrently
 
 ATTEMPT_LIMITS = (3, 5)

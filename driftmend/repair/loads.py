@@ -9,29 +9,18 @@ from pyspark.sql import functions as F
 
 from driftmend.drift.schema import schema_changes
 from driftmend.drift.values import label_shift
-from driftmend.operators.schema import (
-    MissingColumnsError,
-    as_ddl,
-    missing_columns,
-    schema_of,
-    union_all,
-)
-from driftmend.plans.builds import rebuild
-from driftmend.plans.model import LOOKUP, RAW, STAGING_INPUTS, UNKNOWN_PAYMENT
-from driftmend.plans.reporting import top_day
+from driftmend.operators.schema import as_ddl, missing_columns, schema_of, union_all
+from driftmend.plans.model import LOAD_SCHEMA, LOOKUP, RAW, STAGING_INPUTS, UNKNOWN_PAYMENT
 from driftmend.plans.warehouse import APPROVE, REJECT, Decision, Warehouse
 from driftmend.repair.mapping import deploy_mapping, with_deployed_mappings
 from driftmend.repair.trials import Candidate, RepairCase, Trial, run_trials
+from driftmend.repair.verification import verify
 from driftmend.run_window import RunWindow
 from driftmend.runtime import literal_frame
+from driftmend.sinks.strategies import replace_interval
 
 HEALED, NEEDS_HUMAN, NOOP = "healed", "needs_human", "noop"
-GREEN, RED = "green", "red"
 
-VERIFICATION = (
-    "variant string, run_status string, answer_status string, healed boolean, pickup_date date, "
-    "gross_revenue double, error string"
-)
 OUTCOME = (
     "load_name string, final_status string, old_column string, new_column string, "
     "staged_rows bigint, pickup_date date, gross_revenue double, reason string"
@@ -56,19 +45,6 @@ class RepairPolicy:
     publish_with_baseline: bool = False
 
 
-@dataclass(frozen=True)
-class Verification:
-    """Whether a rebuild and its checks went through, and whether it names a valid top day."""
-
-    variant: str
-    run_status: str = RED
-    answer_status: str = RED
-    healed: bool = False
-    pickup_date: date | None = None
-    gross_revenue: float | None = None
-    error: str | None = None
-
-
 @dataclass(frozen=True)
 class Outcome:
     """How the repair of a load ended, and for what ``reason``."""
@@ -83,32 +59,6 @@ class Outcome:
     gross_revenue: float | None = None
 
 
-def verify(
-    warehouse: Warehouse, variant: str, raw: DataFrame, lookup: DataFrame, window: RunWindow
-) -> Verification:
-    """Rebuild ``warehouse`` from ``raw``, judge the result and log it under the name ``variant``.
-
-    A missing column is a red result whose error names the column, not an exception.
-    """
-    try:
-        checks = rebuild(warehouse, raw, lookup, window)
-    except MissingColumnsError as error:
-        result = Verification(variant, error=str(error))
-    else:
-        pickup_date, gross_revenue = top_day(warehouse.report.read()).first() or (None, None)
-        answered = gross_revenue is not None and gross_revenue > 0
-        result = Verification(
-            variant,
-            run_status=GREEN if checks.passed else RED,
-            answer_status=GREEN if answered else RED,
-            healed=checks.passed and answered,
-            pickup_date=pickup_date,
-            gross_revenue=gross_revenue,
-        )
-    warehouse.record("verifications", literal_frame(warehouse.spark, [vars(result)], VERIFICATION))
-    return result
-
-
 def repair_load(
     target: Warehouse, load_name: str, case: RepairCase, policy: RepairPolicy = RepairPolicy()
 ) -> Outcome:
@@ -116,7 +66,7 @@ def repair_load(
 
     Candidates are the load's unknown columns of the lost column's type. The load is "healed" only
     if exactly one reproduces the known trips and a trial build with it verifies. That build then
-    replaces staging and the report in ``target``, and the mapping is deployed. A load that lacks
+    replaces the window's days in ``target``, and the mapping is deployed. A load that lacks
     nothing is a "noop", and anything else "needs_human"; then ``target`` gets only log entries.
     """
     drift = schema_changes(case.baseline, case.load)
@@ -136,14 +86,23 @@ def repair_load(
 def repair_stored(
     warehouse: Warehouse, window: RunWindow, max_name_shift: float | None = None
 ) -> Outcome:
-    """Repair the stored loads that lack a column against the others, and rebuild ``window``."""
-    warehouse = with_deployed_mappings(warehouse)
-    loads = warehouse.raw.read_versions(window)
+    """Repair the stored loads that lack a column, and rebuild ``window`` from all loads.
+
+    The other loads tell what is right. If there are none, because the column was renamed in the
+    whole table, the staging table from before the rename does.
+    """
+    warehouse, window = with_deployed_mappings(warehouse), window.whole_days()
+    loads = [rows for rows in warehouse.raw.read_versions(window) if not rows.isEmpty()]
     broken = [rows for rows in loads if missing_columns(rows, STAGING_INPUTS)]
     sound = [rows for rows in loads if not missing_columns(rows, STAGING_INPUTS)]
-    baseline = union_all([literal_frame(warehouse.spark, [], as_ddl(RAW.schema)), *sound])
-    load = union_all(broken) if broken else baseline
-    case = RepairCase(load, baseline, warehouse.lookup.read(), window)
+    baseline = union_all([literal_frame(warehouse.spark, [], as_ddl(LOAD_SCHEMA)), *sound])
+    case = RepairCase(
+        _on_shared_columns(broken) if broken else baseline,
+        baseline,
+        warehouse.lookup.read(),
+        window,
+        warehouse.staging.read(window) if not sound and warehouse.staging.exists() else None,
+    )
     policy = RepairPolicy(max_name_shift=max_name_shift, publish_with_baseline=True)
     return repair_load(warehouse, RAW.name, case, policy)
 
@@ -173,13 +132,13 @@ def _heal(
     if policy.publish_with_baseline:
         patched = union_all([case.baseline, patched])
     build = Warehouse.in_scratch(target.spark)
-    proof = verify(build, load_name, patched, case.lookup, case.window)
+    proof = verify(build, load_name, patched, case.lookup, case.window.whole_days())
     if not proof.healed:
         raise _Unproven(f"the trial build is {proof.run_status}, its answer {proof.answer_status}")
 
     staged = build.staging.read()
-    target.staging.replace(staged)
-    target.report.replace(build.report.read())
+    replace_interval(target.staging, staged, case.window.whole_days())
+    replace_interval(target.report, build.report.read(), case.window.whole_days())
     # Last, because a rerun that found the mapping would see nothing left to repair.
     deploy_mapping(target, column, source)
     return Outcome(
@@ -194,6 +153,12 @@ def _heal(
     )
 
 
+def _on_shared_columns(loads: Sequence[DataFrame]) -> DataFrame:
+    """Unite ``loads`` without padding, which would hide what some of them lack."""
+    united = union_all(loads)
+    return united.drop(*{name for rows in loads for name in missing_columns(rows, united.columns)})
+
+
 def _require_steady_names(case: RepairCase, patched: DataFrame, max_shift: float) -> None:
     lookup = case.lookup.select(*LOOKUP.schema)
     shifts = label_shift(case.baseline, patched, "payment_type", lookup, UNKNOWN_PAYMENT, max_shift)

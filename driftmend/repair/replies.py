@@ -82,11 +82,11 @@ def diagnoses(replies: DataFrame, incidents: DataFrame) -> DataFrame:
         acceptance_criteria(text).alias("acceptance_criteria"),
     )
     errors = incidents.select("incident_id", _excerpt(trimmed(F.col("error_text"))).alias("error"))
+    reported = ["root_cause", "explanation", "evidence", "acceptance_criteria"]
     return (
         join_salted(parsed, errors, ["incident_id"], "left")
         .withColumn("evidence", or_empty(F.col("error")))
-        .select(*REPLY_KEYS, "root_cause", "explanation", "evidence", "acceptance_criteria")
-        .drop("attempt_n")
+        .select("reply_id", "incident_id", *reported)
         .distinct()
     )
 

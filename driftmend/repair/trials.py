@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from driftmend.functions.columns import all_of, named
 from driftmend.functions.times import on_days
+from driftmend.operators.diff import count_sides, stack_sides
 from driftmend.operators.schema import require_columns
 from driftmend.plans.builds import pickup_days
 from driftmend.plans.model import AMOUNTS, RAW, STAGING_INPUTS, TRIP_KEY, VERSION_ORDER
-from driftmend.plans.staging import is_eligible, name_payments
+from driftmend.plans.staging import is_eligible, name_payments, stage
 from driftmend.run_window import RunWindow
 
 # Candidates share a pass over the data, up to this many at a time.
@@ -62,12 +63,17 @@ class Trial:
 
 @dataclass(frozen=True)
 class RepairCase:
-    """A ``load`` that may have drifted, with the raw ``baseline`` that is known to be good."""
+    """A ``load`` that may have drifted, with the raw ``baseline`` that is known to be good.
+
+    If the load's own rows were staged before it drifted, that ``earlier_build`` is what a repair
+    must reproduce, and only the baseline's schema matters.
+    """
 
     load: DataFrame
     baseline: DataFrame
     lookup: DataFrame
     window: RunWindow
+    earlier_build: DataFrame | None = None
 
 
 def run_trials(
@@ -80,6 +86,8 @@ def run_trials(
     """
     require_columns(case.load, [name for name in STAGING_INPUTS if name != column])
     distinct = list(dict.fromkeys(candidates))
+    if case.earlier_build is not None:
+        return {candidate: _rebuilt(case, column, candidate) for candidate in distinct}
     trials = dict.fromkeys(distinct, Trial())
     for start in range(0, len(distinct), CANDIDATES_PER_PASS):
         group = distinct[start : start + CANDIDATES_PER_PASS]
@@ -88,6 +96,24 @@ def run_trials(
     return trials
 
 
+def _rebuilt(case: RepairCase, column: str, candidate: Candidate) -> Trial:
+    """Every row of the earlier build is known, and has changed unless it comes out the same."""
+    if candidate.name_source not in (None, candidate.source):
+        raise ValueError("An earlier build can only judge candidates with a single source")
+    staged = stage(case.load.withColumn(column, candidate.value()), case.lookup, case.window)
+    columns = staged.columns
+    counts = count_sides(stack_sides(case.earlier_build, staged, columns), columns)
+    n_old, n_new = F.col("n_old"), F.col("n_new")
+    totals = counts.agg(
+        F.sum(n_new).alias("staged_rows"),
+        F.sum(F.when(F.isnull("dropoff_datetime"), n_new)).alias("null_dropoffs"),
+        F.sum(F.when(F.col("total_amount") > 0, n_new)).alias("paid_trips"),
+        F.sum(n_old).alias("known_trips"),
+        F.sum(F.when(n_old > n_new, n_old - n_new)).alias("changed_trips"),
+    )
+    return Trial(**totals.fillna(0).first().asDict())
+
+
 def _reading(index: int, column: str, candidate: Candidate) -> Column:
     """A raw row as one candidate reads it."""
     inputs = [

@@ -3,14 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
+from driftmend import RunWindow
+from driftmend.operators.schema import MissingColumnsError
+from driftmend.plans.builds import rebuild_from_stored
 from driftmend.repair.candidates import attempt_in_order, rank_proposals, review_first
-from driftmend.repair.loads import RepairPolicy, repair_load, verify
+from driftmend.repair.loads import RepairPolicy, repair_load, repair_stored
 from driftmend.repair.mapping import with_deployed_mappings
 from driftmend.repair.trials import RepairCase
+from driftmend.repair.verification import verify
 from tests.samples import YEAR, raw_table, table, trip, values
 
 KNOWN = [trip("2022-01-10"), trip("2022-01-11", payment_type=2, total_amount=12.0)]
 NEW = trip("2022-02-01", total_amount=30.0)
+JANUARY = RunWindow.of("2022-01-01", "2022-02-01")
 PROPOSALS = "candidate_id bigint, code_column string, join_column string, default_code bigint"
 HALF_FIX, WRONG, DEFAULTED, GOOD = [
     ("payment_method", "payment_type", None),
@@ -87,6 +92,41 @@ def test_doubt_goes_to_a_person_and_publishes_nothing(
     assert values(warehouse.log("audit").read(), "decision") == ["REJECT"]
 
 
+@pytest.fixture
+def built(spark, warehouse, lookup):
+    warehouse.raw.append(raw_table(spark, *KNOWN, NEW))
+    warehouse.lookup.replace(lookup)
+    rebuild_from_stored(warehouse, YEAR)
+    return warehouse
+
+
+def test_a_rename_of_the_whole_table_is_healed_against_the_earlier_build(built):
+    report = values(built.report.read())
+    built.raw.rename_column("payment_type", "payment_method")
+    with pytest.raises(MissingColumnsError):
+        rebuild_from_stored(built, YEAR)
+
+    outcome = repair_stored(built, JANUARY)
+    assert (outcome.new_column, outcome.staged_rows) == ("payment_method", 2)
+    assert values(built.report.read()) == report
+    assert rebuild_from_stored(with_deployed_mappings(built), YEAR).passed
+    assert values(built.report.read()) == report
+
+
+def test_a_renamed_table_whose_codes_changed_as_well_needs_a_person(built):
+    (stored,) = built.raw.versions()
+    stored.rewrite(lambda raw: raw.withColumn("method", 3 - raw.payment_type).drop("payment_type"))
+    assert repair_stored(built, YEAR).final_status == "needs_human"
+    assert values(built.log("verdicts").read(), "known_trips", "changed_trips") == [(3, 3)]
+
+
+def test_stored_loads_that_drifted_differently_do_not_hide_each_other(built, drifted):
+    built.raw.append(drifted(NEW))
+    built.raw.append(drifted(NEW, lost="fare_amount", new="fare"))
+    assert "several columns" in repair_stored(built, YEAR).reason
+    assert repair_stored(built, JANUARY).final_status == "noop"
+
+
 def test_verification_records_the_missing_column(warehouse, drifted, lookup):
     assert not verify(warehouse, "unpatched", drifted(), lookup, YEAR).healed
     assert "Missing column payment_type" in warehouse.log("verifications").read().first().error
