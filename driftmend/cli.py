@@ -1,7 +1,6 @@
 """The command line. Exit status 1 means that a check failed or that a person is needed."""
 
-import importlib
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from driftmend.plans.reporting import top_day
 from driftmend.plans.runs import Source, run, run_if_empty, run_monthly
 from driftmend.plans.snapshots import capture_snapshot, compare_with_snapshot
 from driftmend.plans.warehouse import REJECT, CheckRun, Warehouse
+from driftmend.queries.catalog import ready_made_queries
 from driftmend.repair.loads import NEEDS_HUMAN, repair_stored
 from driftmend.repair.mapping import with_deployed_mappings
 from driftmend.run_window import RunWindow
@@ -136,8 +136,7 @@ def _sql(spark: SparkSession, arguments: Namespace) -> bool:
 
 def _query(spark: SparkSession, arguments: Namespace) -> bool:
     """Run a ready-made query over a folder of Parquet tables."""
-    module, _, name = arguments.name.rpartition(".")
-    query = getattr(importlib.import_module(f"driftmend.queries.{module}"), name)
+    query = ready_made_queries()[arguments.name]
     _deliver(query(spark, arguments.data_dir), arguments)
     return True
 
@@ -207,6 +206,9 @@ def _parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     query = add("query", _query, tabular)
-    query.add_argument("name", help="such as reporting.highest_grossing_day")
-    query.add_argument("data_dir")
+    queries = ready_made_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of those below")
+    query.add_argument("data_dir", help="folder of the input tables")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {queries[name].__doc__}" for name in queries)
     return parser

@@ -23,9 +23,9 @@ from driftmend.plans.staging import (
     has_valid_amounts,
     is_eligible,
     name_payments,
-    surviving_trips,
 )
 from driftmend.run_window import RunWindow
+from driftmend.runtime import checkpoint
 from driftmend.sinks.table import Table
 
 STAGED = "staged"
@@ -76,15 +76,16 @@ def undecided_trips(raw: DataFrame, window: RunWindow) -> DataFrame:
     return ties.withColumnsRenamed({"least": "min_total", "greatest": "max_total"})
 
 
-def shared_trip_ids(raw: DataFrame, window: RunWindow) -> DataFrame:
+def shared_trip_ids(trips: DataFrame) -> DataFrame:
     """The ids that several clean trips share, with what tells those trips apart.
 
-    Raw rows whose id text occurs only once are set aside first, before staging and hashing.
+    Two distinct counts would triple the shuffle, so trips with an id of their own are set aside.
     """
-    versions = eligible_versions(raw, window).withColumn("id_text", concat_fields(TRIP_ID_FIELDS))
+    id_text = concat_fields(TRIP_ID_FIELDS)
+    hashed = checkpoint(trips.select(*TRIP_KEY, F.xxhash64(id_text).alias("id_hash")))
     locations = F.struct("pu_location_id", "do_location_id")
     return (
-        surviving_trips(possibly_repeated(versions, ["id_text"]).drop("id_text"))
+        possibly_repeated(hashed, ["id_hash"])
         .groupBy(surrogate_key(TRIP_ID_FIELDS).alias("trip_id"))
         .agg(
             F.count("*").alias("n_trips"),

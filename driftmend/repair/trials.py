@@ -4,8 +4,9 @@ A wrong payment column passes every declared check and leaves revenue alone. Wha
 that a load repeats some known trips, whose values a right repair must reproduce.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,16 +115,19 @@ def _rebuilt(case: RepairCase, column: str, candidate: Candidate) -> Trial:
     return Trial(**totals.fillna(0).first().asDict())
 
 
-def _reading(index: int, column: str, candidate: Candidate) -> Column:
-    """A raw row as one candidate reads it."""
-    inputs = [
-        (candidate.value() if name == column else F.col(name)).cast(RAW.schema[name]).alias(name)
-        for name in STAGING_INPUTS
-    ]
-    name_code = candidate.name_code() if column == "payment_type" else F.lit(None)
-    return F.struct(
-        F.lit(index).alias("reading"), *inputs, name_code.cast("bigint").alias("name_code")
-    )
+def _readings(raw: DataFrame, column: str, candidates: Mapping[int, Candidate]) -> DataFrame:
+    """Each raw row once for every candidate, as that one reads it, numbered by ``reading``."""
+
+    def reading(number: int, candidate: Candidate) -> Column:
+        name_code = candidate.name_code() if column == "payment_type" else F.lit(None)
+        return F.struct(
+            F.lit(number).alias("reading"),
+            candidate.value().cast(RAW.schema[column]).alias(column),
+            name_code.cast("bigint").alias("name_code"),
+        )
+
+    others = [F.col(c).cast(RAW.schema[c]).alias(c) for c in STAGING_INPUTS if c != column]
+    return raw.select(*others, F.inline(F.array(*starmap(reading, candidates.items()))))
 
 
 def _winners(case: RepairCase, column: str, candidates: Sequence[Candidate]) -> DataFrame:
@@ -132,14 +136,11 @@ def _winners(case: RepairCase, column: str, candidates: Sequence[Candidate]) ->
     All of them come out of one aggregation by trip key, so there is one shuffle and no join. Only
     the baseline's days that the load touches take part.
     """
-    readings = [_reading(index, column, candidate) for index, candidate in enumerate(candidates)]
-    load = case.load.select(F.inline(F.array(*readings))).where(is_eligible(case.window))
-    baseline = (
-        case.baseline.where(is_eligible(case.window))
-        .where(on_days("pickup_datetime", pickup_days(load, case.window)))
-        .select(_reading(_BASELINE, column, Candidate(column)).alias("row"))
-        .select("row.*")
-    )
+    eligible = is_eligible(case.window)
+    load = _readings(case.load, column, dict(enumerate(candidates))).where(eligible)
+    touched = on_days("pickup_datetime", pickup_days(load, case.window))
+    known = case.baseline.where(eligible & touched)
+    baseline = _readings(known, column, {_BASELINE: Candidate(column)})
     version = F.struct(*VERSION_ORDER, "name_code", F.col(column).alias("repaired"))
 
     def staged(index: int) -> Column:

@@ -1,10 +1,10 @@
 """Keeping staging and the report current from a stream of raw rows.
 
 A correction can come months late, so the state is every trip ever seen. It is kept in a Parquet
-table of versions rather than in a state store: each batch appends its best version of each trip,
-and the days that it touches are then computed afresh from that table. The greatest version wins
-however often and in whatever order it was appended, so replays and late rows need no special care,
-and a voiding version stays to keep older ones out.
+table of versions rather than in a state store: each batch is appended to it, and the days that the
+batch touches are then computed afresh. The greatest version wins however often and in whatever
+order it was appended, so replays and late rows need no special care, and a voiding version stays
+to keep older ones out.
 """
 
 from collections.abc import Callable
@@ -69,7 +69,7 @@ def _follow(
     progress: Progress,
 ) -> StreamingQuery:
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        versions.append(keep_latest(batch, TRIP_KEY, VERSION_ORDER))
+        versions.append(batch)
         refresh(pickup_days(batch, window))
 
     return progress.start(eligible_versions(raw, window).writeStream.foreachBatch(on_batch))

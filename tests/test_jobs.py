@@ -176,5 +176,5 @@ def test_the_command_line_takes_a_warehouse_through_a_rename(warehouse, tmp_path
 
 
 def test_the_command_line_stores_a_ready_made_query(spark, odd_dir, tmp_path):
-    assert main(["query", "reporting.row_counts", odd_dir, "--output", str(tmp_path / "out")]) == 0
+    assert main(["query", "row_counts", odd_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
