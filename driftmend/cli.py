@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftmend.operators.checks import count_rows
 from driftmend.plans.builds import backfill, rebuild_from_stored, refresh_window, undo_rename
+from driftmend.plans.ingestion import ingest_and_check, load_lookup
 from driftmend.plans.model import STAGING_INPUTS, TAXI_TYPES
 from driftmend.plans.publishing import publish_checked_months
 from driftmend.plans.reporting import top_day
@@ -51,6 +52,14 @@ def _seed(spark: SparkSession, arguments: Namespace) -> bool:
     return True
 
 
+def _load(spark: SparkSession, arguments: Namespace) -> bool:
+    """Load the lookup and the window's files, and check the raw table, without building."""
+    warehouse, source = _warehouse(spark, arguments), _source(arguments)
+    load_lookup(warehouse, source.lookup_csv)
+    checks = ingest_and_check(warehouse, source.trips_folder, _window(arguments), source.taxi_types)
+    return _shown(checks)
+
+
 def _rebuild(spark: SparkSession, arguments: Namespace) -> bool:
     """Replace staging and the report by the window's trips, without loading."""
     return _shown(rebuild_from_stored(_warehouse(spark, arguments), _window(arguments)))
@@ -188,6 +197,7 @@ def _parser() -> ArgumentParser:
         "--monthly", action="store_true", help="one run per month instead of one for the window"
     )
     add("seed", _seed, stored, timed, loading)
+    add("load", _load, stored, timed, loading)
     add("rebuild", _rebuild, stored, timed)
     add("refresh", _refresh, stored, timed)
     add("backfill", _backfill, stored, timed).add_argument("--name", required=True)

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from driftmend.functions.columns import is_true
 from driftmend.functions.numbers import denoised, share
 from driftmend.operators.diff import count_sides, stack_sides
-from driftmend.operators.joins import enrich, join_by_size, join_null_safe
+from driftmend.operators.joins import enrich, join_null_safe
 from driftmend.operators.profile import count_nulls, melt
 from driftmend.operators.quantiles import exact_medians, running_totals
 from driftmend.operators.schema import columns_by_type, union_all
-from driftmend.runtime import checkpoint
 
 HOURS = 24
 SHIFTS = range(-11, 13)
@@ -54,6 +53,16 @@ def label_shift(
     return by_label.withColumn("needs_human", ~is_true(denoised(change) < max_change))
 
 
+def positive_medians(
+    baseline: DataFrame, current: DataFrame, by: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Exact ``old_median`` and ``new_median`` of the values above 0; null on a side without any."""
+    keys = [*by, "column_name"]
+    values = melt(stack_sides(baseline, current, [*by, *columns]), [*by, "is_new"], columns)
+    medians = exact_medians(values.where(F.col("value") > 0), [*keys, "is_new"], "value")
+    return _side_by_side(medians, keys, F.col("median"), "median")
+
+
 def null_and_scale_drift(
     baseline: DataFrame,
     current: DataFrame,
@@ -74,7 +83,8 @@ def null_and_scale_drift(
     rates = rates.dropna(subset=["old_null_rate", "new_null_rate"])
     old, new = F.col("old_median"), F.col("new_median")
     rise = denoised(F.col("new_null_rate") - F.col("old_null_rate"))
-    return join_null_safe(rates, _positive_medians(stacked, by, columns), keys, "left").withColumns(
+    medians = positive_medians(baseline, current, by, columns)
+    return join_null_safe(rates, medians, keys, "left").withColumns(
         {
             "nulls_drifted": rise > max_null_rise,
             "scale_drifted": is_true((new > max_scale * old) | (old > max_scale * new)),
@@ -82,24 +92,6 @@ def null_and_scale_drift(
     )
 
 
-def restore_units(
-    baseline: DataFrame, current: DataFrame, by: Sequence[str], probe: str, columns: Sequence[str]
-) -> DataFrame:
-    """Convert ``current`` back to the baseline's unit, such as cents to dollars, group by group.
-
-    A group's ``unit_factor`` is the power of ten nearest to the ratio of its positive ``probe``
-    medians, or 1 if a side has none. ``columns`` are divided by it; all rows are kept.
-    """
-    medians = _positive_medians(stack_sides(baseline, current, [*by, probe]), by, [probe])
-    exponent = F.round(F.log10(F.col("new_median") / F.col("old_median")))
-    factors = medians.select(*by, F.pow(10.0, exponent).alias("unit_factor"))
-    return (
-        join_by_size(current, checkpoint(factors), by, "left")
-        .fillna(1.0, ["unit_factor"])
-        .withColumns({name: F.col(name) / F.col("unit_factor") for name in columns})
-    )
-
-
 def code_share_drift(
     baseline: DataFrame, current: DataFrame, by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -198,33 +190,6 @@ def clock_shifts(
     )
 
 
-def restore_clocks(
-    baseline: DataFrame,
-    current: DataFrame,
-    by: Sequence[str],
-    columns: Sequence[str],
-    min_gain: float = 0.1,
-    min_rows: int = 100,
-) -> DataFrame:
-    """Set the times in ``columns`` back by each group's ``shift_hours``, judged on the first.
-
-    A few rows fit some other hour by chance. So a group is shifted only if both sides have
-    ``min_rows`` and the shift raises the overlap by ``min_gain``; all rows are kept.
-    """
-    gain = F.col("overlap_after") - F.col("overlap_before")
-    shifts = (
-        clock_shifts(baseline, current, by, columns[0])
-        .where((denoised(gain) >= min_gain) & (F.least("n_old", "n_new") >= min_rows))
-        .select(*by, "shift_hours")
-    )
-    offset = F.make_dt_interval(hours=F.col("shift_hours"))
-    return (
-        join_by_size(current, checkpoint(shifts), by, "left")
-        .fillna(0, ["shift_hours"])
-        .withColumns({name: F.col(name) - offset for name in columns})
-    )
-
-
 def code_remaps(
     baseline: DataFrame,
     current: DataFrame,
@@ -267,26 +232,8 @@ def code_remaps(
     )
 
 
-def restore_codes(current: DataFrame, remaps: DataFrame, by: Sequence[str], code: str) -> DataFrame:
-    """Undo the certain ones of :func:`code_remaps`. ``sent_code`` keeps what the source sent."""
-    certain = remaps.where("remapped").select(*by, F.col("new_code").alias("sent_code"), "old_code")
-    sent = current.withColumn("sent_code", F.col(code))
-    return (
-        join_by_size(sent, checkpoint(certain), [*by, "sent_code"], "left")
-        .withColumn(code, F.coalesce("old_code", code))
-        .drop("old_code")
-    )
-
-
 def _side_by_side(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.max(F.when(~F.col("is_new"), value)).alias(f"old_{name}"),
         F.max(F.when(F.col("is_new"), value)).alias(f"new_{name}"),
     )
-
-
-def _positive_medians(stacked: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    keys = [*by, "column_name"]
-    values = melt(stacked, [*by, "is_new"], columns).where(F.col("value") > 0)
-    medians = exact_medians(values, [*keys, "is_new"], "value")
-    return _side_by_side(medians, keys, F.col("median"), "median")

@@ -6,8 +6,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from driftmend.functions.columns import all_of
+from driftmend.functions.columns import all_of, named
 from driftmend.functions.keys import fingerprint
 from driftmend.runtime import shuffle_partitions
 
@@ -18,6 +19,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A key with more rows than this is hot, and the hottest few are spread over several tasks.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 100
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
 def join_null_safe(
@@ -78,8 +80,7 @@ def join_by_size(
     Spark cannot estimate the size of an aggregate, and would shuffle all of ``left`` before it
     finds out that the other side is tiny. ``right`` is read twice, so checkpoint it first.
     """
-    n_bytes = right.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= max_broadcast_bytes:
+    if _size_in_bytes(right) <= max_broadcast_bytes:
         return join_null_safe(left, F.broadcast(right), keys, how)
     return join_salted(left, right, keys, how)
 
@@ -97,3 +98,14 @@ def enrich(
     return joined.withColumns(
         {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
     )
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Eight bytes per row and per field, plus the length of everything of variable width."""
+    lengths = [
+        F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
+        for field in rows.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    row_bytes = sum(lengths, F.lit(8 + 8 * len(rows.columns)))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

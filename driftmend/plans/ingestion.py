@@ -10,8 +10,8 @@ from driftmend.functions.columns import named
 from driftmend.functions.times import timestamp_literal
 from driftmend.operators.checks import Declaration, enforce_checks
 from driftmend.operators.schema import missing_columns, widen
-from driftmend.plans.model import LOAD_SCHEMA, LOOKUP, STAGING_INPUTS, TAXI_TYPES
-from driftmend.plans.warehouse import Warehouse
+from driftmend.plans.model import LOAD_SCHEMA, LOOKUP, RAW, STAGING_INPUTS, TAXI_TYPES
+from driftmend.plans.warehouse import CheckRun, Warehouse
 from driftmend.run_window import RunWindow, utc_now
 from driftmend.runtime import checkpoint
 from driftmend.sinks.table import Table
@@ -61,6 +61,18 @@ def ingest_files(
     return report
 
 
+def ingest_and_check(
+    warehouse: Warehouse,
+    source_folder: str,
+    window: RunWindow,
+    taxi_types: Sequence[str] = TAXI_TYPES,
+    extracted_at: datetime | None = None,
+) -> CheckRun:
+    """Load without building: :func:`ingest_files`, then run and log the raw table's checks."""
+    ingest_files(warehouse, source_folder, window, taxi_types, extracted_at)
+    return warehouse.record_checks([(RAW, warehouse.raw.read())])
+
+
 def load_seed(table: Table, csv_path: str, declaration: Declaration) -> None:
     """Replace ``table`` by a CSV file. One that is malformed or fails a check changes nothing."""
     rows = checkpoint(read_csv(table.spark, csv_path, declaration.schema))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from driftmend.drift.classifier import rank_drifting_columns
 from driftmend.drift.code_model import PAYMENT_SIGNALS, fit_decision_table
+from driftmend.drift.corrections import restore_clocks, restore_codes, restore_units
 from driftmend.drift.fare_model import fare_departures, fit_fares
 from driftmend.drift.schema import cast_audit, proposed_mapping, rename_matches, schema_drift
 from driftmend.drift.values import (
@@ -14,9 +15,6 @@ from driftmend.drift.values import (
     ks_distances,
     label_shift,
     null_and_scale_drift,
-    restore_clocks,
-    restore_codes,
-    restore_units,
 )
 from driftmend.plans.audits import staged_differences
 from driftmend.plans.model import (

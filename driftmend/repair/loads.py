@@ -14,9 +14,9 @@ from driftmend.plans.model import LOAD_SCHEMA, LOOKUP, RAW, STAGING_INPUTS, UNKN
 from driftmend.plans.warehouse import APPROVE, REJECT, Decision, Warehouse
 from driftmend.repair.mapping import deploy_mapping, with_deployed_mappings
 from driftmend.repair.trials import Candidate, RepairCase, Trial, run_trials
-from driftmend.repair.verification import verify
+from driftmend.repair.verification import Verification, verify
 from driftmend.run_window import RunWindow
-from driftmend.runtime import literal_frame
+from driftmend.runtime import literal_frame, temporary_folder
 from driftmend.sinks.strategies import replace_interval
 
 HEALED, NEEDS_HUMAN, NOOP = "healed", "needs_human", "noop"
@@ -131,14 +131,7 @@ def _heal(
         _require_steady_names(case, patched, policy.max_name_shift)
     if policy.publish_with_baseline:
         patched = union_all([case.baseline, patched])
-    build = Warehouse.in_scratch(target.spark)
-    proof = verify(build, load_name, patched, case.lookup, case.window.whole_days())
-    if not proof.healed:
-        raise _Unproven(f"the trial build is {proof.run_status}, its answer {proof.answer_status}")
-
-    staged = build.staging.read()
-    replace_interval(target.staging, staged, case.window.whole_days())
-    replace_interval(target.report, build.report.read(), case.window.whole_days())
+    proof = _publish_verified(target, load_name, patched, case)
     # Last, because a rerun that found the mapping would see nothing left to repair.
     deploy_mapping(target, column, source)
     return Outcome(
@@ -147,12 +140,26 @@ def _heal(
         f"{source} reproduces {column} on {trials[passing[0]].known_trips} known trips",
         old_column=column,
         new_column=source,
-        staged_rows=staged.count(),
+        staged_rows=target.staging.read(case.window).count(),
         pickup_date=proof.pickup_date,
         gross_revenue=proof.gross_revenue,
     )
 
 
+def _publish_verified(
+    target: Warehouse, load_name: str, raw: DataFrame, case: RepairCase
+) -> Verification:
+    days = case.window.whole_days()
+    with temporary_folder(target.spark) as root:
+        trial = Warehouse(target.spark, root)
+        proof = verify(trial, load_name, raw, case.lookup, days)
+        if not proof.healed:
+            raise _Unproven(f"the trial is {proof.run_status}, its answer {proof.answer_status}")
+        replace_interval(target.staging, trial.staging.read(), days)
+        replace_interval(target.report, trial.report.read(), days)
+    return proof
+
+
 def _on_shared_columns(loads: Sequence[DataFrame]) -> DataFrame:
     """Unite ``loads`` without padding, which would hide what some of them lack."""
     united = union_all(loads)

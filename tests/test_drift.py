@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from driftmend.drift.corrections import restore_clocks, restore_codes, restore_units
 from driftmend.drift.schema import cast_audit, proposed_mapping, rename_matches, schema_drift
 from driftmend.drift.values import (
     clock_shifts,
@@ -13,9 +14,6 @@ from driftmend.drift.values import (
     ks_distances,
     label_shift,
     null_and_scale_drift,
-    restore_clocks,
-    restore_codes,
-    restore_units,
 )
 from driftmend.queries.dataset import read_table
 from tests.samples import table, values

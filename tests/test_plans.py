@@ -49,6 +49,9 @@ def test_a_summary_is_broadcast_only_if_it_measures_small(spark):
         assert "Broadcast" in plan_of(join_by_size(rows, summary, ["id"]))
         too_large = join_by_size(rows, summary, ["id"], max_broadcast_bytes=99)
         assert "Broadcast" not in plan_of(too_large)
+        one_wide_row = spark.range(1).selectExpr("id", "repeat('x', 100) AS text")
+        too_wide = join_by_size(rows, one_wide_row, ["id"], max_broadcast_bytes=99)
+        assert "Broadcast" not in plan_of(too_wide)
 
 
 @pytest.mark.parametrize(

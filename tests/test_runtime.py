@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from driftmend import RunWindow
-from driftmend.runtime import collect_bounded, scratch_path, shared_folder
+from driftmend.filesystem import Folder
+from driftmend.runtime import collect_bounded, scratch_path, shared_folder, temporary_folder
 
 
 def test_a_window_covers_every_month_that_it_overlaps():
@@ -36,6 +37,13 @@ def test_scratch_paths_are_new_and_lie_in_the_configured_folder(spark):
     assert first != second and spark.conf.get("spark.checkpoint.dir") in first
 
 
+def test_a_temporary_folder_is_removed_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), temporary_folder(spark) as path:
+        spark.range(1).write.parquet(f"{path}/rows")
+        raise ZeroDivisionError
+    assert not Folder(spark, path).has("rows")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -32,7 +32,9 @@ class Inbox:
         folder.mkdir()
 
     def deliver(self, rows):
-        pq.write_table(rows.toArrow(), self.folder / f"{next(self.numbers)}.parquet")
+        partial = self.folder / ".partial"
+        pq.write_table(rows.toArrow(), partial)
+        partial.rename(self.folder / f"{next(self.numbers)}.parquet")
 
     def deliver_trips(self, *trips):
         self.deliver(raw_table(self.spark, *trips))
@@ -51,6 +53,14 @@ def progress(tmp_path):
     return Progress(str(tmp_path / "progress"))
 
 
+def wait_for_batch(query, batch_id, seconds=120):
+    for _ in range(seconds * 10):
+        if any(done.batchId == batch_id and done.numInputRows for done in query.recentProgress):
+            return
+        query.awaitTermination(0.1)
+    raise TimeoutError(f"Batch {batch_id} did not finish")
+
+
 def fail_once_after(monkeypatch, owner, method):
     """Let ``method`` do its work and then fail, so that Spark replays a batch that was written."""
     original = getattr(owner, method)
@@ -148,3 +158,16 @@ def test_the_sentinel_sees_a_renamed_column_vanish(spark, inbox, progress, wareh
     inbox.deliver_trips(trip())
     watch_columns(inbox.stream(), watched, "extracted_at", status, progress).awaitTermination()
     assert [row[2:] for row in values(status.read())] == [(2, 1, False), (1, 1, True)]
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, inbox, tmp_path):
+    checks = {"no_pickup": not_null("pickup_datetime")}
+    gate = QualityGate(spark, str(tmp_path / "gate"), checks, [])
+    query = gate.start(inbox.stream(), Progress(str(tmp_path / "progress"), "100 milliseconds"))
+    try:
+        for n_delivered in (1, 2):
+            inbox.deliver_trips(trip())
+            wait_for_batch(query, n_delivered - 1)
+            assert gate.accepted().count() == n_delivered
+    finally:
+        query.stop()
