@@ -38,7 +38,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sf0.01", "odd rows"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd rows"])
 def data_dir(request: pytest.FixtureRequest, odd_dir: str) -> str:
     return odd_dir if request.param == "odd rows" else data_folder(request.param)
 

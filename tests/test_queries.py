@@ -1,6 +1,7 @@
 """Every ready-made query with a fixed result, against its SQL, on realistic and on odd rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,87 +28,102 @@ from driftmend.queries import (
 from tests.comparing import assert_matches_sql
 from tests.samples import values
 
-QUERIES_WITH_SQL = [
-    (reporting.stage_trips, reporting_sql.STAGED_TRIPS),
-    (reporting.trips_report, reporting_sql.DAILY_REPORT),
-    (reporting.highest_grossing_day, reporting_sql.HIGHEST_GROSSING_DAY),
-    (reporting.top_payment_types, reporting_sql.TOP_PAYMENT_TYPES),
-    (reporting.row_counts, reporting_sql.ROW_COUNTS),
-    (reporting.adhoc_sql, reporting_sql.PAYMENTS_BY_ZONE),
-    (reporting.daily_revenue_view, reporting_sql.DAILY_REVENUE),
-    (reporting.export_json, reporting_sql.STAGED_TRIPS),
-    (reporting.capture_golden_snapshot, reporting_sql.NUMBERED_REPORT),
-    (source_files.file_month_audit, source_files_sql.PICKUPS_BY_FILE_MONTH),
-    (source_files.python_table_source, source_files_sql.TRIPS_OF_MONTHLY_TASKS),
-    (incremental.append_load, incremental_sql.RAW_AFTER_RERUN),
-    (incremental.append_evolving_schema, incremental_sql.HISTORY_ACROSS_SCHEMAS),
-    (incremental.replace_time_interval, incremental_sql.STAGING_WITH_REPLACED_INTERVAL),
-    (incremental.merge_trips, incremental_sql.MERGED_TRIPS),
-    (incremental.delete_insert_trips, incremental_sql.RAW_AFTER_DELETE_INSERT),
-    (incremental.full_refresh_backfill, incremental_sql.REPORT_OVER_SEVEN_YEARS),
-    (incremental.resume_monthly_backfill, incremental_sql.REPORT_TO_JULY),
-    (incremental.late_arrival_refresh, incremental_sql.REPORT_WITH_REFRESHED_DAYS),
-    (incremental.reset_and_rebuild, incremental_sql.REPORT_OF_PATCHED_LOAD),
-    (versions.dedup_latest, versions_sql.LATEST_ROWS),
-    (versions.dedup_primary_key, versions_sql.LATEST_BY_PRIMARY_KEY),
-    (versions.dedup_tie_audit, versions_sql.CONFLICTING_TIES),
-    (versions.trip_revisions, versions_sql.REVISIONS),
-    (versions.trip_id_collisions, versions_sql.SHARED_TRIP_IDS),
-    (versions.quarantine_rejected_trips, versions_sql.ROWS_BY_FATE),
-    (versions.late_rows_by_load, versions_sql.MONTHS_TOUCHED_BY_LOADS),
-    (versions.unknown_payment_origins, versions_sql.UNKNOWN_PAYMENTS),
-    (quality.check_suite, quality_sql.DECLARED_CHECKS),
-    (quality.check_not_null, quality_sql.NULLS_BY_LOAD),
-    (quality.check_unique, quality_sql.REPEATED_VALUES),
-    (quality.check_primary_key, quality_sql.PRIMARY_KEY_VIOLATIONS),
-    (quality.check_signs, quality_sql.SIGN_VIOLATIONS),
-    (quality.check_accepted_values, quality_sql.UNACCEPTED_VALUES),
-    (quality.check_custom, quality_sql.RULE_VIOLATIONS),
-    (quality.check_fare_outliers, quality_sql.FARE_OUTLIERS),
-    (quality.check_business_answer, quality_sql.MONTHLY_TOP_DAYS),
-    (profiles.profile_columns, profiles_sql.COLUMN_PROFILE),
-    (profiles.profile_loads, profiles_sql.LOAD_PROFILES),
-    (drift.detect_schema_drift, drift_sql.SCHEMA_DRIFT),
-    (drift.match_renames, drift_sql.RENAME_MATCHES),
-    (drift.retype_cast_audit, drift_sql.CAST_AUDIT),
-    (drift.derive_column_mapping, drift_sql.PROPOSED_MAPPING),
-    (drift.golden_diff, drift_sql.REPORT_DIFFERENCES),
-    (drift.staged_rows_diff, drift_sql.STAGED_ROW_DIFFERENCES),
-    (drift.lookup_shift, drift_sql.PAYMENT_NAME_SHIFT),
-    (drift.semantic_drift, drift_sql.NULL_AND_SCALE_DRIFT),
-    (drift.category_drift, drift_sql.CODE_SHARE_DRIFT),
-    (drift.distribution_distance, drift_sql.KS_DISTANCES),
-    (drift.clock_shift_estimate, drift_sql.CLOCK_SHIFTS),
-    (drift.clock_shift_repair, drift_sql.LOADS_ON_BASELINE_CLOCK),
-    (drift.payment_code_remaps, drift_sql.PAYMENT_CODE_REMAPS),
-    (drift.payment_code_repair, drift_sql.LOADS_WITH_BASELINE_CODES),
-    (drift.unit_change_repair, drift_sql.LOADS_IN_BASELINE_UNITS),
-    (drift.fare_model_drift, drift_sql.FARE_DEPARTURES),
-    (repair.apply_mapping, repair_sql.CONFORMED_LOAD),
-    (repair.review_candidates, repair_sql.CANDIDATE_REVIEWS),
-    (repair.repair_attempt_loop, repair_sql.REPAIR_ATTEMPTS),
-    (repair.verify_repair, repair_sql.VERIFICATIONS),
-    (repair.repair_drifted_load, repair_sql.LOAD_REPAIR_OUTCOMES),
-    (repair_logs.parse_diagnoses, repair_logs_sql.DIAGNOSES),
-    (repair_logs.parse_fixes, repair_logs_sql.FIXES),
-    (repair_logs.parse_verdicts, repair_logs_sql.VERDICTS),
-    (repair_logs.parse_scorecards, repair_logs_sql.SCORECARDS),
-    (repair_logs.extract_bullets, repair_logs_sql.LIST_ITEMS),
-    (repair_logs.rule_review_patches, repair_logs_sql.RULE_VERDICTS),
-    (repair_logs.patch_line_diff, repair_logs_sql.CHANGED_LINES),
-    (repair_logs.replay_repair_outcomes, repair_logs_sql.REPAIR_OUTCOMES),
-    (repair_logs.deployed_patch_audit, repair_logs_sql.DEPLOYED_PATCHES),
-    (repair_logs.stale_references, repair_logs_sql.STALE_ASSETS),
-    (repair_logs.rewrite_stale_assets, repair_logs_sql.REWRITTEN_ASSETS),
-    (repair_logs.rename_blast_radius, repair_logs_sql.BLAST_RADIUS),
-]
+SQL_OF = {
+    reporting.stage_trips: reporting_sql.STAGED_TRIPS,
+    reporting.trips_report: reporting_sql.DAILY_REPORT,
+    reporting.highest_grossing_day: reporting_sql.HIGHEST_GROSSING_DAY,
+    reporting.top_payment_types: reporting_sql.TOP_PAYMENT_TYPES,
+    reporting.row_counts: reporting_sql.ROW_COUNTS,
+    reporting.adhoc_sql: reporting_sql.PAYMENTS_BY_ZONE,
+    reporting.daily_revenue_view: reporting_sql.DAILY_REVENUE,
+    reporting.export_json: reporting_sql.STAGED_TRIPS,
+    reporting.capture_golden_snapshot: reporting_sql.NUMBERED_REPORT,
+    source_files.file_month_audit: source_files_sql.PICKUPS_BY_FILE_MONTH,
+    source_files.python_table_source: source_files_sql.TRIPS_OF_MONTHLY_TASKS,
+    incremental.append_load: incremental_sql.RAW_AFTER_RERUN,
+    incremental.append_evolving_schema: incremental_sql.HISTORY_ACROSS_SCHEMAS,
+    incremental.replace_time_interval: incremental_sql.STAGING_WITH_REPLACED_INTERVAL,
+    incremental.merge_trips: incremental_sql.MERGED_TRIPS,
+    incremental.delete_insert_trips: incremental_sql.RAW_AFTER_DELETE_INSERT,
+    incremental.full_refresh_backfill: incremental_sql.REPORT_OVER_SEVEN_YEARS,
+    incremental.resume_monthly_backfill: incremental_sql.REPORT_TO_JULY,
+    incremental.late_arrival_refresh: incremental_sql.REPORT_WITH_REFRESHED_DAYS,
+    incremental.reset_and_rebuild: incremental_sql.REPORT_OF_PATCHED_LOAD,
+    versions.dedup_latest: versions_sql.LATEST_ROWS,
+    versions.dedup_primary_key: versions_sql.LATEST_BY_PRIMARY_KEY,
+    versions.dedup_tie_audit: versions_sql.CONFLICTING_TIES,
+    versions.trip_revisions: versions_sql.REVISIONS,
+    versions.trip_id_collisions: versions_sql.SHARED_TRIP_IDS,
+    versions.quarantine_rejected_trips: versions_sql.ROWS_BY_FATE,
+    versions.late_rows_by_load: versions_sql.MONTHS_TOUCHED_BY_LOADS,
+    versions.unknown_payment_origins: versions_sql.UNKNOWN_PAYMENTS,
+    quality.check_suite: quality_sql.DECLARED_CHECKS,
+    quality.check_not_null: quality_sql.NULLS_BY_LOAD,
+    quality.check_unique: quality_sql.REPEATED_VALUES,
+    quality.check_primary_key: quality_sql.PRIMARY_KEY_VIOLATIONS,
+    quality.check_signs: quality_sql.SIGN_VIOLATIONS,
+    quality.check_accepted_values: quality_sql.UNACCEPTED_VALUES,
+    quality.check_custom: quality_sql.RULE_VIOLATIONS,
+    quality.check_fare_outliers: quality_sql.FARE_OUTLIERS,
+    quality.check_business_answer: quality_sql.MONTHLY_TOP_DAYS,
+    profiles.profile_columns: profiles_sql.COLUMN_PROFILE,
+    profiles.profile_loads: profiles_sql.LOAD_PROFILES,
+    drift.detect_schema_drift: drift_sql.SCHEMA_DRIFT,
+    drift.match_renames: drift_sql.RENAME_MATCHES,
+    drift.retype_cast_audit: drift_sql.CAST_AUDIT,
+    drift.derive_column_mapping: drift_sql.PROPOSED_MAPPING,
+    drift.golden_diff: drift_sql.REPORT_DIFFERENCES,
+    drift.staged_rows_diff: drift_sql.STAGED_ROW_DIFFERENCES,
+    drift.lookup_shift: drift_sql.PAYMENT_NAME_SHIFT,
+    drift.semantic_drift: drift_sql.NULL_AND_SCALE_DRIFT,
+    drift.category_drift: drift_sql.CODE_SHARE_DRIFT,
+    drift.distribution_distance: drift_sql.KS_DISTANCES,
+    drift.clock_shift_estimate: drift_sql.CLOCK_SHIFTS,
+    drift.clock_shift_repair: drift_sql.LOADS_ON_BASELINE_CLOCK,
+    drift.payment_code_remaps: drift_sql.PAYMENT_CODE_REMAPS,
+    drift.payment_code_repair: drift_sql.LOADS_WITH_BASELINE_CODES,
+    drift.unit_change_repair: drift_sql.LOADS_IN_BASELINE_UNITS,
+    drift.fare_model_drift: drift_sql.FARE_DEPARTURES,
+    repair.apply_mapping: repair_sql.CONFORMED_LOAD,
+    repair.review_candidates: repair_sql.CANDIDATE_REVIEWS,
+    repair.repair_attempt_loop: repair_sql.REPAIR_ATTEMPTS,
+    repair.verify_repair: repair_sql.VERIFICATIONS,
+    repair.repair_drifted_load: repair_sql.LOAD_REPAIR_OUTCOMES,
+    repair_logs.parse_diagnoses: repair_logs_sql.DIAGNOSES,
+    repair_logs.parse_fixes: repair_logs_sql.FIXES,
+    repair_logs.parse_verdicts: repair_logs_sql.VERDICTS,
+    repair_logs.parse_scorecards: repair_logs_sql.SCORECARDS,
+    repair_logs.extract_bullets: repair_logs_sql.LIST_ITEMS,
+    repair_logs.rule_review_patches: repair_logs_sql.RULE_VERDICTS,
+    repair_logs.patch_line_diff: repair_logs_sql.CHANGED_LINES,
+    repair_logs.replay_repair_outcomes: repair_logs_sql.REPAIR_OUTCOMES,
+    repair_logs.deployed_patch_audit: repair_logs_sql.DEPLOYED_PATCHES,
+    repair_logs.stale_references: repair_logs_sql.STALE_ASSETS,
+    repair_logs.rewrite_stale_assets: repair_logs_sql.REWRITTEN_ASSETS,
+    repair_logs.rename_blast_radius: repair_logs_sql.BLAST_RADIUS,
+}
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL]
-)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected queries' comparisons, run side by side, as small jobs leave most cores idle."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+
+    selected = {
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    }
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in SQL_OF if query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", SQL_OF)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_gated_publish_matches_its_sql_and_has_distinct_audit_ids(spark, data_dir):
