@@ -56,8 +56,8 @@ def approx_overlaps(rows: DataFrame, keys: Sequence[str], load_time: str) -> Dat
     """Estimate how many keys each load (``_a``) shares with each later one (``_b``).
 
     Gives ``load_``, exact ``rows_`` and estimated ``keys_`` for both loads, and ``shared_keys``.
-    The table is reduced to one theta sketch per load first, so the pairs cost the same for any
-    number of rows.
+    The table is reduced to one theta sketch per load first, so numbering and pairing the loads
+    costs the same for any number of rows.
     """
     sketch = F.theta_sketch_agg(fingerprint(keys), SKETCH_LOG_SIZE)
     merged = F.theta_union_agg("sketch", SKETCH_LOG_SIZE)

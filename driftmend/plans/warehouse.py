@@ -98,7 +98,7 @@ class Warehouse:
         return [(declaration, table) for declaration, table in declared if table.exists()]
 
     def publish_names(self) -> None:
-        """Let SQL in this session read the stored tables by their qualified names."""
+        """Create or replace a catalog view for each stored table, under its qualified name."""
         for declaration, table in self.stored_tables():
             publish_view(self.spark, declaration.name, table_sql(table))
 

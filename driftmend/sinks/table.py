@@ -10,6 +10,7 @@ import dataclasses
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import lru_cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from driftmend.filesystem import Folder, OwnFolder
 from driftmend.functions.times import day_of, month_of, on_days
-from driftmend.operators.schema import schema_of
+from driftmend.operators.schema import fold_case, schema_of
 from driftmend.run_window import RunWindow
 from driftmend.runtime import collect_bounded
 
@@ -53,7 +54,7 @@ class Table:
 
     def schema(self) -> dict[str, str]:
         """The stored columns and types, read from one file without listing the whole table."""
-        return schema_of(self._one_file())
+        return {fold_case(f.name): f.dataType.simpleString() for f in self._stored_schema()}
 
     def read(self, window: RunWindow | None = None) -> DataFrame:
         """All rows, or only those in ``window``, for which other partitions stay unread."""
@@ -69,13 +70,14 @@ class Table:
 
     def read_partitions(self, partitions: Collection[str] | None) -> DataFrame:
         """The rows of some partitions; of all if ``partitions`` is ``None``."""
+        reader = self.spark.read.schema(self._stored_schema())
         if partitions is None:
-            return self.spark.read.parquet(self.path).drop(self._partition_column)
+            return reader.parquet(self.path).drop(self._partition_column)
         # Naming the folders, unlike a filter, spares Spark from listing the other partitions.
         self._require_own_layout()
         stored = {f"{self.path}/{name}" for name in self._folder.names()}
         wanted = sorted(stored.intersection(map(self._partition_path, partitions)))
-        return self.spark.read.schema(self._one_file().schema).parquet(*wanted)
+        return reader.parquet(*wanted)
 
     def partitions_for(self, days: Iterable[date]) -> set[str]:
         """The partitions that hold ``days``."""
@@ -165,10 +167,10 @@ class Table:
         for leaf in (folder / name for name in folder.names()) if self.time_column else [folder]:
             yield from (f"{leaf.path}/{name}" for name in leaf.names())
 
-    def _one_file(self) -> DataFrame:
+    def _stored_schema(self) -> StructType:
         if not (path := next(self._files(), None)):
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return self.spark.read.parquet(path)
+        return _schema_of_file(self.spark, path)
 
     def _require_schema_of(self, rows: DataFrame) -> None:
         """Spark reads a folder with one file's schema, so a second one would go unnoticed."""
@@ -231,6 +233,12 @@ class Table:
         self._overwrite(self._copy_in(side).read(), partitions)
 
 
+@lru_cache(maxsize=1024)
+def _schema_of_file(spark: SparkSession, path: str) -> StructType:
+    """Reading a footer takes a Spark job, and a part file never changes under its name."""
+    return spark.read.parquet(path).schema
+
+
 def _partition_name(first_day: Column) -> Column:
     return F.coalesce(first_day.cast("string"), F.lit(NULL_PARTITION))
 
