@@ -10,9 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from driftmend.functions.columns import is_true
 from driftmend.operators.checks import RowCheck, violates_any
 from driftmend.operators.profile import count_nulls
+from driftmend.runtime import configured
 from driftmend.sinks.table import Table
 from driftmend.streaming.running import Progress
 
+STATE_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class QualityGate:
@@ -77,4 +80,6 @@ def watch_columns(
     counts = count_nulls(rows, columns, [load_time])
     flagged = counts.withColumn("vanished", F.col("n_null") == F.col("n_rows"))
     writer = flagged.writeStream.outputMode("complete")
-    return progress.start(writer.foreachBatch(lambda state, _batch_id: status.replace(state)))
+    # A query keeps the partition count that it starts with, and commits each one in every batch.
+    with configured(rows.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return progress.start(writer.foreachBatch(lambda state, _batch_id: status.replace(state)))

@@ -1,7 +1,5 @@
 """Builders for small, made-up tables."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -62,16 +60,3 @@ def values(rows: DataFrame, *columns: str) -> list:
 def data_files(path: str) -> set[Path]:
     """The Parquet files below a local folder."""
     return {file for file in Path(path).rglob("*.parquet") if file.is_file()}
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for one block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

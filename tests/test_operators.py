@@ -23,7 +23,8 @@ from driftmend.operators.schema import (
     snake_case,
     union_all,
 )
-from tests.samples import configured, table, values
+from driftmend.runtime import configured
+from tests.samples import table, values
 
 
 def test_snake_case():

@@ -12,7 +12,8 @@ from driftmend.operators.joins import join_by_size
 from driftmend.plans.model import RAW
 from driftmend.queries import drift, profiles, quality, repair_logs, reporting, versions
 from driftmend.queries.dataset import read_table
-from tests.samples import configured, raw_table, trip
+from driftmend.runtime import configured
+from tests.samples import raw_table, trip
 
 
 def plan_of(rows):

@@ -11,10 +11,11 @@ from driftmend.operators.checks import CheckFailedError
 from driftmend.operators.schema import MissingColumnsError
 from driftmend.plans.ingestion import ingest_files, load_lookup
 from driftmend.plans.model import LOAD_SCHEMA, STAGING_INPUTS
+from driftmend.runtime import configured
 from driftmend.sources.monthly_files import NoFilesError, deliver_files, expected_files
 from driftmend.sources.python_source import python_table
 from driftmend.sources.sql import NotAQueryError, run_query
-from tests.samples import PAYMENT_NAMES, configured, trip, values
+from tests.samples import PAYMENT_NAMES, trip, values
 from tests.source_folder import publish, source_in
 
 TWO_MONTHS = RunWindow.of("2022-01-15", "2022-02-10")

@@ -12,7 +12,7 @@ from driftmend.operators.checks import not_null, positive
 from driftmend.plans.model import RAW
 from driftmend.sinks.table import Table
 from driftmend.streaming.ingestion import arriving_trips, ingest_arrivals, read_arrivals
-from driftmend.streaming.quality import QualityGate, watch_columns
+from driftmend.streaming.quality import STATE_PARTITIONS, QualityGate, watch_columns
 from driftmend.streaming.running import Progress, arriving_files
 from driftmend.streaming.trips import (
     STAGING_VERSIONS,
@@ -150,8 +150,11 @@ def test_the_gate_writes_and_counts_each_row_once(spark, inbox, progress, tmp_pa
 def test_the_sentinel_sees_a_renamed_column_vanish(spark, inbox, progress, warehouse):
     status, watched = warehouse.table("monitoring.status"), ["payment_type"]
     inbox.deliver_trips(trip(payment_type=None))
-    watch_columns(inbox.stream(), watched, "extracted_at", status, progress).awaitTermination()
+    query = watch_columns(inbox.stream(), watched, "extracted_at", status, progress)
+    query.awaitTermination()
     assert values(status.read(), "vanished") == [True]
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
     drifted = raw_table(spark, trip(load=2)).withColumnRenamed("payment_type", "payment_method")
     inbox.deliver(drifted.withColumn("ratecode_id", F.lit("standard")))
