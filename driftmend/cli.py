@@ -6,7 +6,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmend.operators.checks import count_rows
-from driftmend.plans.builds import backfill, rebuild_from_stored, refresh_window, undo_rename
+from driftmend.plans.builds import (
+    backfill,
+    rebuild_from_stored,
+    refresh_window,
+    report_on_staging,
+    undo_rename,
+)
 from driftmend.plans.ingestion import ingest_and_check, load_lookup
 from driftmend.plans.model import STAGING_INPUTS, TAXI_TYPES
 from driftmend.plans.publishing import publish_checked_months
@@ -79,10 +85,12 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> bool:
 
 
 def _publish(spark: SparkSession, arguments: Namespace) -> bool:
-    """Replace in staging only those months of the window that pass their checks."""
+    """Replace only those months of the window that pass their checks."""
     warehouse, window = _warehouse(spark, arguments), _window(arguments).whole_months()
     raw = warehouse.raw.read(window, required=STAGING_INPUTS)
     decisions = publish_checked_months(warehouse, raw, warehouse.lookup.read(), window)
+    if warehouse.staging.exists():
+        report_on_staging(warehouse, window)
     decisions.orderBy("run_month").show(ROWS_SHOWN)
     return decisions.where(decisions.decision == REJECT).isEmpty()
 

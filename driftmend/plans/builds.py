@@ -64,8 +64,15 @@ def refresh_window(warehouse: Warehouse, window: RunWindow) -> None:
     staged = stage(raw, warehouse.lookup.read(), window)
     if _keeps_staging(warehouse):
         replace_interval(warehouse.staging, staged, window)
-        staged = warehouse.staging.read(window)
-    replace_interval(warehouse.report, daily_report(staged), window)
+        report_on_staging(warehouse, window)
+    else:
+        replace_interval(warehouse.report, daily_report(staged), window)
+
+
+def report_on_staging(warehouse: Warehouse, window: RunWindow) -> None:
+    """Bring the report days that overlap ``window`` in line with the stored staging table."""
+    days = window.whole_days()
+    replace_interval(warehouse.report, daily_report(warehouse.staging.read(days)), days)
 
 
 def backfill(warehouse: Warehouse, window: RunWindow, name: str) -> list[RunWindow]:

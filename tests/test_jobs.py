@@ -175,13 +175,14 @@ def test_the_command_line_takes_a_warehouse_through_a_rename(warehouse, tmp_path
         assert expected in printed
 
 
-def test_load_and_refresh_add_a_month_to_the_history(built, tmp_path):
+@pytest.mark.parametrize("command", ["refresh", "publish"])
+def test_a_loaded_month_is_added_to_the_history(built, tmp_path, command):
     publish(tmp_path, "green", "2022-04", trip("2022-04-05"))
     files = ["--trips", str(tmp_path), "--lookup", source_in(tmp_path).lookup_csv]
     april = ["--warehouse", built.root, "--start", "2022-04-01", "--end", "2022-05-01"]
     assert main(["load", *april, "--grain", built.grain, *files]) == 0
     assert "04-05" not in revenue_by_day(built)
-    assert main(["refresh", *april, "--grain", built.grain]) == 0
+    assert main([command, *april, "--grain", built.grain]) == 0
     assert list(revenue_by_day(built)) == ["01-05", "01-20", "02-05", "03-05", "04-05"]
 
 
