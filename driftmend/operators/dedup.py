@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from driftmend.functions.columns import any_of, is_true, named
 from driftmend.functions.keys import fingerprint
-from driftmend.operators.joins import join_by_size
-from driftmend.runtime import checkpoint
+from driftmend.operators.joins import join_by_size, measured
 
 
 def keep_latest(
@@ -60,7 +59,7 @@ def possibly_repeated(
     """
     hashed = rows.withColumn("_key", fingerprint(keys))
     repeats = hashed.groupBy("_key", *within).count().where(F.col("count") > 1).select("_key")
-    return join_by_size(hashed, checkpoint(repeats), ["_key"], "semi").drop("_key")
+    return join_by_size(hashed, measured(repeats), ["_key"], "semi").drop("_key")
 
 
 def conflicting_ties(

@@ -2,26 +2,39 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from driftmend.functions.columns import all_of, named
 from driftmend.functions.keys import fingerprint
-from driftmend.runtime import shuffle_partitions
+from driftmend.runtime import checkpoint, shuffle_partitions
 
 OneSided = Literal["inner", "left", "semi", "anti"]
 """The joins in which a row of the right side may be copied without changing the result."""
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-# A key with more rows than this is hot, and the hottest few are spread over several tasks.
+# Any task handles this many rows with ease, so a key with no more is never worth splitting.
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 100
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
+class Measured(NamedTuple):
+    """Checkpointed ``rows`` and their size, which is 0 only if there are none."""
+
+    rows: DataFrame
+    n_bytes: int
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Checkpoint ``rows`` for :func:`join_by_size`, and take their size in the same job."""
+    size = Observation()
+    stored = checkpoint(rows.observe(size, _total_bytes(rows).alias("n_bytes")))
+    return Measured(stored, size.get["n_bytes"] or 0)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -45,19 +58,20 @@ def join_salted(
 ) -> DataFrame:
     """:func:`join_null_safe` for a left side in which a few keys may hold most of the rows.
 
-    A count over the left keys alone finds the hot ones. Their rows are dealt out by input
-    partition, and their right rows are copied to meet each share. All other keys join as usual.
+    A key is hot if it has more rows than a shuffle partition should, so there are fewer hot keys
+    than partitions. Their rows are dealt out by input partition, and their right rows are copied
+    to meet each share. All other keys join as usual.
     """
+    n_rows = left.count()
+    rows_per_task = max(hot_key_rows, n_rows / shuffle_partitions(left.sparkSession))
     # Equal values hash alike only within one type, so both sides hash in the type they share.
     shared_types = left.select(*keys).union(right.select(*keys)).dtypes
     key = fingerprint([F.col(name).cast(data_type) for name, data_type in shared_types])
-    counts = left.groupBy(key).count().where(F.col("count") > hot_key_rows)
-    hot = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
-    if not hot:
+    counts = left.groupBy(key).count().where(F.col("count") > rows_per_task)
+    if n_rows <= rows_per_task or not (hot := dict(counts.collect())):
         return join_null_safe(left, right, keys, how)
 
-    tasks_per_row = shuffle_partitions(left.sparkSession) / sum(hot.values())
-    shares = [math.ceil(n_rows * tasks_per_row) for n_rows in hot.values()]
+    shares = [math.ceil(count / rows_per_task) for count in hot.values()]
     shares_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(shares))
     n_shares = F.when(key.isin(*hot), shares_by_key[key]).otherwise(1)
     return join_null_safe(
@@ -70,7 +84,7 @@ def join_salted(
 
 def join_by_size(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | Measured,
     keys: Sequence[str],
     how: OneSided = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
@@ -78,11 +92,13 @@ def join_by_size(
     """Measure ``right``, and broadcast it if it is small; otherwise use :func:`join_salted`.
 
     Spark cannot estimate the size of an aggregate, and would shuffle all of ``left`` before it
-    finds out that the other side is tiny. ``right`` is read twice, so checkpoint it first.
+    finds out that the other side is tiny. A ``right`` that is not :func:`measured` is read twice.
     """
-    if _size_in_bytes(right) <= max_broadcast_bytes:
-        return join_null_safe(left, F.broadcast(right), keys, how)
-    return join_salted(left, right, keys, how)
+    if not isinstance(right, Measured):
+        right = Measured(right, right.agg(_total_bytes(right)).first()[0] or 0)
+    if right.n_bytes <= max_broadcast_bytes:
+        return join_null_safe(left, F.broadcast(right.rows), keys, how)
+    return join_salted(left, right.rows, keys, how)
 
 
 def enrich(
@@ -100,12 +116,11 @@ def enrich(
     )
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def _total_bytes(rows: DataFrame) -> Column:
     """Eight bytes per row and per field, plus the length of everything of variable width."""
     lengths = [
         F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
         for field in rows.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    row_bytes = sum(lengths, F.lit(8 + 8 * len(rows.columns)))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.sum(sum(lengths, F.lit(8 + 8 * len(rows.columns))))

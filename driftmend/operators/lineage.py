@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.operators.joins import join_by_size
+from driftmend.operators.joins import join_by_size, measured
 from driftmend.runtime import checkpoint
 
 # The reached nodes are a union of one table per hop. They are compacted this often, so that the
-# plan stays small in deep graphs.
+# plan stays small in deep graphs, and the edges into them are dropped.
 HOPS_PER_COMPACTION = 12
 
 
@@ -19,19 +19,22 @@ def downstream_of(origins: DataFrame, edges: DataFrame) -> DataFrame:
     distance. The search is breadth-first: each hop joins only the newly reached nodes, and it ends
     when there are none, so cycles are harmless and there is no depth limit.
     """
-    frontier = checkpoint(origins.select("node", F.col("node").alias("cause")).distinct())
+    start = F.col("node").alias("upstream"), F.lit(0).alias("hops"), F.col("node").alias("cause")
+    frontier = measured(origins.select(*start).distinct())
     edges = checkpoint(edges.select("node", "upstream"))
-    reached = frontier.withColumn("hops", F.lit(0))
+    reached = frontier.rows.withColumnRenamed("upstream", "node")
     hops = 0
-    while not frontier.isEmpty():
+    while frontier.n_bytes:
         hops += 1
-        frontier = checkpoint(
-            join_by_size(edges, frontier.withColumnRenamed("node", "upstream"), ["upstream"])
-            .groupBy("node")
-            .agg(F.min("cause").alias("cause"))
-            .join(reached, "node", "anti")
+        offers = join_by_size(edges, frontier, ["upstream"])
+        frontier = measured(
+            reached.union(offers.select("node", F.lit(hops), "cause"))
+            .groupBy(F.col("node").alias("upstream"))
+            .agg(F.min("hops").alias("hops"), F.min("cause").alias("cause"))
+            .where(F.col("hops") == hops)
         )
-        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
+        reached = reached.union(frontier.rows)
         if hops % HOPS_PER_COMPACTION == 0:
-            reached = checkpoint(reached)
-    return reached.select("node", "hops", "cause")
+            known = measured(reached)
+            reached, edges = known.rows, checkpoint(join_by_size(edges, known, ["node"], "anti"))
+    return reached

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftmend.operators.joins import join_by_size, join_null_safe
+from driftmend.operators.joins import join_by_size, join_null_safe, measured
 from driftmend.runtime import checkpoint, shuffle_partitions
 
 RANGES_PER_SHUFFLE_PARTITION = 2
@@ -50,7 +50,7 @@ def exact_medians(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
 
 def far_above_median(rows: DataFrame, by: Sequence[str], column: str, factor: float) -> DataFrame:
     """The rows whose ``column`` exceeds ``factor`` times their group's ``median``."""
-    with_median = join_by_size(rows, checkpoint(exact_medians(rows, by, column)), by)
+    with_median = join_by_size(rows, measured(exact_medians(rows, by, column)), by)
     return with_median.where(F.col(column) > factor * F.col("median"))
 
 

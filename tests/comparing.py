@@ -1,11 +1,17 @@
-"""Comparing Spark results with DuckDB SQL over the same Parquet tables."""
+"""Comparing Spark results with DuckDB SQL over the same Parquet tables, and reading plans."""
 
+import io
 import math
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from driftmend.runtime import configured
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -40,6 +46,33 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            rows.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plan of every action in the block, and so also of the work before a checkpoint."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def recorded(rows: DataFrame, *arguments: object) -> object:
+            plans.append(plan_of(rows))
+            return action(rows, *arguments)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow", "toLocalIterator"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield plans
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     nulls = [value is None for value in row]

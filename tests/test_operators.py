@@ -12,7 +12,7 @@ from driftmend.functions.keys import surrogate_key
 from driftmend.operators import checks, lineage
 from driftmend.operators.dedup import flag_latest, keep_latest
 from driftmend.operators.diff import diff_by_key, diff_rows
-from driftmend.operators.joins import join_by_size, join_null_safe, join_salted
+from driftmend.operators.joins import join_by_size, join_null_safe, join_salted, measured
 from driftmend.operators.profile import profile_table
 from driftmend.operators.quantiles import exact_medians, running_totals
 from driftmend.operators.schema import (
@@ -112,6 +112,22 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark):
     assert len({task for label, task in tasks if label == "hot"}) > 1
 
 
+def test_a_salted_join_splits_every_hot_key(spark):
+    left = spark.range(0, 12_000, numPartitions=4).selectExpr("id % 120 AS k")
+    with configured(spark, {"spark.sql.shuffle.partitions": "400"}):
+        joined = join_salted(left, spark.range(120).toDF("k"), ["k"], hot_key_rows=10)
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, {**shuffled, "spark.sql.shuffle.partitions": "32"}):
+        places = set(joined.select("k", F.spark_partition_id()).collect())
+    assert all(sum(key == k for key, _ in places) > 1 for k in range(120))
+
+
+def test_a_measured_table_has_size_zero_only_without_rows(spark):
+    counts = spark.range(9).groupBy("id").count()
+    tables = counts, counts.where("count > 1"), counts.limit(0)
+    assert [measured(rows).n_bytes for rows in tables] == [9 * 24, 0, 0]
+
+
 def test_medians_and_running_totals_are_exact(spark):
     dice = random.Random(2)
     groups = {
