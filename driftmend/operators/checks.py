@@ -3,15 +3,27 @@
 Only ``not_null`` and a primary key object to nulls; to every other check a null is undecided.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftmend.functions.columns import any_of
 from driftmend.operators.schema import Schema, union_all
 
+CHECK_RESULT = "table_name string, column_name string, check_name string, violations bigint"
+
+
+class CheckResult(NamedTuple):
+    """How many rows of a table break one of its checks."""
+
+    table_name: str
+    column_name: str | None
+    check_name: str
+    violations: int
+
 
 class CheckFailedError(ValueError):
     """Rows failed a check that must pass before they are written."""
@@ -139,6 +151,27 @@ def run_checks(rows: DataFrame, declaration: Declaration) -> DataFrame:
     )
 
 
+def check_results(tables: Iterable[tuple[Declaration, DataFrame]]) -> list[CheckResult]:
+    """Run the declared checks of several tables in one job."""
+    checks = [run_checks(rows, declaration).drop("passed") for declaration, rows in tables]
+    return [CheckResult(*row) for row in union_all(checks).collect()] if checks else []
+
+
+def check_while_writing(
+    rows: DataFrame, declaration: Declaration, write: Callable[[DataFrame], None]
+) -> list[CheckResult]:
+    """Pass ``rows`` to ``write``, and count on the way what breaks the declared row checks."""
+    checks = {f"check_{n}": check for n, check in enumerate(declaration.checks)}
+    counts = [F.count_if(~check.holds()).alias(label) for label, check in checks.items()]
+    violations = Observation()
+    write(rows.observe(violations, *counts))
+    found = violations.get
+    return [
+        CheckResult(declaration.name, check.column, check.name, found[label])
+        for label, check in checks.items()
+    ]
+
+
 def enforce_checks(rows: DataFrame, declaration: Declaration) -> None:
     """Raise :class:`CheckFailedError` unless ``rows`` pass every declared check."""
     if not declaration.checks:

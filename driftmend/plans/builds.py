@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.functions.times import day_of
-from driftmend.operators.checks import Declaration
+from driftmend.operators.checks import CheckResult, check_while_writing
 from driftmend.plans.model import REPORT, STAGING, STAGING_INPUTS
 from driftmend.plans.reporting import daily_report
 from driftmend.plans.staging import eligible_versions, stage
@@ -24,21 +24,20 @@ BACKFILL_ENTRY = "name string, month string"
 
 def build_tables(
     warehouse: Warehouse, raw: DataFrame, lookup: DataFrame, window: RunWindow
-) -> list[tuple[Declaration, DataFrame]]:
-    """Replace staging and the report by what ``raw`` gives for ``window``; return both as stored.
+) -> list[CheckResult]:
+    """Replace staging and the report by what ``raw`` gives for ``window``, and check both.
 
     This is the full refresh: nothing that the tables held before survives, inside the window or
     outside it.
     """
-    warehouse.staging.replace(stage(raw, lookup, window))
-    staged = warehouse.staging.read(window)
-    warehouse.report.replace(daily_report(staged))
-    return [(STAGING, staged), (REPORT, warehouse.report.read())]
+    results = check_while_writing(stage(raw, lookup, window), STAGING, warehouse.staging.replace)
+    report = daily_report(warehouse.staging.read(window))
+    return results + check_while_writing(report, REPORT, warehouse.report.replace)
 
 
 def rebuild(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame, window: RunWindow) -> CheckRun:
-    """:func:`build_tables`, then run and log the checks of both tables."""
-    return warehouse.record_checks(build_tables(warehouse, raw, lookup, window))
+    """:func:`build_tables`, then log the checks of both tables."""
+    return warehouse.record_checks(known=build_tables(warehouse, raw, lookup, window))
 
 
 def rebuild_from_stored(warehouse: Warehouse, window: RunWindow) -> CheckRun:

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from driftmend.functions.columns import named
 from driftmend.functions.times import timestamp_literal
-from driftmend.operators.checks import Declaration, enforce_checks
-from driftmend.operators.schema import missing_columns, widen
+from driftmend.operators.checks import CheckResult, Declaration, enforce_checks, violates_any
+from driftmend.operators.schema import merge_aliases, missing_columns, widen
 from driftmend.plans.model import LOAD_SCHEMA, LOOKUP, RAW, STAGING_INPUTS, TAXI_TYPES
 from driftmend.plans.warehouse import CheckRun, Warehouse
 from driftmend.run_window import RunWindow, utc_now
-from driftmend.runtime import checkpoint
+from driftmend.runtime import checkpoint, literal_frame, run_concurrently
 from driftmend.sinks.table import Table
 from driftmend.sources.monthly_files import deliver_files, expected_files
 from driftmend.sources.text_files import read_csv
 
+RAW_CHECK_LOG = "raw_checks"
+RAW_CHECK_ENTRY = "write string, violations map<string, bigint>"
+
 
 def as_load(rows: DataFrame, extracted_at: datetime) -> DataFrame:
     """Stamp ``rows`` with one load time. Later loads win over earlier ones in staging."""
@@ -70,7 +73,39 @@ def ingest_and_check(
 ) -> CheckRun:
     """Load without building: :func:`ingest_files`, then run and log the raw table's checks."""
     ingest_files(warehouse, source_folder, window, taxi_types, extracted_at)
-    return warehouse.record_checks([(RAW, warehouse.raw.read())])
+    return warehouse.record_checks(known=check_raw(warehouse))
+
+
+def check_raw(warehouse: Warehouse) -> list[CheckResult]:
+    """The declared checks over the whole raw table, reading only files that no call has read yet.
+
+    Stored files never change. So each write's violations are logged once, and then added up.
+    """
+    aliases = sorted(warehouse.aliases.items())
+    writes = {
+        f"{write_id}, {len(files)} files, aliases {aliases}": (version, files)
+        for version in warehouse.raw.versions()
+        for write_id, files in version.files_by_write().items()
+    }
+    log = warehouse.log(RAW_CHECK_LOG)
+    counts = dict(log.read().select("write", "violations").collect()) if log.exists() else {}
+    checks = {f"{check.name}({check.column})": check for check in RAW.checks}
+
+    def scan(write: str) -> dict[str, int]:
+        version, files = writes[write]
+        rows = merge_aliases(version.read_files(files), warehouse.aliases)
+        rows = rows.withColumns(dict.fromkeys(missing_columns(rows, RAW.schema), F.lit(None)))
+        broken = [F.count_if(~check.holds()).alias(label) for label, check in checks.items()]
+        return rows.where(violates_any(RAW.checks)).agg(*broken).first().asDict()
+
+    if unread := [write for write in writes if checks.keys() - counts.get(write, {})]:
+        counts.update(zip(unread, run_concurrently(warehouse.spark, scan, unread)))
+        entries = [{"write": write, "violations": counts[write]} for write in unread]
+        warehouse.record(RAW_CHECK_LOG, literal_frame(warehouse.spark, entries, RAW_CHECK_ENTRY))
+    return [
+        CheckResult(RAW.name, check.column, check.name, sum(counts[w][label] for w in writes))
+        for label, check in checks.items()
+    ]
 
 
 def load_seed(table: Table, csv_path: str, declaration: Declaration) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.plans.builds import build_tables
-from driftmend.plans.ingestion import ingest_files, load_lookup
-from driftmend.plans.model import LOOKUP, RAW, STAGING_INPUTS, TAXI_TYPES
+from driftmend.plans.ingestion import check_raw, ingest_files, load_lookup
+from driftmend.plans.model import LOOKUP, STAGING_INPUTS, TAXI_TYPES
 from driftmend.plans.reporting import top_day
 from driftmend.plans.warehouse import Warehouse
 from driftmend.run_window import RunWindow, utc_now
@@ -88,8 +88,8 @@ def _load_and_build(
     files = ingest_files(warehouse, source.trips_folder, window, source.taxi_types, extracted_at)
     lookup = warehouse.lookup.read()
     built = build_tables(warehouse, warehouse.raw.read(window, STAGING_INPUTS), lookup, window)
-    checks = warehouse.record_checks([(RAW, warehouse.raw.read()), (LOOKUP, lookup), *built])
-    _, report = built[-1]
+    checks = warehouse.record_checks([(LOOKUP, lookup)], known=check_raw(warehouse) + built)
+    report = warehouse.report.read()
     pickup_date, gross_revenue = top_day(report).first() or (None, None)
     summary = RunSummary(
         window.start,

@@ -37,11 +37,11 @@ def has_valid_amounts() -> Column:
     return all_of(F.col(name) >= 0 for name in AMOUNTS)
 
 
-def eligible_versions(raw: DataFrame, window: RunWindow) -> DataFrame:
-    """The key, load time and values of the eligible raw rows, in their declared types."""
+def eligible_versions(raw: DataFrame, window: RunWindow, *more: str) -> DataFrame:
+    """The eligible raw rows' key, load time and values in their declared types, and ``more``."""
     require_columns(raw, STAGING_INPUTS)
     columns = [F.col(name).cast(RAW.schema[name]).alias(name) for name in TRIP_KEY + VERSION_ORDER]
-    return raw.where(is_eligible(window)).select(columns)
+    return raw.where(is_eligible(window)).select(*columns, *more)
 
 
 def surviving_trips(versions: DataFrame) -> DataFrame:
@@ -60,14 +60,18 @@ def name_payments(rows: DataFrame, lookup: DataFrame, code: str = "payment_type"
     return enrich(rows, lookup.select(*LOOKUP.schema), code, "payment_type_id", defaults)
 
 
-def as_staged(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Give clean trips the staging table's columns.
+def as_staged(trips: DataFrame, lookup: DataFrame, *more: str) -> DataFrame:
+    """Give clean trips the staging table's columns, and keep ``more`` of their own.
 
     ``trip_id`` leaves out the passenger count and joins its fields without a separator, so
     different trips can share it. It is a label and must not be used as a key.
     """
-    named_trips = name_payments(trips, lookup)
-    return named_trips.withColumn("trip_id", surrogate_key(TRIP_ID_FIELDS)).select(*STAGING.schema)
+    return with_trip_id(name_payments(trips, lookup)).select(*STAGING.schema, *more)
+
+
+def with_trip_id(trips: DataFrame) -> DataFrame:
+    """Add ``trip_id``."""
+    return trips.withColumn("trip_id", surrogate_key(TRIP_ID_FIELDS))
 
 
 def stage(raw: DataFrame, lookup: DataFrame, window: RunWindow) -> DataFrame:

@@ -3,7 +3,7 @@
 from driftmend.plans.model import AMOUNTS, TRIP_KEY, VERSION_ORDER
 from driftmend.plans.warehouse import Warehouse
 from driftmend.run_window import RunWindow
-from driftmend.sinks.views import publish_view, table_sql
+from driftmend.sinks.views import publish_view
 
 DAILY_REVENUE_VIEW = "reports.daily_revenue"
 
@@ -13,8 +13,12 @@ def publish_daily_revenue(
 ) -> None:
     """Publish ``trip_count`` and ``gross_revenue`` per ``pickup_date`` as a view.
 
-    It stages the raw table on every read, so it stores nothing and shows each append at once.
+    It stages the raw table on every read, so it stores nothing and shows each append at once,
+    whatever its schema. Only the partitions of ``window`` are read.
     """
+    stored = warehouse.raw.publish()
+    layout = warehouse.raw.versions()[0]
+    partitions = layout.partitions_for(window.days())
     publish_view(
         warehouse.spark,
         name,
@@ -24,8 +28,10 @@ def publish_daily_revenue(
                sum(latest.total_amount) AS gross_revenue
         FROM (
             SELECT pickup_datetime, max(struct({", ".join(VERSION_ORDER)})) AS latest
-            FROM ({table_sql(warehouse.raw)})
+            FROM {stored}
             WHERE vendor_id IS NOT NULL
+              AND {layout.partition_column} >= DATE '{min(partitions)}'
+              AND {layout.partition_column} <= DATE '{max(partitions)}'
               AND pickup_datetime >= TIMESTAMP_NTZ '{window.start}'
               AND pickup_datetime < TIMESTAMP_NTZ '{window.end}'
             GROUP BY {", ".join(TRIP_KEY)}

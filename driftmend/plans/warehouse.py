@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmend.functions.times import timestamp_literal
-from driftmend.operators.checks import Declaration, run_checks
-from driftmend.operators.schema import union_all
+from driftmend.operators.checks import CHECK_RESULT, CheckResult, Declaration, check_results
 from driftmend.plans.model import LOOKUP, RAW, REPORT, STAGING
 from driftmend.run_window import utc_now
 from driftmend.runtime import literal_frame, scratch_path
 from driftmend.sinks.evolving import EvolvingTable
 from driftmend.sinks.table import Grain, Table
-from driftmend.sinks.views import publish_view, table_sql
+from driftmend.sinks.views import publish_storage, publish_view
 
 APPROVE, REJECT = "APPROVE", "REJECT"
 AUDIT_ID_DIGITS = 6
 
 
+def stamped(entries: DataFrame) -> DataFrame:
+    """Log entries with the time as ``recorded_at``."""
+    return entries.withColumn("recorded_at", timestamp_literal(utc_now()))
+
+
 @dataclass(frozen=True)
 class CheckRun:
     """One row per check in ``results``, and whether all of them ``passed``."""
@@ -100,7 +104,9 @@ class Warehouse:
     def publish_names(self) -> None:
         """Create or replace a catalog view for each stored table, under its qualified name."""
         for declaration, table in self.stored_tables():
-            publish_view(self.spark, declaration.name, table_sql(table))
+            evolving = isinstance(table, EvolvingTable)
+            stored = table.publish() if evolving else publish_storage(table.path, [table], {})
+            publish_view(self.spark, declaration.name, f"SELECT * FROM {stored}")
 
     def log(self, name: str) -> Table:
         """An append-only log, such as "checks", "files" or "audit"."""
@@ -108,15 +114,21 @@ class Warehouse:
 
     def record(self, name: str, entries: DataFrame) -> None:
         """Append a few ``entries`` to a log as one file, with the time as ``recorded_at``."""
-        stamped = entries.withColumn("recorded_at", timestamp_literal(utc_now()))
-        self.log(name).append(stamped.coalesce(1))
-
-    def record_checks(self, tables: Iterable[tuple[Declaration, DataFrame]]) -> CheckRun:
-        """Run the declared checks of ``tables`` in one job and log them. Nothing is withheld."""
-        checks = union_all(run_checks(rows, declaration) for declaration, rows in tables)
-        outcomes = [row.asDict() for row in checks.collect()]
-        results = literal_frame(self.spark, outcomes, checks.schema.toNullable().toDDL())
-        passed = all(outcome["passed"] for outcome in outcomes)
+        self.log(name).append(stamped(entries).coalesce(1))
+
+    def record_checks(
+        self,
+        tables: Iterable[tuple[Declaration, DataFrame]] = (),
+        known: Iterable[CheckResult] = (),
+    ) -> CheckRun:
+        """Run the declared checks of ``tables``, and log them with the results already ``known``.
+
+        Nothing is withheld.
+        """
+        outcomes = [*check_results(tables), *known]
+        records = [{**outcome._asdict(), "passed": not outcome.violations} for outcome in outcomes]
+        results = literal_frame(self.spark, records, f"{CHECK_RESULT}, passed boolean")
+        passed = not any(outcome.violations for outcome in outcomes)
         self.record("checks", results.withColumn("all_passed", F.lit(passed)))
         return CheckRun(results, passed)
 

@@ -33,7 +33,7 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, lookup = read_tables(spark, data_dir, "raw_trips", "payment_lookup")
     warehouse = Warehouse.in_scratch(spark)
     built = build_tables(warehouse, raw, lookup, YEAR_2022)
-    return warehouse.record_checks([(RAW, raw), (LOOKUP, lookup), *built]).results
+    return warehouse.record_checks([(RAW, raw), (LOOKUP, lookup)], known=built).results
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

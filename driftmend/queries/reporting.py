@@ -1,16 +1,18 @@
 """Clean trips, the daily report, and the ways to hand them out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driftmend.operators.checks import count_rows
-from driftmend.plans.builds import rebuild
+from driftmend.operators.checks import check_while_writing, count_rows
+from driftmend.operators.schema import union_all
+from driftmend.plans.builds import rebuild, rebuild_from_stored
 from driftmend.plans.model import LOOKUP, RAW, REPORT, STAGING
 from driftmend.plans.reporting import busiest_payment_types, daily_report, report_from_raw, top_day
 from driftmend.plans.snapshots import capture_snapshot
 from driftmend.plans.staging import stage
 from driftmend.plans.views import DAILY_REVENUE_VIEW, publish_daily_revenue
 from driftmend.plans.warehouse import Warehouse
-from driftmend.queries.dataset import YEAR_2022, read_tables, warehouse_holding
+from driftmend.queries.dataset import YEAR_2022, read_table, read_tables, warehouse_holding
 from driftmend.runtime import scratch_path
 from driftmend.sinks.exports import write_json_lines
 from driftmend.sources.sql import run_query
@@ -25,6 +27,7 @@ SELECT trips.pu_location_id,
 FROM ingestion.trips AS trips
 LEFT JOIN ingestion.payment_lookup AS lookup ON trips.payment_type = lookup.payment_type_id
 WHERE trips.pickup_datetime >= :start AND trips.pickup_datetime < :end
+  AND trips.partition_month >= trunc(:start, 'month') AND trips.partition_month < :end
 GROUP BY ALL
 """
 
@@ -33,10 +36,9 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the staging table for 2022: each trip's latest version, if it is valid."""
     raw, lookup = read_tables(spark, data_dir, "raw_trips", "payment_lookup")
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.staging.replace(stage(raw, lookup, YEAR_2022))
-    staged = warehouse.staging.read()
-    warehouse.record_checks([(STAGING, staged)])
-    return staged
+    staged = stage(raw, lookup, YEAR_2022)
+    warehouse.record_checks(known=check_while_writing(staged, STAGING, warehouse.staging.replace))
+    return warehouse.staging.read()
 
 
 def trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,25 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_query(spark, PAYMENTS_BY_ZONE_STATEMENT, bounds)
 
 
+def describe_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What DESCRIBE says of each stored table, before and after the raw table has drifted."""
+    warehouse = warehouse_holding(*read_tables(spark, data_dir, "raw_trips", "payment_lookup"))
+    rebuild_from_stored(warehouse, YEAR_2022)
+    warehouse.publish_names()
+
+    def described(phase: str) -> DataFrame:
+        return union_all(
+            run_query(spark, f"DESCRIBE {table.name};").select(
+                F.lit(phase).alias("phase"), F.lit(table.name).alias("table_name"), "*"
+            )
+            for table in (RAW, LOOKUP, STAGING, REPORT)
+        )
+
+    baseline = described("baseline")
+    warehouse.raw.replace(read_table(spark, data_dir, "drifted_trips"))
+    return baseline.union(described("drifted"))
+
+
 def daily_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily revenue view, then append the new loads, and read the view."""
     raw, incoming = read_tables(spark, data_dir, "raw_trips", "incoming_trips")

@@ -4,6 +4,7 @@ from driftmend.queries.dataset_sql import (
     ALL_LOADS,
     IN_2022,
     STAGED_COLUMNS,
+    columns_of,
     report,
     staged,
     top_day,
@@ -49,3 +50,14 @@ NUMBERED_REPORT = f"""
 SELECT row_number() OVER (ORDER BY pickup_date, taxi_type, payment_type_name) AS line_no, *
 FROM {report(staged())}
 """
+
+STORED_COLUMNS = f"""
+WITH unchanged AS (
+    SELECT 'ingestion.payment_lookup' AS table_name, * FROM {columns_of("payment_lookup")}
+    UNION ALL SELECT 'staging.trips', * FROM {columns_of(STAGED_TRIPS)}
+    UNION ALL SELECT 'reports.trips_report', * FROM {columns_of(DAILY_REPORT)}
+)
+SELECT unnest(['baseline', 'drifted']) AS phase, * FROM unchanged
+UNION ALL SELECT 'baseline', 'ingestion.trips', * FROM {columns_of("raw_trips")}
+UNION ALL SELECT 'drifted', 'ingestion.trips', * FROM {columns_of("drifted_trips")}
+"""

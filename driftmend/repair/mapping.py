@@ -12,10 +12,11 @@ MAX_ALIASES = 1000
 
 
 def deploy_mapping(warehouse: Warehouse, column: str, source: str) -> None:
-    """Store that the raw ``column`` now arrives under the name ``source``."""
+    """Store that the raw ``column`` now arrives under the name ``source``. Views follow."""
     entry = {"column_name": column, "source_column": source}
     schema = "column_name string, source_column string"
     warehouse.record(MAPPING_LOG, literal_frame(warehouse.spark, [entry], schema))
+    dataclasses.replace(warehouse, aliases={source: column}).raw.refresh_views()
 
 
 def with_deployed_mappings(warehouse: Warehouse) -> Warehouse:

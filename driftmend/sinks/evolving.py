@@ -20,8 +20,11 @@ from driftmend.operators.schema import (
 )
 from driftmend.run_window import RunWindow
 from driftmend.sinks.table import Grain, Table
+from driftmend.sinks.views import publish_storage, storage_view
 
 VERSION_PREFIX = "schema_version="
+# The marker of a version that, once it is written, supersedes all earlier ones.
+REPLACES_EARLIER = "_REPLACES_EARLIER"
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,12 @@ class EvolvingTable:
 
     def versions(self) -> list[Table]:
         """The stored tables, one per schema, oldest first."""
-        return [version for version in self._all_versions().values() if version.exists()]
+        current = []
+        for version in self._all_versions().values():
+            if version.exists():
+                replaces = Folder(self.spark, version.path).has(REPLACES_EARLIER)
+                current = [version] if replaces else [*current, version]
+        return current
 
     def exists(self) -> bool:
         """Whether anything has been appended, even if without rows."""
@@ -56,8 +64,30 @@ class EvolvingTable:
         self._prepare_for_writing()
         schema = schema_of(rows)
         matching = (version for version in reversed(self.versions()) if version.schema() == schema)
-        target = next(matching, None) or self._version(max(self._all_versions(), default=0) + 1)
+        if target := next(matching, None):
+            target.append(rows)
+        else:
+            self._next_version().append(rows)
+            self.refresh_views()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make one load the whole table. Earlier files stay where they are, but are not read."""
+        self._prepare_for_writing()
+        target = self._next_version()
+        Folder(self.spark, target.path).mark(REPLACES_EARLIER)
         target.append(rows)
+        self.refresh_views()
+
+    def publish(self) -> str:
+        """The name of a catalog view of all loads, which follows later loads and their schemas."""
+        if not (versions := self.versions()):
+            raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
+        return publish_storage(self.path, versions, self.aliases)
+
+    def refresh_views(self) -> None:
+        """If the table is published, show its present versions and ``aliases`` in the catalog."""
+        if self.spark.catalog.tableExists(storage_view(self.path)):
+            self.publish()
 
     def read(self, window: RunWindow | None = None, required: Collection[str] = ()) -> DataFrame:
         """All loads, or their rows in ``window``. A column is null for loads that lack it.
@@ -87,6 +117,7 @@ class EvolvingTable:
             schema = version.schema()
             if fold_case(old) in schema and fold_case(new) not in schema:
                 version.rewrite(lambda rows: rename_columns(rows, {old: new}))
+                self.refresh_views()
                 renamed = True
         return renamed
 
@@ -98,6 +129,9 @@ class EvolvingTable:
         path = f"{self.path}/{VERSION_PREFIX}{number}"
         return Table(self.spark, path, self.time_column, self.grain)
 
+    def _next_version(self) -> Table:
+        return self._version(max(self._all_versions(), default=0) + 1)
+
     def _all_versions(self) -> dict[int, Table]:
         folder = Folder(self.spark, self.path)
         folder.require_only(f"{VERSION_PREFIX}*")

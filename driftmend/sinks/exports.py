@@ -6,41 +6,31 @@ An export replaces an earlier one, and refuses a folder that holds anything else
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftmend.filesystem import Folder
-from driftmend.runtime import checkpoint
 from driftmend.sources.text_files import CSV_DIALECT
 
 logger = logging.getLogger(__name__)
 
 # Spark's default format stops at milliseconds.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-MAX_ROWS_IN_ONE_FILE = 5_000_000
 
 
-def write_sorted_csv(
-    rows: DataFrame,
-    path: str,
-    order_by: Sequence[str],
-    max_rows_in_one_file: int = MAX_ROWS_IN_ONE_FILE,
-) -> int:
-    """Write a sorted CSV snapshot into the folder ``path``, and return its number of rows.
+def write_sorted_csv(rows: DataFrame, path: str, order_by: Sequence[str]) -> int:
+    """Write one sorted CSV file into the folder ``path``, and return its number of rows.
 
-    There is a header, and null is an empty field and sorts last. A report-sized table becomes one
-    file. A larger one is sorted in parallel into several files, whose names are in row order.
+    There is a header, and null is an empty field and sorts last. The rows are computed in parallel;
+    one task then sorts and writes them, spilling to disk if it must.
     """
     Folder(rows.sparkSession, path).require_only("part-*.csv")
-    rows = checkpoint(rows)
-    n_rows = rows.count()
-    order = [F.asc_nulls_last(name) for name in order_by]
-    if n_rows <= max_rows_in_one_file:
-        ordered = rows.coalesce(1).sortWithinPartitions(order)
-    else:
-        ordered = rows.orderBy(order)
-    writer = ordered.write.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT)
+    written = Observation()
+    ordered = rows.repartition(1).sortWithinPartitions([F.asc_nulls_last(c) for c in order_by])
+    counted = ordered.observe(written, F.count("*").alias("n_rows"))
+    writer = counted.write.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT)
     writer.mode("overwrite").csv(path)
+    n_rows = written.get["n_rows"]
     logger.info("Captured %d rows in %s", n_rows, path)
     return n_rows
 

@@ -1,7 +1,7 @@
 """Incremental writes. Each touches only the partitions concerned, and a rerun changes nothing."""
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 from driftmend.functions.columns import is_true, named
 from driftmend.functions.times import on_days
 from driftmend.operators.checks import CheckFailedError
-from driftmend.operators.joins import join_by_size, join_null_safe
+from driftmend.operators.joins import Measured, join_by_size, join_null_safe, measured
 from driftmend.run_window import RunWindow
 from driftmend.runtime import checkpoint
 from driftmend.sinks.table import Table
 
 
 def replace_interval(table: Table, rows: DataFrame, window: RunWindow) -> None:
-    """Delete the table's rows in ``window`` and insert those of ``rows`` that lie in it."""
-    inside = window.contains(table.time_column)
-    partitions = table.partitions_for(window.days())
-    if _starts_partition(table, window.start) and _starts_partition(table, window.end):
-        table.replace(rows.where(inside), partitions)
-    else:
-        _replace_where(table, rows, inside, partitions)
+    """Delete the table's rows in ``window`` and insert those of ``rows`` that lie in it.
+
+    Only the partitions that the window covers in part, two at most, are read and rewritten.
+    """
+    cuts = [bound for bound in (window.start, window.end) if not _starts_partition(table, bound)]
+    partial = table.partitions_for(cut.date() for cut in cuts)
+    days = [day for day in window.days() if partial.isdisjoint(table.partitions_for([day]))]
+    in_whole = F.lit(False)
+    if days:
+        in_whole = RunWindow.of(days[0], days[-1] + timedelta(days=1)).contains(table.time_column)
+        table.replace(rows.where(in_whole), table.partitions_for(days))
+    if partial:
+        _replace_where(table, rows.where(~in_whole), window.contains(table.time_column), partial)
 
 
 def replace_days(table: Table, rows: DataFrame, days: Collection[date]) -> None:
@@ -39,7 +45,17 @@ def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
 
     Keys may repeat on both sides, and nulls in them are equal.
     """
-    _replace_keys(table, batch, checkpoint(batch.select(*keys).distinct()))
+    replace_keys(table, batch, measured(batch.select(*keys).distinct()))
+
+
+def replace_keys(table: Table, rows: DataFrame, keys: Measured) -> None:
+    """Replace the stored rows that have one of ``keys`` by ``rows``, which have no other keys."""
+    columns = keys.rows.columns
+
+    def change(stored: DataFrame) -> DataFrame:
+        return join_by_size(stored, keys, columns, "anti").unionByName(rows)
+
+    _update(table, rows, change, _partitions_with_keys_of(table, keys.rows, columns))
 
 
 def merge(
@@ -54,7 +70,7 @@ def merge(
     if repeated := batch.groupBy(*keys).count().where(F.col("count") > 1).first():
         raise CheckFailedError(f"The batch holds a key more than once: {repeated}")
     if update is None:
-        _replace_keys(table, batch, batch.select(*keys))
+        replace_keys(table, batch, measured(batch.select(*keys)))
         return
 
     def change(stored: DataFrame) -> DataFrame:
@@ -85,15 +101,6 @@ def _partitions_with_keys_of(
     return table.partitions_of(batch) if table.time_column in keys else None
 
 
-def _replace_keys(table: Table, batch: DataFrame, batch_keys: DataFrame) -> None:
-    keys = batch_keys.columns
-
-    def change(stored: DataFrame) -> DataFrame:
-        return join_by_size(stored, batch_keys, keys, "anti").unionByName(batch)
-
-    _update(table, batch, change, _partitions_with_keys_of(table, batch_keys, keys))
-
-
 def _replace_where(table: Table, rows: DataFrame, inside: Column, partitions: set[str]) -> None:
     rows = rows.where(inside)
     _update(table, rows, lambda old: old.where(~is_true(inside)).unionByName(rows), partitions)

@@ -7,14 +7,18 @@ write can be repeated after a stop at any point.
 from __future__ import annotations
 
 import dataclasses
+import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import lru_cache
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftmend.filesystem import Folder, OwnFolder
 from driftmend.functions.times import day_of, month_of, on_days
@@ -29,6 +33,8 @@ PART_FILES = "part-*.parquet"
 MAX_PARTITIONS = 100_000
 # Markers in a rewrite's side folder: the copy is complete; a later run has applied it.
 READY, APPLIED = "_READY", "_APPLIED"
+# Spark puts one random id into the names of all files of a write.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=[^/]*$)")
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,11 @@ class Table:
     time_column: str | None = None
     grain: Grain = "month"
 
+    @property
+    def partition_column(self) -> str:
+        """The name under which the folders, and catalog views, show each row's partition."""
+        return f"partition_{self.grain}"
+
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
         return any(self._files())
@@ -72,13 +83,24 @@ class Table:
         """The rows of some partitions; of all if ``partitions`` is ``None``."""
         reader = self.spark.read.schema(self._stored_schema())
         if partitions is None:
-            return reader.parquet(self.path).drop(self._partition_column)
+            return reader.parquet(self.path).drop(self.partition_column)
         # Naming the folders, unlike a filter, spares Spark from listing the other partitions.
         self._require_own_layout()
         stored = {f"{self.path}/{name}" for name in self._folder.names()}
         wanted = sorted(stored.intersection(map(self._partition_path, partitions)))
         return reader.parquet(*wanted)
 
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        return self.spark.read.schema(self._stored_schema()).parquet(*files)
+
+    def files_by_write(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
+        """The files of some partitions or of all, by an id of the write that made them."""
+        writes = defaultdict(list)
+        for file in map(unquote, self.read_partitions(partitions).inputFiles()):
+            writes[found[0] if (found := _WRITE_ID.search(file)) else file].append(file)
+        return dict(writes)
+
     def partitions_for(self, days: Iterable[date]) -> set[str]:
         """The partitions that hold ``days``."""
         if not self.time_column:
@@ -101,12 +123,17 @@ class Table:
         """Make ``rows`` the content of ``partitions``, or of the whole table.
 
         A listed partition that gets no rows is emptied, and a row of an unlisted one is an error.
+        No stored row is touched before all new ones are written, so a failing job loses nothing.
         For rows that are computed from this table, use :meth:`rewrite`.
         """
         self.prepare_for_writing()
         if partitions is not None:
             self._require_schema_of(rows)
-        self._overwrite(rows, partitions)
+        # Spark stages the overwrite of single partitions itself, but clears a whole table first.
+        if partitions is None and self.exists():
+            self._overwrite_from_copy(rows, None)
+        else:
+            self._overwrite(rows, partitions)
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
@@ -120,19 +147,10 @@ class Table:
         changed = change(self.read_partitions(partitions))
         if partitions is not None:
             self._require_schema_of(changed)
-        side = OwnFolder(self._rewrites)
-        try:
-            self._save_aside(changed, partitions, side)
-        except Exception:
-            side.remove()
-            raise
-        side.mark(READY)
-        self._apply(side)
-        side.unmark(READY)
-        side.remove()
+        self._overwrite_from_copy(changed, partitions)
 
     def prepare_for_writing(self) -> None:
-        """Check the folder, and complete a :meth:`rewrite` that stopped after saving its result."""
+        """Check the folder, and complete an overwrite that stopped after saving its copy."""
         self._require_own_layout()
         rewrites = self._rewrites
         for side in [rewrites / name for name in rewrites.names()]:
@@ -149,15 +167,11 @@ class Table:
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return Folder(self.spark, f"{parent}{slash}.{name}.rewrites")
 
-    @property
-    def _partition_column(self) -> str:
-        return f"partition_{self.grain}"
-
     def _partition_value(self) -> Column:
         return day_of(self.time_column) if self.grain == "day" else month_of(self.time_column)
 
     def _partition_path(self, partition: str) -> str:
-        return f"{self.path}/{self._partition_column}={partition}"
+        return f"{self.path}/{self.partition_column}={partition}"
 
     def _partition_folder(self, partition: str) -> Folder:
         return Folder(self.spark, self._partition_path(partition))
@@ -179,7 +193,7 @@ class Table:
 
     def _require_own_layout(self) -> None:
         """Refuse a folder that is not a table, or is one of another grain."""
-        self._folder.require_only(f"{self._partition_column}=*" if self.time_column else PART_FILES)
+        self._folder.require_only(f"{self.partition_column}=*" if self.time_column else PART_FILES)
 
     def _writer(
         self, rows: DataFrame, partitions: Collection[str] | None = None
@@ -190,12 +204,12 @@ class Table:
         if partitions is not None:
             stray = F.raise_error(f"A row lies outside the partitions of {self.path} to replace")
             value = F.when(_partition_name(value).isin(*partitions), value).otherwise(stray)
-        rows = rows.withColumn(self._partition_column, value)
+        rows = rows.withColumn(self.partition_column, value)
         # Each task writes a file per partition. For months that is cheaper than a shuffle; for days
         # the files would be tiny. Rebalancing still splits a large day over many tasks.
         if self.grain == "day":
-            rows = rows.hint("rebalance", self._partition_column)
-        return rows.write.partitionBy(self._partition_column)
+            rows = rows.hint("rebalance", self.partition_column)
+        return rows.write.partitionBy(self.partition_column)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
         # A dynamic overwrite skips partitions without new rows; a surviving old file reveals them.
@@ -209,6 +223,18 @@ class Table:
                 _write_no_rows(rows, folder)
         self._keep_schema(rows)
 
+    def _overwrite_from_copy(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
+        side = OwnFolder(self._rewrites)
+        try:
+            self._save_aside(rows, partitions, side)
+        except Exception:
+            side.remove()
+            raise
+        side.mark(READY)
+        self._apply(side)
+        side.unmark(READY)
+        side.remove()
+
     def _keep_schema(self, rows: DataFrame) -> None:
         """A partitioned write of no rows leaves no file, and so no readable table."""
         if not self.exists():
@@ -233,6 +259,11 @@ class Table:
         self._overwrite(self._copy_in(side).read(), partitions)
 
 
+def partition_of_file(file: str) -> str:
+    """The partition that a file of a partitioned table lies in."""
+    return file.split("/")[-2].partition("=")[2]
+
+
 @lru_cache(maxsize=1024)
 def _schema_of_file(spark: SparkSession, path: str) -> StructType:
     """Reading a footer takes a Spark job, and a part file never changes under its name."""

@@ -1,39 +1,68 @@
-"""Catalog views, which give stored tables and queries a qualified name without copying rows."""
+"""Catalog views, which give stored tables and queries a qualified name without copying rows.
+
+Every named view reads a table through that table's one *storage view*. When a table gains a schema
+only the storage view is defined again, and all views on top of it follow.
+"""
+
+import hashlib
+import json
+from collections.abc import Mapping, Sequence
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from driftmend.functions.columns import quoted
-from driftmend.operators.schema import Schema, fold_case
-from driftmend.sinks.evolving import EvolvingTable
-from driftmend.sinks.table import Table
+from driftmend.operators.schema import Schema, as_ddl, fold_case, merge_aliases, union_all
+from driftmend.runtime import literal_frame
+from driftmend.sinks.table import Grain, Table
 
+LAYOUT_COLUMNS = tuple(f"partition_{grain}" for grain in get_args(Grain))
+"""What views show besides a table's own columns. A filter on it leaves other partitions unread."""
 
-def publish_view(spark: SparkSession, name: str, query: str) -> None:
+
+def publish_view(spark: SparkSession, name: str, query: str, comment: str = "") -> None:
     """Create or replace the view ``schema.name``.
 
     A view is kept as SQL text and resolved on every use, so it sees later appends. One made from
     a DataFrame would keep the list of files that existed at the time.
     """
     schema, view = map(quoted, name.split("."))
+    escaped = comment.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {query}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {schema}.{view} COMMENT '{escaped}' "
+        f"WITH SCHEMA EVOLUTION AS {query}"
+    )
+
 
+def storage_view(path: str) -> str:
+    """The name of the storage view of the table at ``path``."""
+    return f"storage.table_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
 
-def table_sql(table: Table | EvolvingTable) -> str:
-    """A query for a stored table's rows. It covers later appends, but not later schemas."""
-    evolving = isinstance(table, EvolvingTable)
-    aliases = table.aliases if evolving else {}
-    columns = table.read().dtypes
+
+def publish_storage(path: str, parts: Sequence[Table], aliases: Mapping[str, str]) -> str:
+    """Define the storage view at ``path`` as the union of ``parts``, and return its name.
+
+    The view remembers its ``aliases`` in its comment, so a writer that lacks them drops none.
+    """
+    spark, name = parts[0].spark, storage_view(path)
+    if spark.catalog.tableExists(name):
+        aliases = {**json.loads(spark.catalog.getTable(name).description), **aliases}
+    schemas = [part.schema() for part in parts]
+    shapes = [merge_aliases(literal_frame(spark, [], as_ddl(each)), aliases) for each in schemas]
+    columns = union_all(shapes).dtypes
 
     def column_sql(column: str, data_type: str, stored: Schema) -> str:
         spellings = [column, *[alias for alias in aliases if aliases[alias] == column]]
         sources = [quoted(spelling) for spelling in spellings if fold_case(spelling) in stored]
         return f"CAST(coalesce({', '.join([*sources, 'NULL'])}) AS {data_type}) AS {quoted(column)}"
 
-    def select_sql(part: Table) -> str:
-        stored = part.schema()
-        selected = ", ".join(column_sql(*column, stored) for column in columns)
-        return f"SELECT {selected} FROM parquet.{quoted(part.path)}"
+    def select_sql(part: Table, stored: Schema) -> str:
+        selected = [column_sql(*column, stored) for column in columns]
+        if part.time_column:
+            selected.append(f"CAST({part.partition_column} AS DATE) AS {part.partition_column}")
+        return f"SELECT {', '.join(selected)} FROM parquet.{quoted(part.path)}"
 
-    parts = table.versions() if evolving else [table]
-    return " UNION ALL ".join(map(select_sql, parts))
+    query = " UNION ALL ".join(map(select_sql, parts, schemas))
+    publish_view(spark, name, query, json.dumps(dict(aliases)))
+    return name

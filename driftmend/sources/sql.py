@@ -1,10 +1,24 @@
 """Ad-hoc SQL that cannot write."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from driftmend.operators.profile import describe
+from driftmend.operators.schema import fold_case
+from driftmend.sinks.views import LAYOUT_COLUMNS
+
+_BLANKS_AND_COMMENTS = r"(?:\s|--[^\n]*|/\*.*?\*/)*+"
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
+# A statement's opening word, if it inspects, and the rest up to a closing semicolon.
+_STATEMENT = re.compile(
+    rf"{_BLANKS_AND_COMMENTS}(?:(?P<describe>DESC(?:RIBE)?(?:\s+TABLE)?)\b|(?P<explain>EXPLAIN)\b)?"
+    rf"(?P<rest>(?:{_QUOTED}|--[^\n]*|/\*.*?\*/|[^;])*+)(?:;{_BLANKS_AND_COMMENTS})*",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 class NotAQueryError(ValueError):
     """A statement is not a single, well-formed query."""
@@ -13,13 +27,21 @@ class NotAQueryError(ValueError):
 def run_query(
     spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run one query, with ``:name`` markers bound to ``parameters`` as values.
+    """Run one query, ``EXPLAIN query`` or ``DESCRIBE table``.
+
+    ``:name`` markers are bound to ``parameters`` as values. A description has the ``column_name``,
+    ``ordinal`` and ``data_type`` of each column that the table has now.
 
     Only a query may stand in parentheses, so Spark's own grammar refuses anything that writes or
     changes a schema or a setting. This prevents accidents; it is no sandbox for hostile users.
     """
-    query = statement.strip().removesuffix(";")
+    if not (parts := _STATEMENT.fullmatch(statement)):
+        raise NotAQueryError("Only a single read-only query can be run")
+    arguments = dict(parameters or {})
     try:
-        return spark.sql(f"({query}\n)", args=dict(parameters or {}))
+        if parts["describe"]:
+            rows = spark.sql(f"(TABLE {parts['rest']}\n)", args=arguments).drop(*LAYOUT_COLUMNS)
+            return describe(rows.toDF(*map(fold_case, rows.columns)))
+        return spark.sql(f"{parts['explain'] or ''} ({parts['rest']}\n)", args=arguments)
     except ParseException as error:
         raise NotAQueryError(f"Only a single read-only query can be run: {error}") from None

@@ -6,12 +6,17 @@ import pytest
 
 from driftmend import RunWindow
 from driftmend.cli import main
+from driftmend.operators.checks import check_results
 from driftmend.operators.schema import MissingColumnsError
 from driftmend.plans import builds
+from driftmend.plans.ingestion import check_raw
+from driftmend.plans.model import RAW
 from driftmend.plans.publishing import publish_checked_months
 from driftmend.plans.reporting import daily_report
 from driftmend.plans.runs import run, run_if_empty, run_monthly
+from driftmend.plans.views import publish_daily_revenue
 from driftmend.plans.warehouse import Warehouse
+from driftmend.repair.mapping import deploy_mapping
 from tests.samples import YEAR, data_files, raw_table, trip, values
 from tests.source_folder import publish, source_in
 
@@ -66,6 +71,30 @@ def test_a_guarded_first_load_writes_nothing_the_second_time(spark, warehouse, t
     assert data_files(warehouse.root) == before
 
 
+def test_a_load_is_checked_without_opening_earlier_ones(spark, warehouse):
+    warehouse.raw.append(raw_table(spark, trip(None), trip(dropoff_datetime=None), trip()))
+    check_raw(warehouse)
+    earlier = data_files(warehouse.raw.path)
+    warehouse.raw.append(raw_table(spark, trip(load=2, dropoff_datetime=None)))
+    warehouse.raw.append(raw_table(spark, trip(load=3)).drop("taxi_type"))
+    full_scan = check_results([(RAW, warehouse.raw.read())])
+    for file in earlier:
+        # Spoilt on purpose, so that opening the file would fail.
+        file.write_bytes(b"x" * file.stat().st_size)
+    assert check_raw(warehouse) == full_scan
+    assert [result.violations for result in full_scan] == [1, 3, 1]
+
+
+def test_a_view_follows_new_columns_and_deployed_repairs(spark, built):
+    publish_daily_revenue(built, YEAR, "examples.revenue")
+    load = raw_table(spark, trip("2022-04-01", total_amount=7.0))
+    built.raw.append(load.selectExpr("*", "1 AS extra_column"))
+    renamed = raw_table(spark, trip("2022-04-02", total_amount=8.0))
+    built.raw.append(renamed.withColumnRenamed("total_amount", "total"))
+    deploy_mapping(built, "total_amount", "total")
+    assert values(spark.table("examples.revenue"), "gross_revenue") == [7, 8, 10, 10, 10, 10]
+
+
 def test_a_rebuild_keeps_only_its_window(built):
     builds.rebuild_from_stored(built, RunWindow.of("2022-02-01", "2022-03-01"))
     assert revenue_by_day(built) == {"02-05": 10.0} and built.staging.read().count() == 1

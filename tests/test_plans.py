@@ -1,7 +1,5 @@
 """The shape of the physical plans, which is what decides whether the jobs scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -13,16 +11,10 @@ from driftmend.plans.model import RAW
 from driftmend.queries import drift, profiles, quality, repair_logs, reporting, versions
 from driftmend.queries.dataset import read_table
 from driftmend.runtime import configured
+from tests.comparing import executed_plans, plan_of
 from tests.samples import raw_table, trip
 
 
-def plan_of(rows):
-    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
-        with contextlib.redirect_stdout(io.StringIO()) as printed:
-            rows.explain()
-    return printed.getvalue()
-
-
 def test_the_top_day_shuffles_trips_once_and_reads_only_what_it_needs(spark, odd_dir):
     plan = plan_of(reporting.highest_grossing_day(spark, odd_dir))
     assert len(re.findall(r"Exchange hashpartitioning\(pickup_datetime", plan)) == 1
@@ -38,6 +30,11 @@ def test_a_window_prunes_the_stored_partitions(spark, warehouse):
     assert files and all("=2022-02-01/" in file for file in files)
 
 
+@pytest.mark.parametrize("query", [reporting.adhoc_sql, reporting.daily_revenue_view])
+def test_views_prune_the_stored_partitions(spark, odd_dir, query):
+    assert re.search(r"PartitionFilters: \[[^]]*partition_month", plan_of(query(spark, odd_dir)))
+
+
 def test_checks_ask_the_scan_only_for_offending_rows(spark, odd_dir):
     plan = plan_of(run_checks(read_table(spark, odd_dir, "raw_trips"), RAW))
     assert plan.count("FileScan") == 1
@@ -73,4 +70,7 @@ def test_a_summary_is_broadcast_only_if_it_measures_small(spark):
     ids=lambda query: query.__name__,
 )
 def test_no_cross_joins_and_no_python_in_the_row_path(spark, odd_dir, query):
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(query(spark, odd_dir)))
+    with executed_plans(spark) as plans:
+        plans.append(plan_of(query(spark, odd_dir)))
+    assert "FileScan" in "".join(plans)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", "".join(plans))

@@ -14,7 +14,7 @@ from driftmend.sinks.evolving import EvolvingTable
 from driftmend.sinks.exports import write_json_lines, write_sorted_csv
 from driftmend.sinks.strategies import delete_insert, merge, replace_days, replace_interval
 from driftmend.sinks.table import Table
-from driftmend.sinks.views import publish_view, table_sql
+from driftmend.sinks.views import publish_view
 from driftmend.sources.text_files import read_csv, read_json
 from tests.samples import at, data_files, table, values
 
@@ -92,6 +92,14 @@ def test_a_table_replaced_by_no_rows_keeps_its_schema(spark, stored):
     assert stored.read().dtypes == [("t", "timestamp_ntz"), ("v", "string")]
 
 
+def test_a_replacement_that_fails_midway_leaves_the_old_table(spark, stored):
+    before = values(stored.read())
+    failing = "if(id < 99, 'new', raise_error('broken row')) AS v"
+    with pytest.raises(PySparkException, match="broken row"):
+        stored.replace(spark.range(100).selectExpr("TIMESTAMP_NTZ '2022-01-01' AS t", failing))
+    assert values(stored.read()) == before
+
+
 def test_replacing_partitions_refuses_rows_of_other_partitions(spark, stored):
     with pytest.raises(PySparkException, match="outside the partitions"):
         stored.replace(events(spark, ("2022-01-10", "stray")), ["2022-02-01"])
@@ -195,8 +203,12 @@ def test_a_required_column_fails_only_reads_that_reach_the_drifted_load(evolved)
 def test_aliases_heal_reads_and_views(spark, evolved):
     healed = EvolvingTable(spark, evolved.path, "t", aliases={"kind": "code"})
     assert values(healed.read(required=["code"]), "code") == [1, 2]
-    publish_view(spark, "examples.healed", table_sql(healed))
-    assert values(spark.table("examples.healed")) == values(healed.read())
+    publish_view(spark, "examples.healed", f"SELECT * FROM {healed.publish()}")
+    assert values(spark.table("examples.healed").drop("partition_month")) == values(healed.read())
+
+    evolved.append(table(spark, "t timestamp_ntz, kind int, extra string", (None, 3, "new")))
+    shown = values(spark.table("examples.healed"), "code", "extra")
+    assert shown == [(1, None), (2, None), (3, "new")]
 
 
 def test_a_stored_column_is_renamed_once_even_after_a_stop(evolved, monkeypatch):
@@ -226,10 +238,11 @@ def test_csv_round_trip_is_exact_and_replaces_the_last_snapshot(spark, awkward,
     assert read_csv(spark, str(file), dict(awkward.dtypes)).collect() == values(awkward)
 
 
-def test_a_large_snapshot_is_sorted_across_its_files(spark, tmp_path):
-    write_sorted_csv(spark.range(99, 0, -1), str(tmp_path / "out"), ["id"], max_rows_in_one_file=9)
-    lines = [file.read_text().split()[1:] for file in sorted(tmp_path.glob("out/*.csv"))]
-    assert [int(line) for part in lines for line in part] == list(range(1, 100))
+def test_a_snapshot_of_many_partitions_is_one_sorted_file(spark, tmp_path):
+    assert write_sorted_csv(spark.range(9999, 0, -1, 20), str(tmp_path / "out"), ["id"]) == 9999
+    (file,) = tmp_path.glob("out/*.csv")
+    assert list(map(int, file.read_text().split()[1:])) == list(range(1, 10_000))
+    assert write_sorted_csv(spark.range(0), str(tmp_path / "out"), ["id"]) == 0
 
 
 def test_json_round_trip_is_exact_and_writes_nulls(spark, awkward, tmp_path):

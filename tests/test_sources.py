@@ -4,7 +4,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 
 from driftmend import RunWindow
 from driftmend.operators.checks import CheckFailedError
@@ -128,9 +128,21 @@ def test_parameters_are_values_and_never_sql(spark, published_lookup):
     assert run_query(spark, statement, {"name": "x' OR 'a' = 'a"}).isEmpty()
 
 
+def test_tables_can_be_described_and_queries_explained(spark, published_lookup):
+    columns = [("payment_type_id", 1, "bigint"), ("payment_type_name", 2, "string")]
+    for opening, ending in [("DESCRIBE", ";"), ("/* ; */ desc table", "; -- a;\n"), ("Desc", "")]:
+        assert values(run_query(spark, f"{opening} ingestion.payment_lookup{ending}")) == columns
+    assert values(run_query(spark, "SELECT ';', 'it\\'s -- ;'; -- c")) == [(";", "it's -- ;")]
+    assert "Physical Plan" in run_query(spark, "EXPLAIN SELECT 1;").first()[0]
+    with pytest.raises(AnalysisException, match="nowhere"):
+        run_query(spark, "DESCRIBE ingestion.nowhere")
+
+
 def test_statements_that_write_are_refused(spark, published_lookup, tmp_path):
     for statement in [
         "DROP VIEW ingestion.payment_lookup",
+        "EXPLAIN DROP VIEW ingestion.payment_lookup",
+        "DESCRIBE ingestion.payment_lookup; DROP VIEW ingestion.payment_lookup",
         "CREATE TABLE copied AS SELECT 1",
         "SET spark.sql.shuffle.partitions = 1",
         "SELECT 1; DROP VIEW ingestion.payment_lookup",
