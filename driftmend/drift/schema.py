@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftmend.functions.numbers import PLAIN_NUMBER, denoised, share
 from driftmend.operators.profile import count_nulls, describe, melt
 from driftmend.operators.schema import (
+    Schema,
     columns_by_type,
     fold_case,
     is_numeric,
@@ -115,6 +116,17 @@ def cast_audit(baseline: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def uncastable_columns(rows: DataFrame, declared: Schema) -> list[str]:
+    """The columns of ``rows`` that hold a value on which a cast to the ``declared`` type fails."""
+    failures = [
+        F.bool_or(F.isnotnull(name) & F.col(name).try_cast(declared[name]).isNull()).alias(name)
+        for name, data_type in schema_of(rows).items()
+        if declared.get(name, data_type) != data_type
+    ]
+    found = rows.agg(*failures).first().asDict() if failures else {}
+    return [name for name, fails in found.items() if fails]
+
+
 def proposed_mapping(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Where in ``current`` to find each baseline column, as input for ``conform``.
 

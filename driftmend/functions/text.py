@@ -5,6 +5,7 @@ patterns are possessive, so that long replies neither backtrack nor exhaust the
 """
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ SPACE = r"\p{IsWhite_Space}"
 BULLET_DECORATION = " \t\r-*"
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case, and every other letter as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def or_empty(text: Column) -> Column:
     """``text`` with null read as empty."""
     return F.coalesce(text, F.lit(""))

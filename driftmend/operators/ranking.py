@@ -1,10 +1,16 @@
 """Top-k reports."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftmend.runtime import checkpoint
+
+# monotonically_increasing_id() counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def top_k(rows: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows, with their ``place`` from 1. ``order_by`` should leave no ties.
@@ -13,3 +19,12 @@ def top_k(rows: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
     """
     best = rows.orderBy(*order_by).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
+
+
+def numbered(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """All rows with their ``place`` from 1, by a parallel sort and one offset per partition."""
+    ordered = checkpoint(rows.orderBy(*order_by))
+    sizes = dict(ordered.select(F.spark_partition_id().alias("n")).groupBy("n").count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    within = F.monotonically_increasing_id() % 2**_ROW_BITS
+    return ordered.withColumn("place", F.lit(list(firsts))[F.spark_partition_id()] + within)

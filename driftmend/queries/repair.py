@@ -1,13 +1,15 @@
 """Repairing the drifted load."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftmend.operators.schema import conform, union_all
+from driftmend.plans.builds import rebuild_from_stored
 from driftmend.plans.model import RAW, STAGING_INPUTS
 from driftmend.plans.warehouse import Warehouse
-from driftmend.queries.dataset import RENAMED, YEAR_2022, read_table, read_tables
+from driftmend.queries.dataset import RENAMED, YEAR_2022, read_table, read_tables, warehouse_holding
 from driftmend.repair.candidates import attempt_in_order, rank_proposals, review_first
-from driftmend.repair.loads import OUTCOME, Outcome, repair_load
+from driftmend.repair.loads import HEALED, NEEDS_HUMAN, OUTCOME, Outcome, repair_load, repair_stored
 from driftmend.repair.trials import RepairCase
 from driftmend.repair.verification import VERIFICATION, Verification, verify
 from driftmend.runtime import literal_frame, run_concurrently
@@ -61,6 +63,19 @@ def repair_drifted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_frame(spark, map(vars, outcomes), OUTCOME).drop("reason")
 
 
+def repair_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report after repairing a raw table with loads from before and after a rename."""
+    warehouse = warehouse_holding(*read_tables(spark, data_dir, "raw_trips", "payment_lookup"))
+    rebuild_from_stored(warehouse, YEAR_2022)
+    warehouse.raw.append(read_table(spark, data_dir, "drifted_trips"))
+    new_column = repair_stored(warehouse, YEAR_2022).new_column
+    return warehouse.report.read().select(
+        "*",
+        F.lit(HEALED if new_column else NEEDS_HUMAN).alias("final_status"),
+        F.lit(new_column).cast("string").alias("new_column"),
+    )
+
+
 def _case(spark: SparkSession, data_dir: str, load_name: str) -> RepairCase:
     load, raw, lookup = read_tables(spark, data_dir, load_name, "raw_trips", "payment_lookup")
     return RepairCase(load, raw, lookup, YEAR_2022)

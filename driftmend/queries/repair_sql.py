@@ -7,6 +7,7 @@ from driftmend.queries.dataset_sql import (
     PATCHED_LOAD,
     VALID,
     for_each,
+    report,
     staged,
     top_day,
 )
@@ -133,3 +134,13 @@ FROM (SELECT 'payment_type' AS old_column)
 LEFT JOIN (FROM {_PASSING_REPLACEMENTS} QUALIFY count(*) OVER () = 1) ON true
 UNION ALL BY NAME SELECT 'incoming_trips' AS load_name, 'noop' AS final_status
 """
+
+REPORT_OF_REPAIRED_HISTORY = f"""
+WITH proven AS (
+    SELECT new_column FROM {_PASSING_REPLACEMENTS} QUALIFY count(*) OVER () = 1
+), history AS (
+    FROM raw_trips UNION ALL BY NAME FROM {PATCHED_LOAD} WHERE EXISTS (FROM proven)
+)
+SELECT days.*, if(new_column IS NULL, 'needs_human', 'healed') AS final_status, new_column
+FROM {report(staged("history"))} AS days LEFT JOIN proven ON true
+"""

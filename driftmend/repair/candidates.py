@@ -2,81 +2,85 @@
 
 A proposal has a ``candidate_id``, the ``code_column`` to output as the payment code, the
 ``join_column`` to look its name up by, and an optional ``default_code`` for nulls.
+
+The payment code is the last thing that ranks a trip's versions, so a proposal decides only ties.
+Load and baseline are therefore reduced once, in one shuffle, to counts of the code patterns among
+tied winners. Any number of proposals is then judged by a join with those counts.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from driftmend.operators.schema import fold_case, schema_of
-from driftmend.plans.model import RAW
+from driftmend.functions.columns import named
+from driftmend.functions.text import ascii_lower
+from driftmend.operators.ranking import numbered
+from driftmend.operators.schema import schema_of
+from driftmend.plans.model import RAW, TRIP_KEY, VERSION_ORDER
+from driftmend.plans.staging import eligible_versions, name_payments
 from driftmend.plans.warehouse import APPROVE, REJECT, Decision, Warehouse
 from driftmend.repair.mapping import deploy_mapping
-from driftmend.repair.trials import Candidate, RepairCase, Trial, run_trials
-from driftmend.runtime import collect_bounded, literal_frame
+from driftmend.repair.trials import RepairCase, if_staged
+from driftmend.runtime import checkpoint, literal_frame
 
 CODE_COLUMN = "payment_type"
-# Proposals are written by people or agents, and each one becomes part of a query plan.
-MAX_PROPOSALS = 10_000
-
-REVIEW = "candidate_id bigint, decision string, finding string, changed_trips bigint, place int"
+COLUMNS = ("code_column", "join_column")
+CHANGES = "candidate_id bigint, changed_trips bigint"
 ATTEMPT = (
     "max_attempts int, attempt_n int, candidate_id bigint, decision string, finding string, "
     "next_step string"
 )
 
 
-@dataclass(frozen=True)
-class Review:
-    """The verdict on one proposal. ``candidate`` is ``None`` if its columns do not resolve."""
-
-    candidate_id: int
-    candidate: Candidate | None
-    decision: str
-    finding: str
-    changed_trips: int | None
-
-
-def review_proposals(case: RepairCase, proposals: DataFrame) -> list[Review]:
-    """Run every proposal on the data, without writing, and return the verdicts in id order.
+def review_proposals(case: RepairCase, proposals: DataFrame) -> DataFrame:
+    """Add to every proposal its ``changed_trips``, ``finding`` and ``decision``, without writing.
 
     The finding is the first that applies of "unresolved", "failed_check", "changes_known_trips",
     "needless_default" and "none". Only the last is approved.
     """
-    rows = collect_bounded(proposals.orderBy("candidate_id"), MAX_PROPOSALS, "proposals")
-    candidates = [_resolved(row, case.load) for row in rows]
-    trials = run_trials(case, CODE_COLUMN, list(filter(None, candidates)))
-    reviews = []
-    for row, candidate in zip(rows, candidates):
-        trial = trials.get(candidate)
-        finding = _finding(candidate, trial)
-        decision = "approve" if finding == "none" else "reject"
-        changed_trips = trial.changed_trips if trial else None
-        reviews.append(Review(row.candidate_id, candidate, decision, finding, changed_trips))
-    return reviews
+    codes = [name for name, kind in schema_of(case.load).items() if kind == RAW.schema[CODE_COLUMN]]
+    proposals = proposals.withColumns({name: ascii_lower(F.col(name)) for name in COLUMNS})
+    resolves = F.col("code_column").isin(codes) & F.col("join_column").isin(codes)
+    # The load's columns bound the number of these pairs, however many proposals there are.
+    pairs = proposals.where(resolves).select(*COLUMNS).distinct().collect()
+
+    passes, changes = False, literal_frame(proposals.sparkSession, [], CHANGES)
+    if pairs:
+        patterns = checkpoint(_code_patterns(case, pairs))
+        passes = patterns.agg(F.bool_and("complete") & F.bool_or("paid")).first()[0]
+        changes = _changed_trips(patterns.join(proposals, list(COLUMNS)), case.lookup)
+    finding = (
+        F.when(F.isnull("changed_trips"), "unresolved")
+        .when(F.lit(not passes), "failed_check")
+        .when(F.col("changed_trips") > 0, "changes_known_trips")
+        .when(F.isnotnull("default_code"), "needless_default")
+        .otherwise("none")
+    )
+    return (
+        proposals.join(changes, "candidate_id", "left")
+        .withColumn("changed_trips", F.when(resolves, F.coalesce("changed_trips", F.lit(0))))
+        .withColumn("finding", finding)
+        .withColumn("decision", F.when(F.col("finding") == "none", "approve").otherwise("reject"))
+    )
 
 
 def rank_proposals(case: RepairCase, proposals: DataFrame) -> DataFrame:
     """Every proposal's verdict and ``place``: approved ones first, then by fewest changed trips."""
+    reviews = review_proposals(case, proposals)
+    verdicts = reviews.select("candidate_id", "decision", "finding", "changed_trips")
+    merit = [F.col("decision") != "approve", F.asc_nulls_last("changed_trips"), "candidate_id"]
+    return numbered(verdicts, merit).withColumn("place", F.col("place").cast("int"))
 
-    def merit(review: Review) -> tuple[bool, bool, int, int]:
-        untried = review.changed_trips is None
-        return review.decision != "approve", untried, review.changed_trips or 0, review.candidate_id
 
-    ranked = sorted(review_proposals(case, proposals), key=merit)
-    records = [{**vars(review), "place": place} for place, review in enumerate(ranked, start=1)]
-    return literal_frame(proposals.sparkSession, records, REVIEW)
-
-
-def review_first(case: RepairCase, proposals: DataFrame, n: int) -> list[Review]:
+def review_first(case: RepairCase, proposals: DataFrame, n: int) -> list[Row]:
     """Review the ``n`` earliest proposals. They share a pass, which beats trying them in turn."""
-    return review_proposals(case, proposals.orderBy("candidate_id").limit(n))
+    reviews = review_proposals(case, proposals.orderBy("candidate_id").limit(n))
+    return sorted(reviews.collect(), key=lambda review: review.candidate_id)
 
 
-def attempt_in_order(
-    warehouse: Warehouse, reviews: Sequence[Review], max_attempts: int
-) -> DataFrame:
+def attempt_in_order(warehouse: Warehouse, reviews: Sequence[Row], max_attempts: int) -> DataFrame:
     """Go through ``reviews`` until one approves or the attempts run out; one row per attempt.
 
     An approved mapping is deployed, and giving up deploys nothing. Either ending is audited.
@@ -86,11 +90,11 @@ def attempt_in_order(
     for attempt_n, review in enumerate(allowed, start=1):
         if review.decision == "approve":
             next_step = "deploy"
-            deploy_mapping(warehouse, CODE_COLUMN, review.candidate.source)
+            deploy_mapping(warehouse, CODE_COLUMN, review.code_column)
         else:
             next_step = "needs_human" if attempt_n == len(allowed) else "fix"
         progress = {"max_attempts": max_attempts, "attempt_n": attempt_n, "next_step": next_step}
-        attempts.append({**vars(review), **progress})
+        attempts.append({**review.asDict(), **progress})
         if next_step != "fix":
             evidence = [f"attempt {attempt_n}", f"candidate {review.candidate_id}", review.finding]
             decision = APPROVE if next_step == "deploy" else REJECT
@@ -99,19 +103,67 @@ def attempt_in_order(
     return literal_frame(warehouse.spark, attempts, ATTEMPT)
 
 
-def _resolved(proposal: Row, load: DataFrame) -> Candidate | None:
-    types = schema_of(load)
-    names = fold_case(proposal.code_column), fold_case(proposal.join_column)
-    if any(types.get(name) != RAW.schema[CODE_COLUMN] for name in names):
-        return None
-    return Candidate(*names, proposal.default_code)
+def _tied_winners(case: RepairCase, pairs: Sequence[Row]) -> DataFrame:
+    """Per staged trip of the load: its ``winner``, its ``known`` version, and what can win a tie.
 
-
-def _finding(candidate: Candidate | None, trial: Trial | None) -> str:
-    if candidate is None:
-        return "unresolved"
-    if not trial.passes_checks:
-        return "failed_check"
-    if trial.changed_trips:
-        return "changes_known_trips"
-    return "none" if candidate.default is None else "needless_default"
+    A default changes the order of tied rows only between rows whose nulls are in different places.
+    So each pair of columns needs no more than the greatest row for each placing of nulls.
+    """
+    sources = sorted({name for pair in pairs for name in pair})
+    codes = F.array(*map(named, sources)).cast("array<bigint>")
+    load = case.load.withColumns({"codes": codes, CODE_COLUMN: F.lit(None)})
+    load = eligible_versions(load, case.window, "codes")
+    baseline = eligible_versions(case.known_rows(case.load), case.window)
+    in_load = F.isnotnull("codes")
+    rank = F.struct(*[name for name in VERSION_ORDER if name != CODE_COLUMN]).alias("rank")
+
+    def contenders(pair: Row) -> Column:
+        code, name_code = (F.col("codes")[sources.index(name)] for name in pair)
+        both = F.struct(code.alias("code"), name_code.alias("name"))
+        version = F.struct(rank, both.alias("codes"))
+        greatest = [
+            F.max(F.when(in_load & (code.isNull() == a) & (name_code.isNull() == b), version))
+            for a, b in product([False, True], repeat=2)
+            if a == b or pair.code_column != pair.join_column
+        ]
+        names = [F.lit(pair[name]).alias(name) for name in COLUMNS]
+        return F.struct(*names, F.array(*greatest).alias("contenders"))
+
+    return (
+        load.unionByName(baseline, allowMissingColumns=True)
+        .groupBy(*TRIP_KEY)
+        .agg(
+            if_staged(F.max(F.when(in_load, rank))).alias("winner"),
+            if_staged(F.max(F.when(~in_load, F.struct(*VERSION_ORDER)))).alias("known"),
+            F.array(*map(contenders, pairs)).alias("pairs"),
+        )
+        .where(F.isnotnull("winner"))
+    )
+
+
+def _code_patterns(case: RepairCase, pairs: Sequence[Row]) -> DataFrame:
+    """Per pair of columns, how many staged trips have each known code and set of ``tied`` codes."""
+    tied = F.filter("contenders", lambda version: version["rank"] == F.col("winner"))
+    return (
+        _tied_winners(case, pairs)
+        .select("dropoff_datetime", "winner", "known", F.inline("pairs"))
+        .withColumns({"is_known": F.isnotnull("known"), "tied": tied["codes"]})
+        .groupBy(*COLUMNS, "is_known", F.col("known")[CODE_COLUMN].alias("old_code"), "tied")
+        .agg(
+            F.count("*").alias("n_trips"),
+            F.bool_and(F.isnotnull("dropoff_datetime")).alias("complete"),
+            F.bool_or(F.col("winner.total_amount") > 0).alias("paid"),
+        )
+    )
+
+
+def _changed_trips(tried: DataFrame, lookup: DataFrame) -> DataFrame:
+    def defaulted(codes: Column) -> Column:
+        return F.struct(*[F.coalesce(codes[n], "default_code").alias(n) for n in ("code", "name")])
+
+    trips = tried.where("is_known").withColumn("new", F.array_max(F.transform("tied", defaulted)))
+    for code, name in (("old_code", "old_name"), ("new.name", "new_name")):
+        trips = name_payments(trips, lookup, code).drop("payment_type_id")
+        trips = trips.withColumnRenamed("payment_type_name", name)
+    same = F.equal_null("old_code", "new.code") & (F.col("old_name") == F.col("new_name"))
+    return trips.where(~same).groupBy("candidate_id").agg(F.sum("n_trips").alias("changed_trips"))

@@ -1,23 +1,43 @@
 """Repairing a drifted load from end to end: diagnose, try candidates, verify, then publish."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.drift.schema import schema_changes
+from driftmend.drift.schema import rename_matches, schema_changes, uncastable_columns
 from driftmend.drift.values import label_shift
+from driftmend.functions.columns import named
+from driftmend.operators.joins import join_by_size, measured
 from driftmend.operators.schema import as_ddl, missing_columns, schema_of, union_all
-from driftmend.plans.model import LOAD_SCHEMA, LOOKUP, RAW, STAGING_INPUTS, UNKNOWN_PAYMENT
+from driftmend.plans.builds import pickup_days
+from driftmend.plans.model import (
+    LOAD_SCHEMA,
+    LOOKUP,
+    RAW,
+    STAGING_INPUTS,
+    TRIP_KEY,
+    UNKNOWN_PAYMENT,
+    VERSION_ORDER,
+)
+from driftmend.plans.reporting import daily_report
+from driftmend.plans.staging import (
+    as_staged,
+    eligible_versions,
+    is_eligible,
+    stage,
+    surviving_trips,
+    with_trip_id,
+)
 from driftmend.plans.warehouse import APPROVE, REJECT, Decision, Warehouse
 from driftmend.repair.mapping import deploy_mapping, with_deployed_mappings
-from driftmend.repair.trials import Candidate, RepairCase, Trial, run_trials
-from driftmend.repair.verification import Verification, verify
+from driftmend.repair.trials import RepairCase, Trial, run_trials
+from driftmend.repair.verification import verify_unpublished
 from driftmend.run_window import RunWindow
-from driftmend.runtime import literal_frame, temporary_folder
-from driftmend.sinks.strategies import replace_interval
+from driftmend.runtime import checkpoint, literal_frame
+from driftmend.sinks.strategies import replace_days, replace_interval, replace_keys
 
 HEALED, NEEDS_HUMAN, NOOP = "healed", "needs_human", "noop"
 
@@ -29,25 +49,29 @@ VERDICT = (
     "load_name string, old_column string, new_column string, passed boolean, staged_rows bigint, "
     "null_dropoffs bigint, paid_trips bigint, known_trips bigint, changed_trips bigint"
 )
+# All that the staging table keeps of a trip's key. A few different trips may agree in it.
+STAGED_LABEL = ("pickup_datetime", "trip_id", "passenger_count")
+
+Publisher = Callable[[Warehouse, RepairCase, DataFrame, DataFrame], None]
+"""Publishes a proven repair, given the patched load and its staged trips."""
 
 
 @dataclass(frozen=True)
 class RepairPolicy:
-    """When a repair is left to a person, and what it publishes.
+    """How far a repair goes before it is left to a person.
 
-    With more than ``max_candidates`` a load needs a person, as an untried one might pass as well.
-    So it does if a payment name's share moves by ``max_name_shift`` of itself, where that is set.
-    ``publish_with_baseline`` builds the published tables from the baseline's rows too.
+    Of more than ``max_candidates``, those whose values best match the lost column's are tried, and
+    the others are logged without a verdict; ``None`` tries all. A load needs a person if a payment
+    name's share moves by ``max_name_shift`` of itself, where that is set.
     """
 
-    max_candidates: int = 5
+    max_candidates: int | None = 5
     max_name_shift: float | None = None
-    publish_with_baseline: bool = False
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How the repair of a load ended, and for what ``reason``."""
+    """How a repair ended and for what ``reason``. The trips and the top day are the load's own."""
 
     load_name: str
     final_status: str
@@ -62,25 +86,15 @@ class Outcome:
 def repair_load(
     target: Warehouse, load_name: str, case: RepairCase, policy: RepairPolicy = RepairPolicy()
 ) -> Outcome:
-    """Find the new name of the column that a load lost, and publish the load's tables if proven.
+    """Find the new name of the column that a load lost, and publish the load's trips if proven.
 
     Candidates are the load's unknown columns of the lost column's type. The load is "healed" only
-    if exactly one reproduces the known trips and a trial build with it verifies. That build then
-    replaces the window's days in ``target``, and the mapping is deployed. A load that lacks
-    nothing is a "noop", and anything else "needs_human"; then ``target`` gets only log entries.
+    if exactly one reproduces the known trips and its staged trips verify. In ``target`` the trips
+    that the load names are then replaced, all others stay, the report follows on the days
+    concerned, and the mapping is deployed. A load that lacks nothing is a "noop", and anything else
+    "needs_human"; then ``target`` gets only log entries.
     """
-    drift = schema_changes(case.baseline, case.load)
-    target.record("diagnoses", drift.select(F.lit(load_name).alias("load_name"), "*"))
-    if not (lost := missing_columns(case.load, STAGING_INPUTS)):
-        outcome = Outcome(load_name, NOOP, "the load has every column that staging reads")
-    else:
-        try:
-            outcome = _heal(target, load_name, case, lost, policy)
-        except _Unproven as doubt:
-            outcome = Outcome(load_name, NEEDS_HUMAN, str(doubt), old_column=lost[0])
-    decision = {HEALED: APPROVE, NEEDS_HUMAN: REJECT, NOOP: "NOOP"}[outcome.final_status]
-    target.record_decisions([Decision(load_name, decision, [outcome.final_status, outcome.reason])])
-    return outcome
+    return _audited(target, _repair(target, load_name, case, policy, _publish_named_trips))
 
 
 def repair_stored(
@@ -88,13 +102,19 @@ def repair_stored(
 ) -> Outcome:
     """Repair the stored loads that lack a column, and rebuild ``window`` from all loads.
 
-    The other loads tell what is right. If there are none, because the column was renamed in the
-    whole table, the staging table from before the rename does.
+    Every candidate is tried. The other loads tell what is right, and their own faults are logged
+    but block nothing. If there are no others, because the column was renamed in the whole table,
+    the staging table from before the rename does. A retyped column that a build cannot cast back
+    needs a person.
     """
     warehouse, window = with_deployed_mappings(warehouse), window.whole_days()
     loads = [rows for rows in warehouse.raw.read_versions(window) if not rows.isEmpty()]
     broken = [rows for rows in loads if missing_columns(rows, STAGING_INPUTS)]
     sound = [rows for rows in loads if not missing_columns(rows, STAGING_INPUTS)]
+    if retyped := sorted({name for rows in loads for name in _uncastable(rows, window)}):
+        reason = f"some values cannot be cast back to the declared type: {', '.join(retyped)}"
+        return _audited(warehouse, Outcome(RAW.name, NEEDS_HUMAN, reason, old_column=retyped[0]))
+
     baseline = union_all([literal_frame(warehouse.spark, [], as_ddl(LOAD_SCHEMA)), *sound])
     case = RepairCase(
         _on_shared_columns(broken) if broken else baseline,
@@ -103,61 +123,117 @@ def repair_stored(
         window,
         warehouse.staging.read(window) if not sound and warehouse.staging.exists() else None,
     )
-    policy = RepairPolicy(max_name_shift=max_name_shift, publish_with_baseline=True)
-    return repair_load(warehouse, RAW.name, case, policy)
+    policy = RepairPolicy(max_candidates=None, max_name_shift=max_name_shift)
+    return _audited(warehouse, _repair(warehouse, RAW.name, case, policy, _publish_history))
 
 
 class _Unproven(Exception):
     """Why a repair cannot be trusted without a person."""
 
 
+def _repair(
+    target: Warehouse, load_name: str, case: RepairCase, policy: RepairPolicy, publish: Publisher
+) -> Outcome:
+    drift = schema_changes(case.baseline, case.load)
+    target.record("diagnoses", drift.select(F.lit(load_name).alias("load_name"), "*"))
+    if not (lost := missing_columns(case.load, STAGING_INPUTS)):
+        return Outcome(load_name, NOOP, "the load has every column that staging reads")
+    try:
+        if len(lost) > 1:
+            raise _Unproven(f"the load lacks several columns: {', '.join(lost)}")
+        return _heal(target, load_name, case, lost[0], policy, publish)
+    except _Unproven as doubt:
+        return Outcome(load_name, NEEDS_HUMAN, str(doubt), old_column=lost[0])
+
+
+def _audited(target: Warehouse, outcome: Outcome) -> Outcome:
+    decision = {HEALED: APPROVE, NEEDS_HUMAN: REJECT, NOOP: "NOOP"}[outcome.final_status]
+    evidence = [outcome.final_status, outcome.reason]
+    target.record_decisions([Decision(outcome.load_name, decision, evidence)])
+    return outcome
+
+
 def _heal(
-    target: Warehouse, load_name: str, case: RepairCase, lost: Sequence[str], policy: RepairPolicy
+    target: Warehouse,
+    load_name: str,
+    case: RepairCase,
+    column: str,
+    policy: RepairPolicy,
+    publish: Publisher,
 ) -> Outcome:
-    if len(lost) > 1:
-        raise _Unproven(f"the load lacks several columns: {', '.join(lost)}")
-    column = lost[0]
-
-    candidates = _candidates(case, column)
-    trials = run_trials(case, column, candidates[: policy.max_candidates])
-    _record_verdicts(target, load_name, column, trials)
-    passing = [candidate for candidate, trial in trials.items() if _proves_itself(trial)]
-    if len(passing) != 1 or len(trials) < len(candidates):
-        raise _Unproven(f"{len(candidates)} candidates, {len(trials)} tried, {len(passing)} passed")
-    source = passing[0].source
+    if not (candidates := _candidates(case, column)):
+        raise _Unproven("0 candidates")
+    trials = run_trials(case, column, _most_alike(case, column, candidates, policy.max_candidates))
+    _record_verdicts(target, load_name, column, candidates, trials.results)
+    passing = [source for source, trial in trials.results.items() if trial.passed]
+    if len(passing) != 1:
+        n_tried = len(trials.results)
+        raise _Unproven(f"{len(candidates)} candidates, {n_tried} tried, {len(passing)} passed")
+    (source,) = passing
 
     patched = case.load.withColumnRenamed(source, column)
     if policy.max_name_shift is not None:
         _require_steady_names(case, patched, policy.max_name_shift)
-    if policy.publish_with_baseline:
-        patched = union_all([case.baseline, patched])
-    proof = _publish_verified(target, load_name, patched, case)
+    staged = as_staged(trials.clean_trips(source), case.lookup)
+    proof = verify_unpublished(target, load_name, staged, daily_report(staged))
+    if not proof.healed:
+        raise _Unproven(f"the trial is {proof.run_status}, its answer {proof.answer_status}")
+    publish(target, case, patched, staged)
     # Last, because a rerun that found the mapping would see nothing left to repair.
     deploy_mapping(target, column, source)
     return Outcome(
         load_name,
         HEALED,
-        f"{source} reproduces {column} on {trials[passing[0]].known_trips} known trips",
+        f"{source} reproduces {column} on {trials.results[source].known_trips} known trips",
         old_column=column,
         new_column=source,
-        staged_rows=target.staging.read(case.window).count(),
+        staged_rows=trials.results[source].staged_rows,
         pickup_date=proof.pickup_date,
         gross_revenue=proof.gross_revenue,
     )
 
 
-def _publish_verified(
-    target: Warehouse, load_name: str, raw: DataFrame, case: RepairCase
-) -> Verification:
-    days = case.window.whole_days()
-    with temporary_folder(target.spark) as root:
-        trial = Warehouse(target.spark, root)
-        proof = verify(trial, load_name, raw, case.lookup, days)
-        if not proof.healed:
-            raise _Unproven(f"the trial is {proof.run_status}, its answer {proof.answer_status}")
-        replace_interval(target.staging, trial.staging.read(), days)
-        replace_interval(target.report, trial.report.read(), days)
-    return proof
+def _publish_named_trips(
+    target: Warehouse, case: RepairCase, patched: DataFrame, staged: DataFrame
+) -> None:
+    """Stage the labels that the load names again, from its versions and the baseline's together.
+
+    So a newer known version still wins, and a trip that only shares a label comes back unchanged.
+    """
+    target.staging.prepare_for_writing()
+    if not (target.staging.exists() or target.report.exists()):
+        target.staging.replace(staged)
+        target.report.replace(daily_report(staged))
+        return
+
+    versions = eligible_versions(patched, case.window)
+    known = eligible_versions(case.known_rows(patched), case.window)
+    days = pickup_days(versions, case.window)
+    if target.staging.exists():
+        labels = measured(with_trip_id(versions).select(*STAGED_LABEL).distinct())
+        rivals = join_by_size(with_trip_id(known), labels, STAGED_LABEL, "semi").drop("trip_id")
+        restaged = as_staged(surviving_trips(versions.union(rivals)), case.lookup)
+        replace_keys(target.staging, restaged, labels)
+        on_those_days = target.staging.read_days(days)
+    else:
+        on_those_days = as_staged(surviving_trips(versions.union(known)), case.lookup)
+    replace_days(target.report, daily_report(on_those_days), days)
+
+
+def _publish_history(
+    target: Warehouse, case: RepairCase, patched: DataFrame, staged: DataFrame
+) -> None:
+    """Replace the whole window by what all loads give together."""
+    if case.earlier_build is None:
+        staged = checkpoint(stage(union_all([case.baseline, patched]), case.lookup, case.window))
+        verify_unpublished(target, "all loads", staged, daily_report(staged))
+    replace_interval(target.staging, staged, case.window)
+    replace_interval(target.report, daily_report(staged), case.window)
+
+
+def _uncastable(load: DataFrame, window: RunWindow) -> list[str]:
+    eligible = load if missing_columns(load, ["vendor_id"]) else load.where(is_eligible(window))
+    return uncastable_columns(eligible, {c: RAW.schema[c] for c in TRIP_KEY + VERSION_ORDER})
 
 
 def _on_shared_columns(loads: Sequence[DataFrame]) -> DataFrame:
@@ -174,27 +250,27 @@ def _require_steady_names(case: RepairCase, patched: DataFrame, max_shift: float
         raise _Unproven(f"the share of {moved.payment_type_name} went from {shares}")
 
 
-def _candidates(case: RepairCase, column: str) -> list[Candidate]:
+def _candidates(case: RepairCase, column: str) -> list[str]:
     unknown = missing_columns(case.baseline, case.load.columns)
     wanted, types = schema_of(case.baseline)[column], dict(case.load.dtypes)
-    return [Candidate(name) for name in unknown if types[name] == wanted]
+    return [name for name in unknown if types[name] == wanted]
 
 
-def _proves_itself(trial: Trial) -> bool:
-    return trial.passes_checks and trial.known_trips > 0 and trial.changed_trips == 0
+def _most_alike(case: RepairCase, column: str, candidates: list[str], n: int | None) -> list[str]:
+    """The ``n`` candidates whose values overlap most with those that ``column`` used to have."""
+    if n is None or len(candidates) <= n:
+        return candidates
+    earlier = case.earlier_build
+    known = earlier if earlier is not None and column in earlier.columns else case.baseline
+    matches = rename_matches(known.select(column), case.load.select(*map(named, candidates)))
+    return [match.new_column for match in matches.where(F.col("place") <= n).collect()]
 
 
 def _record_verdicts(
-    target: Warehouse, load_name: str, column: str, trials: dict[Candidate, Trial]
+    target: Warehouse, load_name: str, column: str, sources: list[str], trials: Mapping[str, Trial]
 ) -> None:
-    verdicts = [
-        {
-            "load_name": load_name,
-            "old_column": column,
-            "new_column": candidate.source,
-            "passed": _proves_itself(trial),
-            **vars(trial),
-        }
-        for candidate, trial in trials.items()
-    ]
+    """One row per candidate. For one that was not tried, ``passed`` and the counts are null."""
+    found = {source: {**vars(trial), "passed": trial.passed} for source, trial in trials.items()}
+    subject = {"load_name": load_name, "old_column": column}
+    verdicts = [{**subject, "new_column": source, **found.get(source, {})} for source in sources]
     target.record("verdicts", literal_frame(target.spark, verdicts, VERDICT))

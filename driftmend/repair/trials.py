@@ -6,46 +6,22 @@ that a load repeats some known trips, whose values a right repair must reproduce
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.functions.columns import all_of, named
 from driftmend.functions.times import on_days
-from driftmend.operators.diff import count_sides, stack_sides
 from driftmend.operators.schema import require_columns
 from driftmend.plans.builds import pickup_days
-from driftmend.plans.model import AMOUNTS, RAW, STAGING_INPUTS, TRIP_KEY, VERSION_ORDER
-from driftmend.plans.staging import is_eligible, name_payments, stage
+from driftmend.plans.model import AMOUNTS, RAW, STAGING, STAGING_INPUTS, TRIP_KEY, VERSION_ORDER
+from driftmend.plans.staging import as_staged, is_eligible
 from driftmend.run_window import RunWindow
+from driftmend.runtime import checkpoint
 
-# Candidates share a pass over the data, up to this many at a time.
-CANDIDATES_PER_PASS = 8
 _BASELINE = -1
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """A proposal to read a lost column from ``source``.
-
-    For the payment code, ``name_source`` is the column to look the name up by if it is another.
-    ``default`` replaces nulls in both.
-    """
-
-    source: str
-    name_source: str | None = None
-    default: int | None = None
-
-    def value(self) -> Column:
-        """What stands in for the lost column."""
-        return F.coalesce(named(self.source), F.lit(self.default))
-
-    def name_code(self) -> Column:
-        """What the payment name is looked up by, if the lost column is the payment code."""
-        return F.coalesce(named(self.name_source or self.source), F.lit(self.default))
-
-
 @dataclass(frozen=True)
 class Trial:
     """What staging the load under one candidate gave."""
@@ -57,9 +33,10 @@ class Trial:
     changed_trips: int = 0
 
     @property
-    def passes_checks(self) -> bool:
-        """Whether the result has revenue and passes the one declared check that can fail."""
-        return self.null_dropoffs == 0 and self.paid_trips > 0
+    def passed(self) -> bool:
+        """Whether it has revenue and no null dropoff, and meets known trips and changes none."""
+        sound = self.null_dropoffs == 0 and self.paid_trips > 0
+        return sound and self.known_trips > 0 and self.changed_trips == 0
 
 
 @dataclass(frozen=True)
@@ -76,93 +53,103 @@ class RepairCase:
     window: RunWindow
     earlier_build: DataFrame | None = None
 
+    def known_rows(self, load: DataFrame) -> DataFrame:
+        """The baseline's eligible rows on the pickup days of ``load``'s; no others can matter."""
+        eligible = is_eligible(self.window)
+        touched = on_days("pickup_datetime", pickup_days(load.where(eligible), self.window))
+        return self.baseline.where(eligible & touched)
+
+
+@dataclass(frozen=True)
+class Trials:
+    """The ``results`` by source column, and the stored trips that they were counted on."""
+
+    results: Mapping[str, Trial]
+    winners: DataFrame
 
-def run_trials(
-    case: RepairCase, column: str, candidates: Sequence[Candidate]
-) -> dict[Candidate, Trial]:
-    """Stage the load with each candidate as ``column``, and compare it with the staged baseline.
+    def clean_trips(self, source: str) -> DataFrame:
+        """The load's clean trips under one source column, without staging it again."""
+        trips = _per_candidate(self.winners)
+        return trips.where(F.col("candidate") == list(self.results).index(source))
 
-    A known trip has changed if ``column`` or the payment name that follows from it differs.
-    Nothing is written.
+
+def run_trials(case: RepairCase, column: str, sources: Sequence[str]) -> Trials:
+    """Stage the load with each of a few ``sources`` as ``column``, and compare with what is known.
+
+    However many sources there are, the raw rows go through one shuffle. Nothing is published.
     """
     require_columns(case.load, [name for name in STAGING_INPUTS if name != column])
-    distinct = list(dict.fromkeys(candidates))
-    if case.earlier_build is not None:
-        return {candidate: _rebuilt(case, column, candidate) for candidate in distinct}
-    trials = dict.fromkeys(distinct, Trial())
-    for start in range(0, len(distinct), CANDIDATES_PER_PASS):
-        group = distinct[start : start + CANDIDATES_PER_PASS]
-        for index, *counts in _tally(_winners(case, column, group), case.lookup).collect():
-            trials[group[index]] = Trial(*counts)
-    return trials
-
-
-def _rebuilt(case: RepairCase, column: str, candidate: Candidate) -> Trial:
-    """Every row of the earlier build is known, and has changed unless it comes out the same."""
-    if candidate.name_source not in (None, candidate.source):
-        raise ValueError("An earlier build can only judge candidates with a single source")
-    staged = stage(case.load.withColumn(column, candidate.value()), case.lookup, case.window)
-    columns = staged.columns
-    counts = count_sides(stack_sides(case.earlier_build, staged, columns), columns)
-    n_old, n_new = F.col("n_old"), F.col("n_new")
-    totals = counts.agg(
-        F.sum(n_new).alias("staged_rows"),
-        F.sum(F.when(F.isnull("dropoff_datetime"), n_new)).alias("null_dropoffs"),
-        F.sum(F.when(F.col("total_amount") > 0, n_new)).alias("paid_trips"),
-        F.sum(n_old).alias("known_trips"),
-        F.sum(F.when(n_old > n_new, n_old - n_new)).alias("changed_trips"),
+    winners = checkpoint(_winners(case, column, sources))
+    trips = _per_candidate(winners)
+    if case.earlier_build is None:
+        is_known = F.isnotnull("known")
+        compared = trips.withColumns(
+            {
+                "n_new": F.lit(1),
+                "n_known": is_known.cast("int"),
+                "n_changed": (is_known & ~F.equal_null("known.repaired", "repaired")).cast("int"),
+            }
+        )
+    else:
+        compared = _against_build(trips, case, len(sources))
+    tallies = compared.groupBy("candidate").agg(
+        F.sum("n_new"),
+        F.sum(F.when(F.isnull("dropoff_datetime"), F.col("n_new")).otherwise(0)),
+        F.sum(F.when(F.col("total_amount") > 0, F.col("n_new")).otherwise(0)),
+        F.sum("n_known"),
+        F.sum("n_changed"),
     )
-    return Trial(**totals.fillna(0).first().asDict())
+    found = {sources[number]: Trial(*counts) for number, *counts in tallies.collect()}
+    return Trials({source: found.get(source, Trial()) for source in sources}, winners)
 
 
-def _readings(raw: DataFrame, column: str, candidates: Mapping[int, Candidate]) -> DataFrame:
-    """Each raw row once for every candidate, as that one reads it, numbered by ``reading``."""
+def if_staged(version: Column) -> Column:
+    """A trip's winning ``version``, or null if its amounts void the trip."""
+    return F.when(all_of(version[name] >= 0 for name in AMOUNTS), version)
 
-    def reading(number: int, candidate: Candidate) -> Column:
-        name_code = candidate.name_code() if column == "payment_type" else F.lit(None)
-        return F.struct(
-            F.lit(number).alias("reading"),
-            candidate.value().cast(RAW.schema[column]).alias(column),
-            name_code.cast("bigint").alias("name_code"),
-        )
 
+def _readings(raw: DataFrame, column: str, sources: Mapping[int, str]) -> DataFrame:
+    """Each raw row once for every source, with that one as ``column``, numbered by ``reading``."""
+    readings = [
+        F.struct(F.lit(n).alias("reading"), named(source).cast(RAW.schema[column]).alias(column))
+        for n, source in sources.items()
+    ]
     others = [F.col(c).cast(RAW.schema[c]).alias(c) for c in STAGING_INPUTS if c != column]
-    return raw.select(*others, F.inline(F.array(*starmap(reading, candidates.items()))))
+    return raw.select(*others, F.inline(F.array(*readings)))
 
 
-def _winners(case: RepairCase, column: str, candidates: Sequence[Candidate]) -> DataFrame:
-    """Per trip, the version that the baseline stages and the one that each candidate stages.
+def _winners(case: RepairCase, column: str, sources: Sequence[str]) -> DataFrame:
+    """Per trip of the load, the version that the baseline stages and the one that each source does.
 
-    All of them come out of one aggregation by trip key, so there is one shuffle and no join. Only
-    the baseline's days that the load touches take part.
+    The lost column may be part of the trip key, so rows are read once per source. Those readings
+    merge again before the shuffle wherever they agree in the key.
     """
-    eligible = is_eligible(case.window)
-    load = _readings(case.load, column, dict(enumerate(candidates))).where(eligible)
-    touched = on_days("pickup_datetime", pickup_days(load, case.window))
-    known = case.baseline.where(eligible & touched)
-    baseline = _readings(known, column, {_BASELINE: Candidate(column)})
-    version = F.struct(*VERSION_ORDER, "name_code", F.col(column).alias("repaired"))
-
-    def staged(index: int) -> Column:
-        winner = F.max(F.when(F.col("reading") == index, version))
-        return F.when(all_of(winner[name] >= 0 for name in AMOUNTS), winner)
-
-    tried = F.array(*map(staged, range(len(candidates)))).alias("tried")
-    return load.union(baseline).groupBy(*TRIP_KEY).agg(staged(_BASELINE).alias("known"), tried)
-
-
-def _tally(winners: DataFrame, lookup: DataFrame) -> DataFrame:
-    trips = winners.select(
-        "dropoff_datetime", "known", F.posexplode("tried").alias("candidate", "new")
-    ).where(F.isnotnull("new"))
-    for side in ("known", "new"):
-        trips = name_payments(trips, lookup, f"{side}.name_code").drop("payment_type_id")
-        trips = trips.withColumnRenamed("payment_type_name", f"{side}_name")
-    same = F.equal_null("known.repaired", "new.repaired") & F.equal_null("known_name", "new_name")
-    return trips.groupBy("candidate").agg(
-        F.count("*").alias("staged_rows"),
-        F.count_if(F.isnull("dropoff_datetime")).alias("null_dropoffs"),
-        F.count_if(F.col("new.total_amount") > 0).alias("paid_trips"),
-        F.count("known").alias("known_trips"),
-        F.count_if(F.isnotnull("known") & ~same).alias("changed_trips"),
+    load = _readings(case.load, column, dict(enumerate(sources))).where(is_eligible(case.window))
+    baseline = _readings(case.known_rows(load), column, {_BASELINE: column})
+    version = F.struct(*VERSION_ORDER, F.col(column).alias("repaired"))
+
+    def staged(number: int) -> Column:
+        return if_staged(F.max(F.when(F.col("reading") == number, version)))
+
+    tried = F.array(*map(staged, range(len(sources)))).alias("tried")
+    trips = load.union(baseline).groupBy(*TRIP_KEY).agg(staged(_BASELINE).alias("known"), tried)
+    return trips.where(F.exists("tried", F.isnotnull))
+
+
+def _per_candidate(winners: DataFrame) -> DataFrame:
+    trips = winners.select("*", F.posexplode("tried").alias("candidate", "version"))
+    return trips.where(F.isnotnull("version")).select("candidate", "known", *TRIP_KEY, "version.*")
+
+
+def _against_build(trips: DataFrame, case: RepairCase, n_candidates: int) -> DataFrame:
+    """Every row of the earlier build is known, and has changed unless it comes out the same."""
+    staged = as_staged(trips, case.lookup, "candidate")
+    earlier = case.earlier_build.withColumn("candidate", F.lit(_BASELINE))
+    copies = [F.count_if(F.col("candidate") == n) for n in range(_BASELINE, n_candidates)]
+    return (
+        staged.unionByName(earlier)
+        .groupBy(*STAGING.schema)
+        .agg(copies[0].alias("n_known"), F.array(*copies[1:]).alias("copies"))
+        .select("*", F.posexplode("copies").alias("candidate", "n_new"))
+        .withColumn("n_changed", F.greatest(F.col("n_known") - F.col("n_new"), F.lit(0)))
     )

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from driftmend.operators.schema import MissingColumnsError
 from driftmend.plans.builds import rebuild
+from driftmend.plans.model import REPORT, STAGING
 from driftmend.plans.reporting import top_day
-from driftmend.plans.warehouse import Warehouse
+from driftmend.plans.warehouse import CheckRun, Warehouse
 from driftmend.run_window import RunWindow
 from driftmend.runtime import literal_frame
 
@@ -42,17 +43,31 @@ def verify(
     try:
         checks = rebuild(warehouse, raw, lookup, window)
     except MissingColumnsError as error:
-        result = Verification(variant, error=str(error))
-    else:
-        pickup_date, gross_revenue = top_day(warehouse.report.read()).first() or (None, None)
-        answered = gross_revenue is not None and gross_revenue > 0
-        result = Verification(
-            variant,
-            run_status=GREEN if checks.passed else RED,
-            answer_status=GREEN if answered else RED,
-            healed=checks.passed and answered,
-            pickup_date=pickup_date,
-            gross_revenue=gross_revenue,
-        )
+        return _logged(warehouse, Verification(variant, error=str(error)))
+    return _logged(warehouse, _judged(variant, checks, warehouse.report.read()))
+
+
+def verify_unpublished(
+    warehouse: Warehouse, variant: str, staged: DataFrame, report: DataFrame
+) -> Verification:
+    """Judge tables that are not stored yet. ``warehouse`` gets only the log entries."""
+    checks = warehouse.record_checks([(STAGING, staged), (REPORT, report)])
+    return _logged(warehouse, _judged(variant, checks, report))
+
+
+def _judged(variant: str, checks: CheckRun, report: DataFrame) -> Verification:
+    pickup_date, gross_revenue = top_day(report).first() or (None, None)
+    answered = gross_revenue is not None and gross_revenue > 0
+    return Verification(
+        variant,
+        run_status=GREEN if checks.passed else RED,
+        answer_status=GREEN if answered else RED,
+        healed=checks.passed and answered,
+        pickup_date=pickup_date,
+        gross_revenue=gross_revenue,
+    )
+
+
+def _logged(warehouse: Warehouse, result: Verification) -> Verification:
     warehouse.record("verifications", literal_frame(warehouse.spark, [vars(result)], VERIFICATION))
     return result

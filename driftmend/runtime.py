@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from driftmend.filesystem import Folder, OwnFolder
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -83,16 +81,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in the shared folder, which is removed again when the block ends."""
-    folder = OwnFolder(Folder(spark, shared_folder(spark)))
-    try:
-        yield folder.path
-    finally:
-        folder.remove()
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

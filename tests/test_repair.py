@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from driftmend import RunWindow
 from driftmend.operators.schema import MissingColumnsError
-from driftmend.plans.builds import rebuild_from_stored
+from driftmend.plans.builds import rebuild, rebuild_from_stored
+from driftmend.plans.reporting import daily_report, report_from_raw
+from driftmend.queries.dataset import read_tables
 from driftmend.repair.candidates import attempt_in_order, rank_proposals, review_first
 from driftmend.repair.loads import RepairPolicy, repair_load, repair_stored
 from driftmend.repair.mapping import with_deployed_mappings
 from driftmend.repair.trials import RepairCase
 from driftmend.repair.verification import verify
+from tests.comparing import executed_plans
 from tests.samples import YEAR, raw_table, table, trip, values
 
 KNOWN = [trip("2022-01-10"), trip("2022-01-11", payment_type=2, total_amount=12.0)]
@@ -64,6 +67,13 @@ def test_other_lost_columns_are_found_too(warehouse, drifted, case_of, lost):
     assert (outcome.old_column, outcome.new_column, outcome.gross_revenue) == (lost, "Moved", 30.0)
 
 
+def test_the_right_column_heals_as_the_last_of_seven(warehouse, drifted, case_of):
+    decoys = [F.lit(n).cast("bigint").alias(f"decoy_{n}") for n in range(5)]
+    load = drifted().select("*", *decoys, F.col("payment_method").alias("z")).drop("payment_method")
+    assert repair_load(warehouse, "load", case_of(load)).new_column == "z"
+    assert values(warehouse.log("verdicts").read(), "passed") == [False] * 4 + [True, None, None]
+
+
 def test_a_sound_load_is_left_alone(warehouse, drifted, case_of):
     assert repair_load(warehouse, "load", case_of(drifted(lost="extra"))).final_status == "noop"
     assert warehouse.stored_tables() == []
@@ -78,10 +88,9 @@ def test_a_sound_load_is_left_alone(warehouse, drifted, case_of):
         (lambda load: load(NEW), {}, "0 passed"),
         (lambda load: load(*KNOWN, trip(dropoff_datetime=None)), {}, "0 passed"),
         (lambda load: load().drop("vendor_id"), {}, "several columns"),
-        (lambda load: load(), {"max_candidates": 1}, "2 candidates, 1 tried, 1 passed"),
         (lambda load: load(), {"max_name_shift": 0.18}, "card went from 50.0% to 66.7%"),
     ],
-    ids=["gone", "wrong", "twins", "no overlap", "failed check", "two lost", "untried", "shift"],
+    ids=["gone", "wrong", "twins", "no overlap", "failed check", "two lost", "shift"],
 )
 def test_doubt_goes_to_a_person_and_publishes_nothing(
     warehouse, drifted, case_of, damage, policy, reason
@@ -100,6 +109,38 @@ def built(spark, warehouse, lookup):
     return warehouse
 
 
+def test_a_heal_changes_only_the_trips_that_the_load_names(spark, warehouse, drifted, lookup):
+    voided = trip("2022-03-01", pu_location_id=1, do_location_id=23)
+    same_id = trip("2022-03-01", pu_location_id=12, do_location_id=3, total_amount=4.0)
+    newer = trip("2022-03-02", load=3, total_amount=5.0)
+    raw = raw_table(spark, *KNOWN, voided, same_id, newer, trip("2022-05-01", total_amount=6.0))
+    rebuild(warehouse, raw, lookup, YEAR)
+    refund = trip("2022-03-01", load=2, pu_location_id=1, do_location_id=23, total_amount=-1.0)
+    load = drifted(KNOWN[1], NEW, refund, trip("2022-03-02", load=2))
+    for _ in range(2):
+        outcome = repair_load(warehouse, "load", RepairCase(load, raw, lookup, YEAR))
+        assert (outcome.final_status, outcome.staged_rows) == ("healed", 3)
+        assert values(warehouse.staging.read(), "total_amount") == [4, 5, 6, 10, 12, 30]
+        assert values(warehouse.report.read()) == values(daily_report(warehouse.staging.read()))
+
+
+def test_a_mixed_history_is_rebuilt_despite_the_faults_of_old_loads(spark, built, drifted, lookup):
+    old_fault, july = trip("2022-03-01", dropoff_datetime=None), trip("2022-07-01", payment_type=2)
+    built.raw.append(raw_table(spark, old_fault))
+    built.raw.append(drifted(*KNOWN, july))
+    assert repair_stored(built, YEAR).final_status == "healed"
+    well_named = raw_table(spark, *KNOWN, NEW, old_fault, july)
+    assert values(built.report.read()) == values(report_from_raw(well_named, lookup, YEAR))
+
+
+def test_a_retype_that_breaks_the_build_needs_a_person(spark, built):
+    built.raw.append(raw_table(spark, NEW).withColumn("payment_type", F.lit("2")))
+    assert repair_stored(built, YEAR).final_status == "noop"
+    built.raw.append(raw_table(spark, NEW).withColumn("payment_type", F.lit("CRD")))
+    outcome = repair_stored(built, YEAR)
+    assert (outcome.final_status, outcome.old_column) == ("needs_human", "payment_type")
+
+
 def test_a_rename_of_the_whole_table_is_healed_against_the_earlier_build(built):
     report = values(built.report.read())
     built.raw.rename_column("payment_type", "payment_method")
@@ -144,6 +185,29 @@ def test_each_bad_proposal_gets_its_finding(spark, drifted, case_of):
     assert values(no_rows) == [(1, "reject", "failed_check", 0, 1)]
 
 
+def test_a_default_takes_part_in_breaking_ties(spark, drifted, case_of):
+    load = drifted(*KNOWN, trip("2022-01-10", payment_type=None))
+    offered = proposals(spark, *[(*DEFAULTED[:2], default) for default in (0, 9)])
+    ranked = rank_proposals(case_of(load), offered)
+    assert values(ranked, "candidate_id", "changed_trips") == [(1, 0), (2, 1)]
+
+
+def test_any_number_of_proposals_costs_the_same_scans(spark, odd_dir):
+    tables = read_tables(spark, odd_dir, "drifted_trips", "raw_trips", "payment_lookup")
+    case = RepairCase(*tables, YEAR)
+    name = "array('payment_method', 'dispatch_channel', 'vendor_id', 'absent')[int({} % 4)]"
+    columns = "id", name.format("id"), name.format("id DIV 4"), "nullif(id DIV 16, 0)"
+
+    def scans_for(n_proposals):
+        offered = proposals(spark).union(spark.range(n_proposals).selectExpr(*columns))
+        with executed_plans(spark) as plans:
+            places = values(rank_proposals(case, offered), "place")
+        assert places == list(range(1, n_proposals + 1))
+        return "".join(plans).count("_trips.parquet")
+
+    assert scans_for(10_001) == scans_for(8) == 3
+
+
 @pytest.mark.parametrize(
     ("offered", "limit", "steps"),
     [
