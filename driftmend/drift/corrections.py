@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from driftmend.drift.values import clock_shifts, positive_medians
 from driftmend.functions.numbers import denoised
-from driftmend.operators.joins import join_by_size
-from driftmend.runtime import checkpoint
+from driftmend.operators.diff import count_sides, stack_sides
+from driftmend.operators.joins import join_by_size, measured
 
 
 def restore_units(
@@ -23,7 +23,7 @@ def restore_units(
     exponent = F.round(F.log10(F.col("new_median") / F.col("old_median")))
     factors = medians.select(*by, F.pow(10.0, exponent).alias("unit_factor"))
     return (
-        join_by_size(current, checkpoint(factors), by, "left")
+        join_by_size(current, measured(factors), by, "left")
         .fillna(1.0, ["unit_factor"])
         .withColumns({name: F.col(name) / F.col("unit_factor") for name in columns})
     )
@@ -34,34 +34,60 @@ def restore_clocks(
     current: DataFrame,
     by: Sequence[str],
     columns: Sequence[str],
+    keys: Sequence[str],
     min_gain: float = 0.1,
-    min_rows: int = 100,
+    sigmas: float = 2.0,
 ) -> DataFrame:
-    """Set the times in ``columns`` back by each group's ``shift_hours``, judged on the first.
+    """Set the times in ``columns`` back where a group's clock moved, judged on the first of them.
 
-    A few rows fit some other hour by chance. So a group is shifted only if both sides have
-    ``min_rows`` and the shift raises the overlap by ``min_gain``.
+    Each row gets the ``shift_hours`` taken off it, and a ``clock``:
+
+    - "restored": the shift raises the overlap of the daily patterns by ``min_gain``, and by
+      ``sigmas`` times what chance gives with so many rows;
+    - "known_record": the clock moved, but the baseline has this row's ``keys`` as they were sent,
+      so it is a record sent again on the old clock, and stays;
+    - "steady": the patterns agree beyond chance, and no shift does clearly better;
+    - "undecided": the evidence is too weak either way, or the baseline lacks the group.
     """
-    gain = F.col("overlap_after") - F.col("overlap_before")
-    shifts = (
-        clock_shifts(baseline, current, by, columns[0])
-        .where((denoised(gain) >= min_gain) & (F.least("n_old", "n_new") >= min_rows))
-        .select(*by, "shift_hours")
+    gain = denoised(F.col("overlap_after") - F.col("overlap_before"))
+    chance = sigmas * F.sqrt(1 / F.col("n_old") + 1 / F.col("n_new"))
+    clock = (
+        F.when((gain >= min_gain) & (gain >= chance), "restored")
+        .when((gain < min_gain) & (gain < chance) & (F.col("overlap_before") > chance), "steady")
+        .alias("clock")
     )
+    groups = clock_shifts(baseline, current, by, columns[0]).select(*by, "shift_hours", clock)
+    judged = join_by_size(current, measured(groups), by, "left").fillna("undecided", ["clock"])
+
+    moved = F.col("clock") == "restored"
+    on_both_sides = count_sides(stack_sides(baseline, judged.where(moved), keys), keys)
+    known = on_both_sides.where("n_old > 0 AND n_new > 0").select(*keys, F.lit(True).alias("known"))
+    row_clock = F.when(moved & F.col("known"), "known_record").otherwise(F.col("clock"))
     offset = F.make_dt_interval(hours=F.col("shift_hours"))
     return (
-        join_by_size(current, checkpoint(shifts), by, "left")
-        .fillna(0, ["shift_hours"])
+        join_by_size(judged, measured(known), keys, "left")
+        .withColumn("clock", row_clock)
+        .withColumn("shift_hours", F.when(moved, F.col("shift_hours")).otherwise(0))
         .withColumns({name: F.col(name) - offset for name in columns})
+        .drop("known")
     )
 
 
 def restore_codes(current: DataFrame, remaps: DataFrame, by: Sequence[str], code: str) -> DataFrame:
-    """Undo the certain ones of :func:`code_remaps`. ``sent_code`` keeps what the source sent."""
-    certain = remaps.where("remapped").select(*by, F.col("new_code").alias("sent_code"), "old_code")
+    """Undo the proven ones of :func:`code_remaps`, and mark the rows whose code is ``undecided``.
+
+    ``sent_code`` keeps what the source sent. Within a group, two sent codes never end as one.
+    """
+    verdicts = remaps.where("remapped OR undecided").select(
+        *by,
+        F.col("new_code").alias("sent_code"),
+        F.when(F.col("remapped"), F.col("old_code")).alias("old_code"),
+        "undecided",
+    )
     sent = current.withColumn("sent_code", F.col(code))
     return (
-        join_by_size(sent, checkpoint(certain), [*by, "sent_code"], "left")
+        join_by_size(sent, measured(verdicts), [*by, "sent_code"], "left")
         .withColumn(code, F.coalesce("old_code", code))
+        .fillna(False, ["undecided"])
         .drop("old_code")
     )

@@ -6,7 +6,7 @@ Tables are compared group by group, because one source's change drowns in the to
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmend.functions.columns import is_true
@@ -198,17 +198,22 @@ def code_remaps(
     order_by: Sequence[str],
     code: str,
     min_share: float = 0.8,
-    min_records: int = 5,
+    sigmas: float = 2.0,
 ) -> DataFrame:
     """What each ``new_code`` used to be, going by the records that both tables have a code for.
 
     ``old_code`` is the commonest earlier code of its ``n_records``, the least among equals, and
-    ``share`` the part of them that had it. The code is ``remapped`` if that is another code, with
-    at least ``min_share`` of at least ``min_records``; fewer may be ordinary corrections.
+    ``share`` the part of them that had it. If several new codes claim one old code, only the one
+    with the most records may move to it.
+
+    A group's moves are ``remapped`` all together or not at all. They must leave no two of its codes
+    as one, agree with ``min_share`` of their records, and with more than half by ``sigmas``
+    standard deviations, as a few records may be ordinary corrections. A code that points to another
+    and is not remapped is ``undecided``.
     """
     columns = list(dict.fromkeys([*keys, *by, *order_by, code]))
     version = F.struct(*dict.fromkeys([*order_by, code]))
-    records = (
+    claims = (
         stack_sides(baseline, current, columns)
         .where(F.isnotnull(code))
         .groupBy(*dict.fromkeys([*keys, *by]))
@@ -217,18 +222,42 @@ def code_remaps(
             F.max(F.when(F.col("is_new"), version))[code].alias("new_code"),
         )
         .dropna(subset=["old_code", "new_code"])
-    )
-    is_certain = (denoised(F.col("share")) >= min_share) & (F.col("n_records") >= min_records)
-    return (
-        records.groupBy(*by, "new_code", "old_code")
+        .groupBy(*by, "new_code", "old_code")
         .count()
+    )
+    # A code that is sent but never on a known record claims itself, so that nothing merges with it.
+    sent = current.where(F.isnotnull(code)).select(*by, code).distinct()
+    codes = (
+        claims.union(sent.select(*by, code, code, F.lit(0)))
         .groupBy(*by, "new_code")
         .agg(
             F.min_by("old_code", F.struct(-F.col("count"), "old_code")).alias("old_code"),
             F.sum("count").alias("n_records"),
-            (F.max("count") / F.sum("count")).alias("share"),
+            F.max("count").alias("n_agreeing"),
+        )
+    )
+
+    group = Window.partitionBy(*by)
+    rivals = Window.partitionBy(*by, "old_code")
+    points_away, moves = F.col("old_code") != F.col("new_code"), F.col("moves")
+    wins = F.row_number().over(rivals.orderBy(F.desc("n_agreeing"), points_away, "new_code")) == 1
+    ends_as = F.when(moves, F.col("old_code")).otherwise(F.col("new_code"))
+    one_to_one = F.size(F.collect_set(ends_as).over(group)) == F.count("*").over(group)
+    n, agreeing = (F.sum(F.when(moves, F.col(c))).over(group) for c in ("n_records", "n_agreeing"))
+    proven = (denoised(agreeing / n) >= min_share) & (2 * agreeing - n > sigmas * F.sqrt(n))
+    return (
+        codes.withColumn("moves", points_away & wins)
+        .withColumn("remapped", moves & one_to_one & proven)
+        .where(F.col("n_records") > 0)
+        .select(
+            *by,
+            "new_code",
+            "old_code",
+            "n_records",
+            (F.col("n_agreeing") / F.col("n_records")).alias("share"),
+            "remapped",
+            (points_away & ~F.col("remapped")).alias("undecided"),
         )
-        .withColumn("remapped", (F.col("old_code") != F.col("new_code")) & is_certain)
     )
 
 

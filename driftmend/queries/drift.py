@@ -107,7 +107,7 @@ def clock_shift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def clock_shift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new loads, with the times of vendors that changed their time zone set back."""
     times = ["pickup_datetime", "dropoff_datetime"]
-    return restore_clocks(*_old_and_new(spark, data_dir), ["vendor_id"], times)
+    return restore_clocks(*_old_and_new(spark, data_dir), ["vendor_id"], times, TRIP_KEY)
 
 
 def payment_code_remaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,13 +207,23 @@ QUALIFY row_number() OVER (
 """
 
 LOADS_ON_BASELINE_CLOCK = f"""
+WITH vendors AS (
+    SELECT vendor_id AS vendor, shift_hours AS shift, overlap_after - overlap_before AS gain,
+           2 * sqrt(1 / n_old + 1 / n_new) AS chance, gain >= greatest(0.1, chance) AS moved,
+           gain < least(0.1, chance) AND overlap_before > chance AS steady
+    FROM ({CLOCK_SHIFTS})
+), known AS (
+    SELECT DISTINCT struct_pack({KEY})::VARCHAR AS trip FROM raw_trips
+)
 SELECT * REPLACE (pickup_datetime - to_hours(shift_hours) AS pickup_datetime,
                   dropoff_datetime - to_hours(shift_hours) AS dropoff_datetime)
 FROM (
-    SELECT trips.*, coalesce(shift_hours, 0) AS shift_hours
-    FROM incoming_trips AS trips LEFT JOIN ({CLOCK_SHIFTS}) AS shifts
-        ON trips.vendor_id IS NOT DISTINCT FROM shifts.vendor_id
-       AND n_old >= 100 AND n_new >= 100 AND overlap_after - overlap_before >= 0.1
+    SELECT trips.*, if(moved AND trip IS NULL, shift, 0) AS shift_hours,
+           CASE WHEN moved THEN if(trip IS NULL, 'restored', 'known_record')
+                WHEN steady THEN 'steady' ELSE 'undecided' END AS clock
+    FROM incoming_trips AS trips
+    LEFT JOIN vendors ON vendor_id IS NOT DISTINCT FROM vendor
+    LEFT JOIN known ON struct_pack({KEY})::VARCHAR = trip
 )
 """
 
@@ -222,19 +232,36 @@ WITH latest AS (
     SELECT vendor_id, ({KEY}, vendor_id) AS trip, is_new, payment_type FROM {_SIDES}
     WHERE payment_type IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY trip, is_new ORDER BY {LATEST_FIRST}) = 1
+), claims AS (
+    SELECT b.vendor_id, b.payment_type AS new_code, a.payment_type AS old_code, count(*) AS n
+    FROM latest AS a JOIN latest AS b ON a.trip IS NOT DISTINCT FROM b.trip AND a.is_new < b.is_new
+    GROUP BY 1, 2, 3
+    UNION SELECT vendor_id, payment_type, payment_type, 0 FROM incoming_trips
+    WHERE payment_type IS NOT NULL
+), codes AS (
+    SELECT *, (sum(n) OVER code)::BIGINT AS n_records FROM claims
+    WINDOW code AS (PARTITION BY vendor_id, new_code)
+    QUALIFY row_number() OVER (code ORDER BY n DESC, old_code) = 1
+), planned AS (
+    SELECT *, old_code <> new_code AND row_number() OVER (
+        PARTITION BY vendor_id, old_code ORDER BY n DESC, old_code <> new_code, new_code
+    ) = 1 AS moves
+    FROM codes
+), proven AS (
+    SELECT vendor_id AS vendor, sum(n) FILTER (moves) AS yes, sum(n_records) FILTER (moves) AS total
+    FROM planned GROUP BY vendor_id
+    HAVING count(DISTINCT if(moves, old_code, new_code)) = count(*)
+       AND yes / total >= 0.8 AND yes > total / 2 + sqrt(total)
 )
-SELECT b.vendor_id, b.payment_type AS new_code, a.payment_type AS old_code,
-       (sum(count(*)) OVER code)::BIGINT AS n_records, count(*) / n_records AS share,
-       old_code <> new_code AND share >= 0.8 AND n_records >= 5 AS remapped
-FROM latest AS a JOIN latest AS b ON a.trip IS NOT DISTINCT FROM b.trip AND a.is_new < b.is_new
-GROUP BY 1, 2, 3
-WINDOW code AS (PARTITION BY b.vendor_id, b.payment_type)
-QUALIFY row_number() OVER (code ORDER BY count(*) DESC, a.payment_type) = 1
+SELECT vendor_id, new_code, old_code, n_records, n / n_records AS share,
+       moves AND total IS NOT NULL AS remapped, old_code <> new_code AND NOT remapped AS undecided
+FROM planned LEFT JOIN proven ON vendor_id IS NOT DISTINCT FROM vendor
+WHERE n_records > 0
 """
 
 LOADS_WITH_BASELINE_CODES = f"""
 SELECT trips.* REPLACE (if(remapped, old_code, payment_type) AS payment_type),
-       trips.payment_type AS sent_code
+       trips.payment_type AS sent_code, undecided IS TRUE AS undecided
 FROM incoming_trips AS trips LEFT JOIN ({PAYMENT_CODE_REMAPS}) AS remaps
     ON trips.vendor_id IS NOT DISTINCT FROM remaps.vendor_id AND payment_type = new_code
 """

@@ -1,5 +1,6 @@
 """Drift measures on inputs whose drift is known."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -15,7 +16,10 @@ from driftmend.drift.values import (
     label_shift,
     null_and_scale_drift,
 )
+from driftmend.plans.model import TRIP_KEY
 from driftmend.queries.dataset import read_table
+from driftmend.queries.drift import clock_shift_repair, payment_code_repair
+from tests.comparing import data_folder
 from tests.samples import table, values
 
 
@@ -93,10 +97,56 @@ def test_clock_shifts_wrap_at_midnight_and_prefer_the_positive(spark, new_hours,
     assert values(shifts, "shift_hours") == [shift]
 
 
-def test_clocks_are_restored_only_on_enough_evidence(spark):
-    old, new = at_hours(spark, 1, 1, 2), at_hours(spark, 6, 6, 7)
-    assert values(restore_clocks(old, new, ["g"], ["t"], min_rows=3), "t") == values(old, "t")
-    assert values(restore_clocks(old, new, ["g"], ["t"], min_rows=4), "t") == values(new, "t")
+@pytest.mark.parametrize(
+    ("new_hours", "copies", "clock"),
+    [([6, 6, 7], 5, "restored"), ([6, 6, 7], 1, "undecided"), ([1, 1, 2], 5, "steady")],
+)
+def test_clocks_are_restored_only_on_enough_evidence(spark, new_hours, copies, clock):
+    old, new = at_hours(spark, *[1, 1, 2] * copies), at_hours(spark, *new_hours * copies)
+    restored = restore_clocks(old, new, ["g"], ["t"], ["t"])
+    assert set(values(restored, "clock")) == {clock}
+    assert values(restored, "t") == values(new if clock == "undecided" else old, "t")
+
+
+def test_a_record_sent_again_on_the_old_clock_stays(spark):
+    old, new = at_hours(spark, *[1, 1, 2] * 9), at_hours(spark, *[30, 30, 31] * 9, 2)
+    restored = restore_clocks(old, new, ["g"], ["t"], ["t"])
+    assert set(values(restored, "clock", "shift_hours")) == {("restored", 5), ("known_record", 0)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_repairs_lose_no_known_trip_and_merge_no_codes(spark, scale):
+    folder = data_folder(scale)
+    raw, incoming = (read_table(spark, folder, name) for name in ("raw_trips", "incoming_trips"))
+    known = set(values(raw, *TRIP_KEY))
+    sent_again = Counter(key for key in values(incoming, *TRIP_KEY) if key in known)
+    restored = Counter(values(clock_shift_repair(spark, folder), *TRIP_KEY))
+    assert sent_again and sent_again <= restored
+
+    repaired = payment_code_repair(spark, folder)
+    codes = set(values(repaired, "vendor_id", "payment_type", "sent_code"))
+    assert len({(vendor, code) for vendor, code, _ in codes}) == len(codes)
+
+
+@pytest.mark.parametrize(
+    ("seen", "only_new", "mapping", "undecided"),
+    [
+        ({(1, 2): 10, (2, 1): 4}, [], {1: 2, 2: 1}, set()),
+        ({(1, 2): 10, (2, 1): 4, (1, 3): 1}, [], {1: 2, 2: 1, 3: 3}, {3}),
+        ({(1, 7): 10}, [], {7: 1}, set()),
+        ({(1, 2): 10}, [1], {1: 1, 2: 2}, {2}),
+        ({(1, 2): 10, (1, 1): 3}, [], {1: 1, 2: 2}, {2}),
+        ({(1, 2): 1, (2, 1): 1}, [], {1: 1, 2: 2}, {1, 2}),
+    ],
+    ids=["uneven swap", "stray correction", "renumbered", "half seen", "merged", "too few"],
+)
+def test_a_mapping_is_applied_whole_or_not_at_all(spark, seen, only_new, mapping, undecided):
+    pairs = enumerate([*Counter(seen).elements(), *[(None, code) for code in only_new]])
+    records = table(spark, "id int, g int, old int, new int", *[(n, 1, *pair) for n, pair in pairs])
+    old, new = (records.selectExpr("id", "g", f"{side} AS code") for side in ("old", "new"))
+    restored = restore_codes(new, code_remaps(old, new, ["g"], ["id"], [], "code"), ["g"], "code")
+    rows = values(restored, "sent_code", "code", "undecided")
+    assert set(rows) == {(sent, code, sent in undecided) for sent, code in mapping.items()}
 
 
 def test_a_swap_of_equally_common_codes_shows_only_in_repeated_records(spark):
@@ -109,4 +159,4 @@ def test_a_swap_of_equally_common_codes_shows_only_in_repeated_records(spark):
         (1, 2, True),
         (2, 1, True),
     ]
-    assert values(restore_codes(new, remaps, ["g"], "code").drop("sent_code")) == values(old)
+    assert values(restore_codes(new, remaps, ["g"], "code"), *old.columns) == values(old)
