@@ -7,7 +7,8 @@ and comments count like code.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftmend.functions.text import or_empty
+from driftmend.functions.columns import is_true
+from driftmend.functions.text import ascii_lower, or_empty
 
 # A stale name is not continued by a letter or an underscore; a whole word touches no word
 # character on either side. Detection uses the looser test, so that it errs towards reporting.
@@ -52,6 +53,15 @@ def replace_word(sql: Column, old_name: Column, new_name: Column) -> Column:
     return F.regexp_replace(sql, _pattern(old_name, WORD_START, WORD_END), _escaped(new_name))
 
 
+def is_rename_of(patch: Column, original: Column, old_name: Column, new_name: Column) -> Column:
+    """Whether ``patch`` is ``original`` with the name replaced, up to case and white space."""
+
+    def canonical(sql: Column) -> Column:
+        return ascii_lower(F.trim(F.regexp_replace(sql, r"[ \t\r\n]+", " ")))
+
+    return is_true(canonical(patch) == canonical(replace_word(original, old_name, new_name)))
+
+
 def code_lines(sql: Column) -> Column:
     """The non-empty lines of ``sql``, without trailing blanks."""
     lines = F.transform(F.split(or_empty(sql), "\n"), lambda line: F.rtrim(line, F.lit(" \t\r")))

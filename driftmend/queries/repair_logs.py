@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftmend.plans.warehouse import Warehouse
 from driftmend.queries.dataset import RENAMED, read_table, read_tables
 from driftmend.repair.assets import blast_radius, rewrite_assets, stale_assets
+from driftmend.repair.deployment import ASSETS, deploy_patches, deployment_status
 from driftmend.repair.patches import (
     changed_lines,
     proposed_patches,
     replay_outcomes,
     review_by_rule,
+    shipped_patches,
     verify_deployments,
 )
 from driftmend.repair.replies import diagnoses, fixes, list_items, scorecards, verdicts
@@ -62,6 +65,15 @@ def deployed_patch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_deployments(*read_tables(spark, data_dir, "repair_incidents", "agent_replies"))
 
 
+def deploy_agent_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored SQL assets, after each approved patch was verified, and deployed or withheld."""
+    warehouse = Warehouse.in_scratch(spark)
+    warehouse.table(ASSETS).replace(read_table(spark, data_dir, "sql_assets"))
+    shipped = shipped_patches(*read_tables(spark, data_dir, "repair_incidents", "agent_replies"))
+    deploy_patches(warehouse, shipped)
+    return deployment_status(warehouse)
+
+
 def stale_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which SQL assets still name the old payment column, and which are fixed."""
     return stale_assets(read_table(spark, data_dir, "sql_assets"), OLD_NAME, NEW_NAME)

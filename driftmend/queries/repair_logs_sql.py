@@ -47,6 +47,12 @@ def _criterion(name: str) -> str:
         )"""
 
 
+def _canonical(sql: str) -> str:
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    spaced = rf"trim(regexp_replace({sql}, '[ \t\r\n]+', ' ', 'g'), ' ')"
+    return f"translate({spaced}, '{letters}', '{letters.lower()}')"
+
+
 def _latest(agent: str, reading: str) -> str:
     return f"""(
         SELECT incident_id, attempt_n, {reading} FROM {_replies(agent)}
@@ -182,6 +188,29 @@ FROM (
 )
 """
 
+ASSETS_AFTER_DEPLOYMENT = rf"""
+WITH shipped AS (
+    SELECT *, if(body IS NULL, NULL, {_PATCH}) AS patch, array_to_string(list_transform(
+               regexp_extract_all(current_sql, '\w+|\W+'),
+               lambda token: if(lower(token) = lower(renamed_from), renamed_to, token)
+           ), '') AS wanted
+    FROM (SELECT incident_id, attempts AS attempt_n, outcome FROM ({REPAIR_OUTCOMES}))
+    LEFT JOIN {_latest("fixer", "body")} USING (incident_id, attempt_n)
+    JOIN repair_incidents USING (incident_id)
+    WHERE outcome = 'deployed'
+), verified AS (
+    SELECT *, ({_canonical("patch")} = {_canonical("coalesce(wanted, '')")}) IS TRUE AS sound
+    FROM shipped
+)
+SELECT asset_name, if(sound, patch, sql_text) AS sql_text,
+       count(*) FILTER (sound) OVER asset AS n_deployed,
+       count(*) FILTER (NOT sound) OVER asset AS n_withheld,
+       if(sound, verified.incident_id, NULL) AS incident_id, if(sound, attempt_n, NULL) AS attempt_n
+FROM sql_assets LEFT JOIN verified USING (asset_name)
+WINDOW asset AS (PARTITION BY asset_name)
+QUALIFY row_number() OVER (asset ORDER BY sound DESC, opened_at DESC, verified.incident_id DESC) = 1
+"""
+
 STALE_ASSETS = f"""
 SELECT asset_name, len(pieces)::INT - 1 AS n_stale,
        if(n_stale > 0, len(string_split(pieces[1], chr(10))), NULL)::INT AS first_stale_line,

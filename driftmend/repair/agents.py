@@ -12,11 +12,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.functions.sql_text import is_fixed
+from driftmend.functions.columns import is_true
 from driftmend.functions.text import fenced, or_default, or_empty
 from driftmend.functions.times import timestamp_literal
 from driftmend.operators.schema import union_all
-from driftmend.repair.patches import ships
+from driftmend.repair.patches import only_renames, ships
 from driftmend.repair.replies import (
     ASSESSOR,
     CRITERIA,
@@ -48,7 +48,7 @@ INSTRUCTIONS = {
     ),
     REVIEWER: (
         "Decide whether the proposed query may go live. It may not if it misses a criterion, still "
-        "uses the old column anywhere, or adds code that it does not need. Answer with the lines "
+        "uses the old column, or changes anything else in the original. Answer with the lines "
         "'DECISION: ' approve or reject, 'CONFIDENCE: ' from 0 to 1, 'CORRECTNESS: ' and "
         "'QUALITY: ' with findings or none, and 'RATIONALE: ...'."
     ),
@@ -62,19 +62,24 @@ INSTRUCTIONS = {
 
 @dataclass(frozen=True)
 class AgentRun:
-    """One row per incident in ``outcomes``, and everything the agents said as a reply log."""
+    """One row per incident in ``outcomes``, and everything the agents said as a reply log.
+
+    ``shipped`` holds the patches that passed their gates, as ``deploy_patches`` takes them.
+    """
 
     outcomes: DataFrame
     replies: DataFrame
+    shipped: DataFrame
 
 
 def repair_with_agents(
-    incidents: DataFrame, chat: Chat, parallelism: int | None = None
+    incidents: DataFrame, chat: Chat, parallelism: int | None = None, sound: Column | None = None
 ) -> AgentRun:
     """Diagnose each incident, then fix, review and assess until a patch ships or attempts run out.
 
     Each new attempt is told why the last one fell short. A patch that ships is "healed" only if it
-    really uses the new column name and not the old; everything else "needs_human" and has no
+    is ``sound``, a condition on ``patch_sql`` and the incident's columns. By default it must differ
+    from the current query by the rename alone. Everything else "needs_human" and has no
     ``patch_sql``. ``parallelism`` is the number of model calls in flight.
     """
     n_partitions = parallelism or incidents.sparkSession.sparkContext.defaultParallelism
@@ -82,7 +87,9 @@ def repair_with_agents(
     while not (unfinished := steps[-1].where(~_is_finished())).isEmpty():
         steps.append(checkpoint(_attempt(unfinished, chat)))
     history = union_all(steps)
-    return AgentRun(_outcomes(history.where(_is_finished())), _reply_log(history))
+    outcomes = _outcomes(history.where(_is_finished()), only_renames() if sound is None else sound)
+    shipped = history.where("shipped").select(*incidents.columns, "attempt_n", "patch_sql")
+    return AgentRun(outcomes, _reply_log(history), shipped)
 
 
 def _ask(
@@ -128,7 +135,7 @@ def _diagnose(incidents: DataFrame, chat: Chat) -> DataFrame:
 def _attempt(unfinished: DataFrame, chat: Chat) -> DataFrame:
     task = {"Diagnosis": "root_cause", "Criteria": "criteria"}
     to_fix = {**task, "Feedback": "feedback", "Current query": "current_sql"}
-    to_judge = {**task, "Proposed query": "patch_sql"}
+    to_judge = {**task, "Original query": "current_sql", "Proposed query": "patch_sql"}
     review, assessment = F.col(REVIEWER), F.col(ASSESSOR)
     approved = approves(review)
     shortcoming = F.when(approved, explanation(assessment, "REASON"))
@@ -150,9 +157,8 @@ def _is_finished() -> Column:
     return F.col("shipped") | (F.col("attempt_n") >= F.col("max_attempts"))
 
 
-def _outcomes(finished: DataFrame) -> DataFrame:
-    patch = F.col("patch_sql")
-    healed = F.col("shipped") & is_fixed(patch, F.col("renamed_from"), F.col("renamed_to"))
+def _outcomes(finished: DataFrame, sound: Column) -> DataFrame:
+    healed = F.col("shipped") & is_true(sound)
     return finished.select(
         "incident_id",
         "asset_name",
@@ -160,7 +166,7 @@ def _outcomes(finished: DataFrame) -> DataFrame:
         F.col("attempt_n").alias("attempts"),
         "quality",
         "root_cause",
-        F.when(healed, patch).alias("patch_sql"),
+        F.when(healed, F.col("patch_sql")).alias("patch_sql"),
     )
 
 

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmend.functions.columns import is_true
-from driftmend.functions.sql_text import code_lines, count_common, has_stale, is_fixed, mentions
+from driftmend.functions.sql_text import (
+    code_lines,
+    count_common,
+    has_stale,
+    is_fixed,
+    is_rename_of,
+    mentions,
+)
 from driftmend.functions.text import fenced, or_default
 from driftmend.operators.joins import join_salted
 from driftmend.repair.replies import (
@@ -121,11 +128,10 @@ def replay_outcomes(incidents: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def verify_deployments(incidents: DataFrame, replies: DataFrame) -> DataFrame:
-    """Check the patch of every deployed incident, to catch approvals that should not have been.
+def shipped_patches(incidents: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each incident that passed its gates, with the ``attempt_n`` that did and its ``patch_sql``.
 
-    The patch is the latest fix of the attempt that shipped, or the unchanged SQL if the log has
-    none. Gives its rule ``finding``, and ``healed`` if it uses the new name and not the old.
+    The patch comes from that attempt's latest fix, and is null if the log has none.
     """
     shipped = (
         replay_outcomes(incidents, replies)
@@ -136,20 +142,36 @@ def verify_deployments(incidents: DataFrame, replies: DataFrame) -> DataFrame:
     fixes = (
         replies.where(F.col("agent") == FIXER)
         .groupBy("incident_id", "attempt_n")
-        .agg(latest_sql.alias("fenced_sql"))
+        .agg(latest_sql.alias("patch_sql"))
     )
-    patch = or_default(F.col("fenced_sql"), F.col("current_sql"))
-    names = F.col("renamed_from"), F.col("renamed_to")
+    patch = F.when(F.isnotnull("patch_sql"), or_default(F.col("patch_sql"), F.col("current_sql")))
     return (
         shipped.join(fixes, ["incident_id", "attempt_n"], "left")
         .join(incidents, "incident_id")
-        .select(
-            "incident_id",
-            "asset_name",
-            "attempt_n",
-            patch_finding(patch, *names).alias("finding"),
-            is_fixed(patch, *names).alias("healed"),
-        )
+        .withColumn("patch_sql", patch)
+    )
+
+
+def only_renames() -> Column:
+    """The default verification: ``patch_sql`` makes the incident's rename and nothing else."""
+    names = F.col("renamed_from"), F.col("renamed_to")
+    return is_rename_of(F.col("patch_sql"), F.col("current_sql"), *names)
+
+
+def verify_deployments(incidents: DataFrame, replies: DataFrame) -> DataFrame:
+    """Check the patch of every deployed incident, to catch approvals that should not have been.
+
+    Where the log has no fix, the unchanged SQL is checked. Gives the patch's rule ``finding``, and
+    ``healed`` if it uses the new name and not the old.
+    """
+    patch = F.coalesce("patch_sql", "current_sql")
+    names = F.col("renamed_from"), F.col("renamed_to")
+    return shipped_patches(incidents, replies).select(
+        "incident_id",
+        "asset_name",
+        "attempt_n",
+        patch_finding(patch, *names).alias("finding"),
+        is_fixed(patch, *names).alias("healed"),
     )
 
 

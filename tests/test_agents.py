@@ -6,10 +6,13 @@ import urllib.error
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftmend.repair import chat as chat_client
 from driftmend.repair.agents import repair_with_agents
+from driftmend.repair.deployment import ASSETS, DEPLOYMENT_LOG, deploy_patches
 from driftmend.repair.patches import replay_outcomes
+from driftmend.sinks.table import Table
 from tests.samples import table, values
 
 INCIDENTS = (
@@ -24,7 +27,7 @@ def incidents_with(spark, *settings):
         (n, script, limit, bar, script, "old", "new", "select old from t join k on old = id")
         for n, (script, limit, bar) in enumerate(settings)
     ]
-    return table(spark, INCIDENTS, *rows)
+    return table(spark, INCIDENTS, *rows).selectExpr("*", "TIMESTAMP_NTZ '2022-02-01' AS opened_at")
 
 
 def scripted_chat(call_folder):
@@ -37,7 +40,7 @@ def scripted_chat(call_folder):
             join = "new" if heard or "careful" in request else "old"
             return f"```sql\nselect new from t join k on {join} = id\n```"
         if agent == "reviewer":
-            if "on old" in request and "lenient" not in request:
+            if "on old" in request.partition("## Proposed query")[2] and "lenient" not in request:
                 return "DECISION: reject\nRATIONALE: finish the join"
             return "DECISION: Approved."
         return "OVERALL: 8/10"
@@ -71,6 +74,45 @@ def test_incidents_end_by_their_gates_and_no_reply_is_asked_for_twice(spark, tmp
     assert run.replies.count() == len(list(tmp_path.iterdir())) == 30
 
 
+def test_only_a_pure_rename_is_deployed_and_a_rerun_doubles_nothing(spark, warehouse, monkeypatch):
+    patches = {
+        "careful": "SELECT new\n  from t join k on NEW = id",
+        "destructive": "DROP TABLE t -- new",
+        "joinless": "select new from t",
+        "refused": "select new from t join k on new = id",
+    }
+
+    def chat(agent, _instructions, request):
+        script = request.splitlines()[1]
+        approves = script != "refused" and "## Original query\nselect old" in request
+        decision = "approve" if approves else "reject"
+        return f"ROOT_CAUSE: {script}\nDECISION: {decision}\n```sql\n{patches[script]}\n```"
+
+    run = repair_with_agents(incidents_with(spark, *[(script, 1, 0) for script in patches]), chat)
+    assert values(run.outcomes.where("final_status = 'healed'"), "asset_name") == ["careful"]
+
+    assets = warehouse.table(ASSETS)
+    rows = [("view", name, "before") for name in patches]
+    assets.replace(table(spark, "strategy string, asset_name string, sql_text string", *rows))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "rewrite", lambda *_: 1 / 0)
+        deploy_patches(warehouse, run.shipped)
+    deploy_patches(warehouse, run.shipped)
+    assert values(assets.read()) == [("view", "careful", patches["careful"]), *rows[1:]]
+    assert values(warehouse.log(DEPLOYMENT_LOG).read(), "asset_name", "decision") == [
+        ("careful", "APPROVE"),
+        ("destructive", "NEEDS_HUMAN"),
+        ("joinless", "NEEDS_HUMAN"),
+    ]
+
+
+def test_a_caller_can_supply_the_verification(spark, tmp_path):
+    incidents = incidents_with(spark, ("careful", 1, 0), ("lenient", 1, 0))
+    sound = F.col("patch_sql").contains("on old")
+    outcomes = repair_with_agents(incidents, scripted_chat(tmp_path), sound=sound).outcomes
+    assert values(outcomes.where("final_status = 'healed'"), "asset_name") == ["lenient"]
+
+
 @pytest.fixture
 def respond_with(monkeypatch):
     """Answer HTTP requests with the given statuses, in this process, and list the requests."""

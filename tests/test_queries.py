@@ -89,6 +89,7 @@ SQL_OF = {
     repair.repair_attempt_loop: repair_sql.REPAIR_ATTEMPTS,
     repair.verify_repair: repair_sql.VERIFICATIONS,
     repair.repair_drifted_load: repair_sql.LOAD_REPAIR_OUTCOMES,
+    repair.repair_stored_history: repair_sql.REPORT_OF_REPAIRED_HISTORY,
     repair_logs.parse_diagnoses: repair_logs_sql.DIAGNOSES,
     repair_logs.parse_fixes: repair_logs_sql.FIXES,
     repair_logs.parse_verdicts: repair_logs_sql.VERDICTS,
@@ -132,3 +133,15 @@ def test_gated_publish_matches_its_sql_and_has_distinct_audit_ids(spark, data_di
     audit_ids = values(decisions, "audit_id")
     assert len(set(audit_ids)) == 8
     assert all(re.fullmatch("[0-9a-f]{6}", audit_id) for audit_id in audit_ids)
+
+
+def test_descriptions_follow_a_replaced_table(spark, data_dir):
+    described = reporting.describe_stored_tables(spark, data_dir)
+    assert_matches_sql(described, reporting_sql.STORED_COLUMNS, data_dir)
+
+
+def test_deployed_patches_match_their_sql_and_have_audit_ids(spark, data_dir):
+    assets = repair_logs.deploy_agent_patches(spark, data_dir)
+    assert_matches_sql(assets.drop("audit_id"), repair_logs_sql.ASSETS_AFTER_DEPLOYMENT, data_dir)
+    for n_deployed, audit_id in values(assets, "n_deployed", "audit_id"):
+        assert re.fullmatch("[0-9a-f]{6}", audit_id) if n_deployed else audit_id is None
