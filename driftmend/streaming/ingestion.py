@@ -1,18 +1,26 @@
 """Loading the publisher's monthly files as they arrive, each exactly once."""
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from driftmend.operators.schema import Schema, as_ddl, union_all
+from driftmend.filesystem import Folder
+from driftmend.operators.joins import join_null_safe
+from driftmend.operators.schema import Schema, as_ddl, missing_columns, union_all
 from driftmend.plans.ingestion import as_load, in_load_layout
-from driftmend.plans.model import LOAD_SCHEMA, MONEY_COLUMNS
+from driftmend.plans.model import MONEY_COLUMNS, STAGING_INPUTS
+from driftmend.plans.warehouse import Warehouse
+from driftmend.repair.mapping import with_deployed_mappings
 from driftmend.run_window import utc_now
-from driftmend.sources.monthly_files import file_name_in, harmonize
-from driftmend.streaming.running import Progress, arriving_files
+from driftmend.runtime import literal_frame
+from driftmend.sources.monthly_files import file_name_in, harmonize, our_name
+from driftmend.streaming.running import ORIGIN, Progress, arriving_files, checked_paths
+
+BEGUN_FILES = "state.begun_files"
 
 # The publisher's file layouts. A stream cannot take them from the files.
 _IN_ALL_FILES = {
@@ -44,33 +52,51 @@ FILE_SCHEMAS = {
 }
 
 
-def arriving_trips(
-    spark: SparkSession, source_folder: str, schemas: Mapping[str, Schema] = FILE_SCHEMAS
-) -> DataFrame:
-    """One stream of all taxi types' files, harmonized, with ``taxi_type`` and ``source_file``."""
+def ingest_arrivals(
+    warehouse: Warehouse,
+    source_folder: str,
+    progress: Progress,
+    schemas: Mapping[str, Schema] = FILE_SCHEMAS,
+    extracted_at: datetime | None = None,
+) -> StreamingQuery:
+    """Append the arriving files of all taxi types to the raw table, with one load time per start.
+
+    Rows keep their ``source_file`` and origin. The mappings deployed at the start apply, and a file
+    that still lacks a column that staging reads stops the stream with an error that names it.
+    """
+    warehouse = with_deployed_mappings(warehouse)
+    from_files = [name for name in STAGING_INPUTS if name not in ("taxi_type", "extracted_at")]
 
     def of_type(taxi_type: str) -> DataFrame:
+        spelled = {our_name(name): name for name in schemas[taxi_type]}
+        aliases = {alias: spelled.get(name) for alias, name in warehouse.aliases.items()}
         pattern = f"{source_folder}/{taxi_type}_tripdata_*.parquet"
-        rows = arriving_files(spark, pattern, schemas[taxi_type])
-        source_file = file_name_in(F.col("_metadata.file_path"))
-        tags = {"taxi_type": F.lit(taxi_type), "source_file": source_file}
+        rows = arriving_files(warehouse.spark, pattern, schemas[taxi_type], aliases)
+        tags = {"taxi_type": F.lit(taxi_type), "source_file": file_name_in(F.col("source_path"))}
         return harmonize(rows.withColumns(tags))
 
-    return union_all(map(of_type, schemas))
+    def take_batch(batch: DataFrame, _batch_id: int) -> None:
+        append_once(warehouse, batch, checked_paths(batch, from_files, warehouse.aliases))
 
+    rows = in_load_layout(as_load(union_all(map(of_type, schemas)), extracted_at or utc_now()))
+    if not warehouse.raw.exists():
+        warehouse.raw.append(literal_frame(warehouse.spark, [], as_ddl(dict(rows.dtypes))))
+    return progress.start(rows.writeStream.foreachBatch(take_batch))
 
-def ingest_arrivals(
-    trips: DataFrame, path: str, progress: Progress, extracted_at: datetime | None = None
-) -> StreamingQuery:
-    """Append a stream of :func:`arriving_trips` to a raw table, with one load time per start.
 
-    Spark's file sink logs the files that it has committed, and readers see only those. That makes
-    the load exactly-once, and it means that nothing else may write to ``path``.
-    """
-    rows = in_load_layout(as_load(trips, extracted_at or utc_now()))
-    return progress.start(rows.writeStream.format("parquet").option("path", path))
+def append_once(warehouse: Warehouse, rows: DataFrame, paths: Sequence[str]) -> None:
+    """Append ``rows``, which come from the files ``paths``, unless the raw table has them already.
 
-
-def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
-    """The raw rows that :func:`ingest_arrivals` has stored so far, which may be none."""
-    return spark.read.schema(as_ddl({**LOAD_SCHEMA, "source_file": "string"})).parquet(path)
+    Each file is marked before its rows are written. Only if a mark is found, so after a stop, are
+    the stored origins read, to leave out exactly those rows that had got through.
+    """
+    begun = Folder(warehouse.spark, warehouse.path_of(BEGUN_FILES))
+    marks = {path: hashlib.sha256(path.encode()).hexdigest() for path in paths}
+    if retried := [path for path in paths if begun.has(marks[path])]:
+        for stored in warehouse.raw.read_versions():
+            if not missing_columns(stored, ORIGIN):
+                arrived = stored.where(F.col("source_path").isin(retried)).select(*ORIGIN)
+                rows = join_null_safe(rows, arrived, ORIGIN, "anti")
+    for mark in marks.values():
+        begun.mark(mark)
+    warehouse.raw.append(rows)

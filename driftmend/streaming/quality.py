@@ -12,7 +12,7 @@ from driftmend.operators.checks import RowCheck, violates_any
 from driftmend.operators.profile import count_nulls
 from driftmend.runtime import configured
 from driftmend.sinks.table import Table
-from driftmend.streaming.running import Progress
+from driftmend.streaming.running import ORIGIN, Progress
 
 STATE_PARTITIONS = 4
 
@@ -37,6 +37,7 @@ class QualityGate:
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write and count one batch."""
+        batch = batch.drop(*ORIGIN)
         violates = violates_any(list(self.checks.values()))
         counts = batch.groupBy(*self.by).agg(
             F.count_if(~is_true(violates)).alias("n_accepted"),

@@ -1,11 +1,21 @@
 """Reading a folder as a stream, and starting a query with durable progress."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from driftmend.operators.schema import Schema, as_ddl
+from driftmend.functions.columns import any_of
+from driftmend.operators.schema import Schema, as_ddl, merge_aliases, require_columns
+from driftmend.sources.monthly_files import harmonize
+
+ORIGIN = ("source_path", "source_row")
+"""The URI of the file that a row came from, and its number in that file."""
+
+FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -26,15 +36,56 @@ class Progress:
 
 
 def arriving_files(
-    spark: SparkSession, pattern: str, schema: Schema, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    pattern: str,
+    schema: Schema,
+    aliases: Mapping[str, str] | None = None,
+    max_files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The rows of all Parquet files at or below ``pattern``; a column that a file lacks is null.
+    """The rows of all Parquet files at or below ``pattern``, with their :data:`ORIGIN`.
 
-    Files must appear whole, for example by being moved into place.
+    A column is also read under the later names in ``aliases``, and is null if a file has none of
+    them. Files must appear whole, for example by being moved into place.
     """
-    reader = spark.readStream.schema(as_ddl(schema)).option("recursiveFileLookup", True)
+    aliases = {alias: name for alias, name in (aliases or {}).items() if name in schema}
+    columns = {**schema, **{alias: schema[name] for alias, name in aliases.items()}}
+    rows = _reader(spark, max_files_per_batch).schema(as_ddl(columns)).parquet(pattern)
+    return merge_aliases(with_origin(rows), aliases)
+
+
+def arriving_paths(
+    spark: SparkSession, pattern: str, max_files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The ``source_path`` of each file at or below ``pattern``, for files of any schema."""
+    reader = _reader(spark, max_files_per_batch).format("binaryFile")
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.schema(listing).load(pattern).selectExpr("_metadata.file_path AS source_path")
+
+
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add :data:`ORIGIN` to rows that come straight from Parquet files."""
+    metadata = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return scan.withColumns(dict(zip(ORIGIN, metadata)))
+
+
+def checked_paths(
+    batch: DataFrame, required: Sequence[str], aliases: Mapping[str, str]
+) -> list[str]:
+    """The files of a batch of :func:`arriving_files`. Raises if one lacks a ``required`` column.
+
+    A fixed read schema turns a lost column into nulls, so the files in which one is all null are
+    opened to see. The failed batch is read again once a mapping is deployed and the stream resumes.
+    """
+    suspect = any_of(F.count(name) == 0 for name in required).alias("suspect")
+    files = batch.groupBy("source_path").agg(suspect).collect()
+    for path in (file.source_path for file in files if file.suspect):
+        stored = harmonize(batch.sparkSession.read.parquet(unquote(path)))
+        require_columns(merge_aliases(stored, aliases), required)
+    return [file.source_path for file in files]
+
+
+def _reader(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
     # By default Spark skips a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(pattern)
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch
+    )

@@ -1,12 +1,16 @@
-"""Keeping staging and the report current from a stream of raw rows.
+"""Keeping staging and the report current from arriving files of raw rows.
 
 A correction can come months late, so the state is every trip ever seen. It is kept in a Parquet
-table of versions rather than in a state store: each batch is appended to it, and the days that the
-batch touches are then computed afresh. The greatest version wins however often and in whatever
-order it was appended, so replays and late rows need no special care, and a voiding version stays
-to keep older ones out.
+table of versions, partitioned by day: each batch appends its own winners, and the days that it
+touches are then computed afresh. The greatest version wins however often and in whatever order it
+was appended, so replays and late rows need no special care, and a voiding version stays to keep
+older ones out. A day that has had many appends is compacted as the stream runs.
+
+The mappings deployed at the start apply. A file that still lacks a column that staging reads stops
+the stream with an error that names it.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from datetime import date
 
@@ -15,61 +19,81 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftmend.operators.dedup import keep_latest
 from driftmend.plans.builds import pickup_days
-from driftmend.plans.model import TRIP_KEY, VERSION_ORDER
+from driftmend.plans.model import RAW, STAGING_INPUTS, TRIP_KEY, VERSION_ORDER
 from driftmend.plans.reporting import daily_report
 from driftmend.plans.staging import as_staged, eligible_versions, surviving_trips
 from driftmend.plans.warehouse import Warehouse
+from driftmend.repair.mapping import with_deployed_mappings
 from driftmend.run_window import RunWindow
 from driftmend.sinks.strategies import replace_days
-from driftmend.sinks.table import Table
-from driftmend.streaming.running import Progress
+from driftmend.sinks.table import Table, partition_of_file
+from driftmend.streaming.running import Progress, arriving_files, checked_paths
 
 STAGING_VERSIONS = "state.staging_versions"
 REPORT_VERSIONS = "state.report_versions"
+APPENDS_PER_COMPACTION = 8
 
 
 def maintain_staging(
-    raw: DataFrame, warehouse: Warehouse, window: RunWindow, progress: Progress
+    warehouse: Warehouse, inbox: str, window: RunWindow, progress: Progress
 ) -> StreamingQuery:
-    """After each batch, rebuild the staging partitions that it adds to, corrects or voids."""
-    versions, staging = warehouse.trip_table(STAGING_VERSIONS), warehouse.staging
+    """After each batch, replace the staged days that it adds to, corrects or voids.
+
+    Give the warehouse the grain "day", or the other days of those months are copied as well.
+    """
 
-    def refresh(days: set[date]) -> None:
-        partitions = staging.partitions_for(days)
-        trips = surviving_trips(versions.read_partitions(partitions))
-        staging.replace(as_staged(trips, warehouse.lookup.read()), partitions)
+    def refresh(staged: DataFrame, days: set[date]) -> None:
+        replace_days(warehouse.staging, staged, days)
 
-    return _follow(raw, window, versions, refresh, progress)
+    return _follow(warehouse, inbox, window, STAGING_VERSIONS, refresh, progress)
 
 
 def maintain_report(
-    raw: DataFrame, warehouse: Warehouse, window: RunWindow, progress: Progress
+    warehouse: Warehouse, inbox: str, window: RunWindow, progress: Progress
 ) -> StreamingQuery:
     """After each batch, rebuild the report days that it touches. Emptied groups vanish."""
-    versions = warehouse.trip_table(REPORT_VERSIONS)
 
-    def refresh(days: set[date]) -> None:
-        staged = as_staged(surviving_trips(versions.read_days(days)), warehouse.lookup.read())
+    def refresh(staged: DataFrame, days: set[date]) -> None:
         replace_days(warehouse.report, daily_report(staged), days)
 
-    return _follow(raw, window, versions, refresh, progress)
+    return _follow(warehouse, inbox, window, REPORT_VERSIONS, refresh, progress)
 
 
-def compact_versions(versions: Table, window: RunWindow) -> None:
-    """Drop the superseded versions in the partitions of ``window``, while the stream is stopped."""
-    partitions = versions.partitions_for(window.days())
-    versions.rewrite(lambda rows: keep_latest(rows, TRIP_KEY, VERSION_ORDER), partitions)
+def versions_table(warehouse: Warehouse, name: str) -> Table:
+    """A stream's table of trip versions."""
+    return Table(warehouse.spark, warehouse.path_of(name), "pickup_datetime", "day")
 
 
 def _follow(
-    raw: DataFrame,
+    warehouse: Warehouse,
+    inbox: str,
     window: RunWindow,
-    versions: Table,
-    refresh: Callable[[set[date]], None],
+    versions_name: str,
+    refresh: Callable[[DataFrame, set[date]], None],
     progress: Progress,
 ) -> StreamingQuery:
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        versions.append(batch)
-        refresh(pickup_days(batch, window))
+    versions = versions_table(warehouse, versions_name)
+    aliases = with_deployed_mappings(warehouse).aliases
+
+    def take_batch(batch: DataFrame, _batch_id: int) -> None:
+        checked_paths(batch, STAGING_INPUTS, aliases)
+        eligible = eligible_versions(batch, window)
+        days = pickup_days(eligible, window)
+        versions.append(_latest(eligible))
+        _compact(versions, days)
+        refresh(as_staged(surviving_trips(versions.read_days(days)), warehouse.lookup.read()), days)
+
+    schema = {name: RAW.schema[name] for name in STAGING_INPUTS}
+    rows = arriving_files(warehouse.spark, inbox, schema, aliases)
+    return progress.start(rows.writeStream.foreachBatch(take_batch))
+
+
+def _compact(versions: Table, days: set[date]) -> None:
+    writes = versions.files_by_write(versions.partitions_for(days)).values()
+    appends = Counter(day for files in writes for day in set(map(partition_of_file, files)))
+    if crowded := [day for day, n in appends.items() if n >= APPENDS_PER_COMPACTION]:
+        versions.rewrite(_latest, crowded)
+
 
-    return progress.start(eligible_versions(raw, window).writeStream.foreachBatch(on_batch))
+def _latest(versions: DataFrame) -> DataFrame:
+    return keep_latest(versions, TRIP_KEY, VERSION_ORDER)

@@ -8,19 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from driftmend import RunWindow
 from driftmend.operators.checks import not_null, positive
+from driftmend.plans.builds import rebuild_from_stored
 from driftmend.plans.model import RAW
+from driftmend.plans.warehouse import Warehouse
+from driftmend.repair.mapping import deploy_mapping
 from driftmend.sinks.table import Table
-from driftmend.streaming.ingestion import arriving_trips, ingest_arrivals, read_arrivals
+from driftmend.streaming import trips as trip_streams
+from driftmend.streaming.holding import held_files, ingest_or_hold
+from driftmend.streaming.ingestion import ingest_arrivals
 from driftmend.streaming.quality import STATE_PARTITIONS, QualityGate, watch_columns
 from driftmend.streaming.running import Progress, arriving_files
-from driftmend.streaming.trips import (
-    STAGING_VERSIONS,
-    compact_versions,
-    maintain_report,
-    maintain_staging,
-)
-from tests.samples import YEAR, raw_table, trip, values
+from driftmend.streaming.trips import maintain_report, maintain_staging
+from tests.samples import YEAR, data_files, raw_table, trip, values
 from tests.source_folder import publish
 
 
@@ -45,7 +46,7 @@ class Inbox:
 
 @pytest.fixture
 def inbox(spark, tmp_path):
-    return Inbox(spark, tmp_path / "inbox")
+    return Inbox(spark, tmp_path / "in box")
 
 
 @pytest.fixture
@@ -53,6 +54,10 @@ def progress(tmp_path):
     return Progress(str(tmp_path / "progress"))
 
 
+def renamed(spark, *trips):
+    return raw_table(spark, *trips).withColumnRenamed("payment_type", "payment_method")
+
+
 def wait_for_batch(query, batch_id, seconds=120):
     for _ in range(seconds * 10):
         if any(done.batchId == batch_id and done.numInputRows for done in query.recentProgress):
@@ -73,38 +78,76 @@ def fail_once_after(monkeypatch, owner, method):
     monkeypatch.setattr(owner, method, failing)
 
 
-def test_each_file_is_loaded_once_however_old(spark, tmp_path, progress):
-    target, source = str(tmp_path / "raw"), tmp_path / "source"
+def test_each_file_is_loaded_once_however_old(warehouse, tmp_path, progress, monkeypatch):
+    source = tmp_path / "source"
 
     def take_arrivals():
-        ingest_arrivals(arriving_trips(spark, str(source)), target, progress).awaitTermination()
+        ingest_arrivals(warehouse, str(source), progress).awaitTermination()
 
     take_arrivals()
-    assert read_arrivals(spark, target).isEmpty()
+    assert warehouse.raw.read().isEmpty()
     publish(source, "yellow", "2022-02", trip(), trip())
-    take_arrivals()
+    fail_once_after(monkeypatch, Table, "append")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        take_arrivals()
     os.utime(publish(source, "yellow", "2022-01", trip(None)), (1e9, 1e9))
     publish(source, "green", "2022-01", trip(passenger_count=2))
     take_arrivals()
     take_arrivals()
-    assert values(read_arrivals(spark, target), "source_file", "passenger_count") == [
+    assert values(warehouse.raw.read(), "source_file", "passenger_count") == [
         ("green_tripdata_2022-01.parquet", 2.0),
         ("yellow_tripdata_2022-01.parquet", 1.0),
         *[("yellow_tripdata_2022-02.parquet", 1.0)] * 2,
     ]
-    assert len(set(values(read_arrivals(spark, target), "extracted_at"))) == 2
+    assert len(set(values(warehouse.raw.read(), "extracted_at"))) == 2
+
+
+def test_a_renamed_file_stops_loading_until_its_repair(warehouse, lookup, tmp_path, progress):
+    source, february = tmp_path / "source", RunWindow.of("2022-02-01", "2022-03-01")
+    cash = trip("2022-02-02", payment_type=2)
+    publish(source, "yellow", "2022-02", trip(), cash, payment_type="payment_method")
+    with pytest.raises(StreamingQueryException, match="Missing column payment_type"):
+        ingest_arrivals(warehouse, str(source), progress).awaitTermination()
+    deploy_mapping(warehouse, "payment_type", "payment_method")
+    ingest_arrivals(warehouse, str(source), progress).awaitTermination()
+
+    warehouse.lookup.replace(lookup)
+    rebuild_from_stored(warehouse, february)
+    assert values(warehouse.report.read(), "payment_type_name") == ["cash"]
+    assert all("=2022-02-01/" in file for file in warehouse.raw.read(february).inputFiles())
+
+
+def test_broken_files_are_held_and_released_once(spark, warehouse, inbox, progress, monkeypatch):
+    def take_arrivals():
+        ingest_or_hold(warehouse, str(inbox.folder), progress).awaitTermination()
+        return values(warehouse.raw.read(), "payment_type")
+
+    inbox.deliver(renamed(spark, trip(payment_type=2), trip(payment_type=2)))
+    inbox.deliver(raw_table(spark, trip()).withColumn("ratecode_id", F.lit("standard")))
+    inbox.deliver(raw_table(spark, trip()).drop("fare_amount"))
+    assert take_arrivals() == [1]
+    errors = [error.partition(";")[0] for error in values(held_files(warehouse), "error")]
+    assert errors == ["Missing column fare_amount", "Missing column payment_type"]
+
+    deploy_mapping(warehouse, "payment_type", "payment_method")
+    inbox.deliver(renamed(spark, trip(payment_type=5)))
+    fail_once_after(monkeypatch, Table, "append")
+    with pytest.raises(OSError, match="stopped"):
+        take_arrivals()
+    assert take_arrivals() == [1, 2, 2, 5]
+    assert values(held_files(warehouse), "released") == [False, True]
 
 
 @pytest.mark.parametrize(
     ("maintain", "name"), [(maintain_staging, "staging"), (maintain_report, "report")]
 )
 def test_tables_follow_corrections_in_any_order(
-    warehouse, lookup, inbox, progress, monkeypatch, maintain, name
+    spark, warehouse, lookup, inbox, progress, monkeypatch, maintain, name
 ):
     warehouse.lookup.replace(lookup)
 
     def caught_up():
-        maintain(inbox.stream(), warehouse, YEAR, progress).awaitTermination()
+        maintain(warehouse, str(inbox.folder), YEAR, progress).awaitTermination()
         return values(getattr(warehouse, name).read(), "payment_type_name", "total_amount")
 
     inbox.deliver_trips(trip(None))
@@ -119,18 +162,31 @@ def test_tables_follow_corrections_in_any_order(
     inbox.deliver_trips(trip(total_amount=99.0), trip("2022-02-01"))
     assert caught_up() == [("cash", 10.0)]
 
+    inbox.deliver(renamed(spark, trip(load=4)))
+    with pytest.raises(StreamingQueryException, match="Missing column payment_type"):
+        caught_up()
+    deploy_mapping(warehouse, "payment_type", "payment_method")
+    assert caught_up() == [("card", 10.0)]
+
 
-def test_compaction_keeps_the_versions_that_void_trips(warehouse, lookup, inbox, progress):
+def test_a_batch_rewrites_and_compacts_only_its_day(spark, tmp_path, lookup, inbox, monkeypatch):
+    monkeypatch.setattr(trip_streams, "APPENDS_PER_COMPACTION", 2)
+    warehouse = Warehouse(spark, str(tmp_path / "by day"), "day")
     warehouse.lookup.replace(lookup)
-    versions = warehouse.trip_table(STAGING_VERSIONS)
-    inbox.deliver_trips(trip(load=2))
-    inbox.deliver_trips(trip(load=3, total_amount=-1.0))
-    maintain_staging(inbox.stream(), warehouse, YEAR, progress).awaitTermination()
-    compact_versions(versions, YEAR)
-    assert values(versions.read(), "total_amount") == [-1.0]
-    inbox.deliver_trips(trip(load=1))
-    maintain_staging(inbox.stream(), warehouse, YEAR, progress).awaitTermination()
-    assert warehouse.staging.is_empty()
+    progress = Progress(str(tmp_path / "progress"))
+
+    def files_after(*trips):
+        inbox.deliver_trips(*trips)
+        maintain_staging(warehouse, str(inbox.folder), YEAR, progress).awaitTermination()
+        return data_files(warehouse.root)
+
+    before = files_after(trip(load=2), *[trip("2022-01-11", total_amount=3.0)] * 2)
+    changed = before ^ files_after(trip(load=3, total_amount=-1.0))
+    assert {file.parent.name for file in changed} == {"partition_day=2022-01-10"}
+    versions = trip_streams.versions_table(warehouse, trip_streams.STAGING_VERSIONS)
+    assert values(versions.read(), "total_amount") == [-1.0, 3.0]
+    files_after(trip(load=1))
+    assert values(warehouse.staging.read(), "total_amount") == [3.0]
 
 
 def test_the_gate_writes_and_counts_each_row_once(spark, inbox, progress, tmp_path, monkeypatch):
