@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.functions.columns import is_true
+from driftmend.functions.sql_text import is_fixed
 from driftmend.functions.text import fenced, or_default, or_empty
 from driftmend.functions.times import timestamp_literal
 from driftmend.operators.schema import union_all
+from driftmend.plans.warehouse import Warehouse
+from driftmend.repair.deployment import deploy_patches
 from driftmend.repair.patches import only_renames, ships
 from driftmend.repair.replies import (
     ASSESSOR,
@@ -64,13 +67,17 @@ INSTRUCTIONS = {
 class AgentRun:
     """One row per incident in ``outcomes``, and everything the agents said as a reply log.
 
-    ``shipped`` holds the patches that passed their gates, as ``deploy_patches`` takes them.
+    ``shipped`` holds the patches that passed their gates, and whether each is ``healed``.
     """
 
     outcomes: DataFrame
     replies: DataFrame
     shipped: DataFrame
 
+    def deploy(self, warehouse: Warehouse) -> None:
+        """Write the healed patches into the stored assets, and log all that passed their gates."""
+        deploy_patches(warehouse, self.shipped, F.col("healed"))
+
 
 def repair_with_agents(
     incidents: DataFrame, chat: Chat, parallelism: int | None = None, sound: Column | None = None
@@ -78,18 +85,21 @@ def repair_with_agents(
     """Diagnose each incident, then fix, review and assess until a patch ships or attempts run out.
 
     Each new attempt is told why the last one fell short. A patch that ships is "healed" only if it
-    is ``sound``, a condition on ``patch_sql`` and the incident's columns. By default it must differ
-    from the current query by the rename alone. Everything else "needs_human" and has no
-    ``patch_sql``. ``parallelism`` is the number of model calls in flight.
+    is ``sound``, a condition on ``patch_sql`` and the incident's columns. By default it must use
+    the new name, not the old, and differ from the current query by that alone. Everything else
+    "needs_human" and has no ``patch_sql``. ``parallelism`` is the number of model calls in flight.
     """
     n_partitions = parallelism or incidents.sparkSession.sparkContext.defaultParallelism
     steps = [checkpoint(_diagnose(incidents.repartition(n_partitions, "incident_id"), chat))]
     while not (unfinished := steps[-1].where(~_is_finished())).isEmpty():
         steps.append(checkpoint(_attempt(unfinished, chat)))
     history = union_all(steps)
-    outcomes = _outcomes(history.where(_is_finished()), only_renames() if sound is None else sound)
-    shipped = history.where("shipped").select(*incidents.columns, "attempt_n", "patch_sql")
-    return AgentRun(outcomes, _reply_log(history), shipped)
+    if sound is None:
+        sound = only_renames() & is_fixed(*map(F.col, ["patch_sql", "renamed_from", "renamed_to"]))
+    finished = history.where(_is_finished()).withColumn("healed", F.col("shipped") & is_true(sound))
+    shipped = finished.where("shipped")
+    patches = shipped.select(*incidents.columns, "attempt_n", "patch_sql", "healed")
+    return AgentRun(_outcomes(finished), _reply_log(history), patches)
 
 
 def _ask(
@@ -157,8 +167,8 @@ def _is_finished() -> Column:
     return F.col("shipped") | (F.col("attempt_n") >= F.col("max_attempts"))
 
 
-def _outcomes(finished: DataFrame, sound: Column) -> DataFrame:
-    healed = F.col("shipped") & is_true(sound)
+def _outcomes(finished: DataFrame) -> DataFrame:
+    healed = F.col("healed")
     return finished.select(
         "incident_id",
         "asset_name",

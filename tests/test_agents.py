@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from driftmend.repair import chat as chat_client
 from driftmend.repair.agents import repair_with_agents
-from driftmend.repair.deployment import ASSETS, DEPLOYMENT_LOG, deploy_patches
+from driftmend.repair.deployment import ASSETS, DEPLOYMENT_LOG
 from driftmend.repair.patches import replay_outcomes
 from driftmend.sinks.table import Table
 from tests.samples import table, values
@@ -96,8 +96,8 @@ def test_only_a_pure_rename_is_deployed_and_a_rerun_doubles_nothing(spark, wareh
     assets.replace(table(spark, "strategy string, asset_name string, sql_text string", *rows))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Table, "rewrite", lambda *_: 1 / 0)
-        deploy_patches(warehouse, run.shipped)
-    deploy_patches(warehouse, run.shipped)
+        run.deploy(warehouse)
+    run.deploy(warehouse)
     assert values(assets.read()) == [("view", "careful", patches["careful"]), *rows[1:]]
     assert values(warehouse.log(DEPLOYMENT_LOG).read(), "asset_name", "decision") == [
         ("careful", "APPROVE"),
