@@ -184,7 +184,9 @@ class Table:
     def _stored_schema(self) -> StructType:
         if not (path := next(self._files(), None)):
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return _schema_of_file(self.spark, path)
+        if "schema" not in (known := _known_about(path)):
+            known["schema"] = self.spark.read.parquet(path).schema
+        return known["schema"]
 
     def _require_schema_of(self, rows: DataFrame) -> None:
         """Spark reads a folder with one file's schema, so a second one would go unnoticed."""
@@ -237,7 +239,9 @@ class Table:
 
     def _keep_schema(self, rows: DataFrame) -> None:
         """A partitioned write of no rows leaves no file, and so no readable table."""
-        if not self.exists():
+        if path := next(self._files(), None):
+            _known_about(path).setdefault("schema", rows.schema.toNullable())
+        else:
             _write_no_rows(rows, self._partition_folder(NULL_PARTITION))
 
     def _copy_in(self, side: Folder) -> Table:
@@ -265,9 +269,9 @@ def partition_of_file(file: str) -> str:
 
 
 @lru_cache(maxsize=1024)
-def _schema_of_file(spark: SparkSession, path: str) -> StructType:
+def _known_about(file: str) -> dict[str, StructType]:
     """Reading a footer takes a Spark job, and a part file never changes under its name."""
-    return spark.read.parquet(path).schema
+    return {}
 
 
 def _partition_name(first_day: Column) -> Column:

@@ -12,6 +12,7 @@ the stream with an error that names it.
 
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from driftmend.plans.staging import as_staged, eligible_versions, surviving_trip
 from driftmend.plans.warehouse import Warehouse
 from driftmend.repair.mapping import with_deployed_mappings
 from driftmend.run_window import RunWindow
+from driftmend.runtime import configured
 from driftmend.sinks.strategies import replace_days
 from driftmend.sinks.table import Table, partition_of_file
 from driftmend.streaming.running import Progress, arriving_files, checked_paths
@@ -72,11 +74,11 @@ def _follow(
     refresh: Callable[[DataFrame, set[date]], None],
     progress: Progress,
 ) -> StreamingQuery:
-    versions = versions_table(warehouse, versions_name)
     aliases = with_deployed_mappings(warehouse).aliases
 
     def take_batch(batch: DataFrame, _batch_id: int) -> None:
         checked_paths(batch, STAGING_INPUTS, aliases)
+        versions = versions_table(replace(warehouse, spark=batch.sparkSession), versions_name)
         eligible = eligible_versions(batch, window)
         days = pickup_days(eligible, window)
         versions.append(_latest(eligible))
@@ -85,7 +87,15 @@ def _follow(
 
     schema = {name: RAW.schema[name] for name in STAGING_INPUTS}
     rows = arriving_files(warehouse.spark, inbox, schema, aliases)
-    return progress.start(rows.writeStream.foreachBatch(take_batch))
+    n_cores = warehouse.spark.sparkContext.defaultParallelism
+    # A batch is many small days. The stream keeps these settings, which list and write them in as
+    # many tasks as there are cores, instead of in one task each or one for all.
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_cores),
+    }
+    with configured(warehouse.spark, settings):
+        return progress.start(rows.writeStream.foreachBatch(take_batch))
 
 
 def _compact(versions: Table, days: set[date]) -> None:
