@@ -63,7 +63,7 @@ def stored_as_tokens(
     folder = folder or scratch_path(spark, "tokens")
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(documents, folder, Encoding(path, END_ID, word_by_word=True))
-    return index_documents(spark, folder)
+    return index_documents(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
