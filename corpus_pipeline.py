@@ -6,6 +6,8 @@ their input, with every column that it has. Null texts count as empty, ids may b
 and an empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmend.llm import queries as production
@@ -15,7 +17,7 @@ from driftmend.llm.mixing import plan_mix
 from driftmend.llm.quality import score_quality
 from driftmend.llm.simhash import drop_near_duplicates, simhash_groups
 from driftmend.queries.dataset import read_table
-from driftmend.runtime import scratch_path
+from driftmend.runtime import build_session, scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mix(docs, production.MIX_RECIPE).fetch(docs)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row to token files, in order of id, and return where each one is in them."""
-    return production.stored_as_tokens(docs)
+    return production.stored_as_tokens(docs, folder)
 
 
 STAGES = [
@@ -55,11 +59,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply :data:`STAGES` to ``documents``, storing each result under ``spark.checkpoint.dir``."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply :data:`STAGES` to ``documents``, and return where each document is in the token files.
+
+    Each stage's result is stored under ``spark.checkpoint.dir``, and so are the token files unless
+    a ``token_folder`` is given.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), scratch_path(spark, name)
+        options = {"folder": token_folder} if stage is encode_tokens else {}
+        result, path = stage(spark, docs, sf_dir, **options), scratch_path(spark, name)
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or from ``spark-submit``."""
+    parser = ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the token files, their manifest and index")
+    arguments = parser.parse_args()
+    index = run(build_session(), arguments.data_dir, arguments.output)
+    index.write.parquet(f"{arguments.output}/index")
+
+
+if __name__ == "__main__":
+    main()
