@@ -205,16 +205,22 @@ def _sample(
 ) -> tuple[list[str], list[tuple[int, list[SparseVector]]]]:
     """The languages, and for each example its language's number and the counts of its views.
 
-    The examples are the texts with the least hashes. Only hashes are shuffled to find them, and
-    only n-gram counts leave the executors.
+    The examples are the texts with the least hashes. A hash tells about which place it will get,
+    so only those near the front are ranked, however many texts a language has. Only n-gram counts
+    leave the executors.
     """
     drawn = labelled.withColumn("draw", F.xxhash64("text", F.lit(training.seed)))
-    draws = drawn.select("lang", "draw").distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    placed = draws.withColumn("place", place)
-    chosen = checkpoint(placed.where(F.col("place") <= training.examples_per_language))
-    labels = collect_bounded(chosen.where("place = 1"), MAX_LANGUAGES, "languages")
-    languages = sorted(row.lang for row in labels)
+    draws = checkpoint(drawn.select("lang", "draw").distinct())
+    sizes = checkpoint(draws.groupBy("lang").count())
+    languages = sorted(row.lang for row in collect_bounded(sizes, MAX_LANGUAGES, "languages"))
+    likely_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    chosen = checkpoint(
+        draws.join(F.broadcast(sizes), "lang")
+        .where(likely_place < 2 * training.examples_per_language + 100)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= training.examples_per_language)
+        .drop("count")
+    )
 
     def views(content: str) -> tuple[list, list]:
         words = content.split()
