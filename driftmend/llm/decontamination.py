@@ -10,6 +10,7 @@ Everything here is built-in Spark SQL; no Python runs on the executors.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ UNIT_WORDS = """
 SEGMENT_TOKENS = 1024
 # The sieve has at most this many 64-bit cells, 16 MB with their numbers, for any benchmark.
 SIEVE_CELLS = 1 << 20
+SIEVE_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -174,24 +176,26 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _candidate_windows(
     documents: DataFrame, index: DataFrame, lengths: Sequence[int], matching: Matching
 ) -> DataFrame:
-    """The windows of all documents that pass a bitmap of the benchmark's windows.
+    """The windows of all documents that pass a sieve, a Bloom filter of the benchmark's windows.
 
-    The bitmap has a fixed greatest size and loses no match. It keeps the corpus's windows, many
+    The sieve has a fixed greatest size and loses no match. It keeps the corpus's windows, many
     times the corpus's size, out of any shuffle even if the benchmark is too large to broadcast.
     """
     shortest, longest = min(lengths), max(lengths)
 
-    def cell_and_bit(anchor: Column) -> dict[str, Column]:
-        place = F.shiftrightunsigned(anchor, 58)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-        return {"cell": anchor.bitwiseAND(SIEVE_CELLS - 1), "bit": bit}
+    def cell_and_bits(anchor: Column) -> dict[str, Column]:
+        # A shift uses the lowest six bits of its distance.
+        places = [F.shiftrightunsigned(anchor, 64 - 6 * n) for n in range(1, SIEVE_BITS + 1)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+        mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+        return {"cell": anchor.bitwiseAND(SIEVE_CELLS - 1), "bits": mask}
 
     def segments(tokens: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(tokens), F.lit(SEGMENT_TOKENS))
         return F.transform(starts, lambda at: F.slice(tokens, at + 1, SEGMENT_TOKENS + longest - 1))
 
-    marks = index.withColumns(cell_and_bit(_anchor(F.col("anchor"), F.lit(0), shortest)))
-    sieve = marks.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
+    marks = index.withColumns(cell_and_bits(_anchor(F.col("anchor"), F.lit(0), shortest)))
+    sieve = marks.groupBy("cell").agg(F.bit_or("bits").alias("marked"))
 
     # Overlapping segments keep rows small however long a text is.
     texts = documents.select(*row_key(), "text")
@@ -204,9 +208,9 @@ def _candidate_windows(
         .withColumn("as_template", F.explode(F.lit([False, True])))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), last_start))))
         .withColumn("anchor", _anchor(reading, start, shortest))
-        .withColumns(cell_and_bit(F.col("anchor")))
+        .withColumns(cell_and_bits(F.col("anchor")))
         .join(F.broadcast(sieve), "cell")
-        .where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+        .where(F.col("marked").bitwiseAND(F.col("bits")) == F.col("bits"))
         .withColumn("length", F.explode(F.lit(list(lengths))))
         .where(start + length <= F.size("words"))
         .select(
