@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from driftmend.llm.corpus import ROW_KEY, fetch_documents, map_texts, packed, row_key, text
 from driftmend.llm.linking import TILE, in_tiles, spanning_stars, with_components
-from driftmend.runtime import checkpoint
+from driftmend.runtime import checkpoint, shuffle_partitions
 
 HASH_SEED = 42
 PART_ROWS = 256
@@ -35,7 +35,9 @@ def simhash_groups(
     Copies share a fingerprint and are searched once, however many there are.
     """
     rows = checkpoint(fingerprints(documents, shingle_words))
-    distinct = checkpoint(rows.select("fingerprint").distinct())
+    # Spark would merge these narrow rows into few tasks, unaware that each is about to multiply.
+    spread = rows.repartition(shuffle_partitions(documents.sparkSession), "fingerprint")
+    distinct = checkpoint(spread.select("fingerprint").distinct())
     links = covering_links(distinct, max_distance, part_rows)
     groups = with_components(rows.withColumn("node", F.col("fingerprint")), links, "doc_id")
     return groups.select(*ROW_KEY, "fingerprint", "root", "component_id")
