@@ -52,7 +52,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_as_tokens(
-    documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+    documents: DataFrame,
+    folder: str | None = None,
+    order_by: Sequence[str] = ("doc_id",),
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write token files and return each document's place and checksum, as read back from them.
 
@@ -62,7 +65,8 @@ def stored_as_tokens(
     spark = documents.sparkSession
     folder = folder or scratch_path(spark, "tokens")
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(documents, folder, Encoding(path, END_ID, word_by_word=True))
+    encoding = Encoding(path, END_ID, word_by_word=True)
+    write_token_files(documents, folder, encoding, order_by=order_by)
     return index_documents(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
