@@ -9,6 +9,7 @@ and an empty table passes through every stage.
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftmend.llm import queries as production
 from driftmend.llm.corpus import drop_documents
@@ -46,8 +47,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write every row to token files, in order of id, and return where each one is in them."""
-    return production.stored_as_tokens(docs, folder)
+    """Write every row to token files, and return where each one is in them.
+
+    Rows keep the order in which they are stored, which is the shuffled order of the mix.
+    """
+    stored_at = {
+        "file": F.input_file_name(),
+        "split": F.input_file_block_start(),
+        "row": F.monotonically_increasing_id(),
+    }
+    placed = docs.select("doc_id", "text").withColumns(stored_at)
+    return production.stored_as_tokens(placed, folder, order_by=list(stored_at))
 
 
 STAGES = [
