@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.samples import table
@@ -46,9 +49,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
     assert lost(good, distinct) == [40, 41] and max(distinct.values()) == 1
     assert lost(distinct, clean) == [42]
     assert set(mixed) <= set(clean) and max(mixed.values()) == 2
-    assert Counter(row.doc_id for row in encoded.collect()) == Counter(
-        row.doc_id for row in mixed.elements()
-    )
+    mix_files = [pq.read_table(file) for file in sorted(inputs[-1].inputFiles())]
+    in_mix_order = pa.concat_tables(mix_files)["doc_id"].to_pylist()
+    assert [row.doc_id for row in encoded.orderBy("start").collect()] == in_mix_order
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
