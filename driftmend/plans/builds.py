@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.functions.times import day_of
-from driftmend.operators.checks import CheckResult, check_while_writing
+from driftmend.operators.checks import CheckResult, Declaration
 from driftmend.plans.model import REPORT, STAGING, STAGING_INPUTS
 from driftmend.plans.reporting import daily_report
 from driftmend.plans.staging import eligible_versions, stage
@@ -18,10 +18,20 @@ from driftmend.plans.warehouse import CheckRun, Warehouse
 from driftmend.run_window import RunWindow
 from driftmend.runtime import collect_bounded, literal_frame
 from driftmend.sinks.strategies import replace_days, replace_interval
+from driftmend.sinks.table import Table
 
 BACKFILL_ENTRY = "name string, month string"
 
 
+def replace_and_check(table: Table, rows: DataFrame, declaration: Declaration) -> list[CheckResult]:
+    """Replace ``table`` by ``rows``, and run its declared row checks without reading it again."""
+    violations = table.replace_and_count(rows, [~check.holds() for check in declaration.checks])
+    return [
+        CheckResult(declaration.name, check.column, check.name, n_rows)
+        for check, n_rows in zip(declaration.checks, violations)
+    ]
+
+
 def build_tables(
     warehouse: Warehouse, raw: DataFrame, lookup: DataFrame, window: RunWindow
 ) -> list[CheckResult]:
@@ -30,9 +40,9 @@ def build_tables(
     This is the full refresh: nothing that the tables held before survives, inside the window or
     outside it.
     """
-    results = check_while_writing(stage(raw, lookup, window), STAGING, warehouse.staging.replace)
+    results = replace_and_check(warehouse.staging, stage(raw, lookup, window), STAGING)
     report = daily_report(warehouse.staging.read(window))
-    return results + check_while_writing(report, REPORT, warehouse.report.replace)
+    return results + replace_and_check(warehouse.report, report, REPORT)
 
 
 def rebuild(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame, window: RunWindow) -> CheckRun:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmend.operators.checks import check_while_writing, count_rows
+from driftmend.operators.checks import count_rows
 from driftmend.operators.schema import union_all
-from driftmend.plans.builds import rebuild, rebuild_from_stored
+from driftmend.plans.builds import rebuild, rebuild_from_stored, replace_and_check
 from driftmend.plans.model import LOOKUP, RAW, REPORT, STAGING
 from driftmend.plans.reporting import busiest_payment_types, daily_report, report_from_raw, top_day
 from driftmend.plans.snapshots import capture_snapshot
@@ -37,7 +37,7 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, lookup = read_tables(spark, data_dir, "raw_trips", "payment_lookup")
     warehouse = Warehouse.in_scratch(spark)
     staged = stage(raw, lookup, YEAR_2022)
-    warehouse.record_checks(known=check_while_writing(staged, STAGING, warehouse.staging.replace))
+    warehouse.record_checks(known=replace_and_check(warehouse.staging, staged, STAGING))
     return warehouse.staging.read()
 
 

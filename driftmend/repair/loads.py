@@ -1,7 +1,7 @@
 """Repairing a drifted load from end to end: diagnose, try candidates, verify, then publish."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -94,6 +94,7 @@ def repair_load(
     concerned, and the mapping is deployed. A load that lacks nothing is a "noop", and anything else
     "needs_human"; then ``target`` gets only log entries.
     """
+    case = replace(case, window=case.window.whole_days())
     return _audited(target, _repair(target, load_name, case, policy, _publish_named_trips))
 
 

@@ -9,14 +9,14 @@ from __future__ import annotations
 import dataclasses
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import lru_cache
 from typing import Literal
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,7 +116,7 @@ class Table:
         """Add ``rows`` and leave stored files alone. Their schema must be the table's."""
         self.prepare_for_writing()
         self._require_schema_of(rows)
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(self._clustered(rows)).mode("append").parquet(self.path)
         self._keep_schema(rows)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
@@ -126,14 +126,15 @@ class Table:
         No stored row is touched before all new ones are written, so a failing job loses nothing.
         For rows that are computed from this table, use :meth:`rewrite`.
         """
-        self.prepare_for_writing()
-        if partitions is not None:
-            self._require_schema_of(rows)
-        # Spark stages the overwrite of single partitions itself, but clears a whole table first.
-        if partitions is None and self.exists():
-            self._overwrite_from_copy(rows, None)
-        else:
-            self._overwrite(rows, partitions)
+        self._replace(self._clustered(rows), partitions)
+
+    def replace_and_count(self, rows: DataFrame, conditions: Sequence[Column]) -> list[int]:
+        """:meth:`replace` the whole table, and count the written rows that meet each condition."""
+        counts = [F.count_if(condition) for condition in conditions]
+        # Only the tasks that write count once each, whatever earlier tasks have to be run again.
+        written = Observation()
+        self._replace(self._clustered(rows).observe(written, F.array(counts).alias("counts")), None)
+        return written.get["counts"]
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
@@ -147,7 +148,7 @@ class Table:
         changed = change(self.read_partitions(partitions))
         if partitions is not None:
             self._require_schema_of(changed)
-        self._overwrite_from_copy(changed, partitions)
+        self._overwrite_from_copy(self._clustered(changed), partitions)
 
     def prepare_for_writing(self) -> None:
         """Check the folder, and complete an overwrite that stopped after saving its copy."""
@@ -207,11 +208,25 @@ class Table:
             stray = F.raise_error(f"A row lies outside the partitions of {self.path} to replace")
             value = F.when(_partition_name(value).isin(*partitions), value).otherwise(stray)
         rows = rows.withColumn(self.partition_column, value)
+        return rows.write.partitionBy(self.partition_column)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         # Each task writes a file per partition. For months that is cheaper than a shuffle; for days
         # the files would be tiny. Rebalancing still splits a large day over many tasks.
-        if self.grain == "day":
-            rows = rows.hint("rebalance", self.partition_column)
-        return rows.write.partitionBy(self.partition_column)
+        if not self.time_column or self.grain != "day":
+            return rows
+        rows = rows.withColumn(self.partition_column, self._partition_value())
+        return rows.hint("rebalance", self.partition_column).drop(self.partition_column)
+
+    def _replace(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
+        self.prepare_for_writing()
+        if partitions is not None:
+            self._require_schema_of(rows)
+        # Spark stages the overwrite of single partitions itself, but clears a whole table first.
+        if partitions is None and self.exists():
+            self._overwrite_from_copy(rows, None)
+        else:
+            self._overwrite(rows, partitions)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
         # A dynamic overwrite skips partitions without new rows; a surviving old file reveals them.
