@@ -148,6 +148,7 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
                 start.alias("item_start"),
                 F.slice(reading, start + 1, length).alias("read"),
                 F.slice("words", start + 1, length).alias("item_words"),
+                F.slice("template", start + 1, length).alias("item_template"),
             )
 
         return F.transform(F.sequence(F.lit(0), F.size("words") - length), at)
@@ -159,7 +160,7 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.inline(F.flatten(F.transform(readings, windows))),
     )
     n_literals = F.size(F.filter("read", lambda token: ~token.isin(NUMBER, UNIT, NAME)))
-    origin = F.struct("item_tokens", "item_id", "item_start", "item_words")
+    origin = F.struct("item_tokens", "item_id", "item_start", "item_words", "item_template")
     return (
         found.where(n_literals >= matching.min_literals)
         .groupBy("read")
@@ -228,24 +229,20 @@ def _consistent(matches: DataFrame) -> DataFrame:
 
     A copy is the matches of one item in one document at one offset.
     """
-    pairs = F.zip_with(
-        "item_words", "words", lambda old, new: F.struct(old.alias("old"), new.alias("new"))
-    )
-    copy = Window.partitionBy(*ROW_KEY, "item_id", F.col("start") - F.col("item_start"))
-    bindings = F.array_distinct(F.flatten(F.collect_list("pairs").over(copy)))
-
-    def contradicted(pair: Column) -> Column:
-        return (pair["old"] != pair["new"]) & F.exists(
-            "bindings", lambda other: (other["old"] == pair["old"]) & (other["new"] != pair["new"])
-        )
-
+    tokens = F.arrays_zip("item_template", "item_words", "words")
+    slots = F.filter(tokens, lambda token: token["item_template"] != token["item_words"])
+    old, new = F.col("slot.item_words"), F.col("slot.words")
+    uses = Window.partitionBy(*ROW_KEY, "item_id", F.col("start") - F.col("item_start"), old)
+    contradicted = (old != new) & (F.min(new).over(uses) != F.max(new).over(uses))
+    match = [*ROW_KEY, "start", "length", "item_id", "item_start", "item_tokens", "verbatim"]
     return (
-        matches.repartition(*ROW_KEY)
-        .withColumn("pairs", pairs)
-        .withColumn("bindings", bindings)
-        .where(~F.exists("pairs", contradicted))
-        .withColumn("verbatim", F.col("item_words") == F.col("words"))
-        .select(*ROW_KEY, "start", "length", "item_id", "item_tokens", "verbatim")
+        matches.withColumn("verbatim", F.col("item_words") == F.col("words"))
+        .select(*match, F.explode_outer(slots).alias("slot"))
+        .repartition(*ROW_KEY)
+        .withColumn("contradicted", contradicted)
+        .groupBy(*match)
+        .agg(F.count_if("contradicted").alias("n_contradicted"))
+        .where("n_contradicted = 0")
     )
 
 
@@ -257,12 +254,14 @@ def _passages(matches: DataFrame, matching: Matching) -> DataFrame:
     return (
         matches.withColumn("opening", F.when(opens, F.col("start")))
         .withColumn("first_token", F.max("opening").over(in_order))
+        .withColumn("verbatim_here", F.max("verbatim").over(in_order.rangeBetween(0, 0)))
         .groupBy(*ROW_KEY, "first_token")
         .agg(
-            F.min(F.struct("item_tokens", "item_id")).alias("item"),
+            F.min_by("item_id", F.struct(~F.col("verbatim"), "item_id")).alias("item_id"),
+            F.min("item_tokens").alias("item_tokens"),
             (F.max(end) - F.col("first_token")).alias("n_tokens"),
-            F.bool_and("verbatim").alias("verbatim"),
+            F.bool_and("verbatim_here").alias("verbatim"),
         )
-        .where(F.col("n_tokens") >= F.least("item.item_tokens", F.lit(matching.min_passage)))
-        .select(*ROW_KEY, "item.item_id", "first_token", "n_tokens", "verbatim")
+        .where(F.col("n_tokens") >= F.least("item_tokens", F.lit(matching.min_passage)))
+        .select(*ROW_KEY, "item_id", "first_token", "n_tokens", "verbatim")
     )

@@ -49,7 +49,8 @@ def test_slots_must_be_filled_consistently_and_keep_their_type(spark):
         frame.format("Bo", 6, "Cy", 2, "Di"),
         frame.format(4, "Bo", 4, "Cy", 4),
     ]
-    assert leaks(spark, texts, [frame.format("Al", 3, "Al", 5, "Al")]) == [(0, 0, 0, 16, False)]
+    items = [frame.format("Al", 3, "Al", 5, "Al"), frame.format("Al", 3, "Ed", 5, "Jo")]
+    assert leaks(spark, [*texts, items[1]], items) == [(0, 0, 0, 16, False), (3, 1, 0, 16, True)]
 
 
 def test_a_template_of_only_placeholders_matches_nothing_but_its_own_values(spark):
@@ -67,6 +68,11 @@ def test_every_odd_row_is_reported(spark):
     assert [row for row in report if row[1]] == [(1, True, 1), (1, True, 1), (None, True, 1)]
 
 
+def test_a_very_long_item_is_one_passage(spark):
+    item = " ".join(f"{prose(n, 9)} {n}" for n in range(2000))
+    assert leaks(spark, [item], [item]) == [(0, 0, 0, 20_000, True)]
+
+
 def test_empty_tables_leak_nothing(spark):
     assert leaks(spark, [ORIGINAL], []) == leaks(spark, [], [ORIGINAL]) == []
 
