@@ -24,6 +24,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,15 +44,16 @@ DOCUMENT_INDEX = (
 )
 # A task forgets the words that it has encoded when there are this many, about 300 MB.
 MAX_REMEMBERED_WORDS = 2_000_000
-_PROBE = b"It's  one\ttest,\nof 12 words' ends. "
+_PROBE = "A It's  ONE\ttest,\nof 12 words' ends: Été!?; (really)... "
 
 
 @dataclass(frozen=True)
 class Encoding:
     """How a text becomes ids: by the ``tokenizers`` file at ``path``, then ``end_id``.
 
-    Set ``word_by_word`` if the tokenizer drops white space and never merges across it. A task then
-    encodes each distinct word once, which gives the same ids several times faster.
+    Set ``word_by_word`` if the tokenizer ignores case and white space, and never merges a word with
+    the next one or with the punctuation after it. A task then encodes each distinct word once,
+    which gives the same ids many times faster.
     """
 
     path: str
@@ -86,8 +88,9 @@ def write_token_files(
     tokenizer = _tokenizer(definition)
     largest_id = max(*tokenizer.get_vocab().values(), encoding.end_id, layout.pad_id)
     id_type = np.dtype(np.uint16 if largest_id < 2**16 else np.uint32)
-    whole, chosen = (_encoder(tokenizer, id_type, way) for way in (False, encoding.word_by_word))
-    if whole(_PROBE) != chosen(_PROBE):
+    whole = text_encoder(tokenizer, id_type, word_by_word=False)
+    chosen = text_encoder(tokenizer, id_type, encoding.word_by_word)
+    if whole(pa.array([_PROBE])) != chosen(pa.array([_PROBE])):
         raise ValueError(f"{encoding.path} does not encode words independently of each other")
     shared_definition = documents.sparkSession.sparkContext.broadcast(definition)
     manifest_schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
@@ -96,12 +99,12 @@ def write_token_files(
         slices = text_batches(batches)
         if (first := next(slices, None)) is None:
             return
-        encode = _encoder(_tokenizer(shared_definition.value), id_type, encoding.word_by_word)
+        encode = text_encoder(_tokenizer(shared_definition.value), id_type, encoding.word_by_word)
         end = np.array(encoding.end_id, id_type).tobytes()
         encoded = (
-            (doc_id, np.frombuffer(encode(content) + end, id_type))
+            (doc_id, np.frombuffer(ids + end, id_type))
             for batch in chain([first], slices)
-            for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist())
         )
         entry = _write_stream(_packed(encoded, layout, id_type), folder, _schema(layout, id_type))
         entry["sequences_per_batch"] = layout.sequences_per_batch
@@ -114,7 +117,7 @@ def write_token_files(
         documents.select(*[c.alias(name) for name, c in places.items()], *row_key(), "text")
         .repartitionByRange(n_shards, *order)
         .sortWithinPartitions(*order)
-        .select("doc_id", F.make_valid_utf8(text()).cast("binary").alias("text"))
+        .select("doc_id", F.make_valid_utf8(text()).alias("text"))
         .mapInArrow(write_shard, MANIFEST)
         .write.parquet(f"{folder}/manifest")
     )
@@ -177,10 +180,10 @@ class Sequences:
 class _EncodedWords(dict):
     """The ids of the words met so far, as bytes."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
         self._encode = encode
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_REMEMBERED_WORDS:
             self.clear()
         self[word] = ids = self._encode(word)
@@ -194,15 +197,45 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encoder(tokenizer: Tokenizer, id_type: np.dtype, by_word: bool) -> Callable[[bytes], bytes]:
-    def encode(content: bytes) -> bytes:
-        ids = tokenizer.encode(content.decode(), add_special_tokens=False).ids
+def text_encoder(
+    tokenizer: Tokenizer, id_type: np.dtype, word_by_word: bool
+) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to the bytes of their ids."""
+
+    def encode_text(content: str) -> bytes:
+        ids = tokenizer.encode(content, add_special_tokens=False).ids
         return array(id_type.char, ids).tobytes()
 
-    if not by_word:
-        return encode
-    words = _EncodedWords(encode)
-    return lambda content: b"".join(map(words.__getitem__, content.split()))
+    def encode_word(word: str) -> bytes:
+        if not (word.isascii() and word.isalpha() and word.islower()):
+            return encode_text(word)
+        # The letters a-z need neither normalising nor splitting, which cost more than the merges.
+        return array(id_type.char, [token.id for token in model.tokenize(word)]).tobytes()
+
+    def encode_spellings(spellings: pa.Array) -> pa.Array:
+        """The spellings "Word", "word," and "word." all become the word "word"."""
+        simplified = pc.ascii_lower(spellings)
+        for mark in ".,":
+            simplified = pc.replace_substring(simplified, mark, f" {mark}")
+        is_word = pc.utf8_is_alpha(pc.utf8_slice_codeunits(spellings, 0, -1))
+        words = pc.if_else(is_word, simplified, spellings)
+        return _by_distinct_word(words, lambda distinct: _mapped(remembered.__getitem__, distinct))
+
+    if not word_by_word:
+        return lambda texts: _mapped(encode_text, texts)
+    model, remembered = tokenizer.model, _EncodedWords(encode_word)
+    return lambda texts: _by_distinct_word(texts, encode_spellings)
+
+
+def _mapped(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    return pa.array(list(map(encode, texts.to_numpy(zero_copy_only=False))), pa.binary())
+
+
+def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.flatten().dictionary_encode()
+    ids = encode(numbered.dictionary).take(numbered.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
 
 def _schema(layout: Layout, id_type: np.dtype) -> pa.Schema:

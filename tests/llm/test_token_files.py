@@ -2,11 +2,14 @@
 
 import os
 import zlib
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from driftmend.llm import queries
@@ -15,6 +18,7 @@ from driftmend.llm.token_files import (
     Layout,
     Sequences,
     index_documents,
+    text_encoder,
     write_token_files,
 )
 from tests.comparing import data_folder
@@ -24,10 +28,16 @@ from tests.samples import values
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SMALL = Layout(sequence_length=16, sequences_per_batch=3, text_bytes_per_shard=2000)
+TRICKY = [*"aAsS1.,' \n\x0b\xa0\u0301ÉİΣ", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@cache
+def loaded(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
 
 def encoded(texts: list[str | None], path: str = WORD_BPE, end_id: int = 1) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = loaded(path)
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
@@ -45,6 +55,13 @@ def test_the_query_reads_back_every_document_in_order(spark):
     ]
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join)))
+def test_word_by_word_gives_the_ids_of_the_whole_text(texts):
+    whole, by_word = (text_encoder(loaded(WORD_BPE), np.dtype("u2"), way) for way in (False, True))
+    assert by_word(pa.array(texts, pa.string())) == whole(pa.array(texts, pa.string()))
+
+
 def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     rows = [*ODD_ROWS, (1, 'It\'s "quoted" <|endoftext|> ́a b')]
     layout = Layout(sequence_length=64, sequences_per_batch=8, text_bytes_per_shard=100_000)
