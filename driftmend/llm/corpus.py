@@ -49,11 +49,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in slices whose texts exceed a fixed size by one text at most."""
+def text_batches(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = TEXT_BYTES_PER_BATCH
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in slices whose texts exceed ``n_bytes`` by one text at most."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        slots = (np.cumsum(sizes) - sizes) // TEXT_BYTES_PER_BATCH
+        slots = (np.cumsum(sizes) - sizes) // n_bytes
         starts = np.flatnonzero(np.diff(slots, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)

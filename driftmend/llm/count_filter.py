@@ -20,6 +20,8 @@ from driftmend.llm.hashing import scramble
 BITS_PER_INSERTION = 12
 BITS_PER_PROBE = 5
 MAX_LEVEL = 63
+# Keys are probed this many at a time, so that the temporary arrays stay in the processor's cache.
+KEYS_PER_SLICE = 32_768
 
 
 class CountFilter(NamedTuple):
@@ -30,8 +32,13 @@ class CountFilter(NamedTuple):
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key's count, by repeated membership probes; 0 for an absent key."""
+        slices = np.array_split(keys, 1 + len(keys) // KEYS_PER_SLICE)
+        return np.concatenate([self._probe(part) for part in slices])
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
         shards = shard_of(keys, len(self.bounds) - 1)
-        first, size = self.bounds[shards], np.diff(self.bounds)[shards]
+        first = self.bounds[shards]
+        size = self.bounds[shards + 1] - first
         levels = np.zeros(len(keys), np.uint8)
         present = np.arange(len(keys))
         for level in range(1, MAX_LEVEL + 1):

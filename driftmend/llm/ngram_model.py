@@ -33,6 +33,7 @@ from driftmend.runtime import checkpoint, scratch_path
 TEXT_BYTES_PER_SHARD = 16 * 1024 * 1024
 MIN_SHARDS = 256
 TEXT_BYTES_PER_BLOCK = 8 * 1024 * 1024
+TEXT_BYTES_PER_SCORING = 1024 * 1024
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 MAX_BROADCAST_WORDS = 1 << 20
 SCORES = (
@@ -97,7 +98,7 @@ def fit_ngram_model(documents: DataFrame, order: int = 2) -> NgramModel:
         for batch in text_batches(batches):
             for length, keys in enumerate(Ngrams.of(batch["text"], order).keys, start=1):
                 distinct, counts = np.unique(keys, return_counts=True)
-                rows = _by_shard(distinct, n_shards, counts=counts)
+                rows = _by_shard(distinct, n_shards, counts=counts.astype(np.int32))
                 yield rows.append_column("length", pa.array(np.full(len(rows), length)))
 
     def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -117,7 +118,7 @@ def fit_ngram_model(documents: DataFrame, order: int = 2) -> NgramModel:
     path = scratch_path(spark, "ngram-model")
     (
         documents.select(text().cast("binary").alias("text"))
-        .mapInArrow(count, "shard bigint, keys array<bigint>, counts array<bigint>, length bigint")
+        .mapInArrow(count, "shard bigint, keys array<bigint>, counts array<int>, length bigint")
         .groupBy("shard")
         .applyInArrow(
             build,
@@ -207,7 +208,7 @@ def _probe_broadcast(texts: DataFrame, model: NgramModel, score: Scorer) -> Data
     shared = texts.sparkSession.sparkContext.broadcast((words, bounds))
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TEXT_BYTES_PER_SCORING):
             yield from score(batch, CountFilter(*shared.value).levels).to_batches()
 
     return texts.mapInArrow(score_all, SCORES)
