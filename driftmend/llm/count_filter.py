@@ -1,7 +1,7 @@
 """A log-frequency Bloom filter (Talbot and Osborne, 2007): approximate counts without the keys.
 
-A count is quantised to its *level*, the number of its binary digits, and the key is inserted once
-for every level up to its own. Reading probes level 1, 2, ... until one is absent. A level is thus
+A count is quantised to a *level* on a logarithmic scale, and the key is inserted once for every
+level up to its own. Reading probes level 1, 2, ... until one is absent. A level is therefore
 never too low, and too high by d only after d false positives in a row.
 
 The filter is cut into shards by the top bits of a key. Each shard is sized for what it holds, so
@@ -10,6 +10,7 @@ makes a probe a single memory access.
 """
 
 import math
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,9 @@ from driftmend.llm.hashing import scramble
 # Together these give about one false positive in a hundred probes.
 BITS_PER_INSERTION = 12
 BITS_PER_PROBE = 5
-MAX_LEVEL = 63
+MAX_LEVEL = 100
+# The least count of each level from 1 on: 1, 2, 3, 5, 8, 12, each half as much again as the last.
+_LEAST_COUNTS = np.array([*accumulate(range(MAX_LEVEL), lambda n, _: (3 * n + 1) // 2, initial=1)])
 # Keys are probed this many at a time, so that the temporary arrays stay in the processor's cache.
 KEYS_PER_SLICE = 32_768
 
@@ -66,14 +69,13 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
-    """1 for a count of 1, 2 for 2 and 3, 3 for 4 to 7, and so on."""
-    return np.frexp(counts)[1]
+    """The level of each count; 0 for a count of 0."""
+    return np.searchsorted(_LEAST_COUNTS, counts, "right")
 
 
 def typical_count(levels: np.ndarray) -> np.ndarray:
     """The geometric middle of the counts at each level; 0 for level 0."""
-    lowest = 2.0 ** np.arange(-1, MAX_LEVEL)
-    return np.sqrt(lowest * (2 * lowest - 1))[levels]
+    return np.r_[0, np.sqrt(_LEAST_COUNTS[:-1] * (_LEAST_COUNTS[1:] - 1.0))][levels]
 
 
 def _place(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, ...]:

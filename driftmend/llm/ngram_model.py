@@ -1,12 +1,13 @@
 """Scoring texts with a word n-gram model whose counts live in a log-frequency Bloom filter.
 
 A text's tokens are its words, with A-Z in lower case, and then one end token. Probabilities are
-smoothed towards the next lower order with a Dirichlet prior of strength a,
+smoothed towards the next lower order in the manner of Witten and Bell,
 
-    P(w | h) = (c(h w) + a P(w | h without its first word)) / (c(h) + a),
+    P(w | h) = (c(h w) + t(h) P(w | h without its first word)) / (c(h) + t(h)),
 
-down to add-one unigrams. Every count c comes from membership probes of the filter. Words and
-n-grams are told apart by 64-bit hashes.
+down to add-one unigrams. t(h) stands for the variety of what follows h, and grows with c(h) by
+Heaps' law. Every count c comes from membership probes of the filter. Words and n-grams are told
+apart by 64-bit hashes.
 
 The filter grows with the corpus. It is broadcast while its measured size allows; beyond that each
 block of documents sends its distinct n-grams to the shards instead. The scores are the same.
@@ -30,6 +31,7 @@ from driftmend.llm.hashing import scramble
 from driftmend.operators.joins import join_salted
 from driftmend.runtime import checkpoint, scratch_path
 
+HEAPS_EXPONENT = 0.75
 TEXT_BYTES_PER_SHARD = 16 * 1024 * 1024
 MIN_SHARDS = 256
 TEXT_BYTES_PER_BLOCK = 8 * 1024 * 1024
@@ -135,7 +137,7 @@ def fit_ngram_model(documents: DataFrame, order: int = 2) -> NgramModel:
 def score_texts(
     documents: DataFrame,
     model: NgramModel,
-    prior_strength: float = 500.0,
+    smoothing: float = 4.0,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
 ) -> DataFrame:
@@ -158,14 +160,15 @@ def score_texts(
 
     def score(rows: pa.RecordBatch | pa.Table, levels_of: Levels) -> pa.Table:
         ngrams = Ngrams.of(rows["text"], order)
-        tokens, token_at = np.unique(ngrams.keys[0], return_inverse=True)
+        (tokens, token_at), *longer = (np.unique(keys, return_inverse=True) for keys in ngrams.keys)
         counts = typical_count(levels_of(tokens))[token_at]
         probabilities = np.minimum((counts + 1) / add_one_total, 1)
-        for keys in ngrams.keys[1:]:
+        for keys, key_at in longer:
             # An n-gram cannot be more frequent than its parts, which undoes most false positives.
             history = _shifted(counts, ngrams.starts, n_documents)
-            counts = np.minimum(typical_count(levels_of(keys)), np.minimum(history, counts))
-            probabilities = (counts + prior_strength * probabilities) / (history + prior_strength)
+            counts = np.minimum(typical_count(levels_of(keys))[key_at], np.minimum(history, counts))
+            variety = smoothing * (history + 1) ** HEAPS_EXPONENT
+            probabilities = (counts + variety * probabilities) / (history + variety)
 
         exact = _looked_up(tokens.view(np.int64), *common_counts.value)[token_at]
         others = np.flatnonzero(exact == 0)

@@ -46,11 +46,12 @@ def test_the_query_is_exact_in_its_yardstick_and_near_an_exact_bigram_model(spar
     pairs = Counter(pair for tokens in training for pair in zip([END, *tokens], tokens))
     total = counts.total() + len(counts) + 1
 
+    def log_probability(a: str, b: str) -> float:
+        variety = 4 * (counts[a] + 1) ** 0.75
+        return math.log10((pairs[a, b] + variety * (counts[b] + 1) / total) / (counts[a] + variety))
+
     def bigram_score(tokens: list[str]) -> float:
-        return sum(
-            math.log10((pairs[a, b] + 500 * (counts[b] + 1) / total) / (counts[a] + 500))
-            for a, b in zip([END, *tokens], tokens)
-        )
+        return sum(map(log_probability, [END, *tokens], tokens))
 
     rows = queries.ngram_scores(spark, data_folder("sf0.01")).collect()
     assert_same_rows(
@@ -61,6 +62,7 @@ def test_the_query_is_exact_in_its_yardstick_and_near_an_exact_bigram_model(spar
     assert sum(not row.held_out for row in rows) == len(training)
     errors = [abs(row.score / bigram_score(tokens_of(texts[row.doc_id])) - 1) for row in rows]
     assert np.mean(errors) < 0.01
+    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
 def test_scores_are_the_same_when_nothing_is_small_enough_to_broadcast(spark):
