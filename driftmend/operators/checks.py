@@ -152,7 +152,11 @@ def run_checks(rows: DataFrame, declaration: Declaration) -> DataFrame:
 
 
 def check_results(tables: Iterable[tuple[Declaration, DataFrame]]) -> list[CheckResult]:
-    """Run the declared checks of several tables in one job."""
+    """Run the declared checks of several tables in one job.
+
+    They are not counted with an ``Observation`` while a table is written: in Spark 4.1, a session
+    that has used one can no longer apply a freshly fitted Spark ML classifier.
+    """
     checks = [run_checks(rows, declaration).drop("passed") for declaration, rows in tables]
     return [CheckResult(*row) for row in union_all(checks).collect()] if checks else []
 

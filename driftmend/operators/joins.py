@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -29,10 +29,9 @@ class Measured(NamedTuple):
 
 
 def measured(rows: DataFrame) -> Measured:
-    """Checkpoint ``rows`` for :func:`join_by_size`, and take their size in the same job."""
-    size = Observation()
-    stored = checkpoint(rows.observe(size, _total_bytes(rows).alias("n_bytes")))
-    return Measured(stored, size.get["n_bytes"] or 0)
+    """Checkpoint ``rows`` and take their size once, for any number of :func:`join_by_size`."""
+    stored = checkpoint(rows)
+    return Measured(stored, _size_in_bytes(stored))
 
 
 def join_null_safe(
@@ -95,7 +94,7 @@ def join_by_size(
     finds out that the other side is tiny. A ``right`` that is not :func:`measured` is read twice.
     """
     if not isinstance(right, Measured):
-        right = Measured(right, right.agg(_total_bytes(right)).first()[0] or 0)
+        right = Measured(right, _size_in_bytes(right))
     if right.n_bytes <= max_broadcast_bytes:
         return join_null_safe(left, F.broadcast(right.rows), keys, how)
     return join_salted(left, right.rows, keys, how)
@@ -116,11 +115,12 @@ def enrich(
     )
 
 
-def _total_bytes(rows: DataFrame) -> Column:
+def _size_in_bytes(rows: DataFrame) -> int:
     """Eight bytes per row and per field, plus the length of everything of variable width."""
     lengths = [
         F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
         for field in rows.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    return F.sum(sum(lengths, F.lit(8 + 8 * len(rows.columns))))
+    row_bytes = sum(lengths, F.lit(8 + 8 * len(rows.columns)))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

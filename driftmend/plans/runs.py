@@ -88,8 +88,9 @@ def _load_and_build(
     files = ingest_files(warehouse, source.trips_folder, window, source.taxi_types, extracted_at)
     lookup = warehouse.lookup.read()
     built = build_tables(warehouse, warehouse.raw.read(window, STAGING_INPUTS), lookup, window)
-    checks = warehouse.record_checks([(LOOKUP, lookup)], known=check_raw(warehouse) + built)
-    report = warehouse.report.read()
+    checks = warehouse.record_checks([(LOOKUP, lookup), *built], known=check_raw(warehouse))
+    # The report has a few rows per day, so one task answers from it without a shuffle.
+    report = warehouse.report.read().coalesce(1)
     pickup_date, gross_revenue = top_day(report).first() or (None, None)
     summary = RunSummary(
         window.start,

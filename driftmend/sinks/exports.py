@@ -6,10 +6,11 @@ An export replaces an earlier one, and refuses a folder that holds anything else
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.filesystem import Folder
+from driftmend.runtime import checkpoint
 from driftmend.sources.text_files import CSV_DIALECT
 
 logger = logging.getLogger(__name__)
@@ -25,12 +26,11 @@ def write_sorted_csv(rows: DataFrame, path: str, order_by: Sequence[str]) -> int
     one task then sorts and writes them, spilling to disk if it must.
     """
     Folder(rows.sparkSession, path).require_only("part-*.csv")
-    written = Observation()
-    ordered = rows.repartition(1).sortWithinPartitions([F.asc_nulls_last(c) for c in order_by])
-    counted = ordered.observe(written, F.count("*").alias("n_rows"))
-    writer = counted.write.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT)
+    rows = checkpoint(rows)
+    ordered = rows.coalesce(1).sortWithinPartitions([F.asc_nulls_last(c) for c in order_by])
+    writer = ordered.write.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT)
     writer.mode("overwrite").csv(path)
-    n_rows = written.get["n_rows"]
+    n_rows = rows.count()
     logger.info("Captured %d rows in %s", n_rows, path)
     return n_rows
 
