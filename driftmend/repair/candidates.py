@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from driftmend.functions.columns import named
+from driftmend.functions.columns import is_true, named
 from driftmend.functions.text import ascii_lower
 from driftmend.operators.ranking import numbered
 from driftmend.operators.schema import schema_of
@@ -23,11 +23,11 @@ from driftmend.plans.staging import eligible_versions, name_payments
 from driftmend.plans.warehouse import APPROVE, REJECT, Decision, Warehouse
 from driftmend.repair.mapping import deploy_mapping
 from driftmend.repair.trials import RepairCase, if_staged
-from driftmend.runtime import checkpoint, literal_frame
+from driftmend.runtime import literal_frame
 
 CODE_COLUMN = "payment_type"
 COLUMNS = ("code_column", "join_column")
-CHANGES = "candidate_id bigint, changed_trips bigint"
+TRIAL = "candidate_id bigint, changed_trips bigint, passes_checks boolean"
 ATTEMPT = (
     "max_attempts int, attempt_n int, candidate_id bigint, decision string, finding string, "
     "next_step string"
@@ -46,23 +46,22 @@ def review_proposals(case: RepairCase, proposals: DataFrame) -> DataFrame:
     # The load's columns bound the number of these pairs, however many proposals there are.
     pairs = proposals.where(resolves).select(*COLUMNS).distinct().collect()
 
-    passes, changes = False, literal_frame(proposals.sparkSession, [], CHANGES)
+    trials = literal_frame(proposals.sparkSession, [], TRIAL)
     if pairs:
-        patterns = checkpoint(_code_patterns(case, pairs))
-        passes = patterns.agg(F.bool_and("complete") & F.bool_or("paid")).first()[0]
-        changes = _changed_trips(patterns.join(proposals, list(COLUMNS)), case.lookup)
+        trials = _trials(_code_patterns(case, pairs).join(proposals, list(COLUMNS)), case.lookup)
     finding = (
         F.when(F.isnull("changed_trips"), "unresolved")
-        .when(F.lit(not passes), "failed_check")
+        .when(~is_true(F.col("passes_checks")), "failed_check")
         .when(F.col("changed_trips") > 0, "changes_known_trips")
         .when(F.isnotnull("default_code"), "needless_default")
         .otherwise("none")
     )
     return (
-        proposals.join(changes, "candidate_id", "left")
+        proposals.join(trials, "candidate_id", "left")
         .withColumn("changed_trips", F.when(resolves, F.coalesce("changed_trips", F.lit(0))))
         .withColumn("finding", finding)
         .withColumn("decision", F.when(F.col("finding") == "none", "approve").otherwise("reject"))
+        .drop("passes_checks")
     )
 
 
@@ -157,13 +156,16 @@ def _code_patterns(case: RepairCase, pairs: Sequence[Row]) -> DataFrame:
     )
 
 
-def _changed_trips(tried: DataFrame, lookup: DataFrame) -> DataFrame:
+def _trials(tried: DataFrame, lookup: DataFrame) -> DataFrame:
     def defaulted(codes: Column) -> Column:
         return F.struct(*[F.coalesce(codes[n], "default_code").alias(n) for n in ("code", "name")])
 
-    trips = tried.where("is_known").withColumn("new", F.array_max(F.transform("tied", defaulted)))
+    trips = tried.withColumn("new", F.array_max(F.transform("tied", defaulted)))
     for code, name in (("old_code", "old_name"), ("new.name", "new_name")):
         trips = name_payments(trips, lookup, code).drop("payment_type_id")
         trips = trips.withColumnRenamed("payment_type_name", name)
     same = F.equal_null("old_code", "new.code") & (F.col("old_name") == F.col("new_name"))
-    return trips.where(~same).groupBy("candidate_id").agg(F.sum("n_trips").alias("changed_trips"))
+    return trips.groupBy("candidate_id").agg(
+        F.sum(F.when(F.col("is_known") & ~same, F.col("n_trips"))).alias("changed_trips"),
+        (F.bool_and("complete") & F.bool_or("paid")).alias("passes_checks"),
+    )
