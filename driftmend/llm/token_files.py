@@ -34,6 +34,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from driftmend.llm.corpus import row_key, text, text_batches, total_text_bytes
+from driftmend.runtime import configured
 
 MANIFEST = (
     "shard int, file string, n_tokens bigint, n_sequences bigint, sequences_per_batch int,"
@@ -42,8 +43,11 @@ MANIFEST = (
 DOCUMENT_INDEX = (
     "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, shard int, sequence bigint"
 )
-# A task forgets the words that it has encoded when there are this many, about 300 MB.
+# A task forgets the words that it has encoded when there are this many, about 250 MB.
 MAX_REMEMBERED_WORDS = 2_000_000
+# Texts reach Python and are encoded in portions of this size. Both steps hold several copies.
+TEXT_BYTES_PER_ENCODING = 2 * 1024 * 1024
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PROBE = "A It's  ONE\ttest,\nof 12 words' ends: Été!?; (really)... "
 
 
@@ -96,7 +100,7 @@ def write_token_files(
     manifest_schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_batches(batches)
+        slices = text_batches(batches, TEXT_BYTES_PER_ENCODING)
         if (first := next(slices, None)) is None:
             return
         encode = text_encoder(_tokenizer(shared_definition.value), id_type, encoding.word_by_word)
@@ -113,14 +117,15 @@ def write_token_files(
     n_shards = max(1, math.ceil(total_text_bytes(documents) / layout.text_bytes_per_shard))
     places = {f"place_{n}": F.col(name) for n, name in enumerate(order_by)}
     order = [*places, "doc_id", "text_hash"]
-    (
+    manifest = (
         documents.select(*[c.alias(name) for name, c in places.items()], *row_key(), "text")
         .repartitionByRange(n_shards, *order)
         .sortWithinPartitions(*order)
         .select("doc_id", F.make_valid_utf8(text()).alias("text"))
         .mapInArrow(write_shard, MANIFEST)
-        .write.parquet(f"{folder}/manifest")
     )
+    with configured(documents.sparkSession, {ARROW_BATCH_SETTING: str(TEXT_BYTES_PER_ENCODING)}):
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,8 +149,8 @@ def index_documents(spark: SparkSession, folder: str) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with _open(folder, entry["file"]) as file:
-                found = _stored_documents(pa.ipc.open_stream(file), entry)
-            yield pa.RecordBatch.from_pylist(found, schema)
+                for found in _stored_documents(pa.ipc.open_stream(file), entry):
+                    yield pa.RecordBatch.from_pylist(found, schema)
 
     shards = read_manifest(spark, folder)
     return shards.repartition(max(1, shards.count())).mapInArrow(index, DOCUMENT_INDEX)
@@ -300,8 +305,8 @@ def _write_stream(batches: Iterable[pa.RecordBatch], folder: str, schema: pa.Sch
     return entry
 
 
-def _stored_documents(stream: pa.RecordBatchReader, entry: dict) -> list[dict]:
-    """The rows of :func:`index_documents` for one file."""
+def _stored_documents(stream: pa.RecordBatchReader, entry: dict) -> Iterator[list[dict]]:
+    """The rows of :func:`index_documents` for one file, as each batch completes them."""
     length = stream.schema.field("input_ids").type.list_size
     found, at = [], 0
     for batch in stream:
@@ -326,7 +331,9 @@ def _stored_documents(stream: pa.RecordBatchReader, entry: dict) -> list[dict]:
                 found[-1]["n_tokens"] += end - begin
                 found[-1]["ids_crc32"] = zlib.crc32(ids[begin:end], found[-1]["ids_crc32"])
                 at += end - begin
-    return found
+        yield found[:-1]
+        del found[:-1]
+    yield found
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
