@@ -35,10 +35,10 @@ def simhash_groups(
     Copies share a fingerprint and are searched once, however many there are.
     """
     rows = checkpoint(fingerprints(documents, shingle_words))
+    distinct = rows.select("fingerprint").distinct()
     # Spark would merge these narrow rows into few tasks, unaware that each is about to multiply.
-    spread = rows.repartition(shuffle_partitions(documents.sparkSession), "fingerprint")
-    distinct = checkpoint(spread.select("fingerprint").distinct())
-    links = covering_links(distinct, max_distance, part_rows)
+    spread = distinct.repartition(shuffle_partitions(documents.sparkSession), "fingerprint")
+    links = covering_links(checkpoint(spread), max_distance, part_rows)
     groups = with_components(rows.withColumn("node", F.col("fingerprint")), links, "doc_id")
     return groups.select(*ROW_KEY, "fingerprint", "root", "component_id")
 
