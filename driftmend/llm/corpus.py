@@ -1,19 +1,20 @@
 """What the corpus operators share: naming rows, mapping texts, and applying decisions."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftmend.operators.joins import join_by_size
-from driftmend.runtime import checkpoint
+from driftmend.runtime import checkpoint, configured
 
 ROW_KEY = ("doc_id", "text_hash")
 """What a decision refers to. The hash tells rows apart whose id is null or repeated."""
@@ -61,6 +62,11 @@ def text_batches(
             yield batch.slice(start, end - start)
 
 
+def batches_of(n_bytes: int, spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark passes rows to Python in batches of this size, and so holds less."""
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(n_bytes)})
+
+
 def map_texts(rows: DataFrame, describe: Callable[[Any], tuple], added: str) -> DataFrame:
     """Replace a non-null ``text`` column by the columns ``added``, which ``describe`` computes.
 

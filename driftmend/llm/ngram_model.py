@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from driftmend.llm.corpus import text, text_batches, total_text_bytes
+from driftmend.llm.corpus import batches_of, text, text_batches, total_text_bytes
 from driftmend.llm.count_filter import CountFilter, build_shard, shard_of, typical_count
 from driftmend.llm.hashing import scramble
 from driftmend.operators.joins import join_salted
@@ -97,7 +97,7 @@ def fit_ngram_model(documents: DataFrame, order: int = 2) -> NgramModel:
     n_shards = max(MIN_SHARDS, math.ceil((n_bytes or 0) / TEXT_BYTES_PER_SHARD))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TEXT_BYTES_PER_BLOCK):
             for length, keys in enumerate(Ngrams.of(batch["text"], order).keys, start=1):
                 distinct, counts = np.unique(keys, return_counts=True)
                 rows = _by_shard(distinct, n_shards, counts=counts.astype(np.int32))
@@ -117,8 +117,7 @@ def fit_ngram_model(documents: DataFrame, order: int = 2) -> NgramModel:
             }
         )
 
-    path = scratch_path(spark, "ngram-model")
-    (
+    built = (
         documents.select(text().cast("binary").alias("text"))
         .mapInArrow(count, "shard bigint, keys array<bigint>, counts array<int>, length bigint")
         .groupBy("shard")
@@ -127,8 +126,10 @@ def fit_ngram_model(documents: DataFrame, order: int = 2) -> NgramModel:
             "shard bigint, n_words bigint, words binary, n_tokens bigint, tokens array<bigint>,"
             " counts array<bigint>",
         )
-        .write.parquet(path)
     )
+    path = scratch_path(spark, "ngram-model")
+    with batches_of(TEXT_BYTES_PER_BLOCK, spark):
+        built.write.parquet(path)
     shards = spark.read.parquet(path)
     sizes = shards.agg(F.sum("n_tokens"), F.sum(F.size("tokens")), 8 * F.sum("n_words")).first()
     return NgramModel(shards, n_shards, order, n_documents, *(size or 0 for size in sizes))
@@ -188,7 +189,8 @@ def score_texts(
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text().cast("binary").alias("text"))
     probe = _probe_broadcast if model.filter_bytes <= max_broadcast_bytes else _probe_shards
-    scores = checkpoint(probe(texts, model, score))
+    with batches_of(TEXT_BYTES_PER_SCORING, documents.sparkSession):
+        scores = checkpoint(probe(texts, model, score))
     rare = model.token_counts().where(F.col("count") < least_common)
     return _with_rare_tokens(scores, rare).select(
         "doc_id",

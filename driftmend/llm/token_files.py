@@ -33,8 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from driftmend.llm.corpus import row_key, text, text_batches, total_text_bytes
-from driftmend.runtime import configured
+from driftmend.llm.corpus import batches_of, row_key, text, text_batches, total_text_bytes
 
 MANIFEST = (
     "shard int, file string, n_tokens bigint, n_sequences bigint, sequences_per_batch int,"
@@ -47,7 +46,6 @@ DOCUMENT_INDEX = (
 MAX_REMEMBERED_WORDS = 2_000_000
 # Texts reach Python and are encoded in portions of this size. Both steps hold several copies.
 TEXT_BYTES_PER_ENCODING = 2 * 1024 * 1024
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PROBE = "A It's  ONE\ttest,\nof 12 words' ends: Été!?; (really)... "
 
 
@@ -124,7 +122,7 @@ def write_token_files(
         .select("doc_id", F.make_valid_utf8(text()).alias("text"))
         .mapInArrow(write_shard, MANIFEST)
     )
-    with configured(documents.sparkSession, {ARROW_BATCH_SETTING: str(TEXT_BYTES_PER_ENCODING)}):
+    with batches_of(TEXT_BYTES_PER_ENCODING, documents.sparkSession):
         manifest.write.parquet(f"{folder}/manifest")
 
 
