@@ -43,8 +43,9 @@ def review_proposals(case: RepairCase, proposals: DataFrame) -> DataFrame:
     codes = [name for name, kind in schema_of(case.load).items() if kind == RAW.schema[CODE_COLUMN]]
     proposals = proposals.withColumns({name: ascii_lower(F.col(name)) for name in COLUMNS})
     resolves = F.col("code_column").isin(codes) & F.col("join_column").isin(codes)
+    n_defaults = F.count("default_code").alias("n_defaults")
     # The load's columns bound the number of these pairs, however many proposals there are.
-    pairs = proposals.where(resolves).select(*COLUMNS).distinct().collect()
+    pairs = proposals.where(resolves).groupBy(*COLUMNS).agg(n_defaults).collect()
 
     trials = literal_frame(proposals.sparkSession, [], TRIAL)
     if pairs:
@@ -108,7 +109,7 @@ def _tied_winners(case: RepairCase, pairs: Sequence[Row]) -> DataFrame:
     A default changes the order of tied rows only between rows whose nulls are in different places.
     So each pair of columns needs no more than the greatest row for each placing of nulls.
     """
-    sources = sorted({name for pair in pairs for name in pair})
+    sources = sorted({pair[name] for pair in pairs for name in COLUMNS})
     codes = F.array(*map(named, sources)).cast("array<bigint>")
     load = case.load.withColumns({"codes": codes, CODE_COLUMN: F.lit(None)})
     load = eligible_versions(load, case.window, "codes")
@@ -117,14 +118,17 @@ def _tied_winners(case: RepairCase, pairs: Sequence[Row]) -> DataFrame:
     rank = F.struct(*[name for name in VERSION_ORDER if name != CODE_COLUMN]).alias("rank")
 
     def contenders(pair: Row) -> Column:
-        code, name_code = (F.col("codes")[sources.index(name)] for name in pair)
+        code, name_code = (F.col("codes")[sources.index(pair[name])] for name in COLUMNS)
         both = F.struct(code.alias("code"), name_code.alias("name"))
         version = F.struct(rank, both.alias("codes"))
-        greatest = [
-            F.max(F.when(in_load & (code.isNull() == a) & (name_code.isNull() == b), version))
-            for a, b in product([False, True], repeat=2)
-            if a == b or pair.code_column != pair.join_column
-        ]
+        placings = [F.lit(True)]
+        if pair.n_defaults:
+            placings = [
+                (code.isNull() == a) & (name_code.isNull() == b)
+                for a, b in product([False, True], repeat=2)
+                if a == b or pair.code_column != pair.join_column
+            ]
+        greatest = [F.max(F.when(in_load & placing, version)) for placing in placings]
         names = [F.lit(pair[name]).alias(name) for name in COLUMNS]
         return F.struct(*names, F.array(*greatest).alias("contenders"))
 
