@@ -21,6 +21,8 @@ from driftmend.runtime import checkpoint
 
 # Kana and Han characters, which are written without spaces.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+# Apart from 0-9, no digit comes before the Arabic-Indic zero.
+_FIRST_OTHER_DIGIT = "\u0660"
 # A word, a number with its separators, or a single sign or unspaced character.
 TOKEN = "|".join(
     [
@@ -110,6 +112,7 @@ def _template(tokens: Column, words: Column, matching: Matching) -> Column:
 
     def canonical(token: Column, word: Column) -> Column:
         is_numeral = (word >= "0") & (word < ":")
+        is_numeral |= (word >= _FIRST_OTHER_DIGIT) & word.rlike(r"^\p{Nd}")
         return (
             F.when(is_numeral | word.isin(*matching.number_words), NUMBER)
             .when(word.isin(*matching.unit_words), UNIT)

@@ -8,7 +8,13 @@ INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 CONSTRUCTED = 0x20
 # The encoded object ids 1.2.840.113549.1.5 and 1.2.840.113549.1.12: password-based ciphers.
 PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
+# The encoded object ids 1.2.840.113549.1.12.10.1.1 and .2: a key store's plain and shrouded keys.
+KEY_BAGS = (bytes.fromhex("2a864886f70d010c0a0101"), bytes.fromhex("2a864886f70d010c0a0102"))
+# The bytes in a block, for each family of ciphers that a PEM header may name.
+BLOCK_SIZES = {"AES": 16, "ARIA": 16, "CAMELLIA": 16, "SEED": 16, "DES": 8, "IDEA": 8}
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+PGP_SECRET_KEY, PGP_KEY_VERSIONS = 5, (b"\3", b"\4", b"\5", b"\6")
+MIN_KEY_BYTES = 32
 # The bytes in a signature, for each algorithm that a token's header may name.
 SIGNATURE_SIZES = {
     "HS256": [32],
@@ -43,13 +49,21 @@ def from_hex(encoded: str) -> bytes:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is exactly one PKCS#1, PKCS#8, SEC 1, DSA or OpenSSH private key."""
+    """Whether all of ``data`` is a PKCS#1, #8 or #12, SEC 1, DSA, OpenSSH or OpenPGP key."""
     try:
-        return _is_openssh_key(data) if data.startswith(OPENSSH_MAGIC) else _is_der_key(data)
-    except ValueError:
+        if data.startswith(OPENSSH_MAGIC):
+            return _is_openssh_key(data)
+        return _is_der_key(data) if data[0] == SEQUENCE else _is_pgp_key(data)
+    except (ValueError, IndexError):
         return False
 
 
+def is_enciphered_key(cipher: str, start_vector: bytes, data: bytes) -> bool:
+    """Whether ``start_vector`` is one block of a known ``cipher``, and ``data`` whole blocks."""
+    block = BLOCK_SIZES.get(cipher.partition("-")[0])
+    return len(start_vector) == block and len(data) >= MIN_KEY_BYTES and len(data) % block == 0
+
+
 def is_signed_token(header: bytes, claims: bytes, signature: bytes) -> bool:
     """Whether the header names a signing algorithm, and the signature has that algorithm's size."""
     try:
@@ -67,6 +81,8 @@ def _is_der_key(data: bytes) -> bool:
     tags, values = zip(*fields)
     if tags == (SEQUENCE, OCTET_STRING):
         return _algorithm(values[0]).startswith(PASSWORD_CIPHERS)
+    if tags[:2] == (INTEGER, SEQUENCE) and values[0] == b"\3":
+        return any(bag in data for bag in KEY_BAGS)
     if tags[0] != INTEGER or values[0] not in (b"\0", b"\1"):
         return False
     is_pkcs8 = tags[1:3] == (SEQUENCE, OCTET_STRING) and bool(_algorithm(values[1]))
@@ -108,3 +124,31 @@ def _is_openssh_key(data: bytes) -> bool:
     count_at = after_strings(len(OPENSSH_MAGIC), 3)
     n_keys = int.from_bytes(data[count_at : count_at + 4])
     return n_keys == 1 and after_strings(count_at + 4, 2) == len(data)
+
+
+def _is_pgp_key(data: bytes) -> bool:
+    """Packets that fill ``data`` exactly, of which the first is a secret key."""
+    tag, start, end = _pgp_packet(data, 0)
+    version = data[start : start + 1]
+    if tag != PGP_SECRET_KEY or version not in PGP_KEY_VERSIONS or end - start < MIN_KEY_BYTES:
+        return False
+    while end < len(data):
+        _, _, end = _pgp_packet(data, end)
+    return end == len(data)
+
+
+def _pgp_packet(data: bytes, at: int) -> tuple[int, int, int]:
+    """The tag of the packet that begins ``at``, and the bounds of its body (RFC 9580, 4.2)."""
+    header, first = data[at], data[at + 1]
+    if header >> 6 == 0b10 and header & 3 != 3:
+        start = at + 1 + (1 << (header & 3))
+        return header >> 2 & 0x0F, start, start + int.from_bytes(data[at + 1 : start])
+    if header >> 6 != 0b11 or 224 <= first < 255:
+        raise ValueError("Not a packet of a stated length")
+    if first < 192:
+        start, length = at + 2, first
+    elif first < 224:
+        start, length = at + 3, (first - 192) * 256 + data[at + 2] + 192
+    else:
+        start, length = at + 6, int.from_bytes(data[at + 2 : at + 6])
+    return header & 0x3F, start, start + length

@@ -17,7 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftmend.llm.corpus import text, text_batches
-from driftmend.llm.key_formats import from_base64, from_hex, is_private_key, is_signed_token
+from driftmend.llm.key_formats import (
+    from_base64,
+    from_hex,
+    is_enciphered_key,
+    is_private_key,
+    is_signed_token,
+)
 
 PATTERN_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = ("private_key", "signed_token")
@@ -30,8 +36,11 @@ PATTERNS = {
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 18),
     "hex": (re.compile(r"([0-9a-f]{16,})"), 16),
 }
-ARMORED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
-LINE_BREAKS = re.compile(r"\s|\\[rn]")
+ARMORED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----))++)-----END \1-----")
+ESCAPED_BREAK = re.compile(r"\\{1,2}[rn]")
+CIPHER_HEADER = re.compile(r"Proc-Type: ?4,ENCRYPTED\s++DEK-Info: ?([A-Z0-9-]++),([0-9A-Fa-f]++)")
+# What an armored block holds beside its base64: header lines, a checksum and blanks.
+ARMOR_EXTRAS = re.compile(r"^[ \t]*+[A-Za-z-]++: .*|(?<=\s)=[A-Za-z0-9+/]{4}|\s", re.MULTILINE)
 DOTTED = re.compile(r"(?<![\w-])(e[wy][\w-]{10,}+)=*\.([\w-]++)=*\.([\w-]{40,}+)=*", re.ASCII)
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 # Whatever the patterns above can find matches this too. Arrow tests it in linear time.
@@ -100,7 +109,12 @@ def _confirmed(content: str) -> Iterator[Span]:
 
 
 def _armored_kind(match: re.Match) -> str | None:
-    return "private_key" if is_private_key(from_base64(LINE_BREAKS.sub("", match[2]))) else None
+    body = ESCAPED_BREAK.sub("\n", match[2]).replace("\\/", "/")
+    cipher = CIPHER_HEADER.search(body)
+    data = from_base64(ARMOR_EXTRAS.sub("", body[cipher.end() :] if cipher else body))
+    if cipher and match[1].endswith("PRIVATE KEY"):
+        return "private_key" if is_enciphered_key(cipher[1], from_hex(cipher[2]), data) else None
+    return "private_key" if is_private_key(data) else None
 
 
 def _token_kind(match: re.Match) -> str | None:

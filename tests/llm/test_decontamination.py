@@ -42,6 +42,12 @@ def test_copies_are_caught_with_other_values_case_and_punctuation(spark):
     ]
 
 
+def test_numbers_may_be_in_the_digits_of_any_script(spark):
+    numbers = [("١٢", "٧"), ("१५", "९"), ("３０", "８")]
+    texts = [QUESTION.format("Bo", out, "km", "Bo", back, "km", "Cy") for out, back in numbers]
+    assert leaks(spark, texts, [ORIGINAL]) == [(n, 0, 0, 21, False) for n in range(3)]
+
+
 def test_slots_must_be_filled_consistently_and_keep_their_type(spark):
     frame = "If {} has {} pens and {} buys {} more then how many does {} own"
     texts = [

@@ -40,6 +40,13 @@ def strings(*parts: bytes) -> bytes:
     return b"".join(len(part).to_bytes(4) + part for part in parts)
 
 
+def key_store(bag: str) -> bytes:
+    contents = der(0x30, der(0x30, der(6, bytes.fromhex(bag)), der(0xA0, der(4, b"\xc3" * 64))))
+    as_data = der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), der(0xA0, der(4, contents)))
+    return der(0x30, der(2, b"\3"), as_data)
+
+
+PGP_BODY = b"\4" + b"\xc3" * 87
 ED25519 = der(0x30, der(6, bytes.fromhex("2b6570")))
 PBES2 = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")))
 KEYS = {
@@ -50,6 +57,11 @@ KEYS = {
     "encrypted": der(0x30, PBES2, der(4, b"\xc3" * 64)),
     "openssh": b"openssh-key-v1\0%b\0\0\0\1%b"
     % (strings(b"none", b"none", b""), strings(b"\xc3" * 51, b"\xc3" * 136)),
+    "key store": key_store("2a864886f70d010c0a0102"),
+    "pgp, legacy length": b"\x95\0\x58" + PGP_BODY,
+    "pgp, one-byte length": b"\xc5\x58" + PGP_BODY,
+    "pgp, two-byte length": b"\xc5\xc0\x48" + PGP_BODY * 3,
+    "pgp, five-byte length": b"\xc5\xff\0\0\0\x58" + PGP_BODY,
 }
 PUBLIC_KEY = der(0x30, ED25519, der(3, b"\0" + b"\xc3" * 32))
 
@@ -95,6 +107,32 @@ def test_look_alikes_are_not_reported():
         assert confirmed(f"{b64(data)} {armored('PRIVATE KEY', data)} {data.hex()}") == []
 
 
+def test_public_pgp_keys_and_stores_of_certificates_are_not_reported():
+    for data in (b"\xc6\x58" + PGP_BODY, key_store("2a864886f70d010c0a0103")):
+        assert confirmed(f"{b64(data)} {armored('PGP PRIVATE KEY BLOCK', data)}") == []
+
+
+def test_armor_may_hold_headers_a_checksum_and_escapes():
+    packets = KEYS["pgp, one-byte length"] + b"\xcd\x06nobody" + b"\xc2\x09" + b"\xff" * 9
+    block = armored("PGP PRIVATE KEY BLOCK", packets).replace("-----END", "=AbCd\n-----END")
+    block = block.replace("-----\n", "-----\nComment: made-up, not a key\n\n")
+    escaped = json.dumps(block)[1:-1]
+    for wrapped in (block, block.replace("\n", "\r\n    "), escaped, escaped.replace("/", "\\/")):
+        assert confirmed(f"key: {wrapped}") == [("private_key", wrapped)]
+
+
+def test_an_enciphered_key_must_fit_the_blocks_of_its_cipher():
+    def enciphered(cipher: str, n_vector_bytes: int, n_bytes: int) -> str:
+        header = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{'C3' * n_vector_bytes}\n\n"
+        return armored("RSA PRIVATE KEY", b"\xc3" * n_bytes).replace("-\n", f"-\n{header}")
+
+    for good in (enciphered("AES-128-CBC", 16, 128), enciphered("DES-EDE3-CBC", 8, 120)):
+        for wrapped in (good, good.replace("\n", " ")):
+            assert confirmed(wrapped) == [("private_key", wrapped)]
+    for bad in [("AES-128-CBC", 16, 120), ("AES-128-CBC", 8, 128), ("OTHER-CBC", 16, 128)]:
+        assert confirmed(enciphered(*bad)) == []
+
+
 def test_a_token_needs_a_known_algorithm_and_a_fitting_signature():
     for good in (token({"alg": "HS256"}, 32), token({"typ": "JWT", "alg": "RS256"}, 256)):
         assert confirmed(f"Bearer {good}.") == [("signed_token", good)]
@@ -105,7 +143,7 @@ def test_a_token_needs_a_known_algorithm_and_a_fitting_signature():
 @settings(deadline=None, database=None)
 @given(st.binary(max_size=60))
 def test_the_parsers_accept_any_bytes(data):
-    for candidate in (data, der(0x30, data), b"openssh-key-v1\0" + data):
+    for candidate in (data, der(0x30, data), b"openssh-key-v1\0" + data, b"\xc5" + data):
         assert is_private_key(candidate) in (True, False)
     assert not is_signed_token(data, data, data)
 
