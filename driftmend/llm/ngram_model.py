@@ -42,6 +42,8 @@ SCORES = (
     "doc_id bigint, n_tokens bigint, score double, n_common bigint, common_log_counts double,"
     " other_tokens array<bigint>"
 )
+# Sorted keys travel in three parts. The top bits then come in runs, which a shuffle compresses.
+KEYS_BY_SHARD = "shard bigint, top array<smallint>, middle array<smallint>, bottom array<int>"
 # No word is empty or holds a blank, so these two differ from every word.
 _END, _START = b"", b" "
 
@@ -119,7 +121,7 @@ def fit_ngram_model(documents: DataFrame, order: int = 2) -> NgramModel:
 
     built = (
         documents.select(text().cast("binary").alias("text"))
-        .mapInArrow(count, "shard bigint, keys array<bigint>, counts array<int>, length bigint")
+        .mapInArrow(count, f"{KEYS_BY_SHARD}, counts array<int>, length bigint")
         .groupBy("shard")
         .applyInArrow(
             build,
@@ -242,9 +244,9 @@ def _probe_shards(texts: DataFrame, model: NgramModel, score: Scorer) -> DataFra
                 if (content := rows["words"][0].as_py()) is not None:
                     held, rows = {shards[start]: np.frombuffer(content, np.uint64)}, rows.slice(1)
                 words = held.get(shards[start], np.zeros(1, np.uint64))
-                keys = rows["keys"].flatten().to_numpy().view(np.uint64)
+                keys = _keys_of(pa.table(rows))
                 levels = CountFilter(words, np.array([0, len(words)])).levels(keys).view(np.int8)
-                bounds = np.cumsum([0, *rows["keys"].value_lengths().to_numpy()])
+                bounds = np.cumsum([0, *rows["top"].value_lengths().to_numpy()])
                 lists = pa.ListArray.from_arrays(bounds, levels)
                 yield rows.select(["block", "shard"]).append_column("levels", lists)
 
@@ -256,7 +258,7 @@ def _probe_shards(texts: DataFrame, model: NgramModel, score: Scorer) -> DataFra
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
     answers = (
         blocks.groupBy("block")
-        .applyInArrow(ask, "shard bigint, keys array<bigint>, block bigint")
+        .applyInArrow(ask, f"{KEYS_BY_SHARD}, block bigint")
         .unionByName(model.shards.select("shard", "words"), allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", F.asc_nulls_first("block"))
@@ -299,19 +301,37 @@ def _least_common_count(model: NgramModel, max_tokens: int) -> int:
 
 
 def _by_shard(sorted_keys: np.ndarray, n_shards: int, **more: np.ndarray) -> pa.RecordBatch:
-    """One row per ``shard``, with a list of its ``keys`` and lists of what goes with them."""
+    """One row of :data:`KEYS_BY_SHARD` per shard, with lists of what goes with its keys."""
     shards = shard_of(sorted_keys, n_shards)
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
     bounds = np.append(starts, len(shards))
-    flat = {"keys": sorted_keys.view(np.int64), **more}
+    flat = {
+        "top": (sorted_keys >> 48).astype(np.int16),
+        "middle": (sorted_keys >> 32).astype(np.int16),
+        "bottom": sorted_keys.astype(np.int32),
+        **more,
+    }
     lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in flat.items()}
     return pa.record_batch({"shard": shards[starts], **lists})
 
 
+def _keys_of(rows: pa.Table) -> np.ndarray:
+    """The keys in rows of :func:`_by_shard`, one row's after another's."""
+    keys = _flat(rows["top"]).view(np.uint16).astype(np.uint64)
+    keys <<= 16
+    keys |= _flat(rows["middle"]).view(np.uint16)
+    keys <<= 32
+    keys |= _flat(rows["bottom"]).view(np.uint32)
+    return keys
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
 def _added_up(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (rows[name].combine_chunks().flatten().to_numpy() for name in ("keys", "counts"))
-    distinct, key_at = np.unique(keys.view(np.uint64), return_inverse=True)
-    return distinct, np.bincount(key_at, counts, len(distinct)).astype(np.int64)
+    distinct, key_at = np.unique(_keys_of(rows), return_inverse=True)
+    return distinct, np.bincount(key_at, _flat(rows["counts"]), len(distinct)).astype(np.int64)
 
 
 def _shifted(values: np.ndarray, starts: np.ndarray, at_start: int) -> np.ndarray:
