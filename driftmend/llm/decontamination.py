@@ -76,9 +76,11 @@ def leaked_passages(
 ) -> DataFrame:
     """One row per leak: the row key, ``item_id``, ``first_token``, ``n_tokens`` and ``verbatim``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A window that several items share is put down to
-    the shortest, then to the least id, so no window ever meets more than one benchmark row.
-    ``verbatim`` is false if a value was replaced.
+    ``benchmark`` has ``item_id`` and ``text``. A window that several items share is checked once
+    for each way in which they repeat its values, and counts if it is consistent with any. Items
+    that repeat them alike are one benchmark row, put down to the shortest, then to the least id.
+    A leak names the item that has most of its least shared windows. ``verbatim`` is false if a
+    value was replaced.
 
     Texts of any length are searched whole. Null and empty texts and items match nothing, ids may
     be null, repeated rows are reported once, and an empty table on either side gives no leaks.
@@ -130,28 +132,54 @@ def _read(rows: DataFrame, matching: Matching) -> DataFrame:
     return rows.withColumn("template", template).drop("tokens")
 
 
+def _with_repeats(items: DataFrame) -> DataFrame:
+    """Add ``repeats``, which says for each slot where else in the item its value stands.
+
+    That is how far ``back`` the first use lies, and a hash of the ``spacing`` of all uses. It is
+    null for a literal and for a value that is used once.
+    """
+    item = ["item_id", "item_hash"]
+    uses = Window.partitionBy(*item, "token")
+    repeated = _is_slot(F.col("token.template")) & (F.count("*").over(uses) > 1)
+    spacing = F.bit_xor(F.xxhash64("back")).over(uses).alias("spacing")
+    return (
+        items.withColumn("item_hash", F.xxhash64("words", "template"))
+        .repartition(*item)
+        .distinct()
+        .select(*item, F.posexplode(F.arrays_zip("words", "template")).alias("place", "token"))
+        .withColumn("back", F.col("place") - F.min("place").over(uses))
+        .withColumn("repeats", F.when(repeated, F.struct("back", spacing)))
+        .groupBy(*item)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "token.*", "repeats"))).alias("tokens"))
+        .select("item_id", "tokens.words", "tokens.template", "tokens.repeats")
+    )
+
+
+def _is_slot(token: Column) -> Column:
+    return token.isin(NUMBER, UNIT, NAME)
+
+
 def _anchor(reading: Column, start: Column, n_tokens: int) -> Column:
     """The hash of a window's first tokens, which windows of all lengths have."""
     return F.xxhash64(*[F.get(reading, start + n) for n in range(n_tokens)])
 
 
 def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per distinct window: its hashes, and the item, place and words that it stands for.
+    """One row per distinct window and ``repeats`` of its slots: its hashes, item and words.
 
     Items are read as they are, as templates, and as templates without names, which is how a copy
     in lower or upper case reads.
     """
-    items = _read(benchmark.select("item_id", _tokens().alias("tokens")), matching)
+    items = _with_repeats(_read(benchmark.select("item_id", _tokens().alias("tokens")), matching))
     nameless = _template(F.col("words"), F.col("words"), matching)
     length = F.least(F.size("words"), F.lit(matching.window))
 
     def windows(reading: Column) -> Column:
         def at(start: Column) -> Column:
             return F.struct(
-                start.alias("item_start"),
                 F.slice(reading, start + 1, length).alias("read"),
                 F.slice("words", start + 1, length).alias("item_words"),
-                F.slice("template", start + 1, length).alias("item_template"),
+                F.slice("repeats", start + 1, length).alias("repeats"),
             )
 
         return F.transform(F.sequence(F.lit(0), F.size("words") - length), at)
@@ -162,16 +190,20 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.size("words").alias("item_tokens"),
         F.inline(F.flatten(F.transform(readings, windows))),
     )
-    n_literals = F.size(F.filter("read", lambda token: ~token.isin(NUMBER, UNIT, NAME)))
-    origin = F.struct("item_tokens", "item_id", "item_start", "item_words", "item_template")
+    n_literals = F.size(F.filter("read", lambda token: ~_is_slot(token)))
+    in_slots = F.zip_with("read", "repeats", lambda token, uses: F.when(_is_slot(token), uses))
+    origin = F.struct("item_tokens", "item_id", "item_words")
     return (
         found.where(n_literals >= matching.min_literals)
-        .groupBy("read")
-        .agg(F.min(origin).alias("origin"))
+        .withColumn("repeats", in_slots)
+        .groupBy("read", "repeats")
+        .agg(F.min(origin).alias("origin"), F.count_distinct("item_id").alias("n_items"))
         .select(
             F.xxhash64("read").alias("window"),
             F.size("read").alias("length"),
             F.col("read").alias("anchor"),
+            "repeats",
+            "n_items",
             "origin.*",
         )
     )
@@ -230,16 +262,21 @@ def _candidate_windows(
 def _consistent(matches: DataFrame) -> DataFrame:
     """Keep verbatim windows, and those whose values are replaced alike all along their copy.
 
-    A copy is the matches of one item in one document at one offset.
+    A value is known by the places in the document where it has to recur, so the windows of one
+    copy are compared even if they are put down to different items.
     """
-    tokens = F.arrays_zip("item_template", "item_words", "words")
-    slots = F.filter(tokens, lambda token: token["item_template"] != token["item_words"])
+    places = F.sequence("start", F.col("start") + F.col("length") - 1).alias("place")
+    tokens = F.arrays_zip(places, "repeats", "item_words", "words")
+    slots = F.filter(tokens, lambda token: token["repeats"].isNotNull())
     old, new = F.col("slot.item_words"), F.col("slot.words")
-    uses = Window.partitionBy(*ROW_KEY, "item_id", F.col("start") - F.col("item_start"), old)
+    first_use = F.col("slot.place") - F.col("slot.repeats.back")
+    uses = Window.partitionBy(*ROW_KEY, first_use, "slot.repeats.spacing")
     contradicted = (old != new) & (F.min(new).over(uses) != F.max(new).over(uses))
-    match = [*ROW_KEY, "start", "length", "item_id", "item_start", "item_tokens", "verbatim"]
+    origin = ["pattern", "item_id", "item_tokens", "n_items"]
+    match = [*ROW_KEY, "start", "length", *origin, "verbatim"]
     return (
         matches.withColumn("verbatim", F.col("item_words") == F.col("words"))
+        .withColumn("pattern", F.xxhash64("window", F.col("repeats").cast("string")))
         .select(*match, F.explode_outer(slots).alias("slot"))
         .repartition(*ROW_KEY)
         .withColumn("contradicted", contradicted)
@@ -254,13 +291,17 @@ def _passages(matches: DataFrame, matching: Matching) -> DataFrame:
     end = F.col("start") + F.col("length")
     reached = F.max(end).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached + matching.max_gap, F.lit(True))
+    alike = Window.partitionBy(*ROW_KEY, "first_token", "item_id", "n_items")
+    outdone = F.col("verbatim_here") & ~F.col("verbatim")
+    telling = F.struct(outdone, "n_items", -F.col("n_windows"), "item_id")
     return (
         matches.withColumn("opening", F.when(opens, F.col("start")))
         .withColumn("first_token", F.max("opening").over(in_order))
         .withColumn("verbatim_here", F.max("verbatim").over(in_order.rangeBetween(0, 0)))
+        .withColumn("n_windows", F.count("*").over(alike))
         .groupBy(*ROW_KEY, "first_token")
         .agg(
-            F.min_by("item_id", F.struct(~F.col("verbatim"), "item_id")).alias("item_id"),
+            F.min_by("item_id", telling).alias("item_id"),
             F.min("item_tokens").alias("item_tokens"),
             (F.max(end) - F.col("first_token")).alias("n_tokens"),
             F.bool_and("verbatim_here").alias("verbatim"),

@@ -56,7 +56,18 @@ def test_slots_must_be_filled_consistently_and_keep_their_type(spark):
         frame.format(4, "Bo", 4, "Cy", 4),
     ]
     items = [frame.format("Al", 3, "Al", 5, "Al"), frame.format("Al", 3, "Ed", 5, "Jo")]
-    assert leaks(spark, [*texts, items[1]], items) == [(0, 0, 0, 16, False), (3, 1, 0, 16, True)]
+    assert leaks(spark, [*texts, items[1]], items) == [
+        (0, 0, 0, 16, False),
+        (1, 1, 0, 16, False),
+        (3, 1, 0, 16, True),
+    ]
+
+
+def test_items_of_one_template_may_repeat_their_values_more_than_a_window_apart(spark):
+    frame = f"{{0}} {prose(1, 8)} {{1}} {prose(2, 4)} {{1}} {prose(3, 8)} {{2}}"
+    items = [frame.format(1, 1, 2), frame.format(1, 2, 2)]
+    texts = [frame.format(7, 7, 8), frame.format(7, 8, 8), frame.format(7, 8, 9)]
+    assert leaks(spark, texts, items) == [(0, 0, 0, 24, False), (1, 1, 0, 24, False)]
 
 
 def test_a_template_of_only_placeholders_matches_nothing_but_its_own_values(spark):
