@@ -48,7 +48,7 @@ UNIT_WORDS = """
 """.split()
 
 SEGMENT_TOKENS = 1024
-# The sieve has at most this many 64-bit cells, 16 MB with their numbers, for any benchmark.
+# A sieve has at most this many 64-bit cells, 16 MB with their numbers, for any benchmark.
 SIEVE_CELLS = 1 << 20
 SIEVE_BITS = 4
 
@@ -60,7 +60,8 @@ class Matching:
     Matching windows of ``window`` tokens join into a passage across gaps of up to ``max_gap``
     tokens. A passage is a leak if it spans ``min_passage`` tokens or a whole item. An item shorter
     than a window is matched whole, unless it has under ``min_literals`` tokens and so says nothing
-    about its origin. A template likewise needs ``min_literals`` tokens that are no placeholders.
+    about its origin. An item's template likewise needs ``min_literals`` tokens that are no
+    placeholders, however far apart: a window that has fewer is lengthened until it holds them.
     """
 
     window: int = 8
@@ -164,6 +165,41 @@ def _anchor(reading: Column, start: Column, n_tokens: int) -> Column:
     return F.xxhash64(*[F.get(reading, start + n) for n in range(n_tokens)])
 
 
+def _spans(reading: Column, matching: Matching) -> Column:
+    """The ``start`` and ``end`` of each window of an item.
+
+    A window with too few literals grows until it has enough, once forwards and once backwards. So
+    a stretch of the item that has enough is covered to both its ends by windows that lie within it.
+    """
+    n_tokens = F.size(reading)
+    length = F.least(n_tokens, F.lit(matching.window))
+    needed = matching.min_literals
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def spans(literals: Column) -> Column:
+        def around(n: Column) -> Column:
+            """The windows whose first or last ``needed`` literals begin with the ``n``-th."""
+            start, end = literals[n], literals[n + needed - 1] + 1
+            starts = F.sequence(literals[n - 1] + 1, start)
+            ends = F.filter(F.sequence(end, literals[n + needed]), lambda at: at > start + length)
+            return F.concat(
+                F.transform(starts, lambda at: span(at, F.greatest(at + length, end))),
+                F.transform(ends, lambda at: span(start, at)),
+            )
+
+        count = F.size(literals)
+        firsts = F.filter(F.sequence(F.lit(1), count), lambda n: n + needed < count)
+        return F.filter(F.flatten(F.transform(firsts, around)), lambda at: at["end"] <= n_tokens)
+
+    if not needed:
+        starts = F.sequence(F.lit(0), n_tokens - length)
+        return F.transform(starts, lambda at: span(at, at + length))
+    places = F.array_compact(F.transform(reading, lambda token, at: F.when(~_is_slot(token), at)))
+    return bind(F.concat(F.array(F.lit(-1)), places, F.array(n_tokens)), spans)
+
+
 def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per distinct window and ``repeats`` of its slots: its hashes, item and words.
 
@@ -172,30 +208,21 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """
     items = _with_repeats(_read(benchmark.select("item_id", _tokens().alias("tokens")), matching))
     nameless = _template(F.col("words"), F.col("words"), matching)
-    length = F.least(F.size("words"), F.lit(matching.window))
-
-    def windows(reading: Column) -> Column:
-        def at(start: Column) -> Column:
-            return F.struct(
-                F.slice(reading, start + 1, length).alias("read"),
-                F.slice("words", start + 1, length).alias("item_words"),
-                F.slice("repeats", start + 1, length).alias("repeats"),
-            )
-
-        return F.transform(F.sequence(F.lit(0), F.size("words") - length), at)
-
-    readings = F.array_distinct(F.array("words", "template", nameless))
-    found = items.select(
-        "item_id",
-        F.size("words").alias("item_tokens"),
-        F.inline(F.flatten(F.transform(readings, windows))),
-    )
-    n_literals = F.size(F.filter("read", lambda token: ~_is_slot(token)))
-    in_slots = F.zip_with("read", "repeats", lambda token, uses: F.when(_is_slot(token), uses))
+    readings = F.array("words", "template", nameless)
+    in_slots = F.zip_with("reading", "repeats", lambda token, uses: F.when(_is_slot(token), uses))
+    span = F.col("start") + 1, F.col("end") - F.col("start")
     origin = F.struct("item_tokens", "item_id", "item_words")
     return (
-        found.where(n_literals >= matching.min_literals)
-        .withColumn("repeats", in_slots)
+        items.withColumn("reading", F.explode(F.array_distinct(readings)))
+        .withColumns({"repeats": in_slots, "spans": _spans(F.col("reading"), matching)})
+        .select("*", F.inline("spans"))
+        .select(
+            "item_id",
+            F.size("words").alias("item_tokens"),
+            F.slice("reading", *span).alias("read"),
+            F.slice("words", *span).alias("item_words"),
+            F.slice("repeats", *span).alias("repeats"),
+        )
         .groupBy("read", "repeats")
         .agg(F.min(origin).alias("origin"), F.count_distinct("item_id").alias("n_items"))
         .select(
@@ -216,6 +243,7 @@ def _candidate_windows(
 
     The sieve has a fixed greatest size and loses no match. It keeps the corpus's windows, many
     times the corpus's size, out of any shuffle even if the benchmark is too large to broadcast.
+    It tests how a window begins; a second one tests its length and last token before it is cut out.
     """
     shortest, longest = min(lengths), max(lengths)
 
@@ -230,8 +258,22 @@ def _candidate_windows(
         starts = F.sequence(F.lit(0), F.size(tokens), F.lit(SEGMENT_TOKENS))
         return F.transform(starts, lambda at: F.slice(tokens, at + 1, SEGMENT_TOKENS + longest - 1))
 
-    marks = index.withColumns(cell_and_bits(_anchor(F.col("anchor"), F.lit(0), shortest)))
-    sieve = marks.groupBy("cell").agg(F.bit_or("bits").alias("marked"))
+    def sift(rows: DataFrame, mark: Column) -> DataFrame:
+        marks = known.withColumns(cell_and_bits(mark))
+        sieve = marks.groupBy("cell").agg(F.bit_or("bits").alias("marked"))
+        return (
+            rows.withColumns(cell_and_bits(mark))
+            .join(F.broadcast(sieve), "cell")
+            .where(F.col("marked").bitwiseAND(F.col("bits")) == F.col("bits"))
+            .drop("cell", "bits", "marked")
+        )
+
+    outline = F.xxhash64("anchor", "length", "last")
+    known = index.select(
+        _anchor(F.col("anchor"), F.lit(0), shortest).alias("anchor"),
+        "length",
+        F.element_at("anchor", -1).alias("last"),
+    ).withColumn("outline", outline)
 
     # Overlapping segments keep rows small however long a text is.
     texts = documents.select(*row_key(), "text")
@@ -244,11 +286,12 @@ def _candidate_windows(
         .withColumn("as_template", F.explode(F.lit([False, True])))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), last_start))))
         .withColumn("anchor", _anchor(reading, start, shortest))
-        .withColumns(cell_and_bits(F.col("anchor")))
-        .join(F.broadcast(sieve), "cell")
-        .where(F.col("marked").bitwiseAND(F.col("bits")) == F.col("bits"))
+        .transform(sift, F.col("anchor"))
         .withColumn("length", F.explode(F.lit(list(lengths))))
         .where(start + length <= F.size("words"))
+        .withColumn("last", F.get(reading, start + length - 1))
+        .withColumn("outline", outline)
+        .transform(sift, F.col("outline"))
         .select(
             *ROW_KEY,
             (F.col("n") * SEGMENT_TOKENS + start).alias("start"),
@@ -294,17 +337,26 @@ def _passages(matches: DataFrame, matching: Matching) -> DataFrame:
     alike = Window.partitionBy(*ROW_KEY, "first_token", "item_id", "n_items")
     outdone = F.col("verbatim_here") & ~F.col("verbatim")
     telling = F.struct(outdone, "n_items", -F.col("n_windows"), "item_id")
+
+    def newly_covered(counted: Column) -> Column:
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        covered_to = F.greatest("start", F.max(F.when(counted, end)).over(earlier))
+        return F.when(counted & (end > covered_to), end - covered_to).otherwise(0)
+
+    # A lengthened window may hold a replaced value beyond the verbatim window at its start.
+    n_replaced = newly_covered(F.lit(True)) - newly_covered(F.col("verbatim"))
     return (
         matches.withColumn("opening", F.when(opens, F.col("start")))
         .withColumn("first_token", F.max("opening").over(in_order))
         .withColumn("verbatim_here", F.max("verbatim").over(in_order.rangeBetween(0, 0)))
+        .withColumn("n_replaced", n_replaced)
         .withColumn("n_windows", F.count("*").over(alike))
         .groupBy(*ROW_KEY, "first_token")
         .agg(
             F.min_by("item_id", telling).alias("item_id"),
             F.min("item_tokens").alias("item_tokens"),
             (F.max(end) - F.col("first_token")).alias("n_tokens"),
-            F.bool_and("verbatim_here").alias("verbatim"),
+            (F.bool_and("verbatim_here") & (F.sum("n_replaced") == 0)).alias("verbatim"),
         )
         .where(F.col("n_tokens") >= F.least("item_tokens", F.lit(matching.min_passage)))
         .select(*ROW_KEY, "item_id", "first_token", "n_tokens", "verbatim")

@@ -70,6 +70,35 @@ def test_items_of_one_template_may_repeat_their_values_more_than_a_window_apart(
     assert leaks(spark, texts, items) == [(0, 0, 0, 24, False), (1, 1, 0, 24, False)]
 
 
+def test_a_question_that_is_mostly_numbers_names_and_units_is_caught(spark):
+    frame = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who ran faster?"
+    item, copy = frame.format("Tom", 5, 20, "Ana", 3, 15), frame.format("Bo", 8, 41, "Cy", 6, 33)
+    texts = [copy, item, f"{prose(0, SEGMENT_TOKENS - 1)} {copy}", copy.replace("ran", "swam")]
+    assert leaks(spark, texts, [item]) == [
+        (0, 0, 0, 18, False),
+        (1, 0, 0, 18, True),
+        (2, 0, SEGMENT_TOKENS - 1, 18, False),
+    ]
+
+
+def test_a_long_run_of_slots_at_either_end_belongs_to_the_passage(spark):
+    numbers, others = (" ".join(map(str, range(first, first + 30))) for first in (10, 50))
+    items = [f"find the mean of {numbers}", f"{numbers} add up to what"]
+    texts = [
+        f"find the mean of {others}",
+        f"{others} add up to what",
+        items[0].replace("25", "99"),
+        "find the mean of 1 2 3 4 5 6 7 8 9",
+        others,
+    ]
+    assert leaks(spark, texts, items) == [
+        (0, 0, 0, 34, False),
+        (1, 1, 0, 34, False),
+        (2, 0, 0, 34, False),
+        (3, 0, 0, 13, False),
+    ]
+
+
 def test_a_template_of_only_placeholders_matches_nothing_but_its_own_values(spark):
     numbers = " ".join(map(str, range(20)))
     texts = [numbers, " ".join(map(str, range(50, 70))), "a b c"]
