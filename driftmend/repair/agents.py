@@ -7,6 +7,7 @@ neither repeat a finished attempt nor change what it said.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,9 @@ from driftmend.runtime import checkpoint
 Chat = Callable[[str, str, str], str]
 """Given an agent's name, its instructions and a request, return the model's reply."""
 
+_Ask = Callable[..., DataFrame]
+"""Given rows, an agent's name and its request's sections, add a column with that agent's reply."""
+
 INSTRUCTIONS = {
     DIAGNOSER: (
         "A warehouse query has failed. Work out why, but leave the repair to others. Answer with a "
@@ -90,22 +94,50 @@ def repair_with_agents(
     "needs_human" and has no ``patch_sql``. ``parallelism`` is the number of model calls in flight.
     """
     n_partitions = parallelism or incidents.sparkSession.sparkContext.defaultParallelism
-    steps = [checkpoint(_diagnose(incidents.repartition(n_partitions, "incident_id"), chat))]
+    spread = incidents.repartition(n_partitions, "incident_id")
+    limited = spread.withColumn("last_attempt", F.col("max_attempts"))
+    return _repair(limited, partial(_ask, chat), sound)
+
+
+def repair_from_replies(
+    incidents: DataFrame, replies: DataFrame, sound: Column | None = None
+) -> AgentRun:
+    """:func:`repair_with_agents` on what the agents said in a reply log, without calling a model.
+
+    Of several replies by one agent in one attempt, the latest counts. A missing fix changes
+    nothing, a missing review approves nothing, and a missing assessment holds nothing back. An
+    incident whose log ends before a patch ships stops there, and "needs_human".
+    """
+    latest = F.max_by(or_empty(F.col("reply_text")), F.struct("replied_at", "reply_id"))
+    turns = replies.groupBy("incident_id", "attempt_n", "agent")
+    recorded = checkpoint(turns.agg(latest.alias("reply_text")))
+    ends = recorded.groupBy("incident_id").agg(F.max("attempt_n").alias("last_attempt"))
+    last_attempt = F.least("max_attempts", F.coalesce("last_attempt", F.lit(0)))
+    limited = incidents.join(ends, "incident_id", "left").withColumn("last_attempt", last_attempt)
+    return _repair(limited, partial(_look_up, recorded), sound)
+
+
+def _repair(incidents: DataFrame, ask: _Ask, sound: Column | None) -> AgentRun:
+    steps = [checkpoint(_diagnose(incidents, ask))]
     while not (unfinished := steps[-1].where(~_is_finished())).isEmpty():
-        steps.append(checkpoint(_attempt(unfinished, chat)))
+        steps.append(checkpoint(_attempt(unfinished, ask)))
     history = union_all(steps)
     if sound is None:
         sound = only_renames() & is_fixed(*map(F.col, ["patch_sql", "renamed_from", "renamed_to"]))
     finished = history.where(_is_finished()).withColumn("healed", F.col("shipped") & is_true(sound))
     shipped = finished.where("shipped")
     patches = shipped.select(*incidents.columns, "attempt_n", "patch_sql", "healed")
-    return AgentRun(_outcomes(finished), _reply_log(history), patches)
+    return AgentRun(_outcomes(finished), _reply_log(history), patches.drop("last_attempt"))
 
 
 def _ask(
-    chat: Chat, agent: str, sections: Mapping[str, str], only_if: Column | None = None
-) -> Column:
-    """The agent's reply to a request made of one titled section per column."""
+    chat: Chat,
+    rows: DataFrame,
+    agent: str,
+    sections: Mapping[str, str],
+    only_if: Column | None = None,
+) -> DataFrame:
+    """Add the agent's reply to a request made of one titled section per column."""
     instructions = INSTRUCTIONS[agent]
 
     @F.pandas_udf("string")
@@ -117,21 +149,35 @@ def _ask(
         for title, column in sections.items()
     ]
     request = F.concat_ws("\n\n", *parts)
-    return reply.asNondeterministic()(request if only_if is None else F.when(only_if, request))
+    request = request if only_if is None else F.when(only_if, request)
+    return rows.withColumn(agent, reply.asNondeterministic()(request))
+
+
+def _look_up(
+    recorded: DataFrame,
+    rows: DataFrame,
+    agent: str,
+    _sections: Mapping[str, str],
+    only_if: Column | None = None,
+) -> DataFrame:
+    """Add the agent's recorded reply in each row's attempt, or null if there is none."""
+    keys = ["incident_id", "attempt_n"]
+    said = recorded.where(F.col("agent") == agent).select(*keys, F.col("reply_text").alias(agent))
+    rows = rows.drop(agent).join(said, keys, "left")
+    return rows if only_if is None else rows.withColumn(agent, F.when(only_if, F.col(agent)))
 
 
-def _diagnose(incidents: DataFrame, chat: Chat) -> DataFrame:
+def _diagnose(incidents: DataFrame, ask: _Ask) -> DataFrame:
     evidence = {
         "Error": "error_text",
         "Column that is gone": "renamed_from",
         "Column that is new": "renamed_to",
         "Current query": "current_sql",
     }
-    return incidents.withColumn(DIAGNOSER, _ask(chat, DIAGNOSER, evidence)).withColumns(
+    return ask(incidents.withColumn("attempt_n", F.lit(0)), DIAGNOSER, evidence).withColumns(
         {
             "root_cause": root_cause(F.col(DIAGNOSER)),
             "criteria": acceptance_criteria(F.col(DIAGNOSER)),
-            "attempt_n": F.lit(0),
             "shipped": F.lit(False),
             "quality": F.lit(None).cast("bigint"),
             "replied_at": timestamp_literal(utc_now()),
@@ -142,7 +188,7 @@ def _diagnose(incidents: DataFrame, chat: Chat) -> DataFrame:
     )
 
 
-def _attempt(unfinished: DataFrame, chat: Chat) -> DataFrame:
+def _attempt(unfinished: DataFrame, ask: _Ask) -> DataFrame:
     task = {"Diagnosis": "root_cause", "Criteria": "criteria"}
     to_fix = {**task, "Feedback": "feedback", "Current query": "current_sql"}
     to_judge = {**task, "Original query": "current_sql", "Proposed query": "patch_sql"}
@@ -153,18 +199,18 @@ def _attempt(unfinished: DataFrame, chat: Chat) -> DataFrame:
         unfinished.drop(DIAGNOSER)
         .withColumn("attempt_n", F.col("attempt_n") + 1)
         .withColumn("replied_at", timestamp_literal(utc_now()))
-        .withColumn(FIXER, _ask(chat, FIXER, to_fix))
+        .transform(ask, FIXER, to_fix)
         .withColumn("patch_sql", or_default(fenced(F.col(FIXER), "sql"), F.col("current_sql")))
-        .withColumn(REVIEWER, _ask(chat, REVIEWER, to_judge))
-        .withColumn(ASSESSOR, _ask(chat, ASSESSOR, to_judge, only_if=approved))
-        .withColumn("quality", F.when(approved, overall_score(assessment)))
+        .transform(ask, REVIEWER, to_judge)
+        .transform(ask, ASSESSOR, to_judge, only_if=approved)
+        .withColumn("quality", F.when(approved & assessment.isNotNull(), overall_score(assessment)))
         .withColumn("shipped", ships(approved, F.col("quality")))
         .withColumn("feedback", F.concat_ws("\n", explanation(review, "RATIONALE"), shortcoming))
     )
 
 
 def _is_finished() -> Column:
-    return F.col("shipped") | (F.col("attempt_n") >= F.col("max_attempts"))
+    return F.col("shipped") | (F.col("attempt_n") >= F.col("last_attempt"))
 
 
 def _outcomes(finished: DataFrame) -> DataFrame:

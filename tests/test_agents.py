@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftmend.repair import chat as chat_client
-from driftmend.repair.agents import repair_with_agents
+from driftmend.repair.agents import repair_from_replies, repair_with_agents
 from driftmend.repair.deployment import ASSETS, DEPLOYMENT_LOG
 from driftmend.repair.patches import replay_outcomes
 from driftmend.sinks.table import Table
@@ -48,6 +48,28 @@ def scripted_chat(call_folder):
     return chat
 
 
+def test_recorded_replies_decide_how_incidents_end(spark):
+    # The replies are made up for the test.
+    patch = "select new from t join k on new = id"
+    said = [
+        *[(n, 1, "fixer", f"```sql\n{patch}\n```") for n in range(3)],
+        *[(n, 1, "reviewer", "DECISION: approve") for n in range(4)],
+        (0, 1, "assessor", "OVERALL: 9"),
+        (2, 1, "reviewer", "DECISION: reject"),
+    ]
+    schema = "reply_id bigint, incident_id bigint, attempt_n int, agent string, reply_text string"
+    log = table(spark, schema, *[(n, *reply) for n, reply in enumerate(said)] * 2)
+    replies = log.withColumn("replied_at", F.timestamp_seconds("reply_id"))
+    run = repair_from_replies(incidents_with(spark, *[("any", 3, 8)] * 5), replies)
+    assert values(run.outcomes.drop("asset_name", "root_cause")) == [
+        (0, "healed", 1, 9, patch),
+        (1, "healed", 1, None, patch),
+        (2, "needs_human", 1, None, None),
+        (3, "needs_human", 1, None, None),
+        (4, "needs_human", 0, None, None),
+    ]
+
+
 def test_incidents_end_by_their_gates_and_no_reply_is_asked_for_twice(spark, tmp_path):
     incidents = incidents_with(
         spark,
