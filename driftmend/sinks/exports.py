@@ -22,13 +22,12 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def write_sorted_csv(rows: DataFrame, path: str, order_by: Sequence[str]) -> int:
     """Write one sorted CSV file into the folder ``path``, and return its number of rows.
 
-    There is a header, and null is an empty field and sorts last. The rows are computed in parallel;
-    one task then sorts and writes them, spilling to disk if it must.
+    There is a header, and null is an empty field and sorts last. The rows are computed and sorted
+    in parallel; one task then streams the ordered partitions into the file.
     """
     Folder(rows.sparkSession, path).require_only("part-*.csv")
-    rows = checkpoint(rows)
-    ordered = rows.coalesce(1).sortWithinPartitions([F.asc_nulls_last(c) for c in order_by])
-    writer = ordered.write.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT)
+    rows = checkpoint(rows.orderBy([F.asc_nulls_last(c) for c in order_by]))
+    writer = rows.coalesce(1).write.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT)
     writer.mode("overwrite").csv(path)
     n_rows = rows.count()
     logger.info("Captured %d rows in %s", n_rows, path)

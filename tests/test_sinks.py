@@ -10,12 +10,14 @@ from pyspark.errors import PySparkException
 from driftmend import RunWindow
 from driftmend.operators.checks import CheckFailedError
 from driftmend.operators.schema import MissingColumnsError
+from driftmend.runtime import configured
 from driftmend.sinks.evolving import EvolvingTable
 from driftmend.sinks.exports import write_json_lines, write_sorted_csv
 from driftmend.sinks.strategies import delete_insert, merge, replace_days, replace_interval
 from driftmend.sinks.table import Table
 from driftmend.sinks.views import publish_view
 from driftmend.sources.text_files import read_csv, read_json
+from tests.comparing import executed_plans
 from tests.samples import at, data_files, table, values
 
 MID_FEBRUARY = RunWindow.of("2022-02-09", "2022-02-25")
@@ -245,6 +247,18 @@ def test_a_snapshot_of_many_partitions_is_one_sorted_file(spark, tmp_path):
     assert write_sorted_csv(spark.range(0), str(tmp_path / "out"), ["id"]) == 0
 
 
+def test_a_snapshot_is_sorted_in_parallel_before_one_task_writes_it(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 7).selectExpr("id * 37 % 1000 AS id")
+    many_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_partitions), executed_plans(spark) as plans:
+        write_sorted_csv(rows, str(tmp_path / "out"), ["id"])
+    sorting, writing = plans[:2]
+    assert "rangepartitioning" in sorting and "Coalesce" not in sorting
+    assert "Coalesce" in writing and "Sort" not in writing
+    (file,) = tmp_path.glob("out/*.csv")
+    assert list(map(int, file.read_text().split()[1:])) == list(range(1000))
+
+
 def test_json_round_trip_is_exact_and_writes_nulls(spark, awkward, tmp_path):
     path = str(tmp_path / "out")
     write_json_lines(awkward, path)
