@@ -78,7 +78,7 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         "hex": ("[0-9a-f]+", 0, 16),
     }
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in rules.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -166,6 +166,23 @@ def test_the_scan_finds_what_a_search_of_every_text_finds(spark):
     assert scan_secrets(corpus(spark, [])).isEmpty()
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark, tmp_path):
+    # Made-up credentials, each with its counts by kind and its spans.
+    cases = [
+        ("password=ghijklmnopqr", (1, 0, 0), "assign:0:21"),
+        ("password = ghijklmnopq", (0, 0, 0), ""),
+        ('😀 "Api_Key" : "0123456789abcdef"', (1, 0, 1), "assign:3:31,hex:15:31"),
+        ("TOKEN=AKIAGHIJKLMNOPQRST", (1, 1, 0), "assign:0:24,access:6:24"),
+        ("0123456789abcdeapikey:ghijklmnopqr", (1, 0, 1), "hex:0:16,assign:15:34"),
+    ]
+    documents = corpus(spark, enumerate(text for text, _, _ in cases))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(queries.secret_scan(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest(), listing, 0, 0)
+        for doc_id, (_, counts, listing) in enumerate(cases)
+    ]
+
+
 def test_the_query_digests_the_pattern_matches(spark):
     def expected(doc_id: int, text: str) -> tuple:
         spans = pattern_spans(text)
