@@ -1,5 +1,6 @@
 """Finding drift that no rule anticipates, with a model that tries to tell two tables apart."""
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 
@@ -13,11 +14,15 @@ from driftmend.functions.columns import named
 from driftmend.functions.keys import fingerprint
 from driftmend.operators.diff import stack_sides
 from driftmend.operators.schema import is_numeric
-from driftmend.runtime import literal_frame
+from driftmend.runtime import checkpoint, configured, literal_frame, shuffle_partitions
 
 FOLDS = 5
 TEXT_BUCKETS = 1024
 RANKING = "place int, column_name string, importance double, holdout_auc double"
+# The trainer caches each partition as one block and reads it again for every level of the trees.
+# A row of 20 columns takes 300 bytes there, over ten times as much as in a Parquet file.
+TRAINING_SPLIT_BYTES = 8 * 1024 * 1024
+TRAINING_ROWS_PER_TASK = 1_000_000
 # Declaring the number of classes saves the trainer a pass over the data.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -37,29 +42,37 @@ def rank_drifting_columns(
     Every row is used: one fold in five for the AUC and the rest for training, split by ``keys`` so
     that copies of a record stay together. If a table has too few rows to appear in both parts,
     there is no model and the AUC is null.
+
+    Larger tables are trained on in more tasks, not in larger ones. Spark draws each tree's rows by
+    partition, so a ``seed`` gives the same figures only while the partitions stay the same.
     """
+    spark = baseline.sparkSession
     stacked = stack_sides(baseline, current, list(dict.fromkeys([*columns, *keys])))
     types = dict(stacked.dtypes)
     features = [(name, feature) for name in columns for feature in _features(name, types[name])]
-    examples = stacked.select(
+    example = [
         array_to_vector(F.array(*[feature for _, feature in features])).alias("features"),
         F.col("is_new").cast("double").alias("label", metadata=_TWO_CLASSES),
-        (F.pmod(fingerprint(keys), FOLDS) == 0).alias("held_out"),
-    )
-    sizes = {row[:2]: row[2] for row in examples.groupBy("label", "held_out").count().collect()}
+    ]
+    held_out = F.pmod(fingerprint(keys), FOLDS) == 0
+    sizes = {row[:2]: row[2] for row in stacked.groupBy("is_new", held_out).count().collect()}
 
     importance, auc = Counter(), None
     if len(sizes) == 4:
         # Both tables get the same total weight, or a small load could be ignored at little cost.
-        weight = F.when(F.col("label") == 1, sizes[0, False] / sizes[1, False]).otherwise(1.0)
-        forest = RandomForestClassifier(
+        weight = F.when(F.col("is_new"), sizes[False, False] / sizes[True, False]).otherwise(1.0)
+        trainer = RandomForestClassifier(
             numTrees=n_trees,
             maxDepth=max_depth,
             featureSubsetStrategy="0.5",
             weightCol="weight",
             seed=seed,
-        ).fit(examples.where(~F.col("held_out")).withColumn("weight", weight))
-        auc = BinaryClassificationEvaluator().evaluate(forest.transform(examples.where("held_out")))
+        )
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": str(TRAINING_SPLIT_BYTES)}):
+            training = _in_bounded_partitions(stacked.where(~held_out))
+            forest = trainer.fit(training.select(*example, weight.alias("weight")))
+        predictions = forest.transform(stacked.where(held_out).select(*example))
+        auc = BinaryClassificationEvaluator().evaluate(predictions)
         for (name, _), gain in zip(features, forest.featureImportances.toArray()):
             importance[name] += float(gain)
 
@@ -68,7 +81,20 @@ def rank_drifting_columns(
         {"place": place, "column_name": name, "importance": importance[name], "holdout_auc": auc}
         for place, name in enumerate(ranked, start=1)
     ]
-    return literal_frame(baseline.sparkSession, records, RANKING)
+    return literal_frame(spark, records, RANKING)
+
+
+def _in_bounded_partitions(rows: DataFrame) -> DataFrame:
+    """All of ``rows``, shuffled only if a partition is too large, as a huge row group makes it."""
+    by_partition = rows.groupBy(F.spark_partition_id()).count()
+    n_rows, largest = by_partition.agg(F.sum("count"), F.max("count")).first()
+    if largest <= TRAINING_ROWS_PER_TASK:
+        return rows
+    n_tasks = max(math.ceil(n_rows / TRAINING_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
+    # Shuffled rows arrive in any order, and the trainer's random draws depend on it.
+    order = fingerprint([named(name) for name in rows.columns])
+    # The trainer plans its input several times, and would run the shuffle for each.
+    return checkpoint(rows.repartition(n_tasks).sortWithinPartitions(order))
 
 
 def _features(name: str, data_type: str) -> list[Column]:

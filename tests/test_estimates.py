@@ -6,16 +6,21 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from driftmend.drift.classifier import rank_drifting_columns
 from driftmend.drift.code_model import fit_decision_table
 from driftmend.drift.fare_model import FareModel, fare_departures, fit_fares
+from driftmend.functions.keys import fingerprint
 from driftmend.operators.sketches import approx_distinct_counts, approx_overlaps, approx_percentiles
 from driftmend.plans.model import AMOUNTS, TRIP_KEY
 from driftmend.queries import drift, profiles
 from driftmend.queries.dataset import all_loads, read_table
+from driftmend.runtime import configured
 from tests.comparing import data_folder
 from tests.samples import at, raw_table, table, trip, values
 
@@ -161,6 +166,45 @@ def test_the_classifier_finds_a_broken_link_between_columns_and_raises_no_false_
     assert rank_drifting_columns(baseline, alike.limit(0), columns, ["id"]).first()[3] is None
 
 
+@pytest.fixture
+def rows_by_training_task(monkeypatch):
+    sizes, fit = [], RandomForestClassifier.fit
+
+    def counting_fit(trainer, rows):
+        sizes.extend(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(trainer, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counting_fit)
+    return sizes
+
+
+def n_training_rows(rows):
+    return rows.where(F.pmod(fingerprint(["id"]), 5) != 0).count()
+
+
+def test_the_classifier_spreads_a_huge_partition_and_loses_no_row(spark, rows_by_training_task):
+    baseline = spark.range(1_500_000, numPartitions=1).selectExpr("id % 1000 AS id", "0 AS a")
+    current = spark.range(1000).selectExpr("id", "1 AS a")
+    ranking = rank_drifting_columns(baseline, current, ["a"], ["id"], max_depth=1)
+    assert values(ranking) == [(1, "a", 1.0, 1.0)]
+    assert sum(rows_by_training_task) == n_training_rows(baseline.union(current))
+    assert max(rows_by_training_task) <= 1_000_000
+
+
+def test_the_classifier_trains_on_a_large_file_in_parts(spark, tmp_path, rows_by_training_task):
+    path, ids = str(tmp_path / "baseline.parquet"), np.arange(200_000)
+    stored = pa.table({"id": ids, "a": [f"{n:0100}" for n in ids]})
+    pq.write_table(stored, path, row_group_size=10_000, compression="none")
+    baseline, current = spark.read.parquet(path), spark.range(1000).selectExpr("id", "'' AS a")
+    # Spark now cuts this file as it cuts a table far larger than the cluster.
+    large = {"spark.sql.files.openCostInBytes": "128m", "spark.sql.files.maxPartitionBytes": "128m"}
+    with configured(spark, large):
+        rank_drifting_columns(baseline, current, ["a"], ["id"], max_depth=1)
+        assert {key: spark.conf.get(key) for key in large} == large
+    assert sum(rows_by_training_task) == n_training_rows(baseline.union(current))
+    assert max(rows_by_training_task) < sum(rows_by_training_task) / 2
+
+
 def test_the_classifier_ranks_every_column_of_loads_that_drifted(spark):
     ranking = drift.drift_classifier(spark, data_folder("sf0.01")).orderBy("place").collect()
     importances = [row.importance for row in ranking]
